@@ -1,0 +1,58 @@
+"""Air quality as a second source: loading it, checking it, and joining it to the weather."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.jobs.air_quality import load_new_readings
+from daymart.models import air
+from daymart.plans import defaults
+from daymart.plans.common import input_mart
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def ingest_air_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    cuts: Sequence[datetime] = defaults.AIR_BATCH_CUTS,
+) -> DataFrame:
+    """Load the readings in increments, cut at the given ingest times, and return the stored table."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    delivered = read_input(spark, data_dir, "air_quality_readings")
+    for until in [*sorted(cuts), None]:
+        load_new_readings(warehouse, delivered, until)
+    return warehouse.air_readings.read()
+
+
+def air_quality_checks(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Check each station for freshness, value range and unique grain."""
+    delivered, registry = read_inputs(spark, data_dir, "air_quality_readings", "source_registry")
+    return air.station_report(delivered, registry, as_of)
+
+
+def bike_verdicts_with_air(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the mart widened with air facts, and let bad air veto the bike verdict."""
+    locations = read_input(spark, data_dir, "locations")
+    wide = air.widen_mart(input_mart(spark, data_dir), _readings(spark, data_dir), locations)
+    stored = Warehouse(spark, warehouse_dir).publish("daily_conditions_with_air", wide)
+    return air.bike_verdicts_with_air(stored)
+
+
+def hourly_weather_with_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast hour with the most recent fine-dust reading of its place."""
+    hourly, locations = read_inputs(spark, data_dir, "raw_weather_hourly", "locations")
+    return air.weather_with_air(hourly, _readings(spark, data_dir), locations)
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return air.current_readings(read_input(spark, data_dir, "air_quality_readings"))

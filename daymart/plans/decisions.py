@@ -1,0 +1,51 @@
+"""Decisions beyond the two verdicts: when to run, when to use power, and when to leave."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.models import appointments, best_hours, places
+from daymart.plans import defaults
+from daymart.plans.common import input_mart
+from daymart.plans.quality import quality_gate
+from daymart.sources.inputs import read_input, read_inputs
+
+
+def best_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The driest two daylight hours with a runnable temperature, for each location and day."""
+    return best_hours.best_run_window(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def cheapest_power_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two hours of each local day in which electricity is cheapest."""
+    prices, locations = read_inputs(spark, data_dir, "power_prices", "locations")
+    return best_hours.cheapest_power_window(prices, locations)
+
+
+def cheap_power_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's cheap electricity hours: those in the bottom share of that day's prices."""
+    tables = read_inputs(spark, data_dir, "power_prices", "locations", "user_profiles")
+    return best_hours.cheap_power_hours(*tables)
+
+
+def leave_by_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person must leave for their first appointment of a day, and whether to bike."""
+    tables = read_inputs(spark, data_dir, "calendar_entries", "user_profiles", "locations")
+    firsts = appointments.first_appointments(*tables, input_mart(spark, data_dir))
+    return appointments.leave_by(firsts)
+
+
+def nearest_open_location(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """For each location that the gate refuses, the nearest place whose forecast can be trusted."""
+    locations = read_input(spark, data_dir, "locations")
+    return places.nearest_open(locations, quality_gate(spark, data_dir, as_of=as_of))
+
+
+def bad_weather_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's connected regions of places unfit for biking, so that one notice covers each."""
+    locations = read_input(spark, data_dir, "locations")
+    return places.bad_weather_regions(locations, input_mart(spark, data_dir))

@@ -1,0 +1,44 @@
+"""Finding trouble that the gate misses: upstream changes, gaps, jumps and clock changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.models import continuity, payloads, places
+from daymart.plans.common import input_mart
+from daymart.sources.inputs import read_input, read_inputs
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hourly series arrive each day, in which units, and whether they fit the time axis."""
+    return payloads.schema_drift(_runs(spark, data_dir))
+
+
+def daily_block_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily figures of a payload disagree with its own hours."""
+    return payloads.daily_block_mismatches(payloads.parse_runs(_runs(spark, data_dir)))
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose mean temperature jumps from the location's recent level."""
+    return continuity.temperature_anomalies(input_mart(spark, data_dir))
+
+
+def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of missing hours, including days that are missing altogether."""
+    return continuity.missing_hour_gaps(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular hourly temperature series per location, with short gaps bridged and marked."""
+    return continuity.regular_temperatures(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def hourly_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local forecast hours in UTC, flagging those that a clock change skips or repeats."""
+    return places.hours_in_utc(*read_inputs(spark, data_dir, "raw_weather_hourly", "locations"))
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    received = read_input(spark, data_dir, "forecast_payloads")
+    return payloads.distinct_runs(payloads.delivered(received))

@@ -1,0 +1,73 @@
+"""The run ledger and the health of the sources: outcomes, service levels, staleness and lag."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.models import estimates, history, ledger
+from daymart.plans import defaults
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def run_ledger(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fold the run events into the current state of every run, and store it."""
+    return Warehouse(spark, warehouse_dir).publish("ingestion_runs", _ledger(spark, data_dir))
+
+
+def latest_run_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run of each source, and how it ended."""
+    return ledger.latest_runs(_ledger(spark, data_dir))
+
+
+def source_health_daily(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the health mart: outcomes, volume and run duration for each source and day."""
+    health = ledger.daily_health(_ledger(spark, data_dir))
+    return Warehouse(spark, warehouse_dir).publish("source_health", health)
+
+
+def source_sla_status(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Grade every source against its own freshness limits."""
+    registry = read_input(spark, data_dir, "source_registry")
+    return ledger.sla_status(_ledger(spark, data_dir), registry, as_of)
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs grouped by their error text, to show what breaks each source most."""
+    return ledger.failure_causes(_ledger(spark, data_dir))
+
+
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose delivered rows contradict what the ledger says about them."""
+    versions = read_input(spark, data_dir, "forecast_versions")
+    return ledger.unreconciled_runs(versions, _ledger(spark, data_dir))
+
+
+def stale_periods(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Every period in which a location had gone more than a day without a forecast."""
+    return history.stale_periods(read_input(spark, data_dir, "forecast_versions"), as_of)
+
+
+def approx_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many locations and hours are refreshed each day and each trailing week."""
+    return estimates.forecast_coverage(read_input(spark, data_dir, "forecast_versions"))
+
+
+def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how late air quality and transit data arrive, as a guide for freshness limits."""
+    readings, updates = read_inputs(spark, data_dir, "air_quality_readings", "transit_updates")
+    return estimates.arrival_lag(readings, updates)
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.run_state(read_input(spark, data_dir, "run_events"))

@@ -1,0 +1,44 @@
+"""Looking back over many days: how the verdicts fell, what other limits would do, and what paid."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.models import estimates, patterns, rides, transit
+from daymart.plans.common import input_mart
+from daymart.plans.serving import bike_verdicts
+from daymart.sources.inputs import read_input, read_inputs
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days would be bikeable under other rain and wind limits."""
+    return patterns.limit_sweep(input_mart(spark, data_dir))
+
+
+def bikeable_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's spells of consecutive good and bad biking days."""
+    return patterns.streaks(bike_verdicts(spark, data_dir))
+
+
+def weekly_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good days and the causes of bad ones by week: per location, per time zone and overall."""
+    locations = read_input(spark, data_dir, "locations")
+    return patterns.weekly_summary(input_mart(spark, data_dir), locations)
+
+
+def advice_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bike advice against what people did and regretted, to see whether following it pays."""
+    log, profiles = read_inputs(spark, data_dir, "ride_log", "user_profiles")
+    return rides.follow_through(rides.logged_days(log, profiles, input_mart(spark, data_dir)))
+
+
+def transit_delay_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit delays in wet and dry hours: how good the alternative to biking is when it rains."""
+    tables = read_inputs(spark, data_dir, "transit_updates", "locations", "raw_weather_hourly")
+    return transit.delay_by_rain(*tables)
+
+
+def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the usual weather by time zone and hour of the day, as a guide for choosing limits."""
+    hourly, locations = read_inputs(spark, data_dir, "raw_weather_hourly", "locations")
+    return estimates.weather_percentiles(hourly, locations)

@@ -1,0 +1,64 @@
+"""Learning from the data: features without hindsight, predictions, personal limits and clusters."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.learning import climate, flip_risk, rain_limits, regret
+from daymart.models import history, rides
+from daymart.plans import defaults
+from daymart.plans.common import input_mart
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def ride_features(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store each logged day with the forecast as it was known that morning."""
+    tables = ("ride_log", "user_profiles", "locations", "forecast_versions")
+    features = rides.ride_features(*read_inputs(spark, data_dir, *tables))
+    return Warehouse(spark, warehouse_dir).publish("ride_features", features)
+
+
+def regret_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    holdout_from: date = defaults.HOLDOUT_FROM,
+) -> DataFrame:
+    """Train and store a model of who will regret biking, and score the held-out rides with it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    features = ride_features(spark, data_dir, warehouse_dir=warehouse.root)
+    profiles = read_input(spark, data_dir, "user_profiles")
+    return regret.predict_regret(warehouse, features, profiles, holdout_from)
+
+
+def verdict_flip_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    holdout_from: date = defaults.HOLDOUT_FROM,
+) -> DataFrame:
+    """Train and store a model of which bike verdicts get overturned, and score the held-out days."""
+    outlooks = history.outlooks(read_input(spark, data_dir, "forecast_versions"))
+    return flip_risk.predict_flips(Warehouse(spark, warehouse_dir), outlooks, holdout_from)
+
+
+def learn_rain_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's real rain limit, from the days on which they did and did not bike."""
+    log, profiles = read_inputs(spark, data_dir, "ride_log", "user_profiles")
+    days = rides.logged_days(log, profiles, input_mart(spark, data_dir))
+    return rain_limits.learn_rain_limits(days)
+
+
+def climate_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = climate.CLUSTERS
+) -> DataFrame:
+    """Group locations with similar weather, so that they can share default limits."""
+    climates = climate.location_climates(read_input(spark, data_dir, "raw_weather_hourly"))
+    return climate.cluster_climates(climates, clusters)

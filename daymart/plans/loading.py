@@ -1,0 +1,153 @@
+"""Getting forecasts in: fetch, land, archive, flatten, merge, resume, replay and audit."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daymart.jobs import audit, fetch, ingest, replay
+from daymart.models import payloads as model
+from daymart.plans import defaults
+from daymart.plans.common import seeded_warehouse
+from daymart.session import checkpoint, scratch_folder
+from daymart.sources import landing
+from daymart.sources.forecast_service import ReplayTransport, Transport
+from daymart.sources.inputs import read_input
+from daymart.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def fetch_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    transport: Transport | None = None,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Request a forecast for every location, with retries; by default from recorded payloads."""
+    transport = transport or ReplayTransport(_payloads(spark, data_dir))
+    locations = read_input(spark, data_dir, "locations")
+    answers = fetch.fetch_payloads(Warehouse(spark, warehouse_dir), locations, transport, as_of)
+    status = F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status")
+    return answers.select("location_name", "attempts", status, "http_status", "body", "error")
+
+
+def scan_payload_files(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Land each payload as a JSON file, then describe every file and flag the unreadable ones."""
+    folder = landing_dir or scratch_folder(spark, "landing")
+    runs = model.distinct_runs(model.delivered(_payloads(spark, data_dir)))
+    landing.write_landing(runs, folder)
+    files = (
+        landing.read_landing(spark, folder)
+        .join(runs.select("run_id", "location_name"), "run_id", "left")
+        .select("run_id", "ingest_date", "location_name", "body")
+    )
+    return model.describe_documents(files)
+
+
+def archive_payloads(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Archive every delivered payload untouched, and list the archive with sizes and checksums."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    ingest.archive_payloads(warehouse, _payloads(spark, data_dir))
+    return model.archive_listing(warehouse.archive.read())
+
+
+def flatten_payloads(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Turn the sound payloads into hourly rows, and set the others aside with a reason."""
+    parsed = model.parse_runs(model.distinct_runs(_payloads(spark, data_dir)))
+    runs = checkpoint(parsed.drop("body"))
+    Warehouse(spark, warehouse_dir).publish("rejected_runs", model.rejected_runs(runs))
+    return model.hourly_rows(runs)
+
+
+def upsert_hourly_forecasts(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge restated forecasts into the stored hourly table, and return the whole table."""
+    hourly = seeded_warehouse(spark, data_dir, warehouse_dir).hourly
+    merged = hourly.upsert(read_input(spark, data_dir, "forecast_versions"))
+    log.info("merged %d hourly row(s) on %d day(s)", merged.rows, len(merged.days))
+    return hourly.read()
+
+
+def ingest_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    source: str | None = None,
+    payloads: DataFrame | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Ingest the recorded payloads, or freshly fetched ones, and report how each run ended."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    payloads = _payloads(spark, data_dir) if payloads is None else payloads
+    return ingest.ingest_report(warehouse, ingest.ingest(warehouse, payloads, source, strict=strict))
+
+
+def resume_ingest(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Restart a stopped ingest from its ledger, skipping the runs that already succeeded."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    warehouse.run_events.seed(read_input(spark, data_dir, "run_events"))
+    return ingest.resume(warehouse, _payloads(spark, data_dir))
+
+
+def replay_archive(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Archive the payloads, then rebuild the whole hourly table from the archive alone."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    ingest.archive_payloads(warehouse, _payloads(spark, data_dir))
+    replay.replay(warehouse)
+    return warehouse.hourly.read()
+
+
+def replay_after_parser_fix(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The hours that would change if °F were converted and renamed wind series were read."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    ingest.archive_payloads(warehouse, _payloads(spark, data_dir))
+    if not warehouse.hourly.days():
+        replay.replay(warehouse)
+    return replay.try_parser(warehouse, model.parse_runs_mended)
+
+
+def backfill_dates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    first: date = defaults.BACKFILL_FIRST,
+    last: date = defaults.BACKFILL_LAST,
+) -> DataFrame:
+    """Backfill a range of days from the archive, and return the whole stored mart."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir, with_mart=True)
+    ingest.archive_payloads(warehouse, _payloads(spark, data_dir))
+    replay.backfill(warehouse, first, last)
+    return warehouse.mart.read()
+
+
+def idempotency_audit(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the payloads twice, and report for each location whether anything was lost or doubled."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return audit.audit_double_load(warehouse, _payloads(spark, data_dir)).findings
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "forecast_payloads")

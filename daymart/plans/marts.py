@@ -1,0 +1,51 @@
+"""Staging and the daily mart: built whole, or kept current batch by batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.functions.clock import within
+from daymart.jobs import build
+from daymart.models import daily
+from daymart.plans import defaults
+from daymart.plans.common import seeded_warehouse
+from daymart.sources.inputs import has_input, read_input
+from daymart.sources.warehouse import Warehouse
+
+
+def stage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours with a plausible temperature, with their local date and hour."""
+    return daily.stage(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def build_daily_conditions(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the staging view and store the facts of each location and day.
+
+    Without an hourly input, the warehouse's own table is used, which is empty before its first load.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    given = has_input(spark, data_dir, "raw_weather_hourly")
+    hourly = read_input(spark, data_dir, "raw_weather_hourly") if given else None
+    build.build_models(warehouse, hourly)
+    return warehouse.mart.read()
+
+
+def incremental_mart_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    cuts: Sequence[datetime] = defaults.FORECAST_BATCH_CUTS,
+) -> DataFrame:
+    """Merge restatements in batches, cut at the given ingest times, and keep the mart current."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir, with_mart=True)
+    versions = read_input(spark, data_dir, "forecast_versions")
+    for start, end in pairwise([None, *sorted(cuts), None]):
+        build.merge_and_refresh(warehouse, versions.where(within("ingested_at", start, end)))
+    return warehouse.mart.read()

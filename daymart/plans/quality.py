@@ -1,0 +1,94 @@
+"""Data quality: the checks, the gate, declared tests, the rows behind a failure, and their repair."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daymart.functions.clock import date_of
+from daymart.jobs import repair, serve
+from daymart.models import daily, quality
+from daymart.operators import column_tests
+from daymart.plans import defaults
+from daymart.plans.common import input_mart, seeded_warehouse
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Run and store the five quality checks of each location."""
+    locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
+    warehouse, mart = Warehouse(spark, warehouse_dir), daily.daily_conditions(hourly)
+    return serve.check_quality(warehouse, locations, hourly, mart, as_of).report
+
+
+def warehouse_quality_report(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """The five quality checks, once over all locations together."""
+    hourly = read_input(spark, data_dir, "raw_weather_hourly")
+    return quality.warehouse_report(hourly, daily.daily_conditions(hourly), as_of)
+
+
+def quality_gate(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Whether each location is safe to serve, and which blocking checks it failed."""
+    locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
+    report = quality.location_report(locations, hourly, daily.daily_conditions(hourly), as_of)
+    return quality.gate(report)
+
+
+def source_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Grade each location's newest ingest: warn after 8 hours, error after 24."""
+    locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
+    return quality.source_freshness(locations, hourly, as_of)
+
+
+def earliest_partial_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's three earliest incomplete days, whose daily figures may mislead."""
+    return quality.earliest_partial_days(input_mart(spark, data_dir))
+
+
+def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hours that fail the range check, with every rule that they break."""
+    return quality.out_of_range_rows(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def duplicate_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that are stored more than once, and whether their values conflict."""
+    return quality.duplicate_keys(read_input(spark, data_dir, "raw_weather_hourly"))
+
+
+def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the tests declared on the staging view and the mart."""
+    staged = daily.stage(read_input(spark, data_dir, "raw_weather_hourly"))
+    models = {quality.STAGING_MODEL: staged, quality.MART_MODEL: daily.roll_up(staged)}
+    return column_tests.run_model_tests(models, quality.MODEL_TESTS)
+
+
+def raw_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column tests on the unfiltered hours, day by day, to show when a fault began."""
+    hourly = read_input(spark, data_dir, "raw_weather_hourly")
+    dated = hourly.withColumn("valid_date", date_of("valid_at"))
+    return column_tests.run_tests(dated, quality.HOURLY_TESTS, by=["valid_date"])
+
+
+def repair_hourly_table(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarantine faulty and surplus hours, and return every row with what became of it."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    repair.repair_hourly(warehouse)
+    kept = warehouse.hourly.read().withColumn("disposition", F.lit("kept"))
+    return kept.unionByName(warehouse.table(repair.QUARANTINE).read().select(*kept.columns))

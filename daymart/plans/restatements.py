@@ -1,0 +1,56 @@
+"""How forecasts were restated: what was known when, how far it moved, and what that overturned."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.models import history
+from daymart.plans import defaults
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def forecast_as_of(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.KNOWN_AT
+) -> DataFrame:
+    """The hourly forecast as it was known at a past instant."""
+    return history.known_at(read_input(spark, data_dir, "forecast_versions"), as_of)
+
+
+def forecast_revision_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the history that upserts overwrite: each state of an hour, and when it was current."""
+    revisions = history.revisions(read_input(spark, data_dir, "forecast_versions"))
+    return Warehouse(spark, warehouse_dir).publish("forecast_revisions", revisions)
+
+
+def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts move before their final version, by location and lead time."""
+    versions, locations = read_inputs(spark, data_dir, "forecast_versions", "locations")
+    return history.drift_by_lead(history.forecast_errors(versions, locations))
+
+
+def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A straight-line correction per location for the temperature bias that grows with lead time."""
+    versions, locations = read_inputs(spark, data_dir, "forecast_versions", "locations")
+    return history.bias_correction(history.forecast_errors(versions, locations))
+
+
+def verdict_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often restated forecasts overturned each day's bike and run verdicts."""
+    return history.verdict_flips(history.outlooks(read_input(spark, data_dir, "forecast_versions")))
+
+
+def gate_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    mornings: int = defaults.BACKTEST_MORNINGS,
+) -> DataFrame:
+    """Whether each location would have been served on each past morning, with what was known then."""
+    locations, versions = read_inputs(spark, data_dir, "locations", "forecast_versions")
+    return history.gate_history(locations, versions, as_of, mornings)

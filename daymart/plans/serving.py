@@ -1,0 +1,74 @@
+"""What people read: the morning job, the brief, and the verdicts by place and by person."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymart.functions import rules
+from daymart.jobs import refresh, serve
+from daymart.models import daily, serving
+from daymart.plans import defaults
+from daymart.plans.common import input_mart, seeded_warehouse
+from daymart.settings import DEFAULT_LIMITS, Limits
+from daymart.sources.inputs import read_input, read_inputs
+from daymart.sources.warehouse import Warehouse
+
+
+def daily_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Ingest, build and check, then publish today's verdicts where the gate is open."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    locations, payloads = read_inputs(spark, data_dir, "locations", "forecast_payloads")
+    return refresh.refresh(warehouse, locations, payloads, as_of, limits).verdicts
+
+
+def morning_brief(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+    target_dates: Sequence[date] | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Each location's summary and verdicts in words, refused where a blocking check failed."""
+    locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
+    warehouse, mart = Warehouse(spark, warehouse_dir), daily.daily_conditions(hourly)
+    return serve.publish_brief(warehouse, locations, hourly, mart, as_of, target_dates, limits)
+
+
+def day_lookup(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Today's facts for every person, where today is the date in their own time zone."""
+    profiles, locations = read_inputs(spark, data_dir, "user_profiles", "locations")
+    return serving.todays_facts(profiles, locations, input_mart(spark, data_dir), as_of)
+
+
+def bike_verdicts(
+    spark: SparkSession, data_dir: str, *, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """'Bike to work?', with reasons, for every location and day."""
+    return serving.answers(input_mart(spark, data_dir), rules.bike_verdict(limits))
+
+
+def run_verdicts(
+    spark: SparkSession, data_dir: str, *, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """'Run outside?', with reasons, for every location and day."""
+    return serving.answers(input_mart(spark, data_dir), rules.run_verdict(limits))
+
+
+def personal_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both verdicts for every person and day, under that person's own limits."""
+    profiles = read_input(spark, data_dir, "user_profiles")
+    return serving.personal_verdicts(profiles, input_mart(spark, data_dir))

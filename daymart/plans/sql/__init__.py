@@ -1,0 +1,22 @@
+"""What the named queries return, stated in DuckDB SQL over the input tables.
+
+The statements are written for clarity, not for speed, and the tests hold the queries to them. The
+files lie in one folder per module of ``daymart.plans``. ``$name`` in a file stands for the
+statement of that name, as a subquery.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+
+def statement(name: str) -> str:
+    """The complete SQL of a named query, or of a step that several of them share."""
+    [path] = Path(__file__).parent.glob(f"*/{name}.sql")
+    return expand(path.read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with each ``$name`` replaced by that statement."""
+    return re.sub(r"\$([a-z_]+)", lambda use: f"(\n{statement(use[1])})", text)

@@ -1,0 +1,2 @@
+WITH forecast_versions AS $flatten_payloads
+FROM $newest_versions

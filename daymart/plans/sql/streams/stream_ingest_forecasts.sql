@@ -1,0 +1 @@
+FROM $replay_archive
