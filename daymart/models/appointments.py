@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import MINUTE, date_of, to_local
@@ -45,19 +45,20 @@ def first_appointments(
     return lookup(firsts, advice, ["location_name", "local_date"])
 
 
-def leave_by(appointments: DataFrame, default_minutes: int = DEFAULT_TRAVEL_MINUTES) -> DataFrame:
-    """When to leave for each of the ``first_appointments``, on the person's wall clock.
-
-    Travel time is taken off in UTC, so it stays right across a clock change.
-    """
+def usual_leave_time(default_minutes: int = DEFAULT_TRAVEL_MINUTES) -> Column:
+    """An entry's start less its travel time. Both are in UTC, so a clock change does not matter."""
     stated = F.col("travel_minutes")
-    travel = F.when(stated >= 0, stated).otherwise(default_minutes) * MINUTE
+    return F.col("starts_at") - F.when(stated >= 0, stated).otherwise(default_minutes) * MINUTE
+
+
+def leave_by(appointments: DataFrame, default_minutes: int = DEFAULT_TRAVEL_MINUTES) -> DataFrame:
+    """When to leave for each of the ``first_appointments``, on the person's wall clock."""
     return appointments.select(
         "user_id",
         "local_date",
         "entry_id",
         "title",
         to_local("starts_at").alias("starts_at_local"),
-        to_local(F.col("starts_at") - travel).alias("leave_by_local"),
+        to_local(usual_leave_time(default_minutes)).alias("leave_by_local"),
         "bike_answer",
     )

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import daymart
 
@@ -16,6 +17,13 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are many short plans, so the cost of building and compiling a plan counts.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Hourly rows compress to a few bytes each, so even small files and shuffles are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -71,6 +79,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame without rows, which the optimizer knows to be empty."""
+    nulls = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
+    return nulls.select("row.*").limit(0)
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's Python functions inside the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(daymart)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import date_of
-from daymart.sources.text_files import escape_name, read_texts, unescape_name, write_texts
+from daymart.sources.folders import matching
+from daymart.sources.text_files import (
+    empty_texts,
+    escape_name,
+    read_texts,
+    unescape_name,
+    write_texts,
+)
 
 
 def write_landing(payloads: DataFrame, folder: str) -> None:
@@ -26,7 +33,9 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     def part(position: int) -> Column:
         return F.regexp_extract("path", r"([^/]+)/([^/]+)/([^/]+)\.json$", position)
 
-    return read_texts(spark, folder, depth=2, suffix=".json").select(
+    days = matching(spark, f"{folder}/*/[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
+    files = read_texts(spark, days, ".json").unionByName(empty_texts(spark, days, ".json"))
+    return files.select(
         unescape_name(part(1)).alias("source"),
         part(2).try_cast("date").alias("ingest_date"),
         unescape_name(part(3)).alias("run_id"),

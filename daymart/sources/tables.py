@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructType
 
 from daymart.functions.clock import date_of
 from daymart.operators import merge
+from daymart.session import empty_table
 from daymart.sources import folders
 
 
@@ -196,4 +197,4 @@ class DayTable:
         return {path: date.fromisoformat(path.rpartition("=")[2]) for path in paths}
 
     def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return empty_table(self.spark, self.spec.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -13,10 +13,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.session import ship_code_with_tasks
+from daymart.session import empty_table, ship_code_with_tasks
 from daymart.sources import folders
 
 _EMPTY_NAME = "%"
+_TEXTS = "path string, text string"
 
 
 def escape_name(name: Column) -> Column:
@@ -41,22 +42,23 @@ def write_texts(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_texts(spark: SparkSession, folder: str, depth: int, suffix: str) -> DataFrame:
-    """The ``path`` and ``text`` of every file with the suffix that lies ``depth`` folders down.
+def read_texts(spark: SparkSession, leaves: Sequence[str], suffix: str) -> DataFrame:
+    """The ``path`` and ``text`` of every file with the suffix in the given folders.
 
-    Spark's readers pass over empty files, so tasks list the folders for those.
+    Spark passes over empty files; ``empty_texts`` finds those.
     """
-    ship_code_with_tasks()
-    leaves = folders.matching(spark, "/".join([folder, *["[^._]*"] * depth]))
     if not leaves:
-        return spark.createDataFrame([], "path string, text string").limit(0)
+        return empty_table(spark, _TEXTS)
+    files = spark.read.text(list(leaves), wholetext=True, pathGlobFilter=f"*{suffix}")
     uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    filled = spark.read.text(leaves, wholetext=True, pathGlobFilter=f"*{suffix}").select(
-        F.url_decode(uri).alias("path"), F.col("value").alias("text")
-    )
-    to_list = spark.createDataFrame(pa.table({"folder": leaves}))
-    empty = to_list.mapInArrow(partial(_empty_files, suffix), "path string")
-    return filled.unionByName(empty.withColumn("text", F.lit("")))
+    return files.select(F.url_decode(uri).alias("path"), F.col("value").alias("text"))
+
+
+def empty_texts(spark: SparkSession, leaves: Sequence[str], suffix: str) -> DataFrame:
+    """The rows that ``read_texts`` leaves out. The folders are listed by the executors."""
+    ship_code_with_tasks()
+    to_list = spark.createDataFrame(pa.table({"folder": pa.array(leaves, pa.string())}))
+    return to_list.mapInArrow(partial(_empty_files, suffix), _TEXTS)
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -85,11 +87,10 @@ def _empty_files(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             file_system, path = _open_folder(folder)
-            if file_system.get_file_info(path).is_file:
-                continue
             empty = [
                 file.path
                 for file in file_system.get_file_info(fs.FileSelector(path))
                 if file.size == 0 and file.path.endswith(suffix) and file.base_name[0] not in "._"
             ]
-            yield pa.record_batch({"path": pa.array(empty, pa.string())})
+            if empty:
+                yield pa.record_batch({"path": empty, "text": [""] * len(empty)})
