@@ -14,7 +14,7 @@ from daymart.jobs.bookkeeping import close_runs, running, with_outcome
 from daymart.models.air import is_sound
 from daymart.models.ledger import SUCCESS
 from daymart.settings import AIR_SOURCE
-from daymart.sources.tables import Change
+from daymart.sources.tables import Extent
 from daymart.sources.warehouse import AIR_READINGS, Warehouse
 
 QUARANTINE = replace(
@@ -24,7 +24,7 @@ QUARANTINE = replace(
 
 def load_new_readings(
     warehouse: Warehouse, readings: DataFrame, until: datetime | None = None
-) -> Change:
+) -> Extent:
     """Load what was ingested since the last load and before ``until``: by default, all that is new.
 
     The warehouse remembers how far it got only once an increment is stored, so a stopped load is
@@ -36,7 +36,7 @@ def load_new_readings(
     pending = readings.where(within("ingested_at", start, until))
     newest = pending.agg(F.max("ingested_at")).first()[0]
     if newest is None:
-        return Change()
+        return Extent()
     end = newest + MICROSECOND
     run_id = f"{AIR_SOURCE}-until-{end:%Y%m%dT%H%M%S%f}"
     merged = load_increment(warehouse, readings.where(within("ingested_at", start, end)), run_id)
@@ -44,7 +44,7 @@ def load_new_readings(
     return merged
 
 
-def load_increment(warehouse: Warehouse, increment: DataFrame, run_id: str) -> Change:
+def load_increment(warehouse: Warehouse, increment: DataFrame, run_id: str) -> Extent:
     """Archive an increment as received, quarantine its unsound rows and merge the others.
 
     The newest version of a reading wins, so increments may come in any order, or twice.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daymart.models.daily import daily_conditions, roll_up, stage
 from daymart.models.quality import STAGING_MODEL
-from daymart.sources.tables import Change
+from daymart.sources.tables import Extent
 from daymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,28 +30,28 @@ def build_models(warehouse: Warehouse, hourly: DataFrame | None = None) -> Build
     """Publish the staging view and replace the whole mart, from the warehouse's hours or others."""
     staged = stage(warehouse.hourly.read() if hourly is None else hourly)
     staged.createOrReplaceTempView(STAGING_MODEL)
-    change = warehouse.mart.replace(roll_up(staged))
+    mart_rows = warehouse.mart.replace(roll_up(staged)).rows
     staged_rows = warehouse.mart.read().agg(F.sum("hours_observed")).first()[0] or 0
-    log.info("%s has %d row(s), the mart %d", STAGING_MODEL, staged_rows, change.rows)
-    return Build(staged_rows, change.rows)
+    log.info("%s has %d row(s), the mart %d", STAGING_MODEL, staged_rows, mart_rows)
+    return Build(staged_rows, mart_rows)
 
 
-def rebuild_mart(warehouse: Warehouse, days: Collection[date] | None = None) -> Change:
+def rebuild_mart(warehouse: Warehouse, days: Collection[date] | None = None) -> Extent:
     """Recompute the mart from the stored hours, for the given days or for all."""
     return warehouse.mart.replace(daily_conditions(warehouse.hourly.read(days)), days)
 
 
-def merge_and_refresh(warehouse: Warehouse, batch: DataFrame) -> Change:
+def merge_and_refresh(warehouse: Warehouse, batch: DataFrame) -> Extent:
     """Upsert restated hours, and recompute the mart for the days that they touch.
 
     The days are noted before the merge and struck off after the mart is written. If a run stops in
     between, the next one catches up on them, whatever its own batch holds.
     """
     note = warehouse.note("stale_mart_days")
-    days = warehouse.hourly.days_of(batch)
-    stale = sorted({*days, *map(date.fromisoformat, note.read() or [])})
+    extent = warehouse.hourly.inspect(batch)
+    stale = sorted({*extent.days, *map(date.fromisoformat, note.read() or [])})
     note.write([day.isoformat() for day in stale])
-    merged = warehouse.hourly.upsert(batch, days)
+    merged = warehouse.hourly.upsert(batch, extent)
     rebuild_mart(warehouse, stale)
     note.write([])
     return merged

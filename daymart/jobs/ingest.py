@@ -19,9 +19,8 @@ from daymart.models.payloads import (
     run_outcomes,
 )
 from daymart.operators.joins import lookup
-from daymart.schemas import HOUR_KEY
 from daymart.session import checkpoint
-from daymart.sources.tables import Change
+from daymart.sources.tables import Extent
 from daymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,14 +32,14 @@ class RunsFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Ingest:
-    """What an ingest did: its parsed ``runs``, how many failed, and the change to the hourly table."""
+    """What an ingest did: its parsed ``runs``, how many of them failed, and what was merged."""
 
     runs: DataFrame
     failed_runs: int
-    merged: Change
+    merged: Extent
 
 
-def archive_payloads(warehouse: Warehouse, payloads: DataFrame) -> Change:
+def archive_payloads(warehouse: Warehouse, payloads: DataFrame) -> Extent:
     """Keep every delivered body untouched, once, with the place and time that a replay needs."""
     return warehouse.archive.append_new(delivered(payloads))
 
@@ -87,11 +86,13 @@ def ingest(
 
 def ingest_report(warehouse: Warehouse, done: Ingest) -> DataFrame:
     """Each run of an ingest as the stored ledger has it, and how many of its rows are still current."""
-    lineage = [*HOUR_KEY, "source_run_id"]
+    loaded = done.runs.where(F.col("error").isNull())
+    given = loaded.select("run_id", "location_name", F.col("valid_at").alias("hours_given"))
+    stored = warehouse.hourly.read(done.merged.days).withColumnRenamed("source_run_id", "run_id")
     current = (
-        warehouse.hourly.read(done.merged.days)
-        .join(hourly_rows(done.runs), lineage, "left_semi")
-        .groupBy(F.col("source_run_id").alias("run_id"))
+        lookup(stored, given, ["run_id", "location_name"], "inner")
+        .where(F.array_contains("hours_given", F.col("valid_at")))
+        .groupBy("run_id")
         .agg(F.count("*").cast("int").alias("rows_current"))
     )
     return (

@@ -12,7 +12,7 @@ from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.schemas import HOUR_KEY, VERSION_ORDER
 from daymart.session import checkpoint
-from daymart.sources.tables import Change, TableSpec
+from daymart.sources.tables import Extent, TableSpec
 from daymart.sources.warehouse import Warehouse
 
 QUARANTINE = TableSpec(
@@ -24,7 +24,7 @@ QUARANTINE = TableSpec(
 )
 
 
-def repair_hourly(warehouse: Warehouse) -> Change:
+def repair_hourly(warehouse: Warehouse) -> Extent:
     """Keep the newest sound row of each hour, and quarantine all other rows with a reason.
 
     Rows are in quarantine before they leave the table. Each is known there by its file and its

@@ -15,7 +15,7 @@ from daymart.models.payloads import hourly_rows, parse_runs, parse_runs_mended,
 from daymart.operators.merge import drop_outdated, latest_per_key
 from daymart.schemas import HOUR_KEY, VERSION_ORDER
 from daymart.session import checkpoint
-from daymart.sources.tables import Change
+from daymart.sources.tables import Extent
 from daymart.sources.warehouse import HOURLY, Warehouse
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -25,9 +25,9 @@ TRIAL_HOURLY = replace(HOURLY, name="raw_weather_hourly_trial")
 
 @dataclass(frozen=True)
 class Replay:
-    """The change to the hourly table, and the stored list of runs that could not be replayed."""
+    """What was written to the hourly table, and the stored list of runs that could not be replayed."""
 
-    written: Change
+    written: Extent
     rejected: DataFrame
 
 
@@ -41,7 +41,7 @@ def replay(warehouse: Warehouse, parser: Parser = parse_runs) -> Replay:
     return Replay(warehouse.hourly.replace(_newest_hours(runs)), rejected)
 
 
-def backfill(warehouse: Warehouse, first: date, last: date) -> Change:
+def backfill(warehouse: Warehouse, first: date, last: date) -> Extent:
     """Load the archived hours of a range of days into the hourly table and the mart.
 
     A stored hour that is newer than the archive's stays, and other days are not touched.
@@ -52,7 +52,7 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> Change:
     archived = _newest_hours(parse_runs(warehouse.archive.read()))
     in_range = archived.where(date_of("valid_at").between(first, last))
     news = drop_outdated(in_range, warehouse.hourly.read(days), HOUR_KEY, "ingested_at")
-    merged = warehouse.hourly.upsert(checkpoint(news), days)
+    merged = warehouse.hourly.upsert(checkpoint(news))
     rebuild_mart(warehouse, days)
     return merged
 

@@ -39,9 +39,15 @@ def first_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with every key of the batch replaced whole, or inserted if it is new."""
-    return lookup(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], may_broadcast: bool = True
+) -> DataFrame:
+    """The stored rows with every key of the batch replaced whole, or inserted if it is new.
+
+    If it ``may_broadcast`` them, Spark sends the batch's keys to every task when it finds them small.
+    """
+    incoming = batch.select(*keys) if may_broadcast else batch.select(*keys).hint("merge")
+    return lookup(stored, incoming, keys, "left_anti").unionByName(batch)
 
 
 def drop_outdated(

@@ -90,6 +90,7 @@ def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame
     schema = f"`{block.name}` struct<{declared}>, {documents.MISFIT} string"
 
     typed, doubtful, variants = F.col("_typed"), F.col("_doubtful"), F.col("_variants")
+    misfit = typed[documents.MISFIT].isNotNull()
     reread = documents.members(text, block.name, [series for series, _, _ in arrays])
     columns = {
         column: F.when(doubtful, variants[series].try_cast(kind)).otherwise(
@@ -102,7 +103,7 @@ def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame
     )
     return (
         rows.withColumn("_typed", documents.parse(text, schema))
-        .withColumn("_doubtful", typed[documents.MISFIT].isNotNull() | text.contains('"NaN"'))
+        .withColumn("_doubtful", misfit | documents.may_quote_nan(text))
         .withColumn("_variants", F.when(doubtful, reread))
         .withColumns({**columns, "error": error})
         .drop("_typed", "_doubtful", "_variants")
@@ -111,18 +112,15 @@ def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame
 
 def _shape_errors(text: Column, variants: Column, block: SeriesBlock) -> list[Column]:
     present = documents.member_text(text, block.name).isNotNull()
-    has_axis = documents.is_array_or_null(variants[block.time_series])
-    return [
-        F.when(present & variants.isNull(), f"{block.name} is not an object"),
-        F.when(~has_axis, f"{block.name}.{block.time_series} is not an array"),
-        *[
-            F.when(
-                ~documents.is_numbers_or_null(variants[measure.series]),
-                f"{block.name}.{measure.series} is not an array of numbers",
-            )
-            for measure in block.measures
-        ],
-    ]
+    wanted = {block.time_series: (documents.is_array_or_null, "times")}
+    wanted |= {measure.series: (documents.is_numbers_or_null, "numbers") for measure in block.measures}
+    written = documents.members(text, block.name, wanted, kind="string")
+    errors = [F.when(present & variants.isNull(), f"{block.name} is not an object")]
+    for series, (fits, content) in wanted.items():
+        # An object with a repeated key cannot become a variant, so objects are sought in the text.
+        faulty = ~fits(variants[series]) | written[series].contains("{")
+        errors.append(F.when(faulty, f"{block.name}.{series} is not an array of {content}"))
+    return errors
 
 
 def _value_errors(block: SeriesBlock) -> list[Column]:

@@ -47,15 +47,16 @@ def parse_events(exports: DataFrame) -> DataFrame:
     return (
         events.withColumn("rule", parse_rule(F.col("rule_text")))
         .withColumn("until", _time(F.col("rule.UNTIL"), F.col("start.zone")))
-        .withColumn("problem", _problem())
+        .withColumn("problem", _problem(exports.sparkSession))
         .drop("_changes_the_rest")
     )
 
 
-def _problem() -> Column:
+def _problem(spark: SparkSession) -> Column:
+    zones = spark._jvm.java.lang.String.join(",", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
+
     def unknown_zone(time: Column) -> Column:
-        probe = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), time["zone"])
-        return time["zone"].isNotNull() & probe.isNull()
+        return F.find_in_set(time["zone"], F.lit(zones)) == 0
 
     times = F.concat(F.array_compact(F.array("start", "replaces", "until")), "added", "excluded")
     not_understood = F.col("rule_text").isNotNull() & F.col("rule").isNull()

@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def is_folder(spark: SparkSession, name: str) -> bool:
+    """Whether a path is a folder rather than a file."""
+    file_system, path = locate(spark, name)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished a write into the folder."""
     return bool(matching(spark, f"{folder}/_SUCCESS"))

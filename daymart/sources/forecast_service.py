@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -32,6 +33,8 @@ ANSWERS = """
     http_status int, body string, transport_error string
 """
 
+Get = Callable[[str, float], tuple[int, str]]
+
 
 class Transport(Protocol):
     """Anything that can answer a table of requests."""
@@ -71,26 +74,14 @@ class HttpTransport:
     retry_wait_seconds: float = RETRY_WAIT_SECONDS
     tasks: int | None = None
     threads: int = 8
-    get: Callable[[str, float], tuple[int, str]] = http_get
+    get: Get = http_get
 
     def send(self, requests: DataFrame) -> DataFrame:
         ship_code_with_tasks()
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, "location_name").mapInPandas(self._send_all, ANSWERS)
-
-    def _send_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["http_status", "body", "transport_error"]
-        with ThreadPoolExecutor(self.threads) as pool:
-            for batch in batches:
-                answers = list(pool.map(self._send_one, batch["params"]))
-                yield batch.join(pd.DataFrame(answers, batch.index, columns, dtype=object))
-
-    def _send_one(self, params: Mapping[str, str]) -> tuple[int | None, str | None, str | None]:
-        try:
-            return *self.get(f"{self.url}?{urlencode(params)}", self.timeout_seconds), None
-        except Exception as error:
-            # Whatever goes wrong is this request's result, and must not fail its neighbours.
-            return None, None, f"{type(error).__name__}: {error}"
+        ask = partial(_ask, self.get, self.url, self.timeout_seconds)
+        spread = requests.repartition(tasks, "location_name")
+        return spread.mapInPandas(partial(_ask_all, ask, self.threads), ANSWERS)
 
 
 class ReplayTransport:
@@ -110,3 +101,19 @@ class ReplayTransport:
     def send(self, requests: DataFrame) -> DataFrame:
         answered = requests.join(self._answers, ["location_name", "attempt"], "left")
         return answered.withColumn("transport_error", F.lit(None).cast("string"))
+
+
+def _ask_all(ask: Callable, threads: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["http_status", "body", "transport_error"]
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            answers = list(pool.map(ask, batch["params"]))
+            yield batch.join(pd.DataFrame(answers, batch.index, columns, dtype=object))
+
+
+def _ask(get: Get, url: str, timeout: float, params: Mapping[str, str]) -> tuple:
+    try:
+        return *get(f"{url}?{urlencode(params)}", timeout), None
+    except Exception as error:
+        # Whatever goes wrong is this request's result, and must not fail its neighbours.
+        return None, None, f"{type(error).__name__}: {error}"

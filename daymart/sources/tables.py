@@ -20,6 +20,10 @@ from daymart.operators import merge
 from daymart.session import empty_table
 from daymart.sources import folders
 
+# Spark judges a batch by the size of its files, which can be a hundredth of its size in memory. One
+# that is counted at more rows than this is never broadcast.
+BROADCAST_ROWS = 1_000_000
+
 
 class InvalidBatch(ValueError):
     """A batch has nulls in columns that identify or order its rows. Nothing was written."""
@@ -49,8 +53,8 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Change:
-    """What a write did: how many rows it brought, and which days it touched."""
+class Extent:
+    """The size of a batch or of a write: how many rows, and on which days."""
 
     rows: int = 0
     days: Sequence[date] = ()
@@ -75,11 +79,13 @@ class DayTable:
 
         ``with_position`` adds each row's ``file_name`` and its ``row_index`` in that file.
         """
-        paths = [path for path, day in self._folders().items() if days is None or day in days]
+        stored = self._folders()
+        paths = [path for path, day in stored.items() if days is None or day in days]
         if paths:
             in_files = [field for field in self.schema if field.name != self.spec.day]
             schema = StructType(in_files).add(self.spec.day, DateType())
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*paths) if len(paths) < len(stored) else reader.parquet(self.path)
         else:
             no_position = F.lit(None).cast("struct<file_name: string, row_index: bigint>")
             rows = self._empty().withColumn("_metadata", no_position)
@@ -88,67 +94,68 @@ class DayTable:
         named = {name: F.coalesce(name, F.lit("")) for name in self.spec.group_by}
         return rows.select(*self.columns, *position).withColumns(named)
 
-    def days_of(self, batch: DataFrame) -> list[date]:
-        """The days on which a batch falls.
+    def inspect(self, batch: DataFrame) -> Extent:
+        """How many rows a batch has, and on which days.
 
         Raises:
             InvalidBatch: If a key or ordering column holds a null.
         """
         required = list(dict.fromkeys([*self.spec.keys, *self.spec.order, self.spec.day_of]))
-        nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in required]
-        per_day = batch.groupBy(date_of(self.spec.day_of).alias("_day")).agg(*nulls).collect()
-        faulty = [name for name in required if any(day[name] for day in per_day)]
+        counts = [F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in required]]
+        days = batch.groupBy(date_of(self.spec.day_of).alias("_day")).agg(*counts).collect()
+        faulty = [name for name in required if any(day[name] < day["_rows"] for day in days)]
         if faulty:
             raise InvalidBatch(f"a batch for {self.spec.name} has nulls in {', '.join(faulty)}")
-        return sorted(day["_day"] for day in per_day)
+        return Extent(sum(day["_rows"] for day in days), sorted(day["_day"] for day in days))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been written before."""
         if not self._folders():
             self.append(rows)
 
-    def append(self, rows: DataFrame) -> Change:
+    def append(self, rows: DataFrame) -> Extent:
         """Add the rows as they are."""
         return self._write(rows, "append")
 
-    def append_new(self, batch: DataFrame) -> Change:
+    def append_new(self, batch: DataFrame) -> Extent:
         """Add one row for each key that is not stored yet. No stored file is altered.
 
-        The change names all days of the batch, so that a rerun still knows what to bring up to
+        The result names all days of the batch, so that a rerun still knows what to bring up to
         date.
         """
         keys = list(self.spec.keys)
-        days = self.days_of(batch)
+        days = self.inspect(batch).days
         if not days:
-            return Change()
+            return Extent()
         unseen = batch.dropDuplicates(keys).join(self.read(days), keys, "left_anti")
-        return Change(self.append(unseen).rows, days)
+        return Extent(self.append(unseen).rows, days)
 
-    def upsert(self, batch: DataFrame, days: Collection[date] | None = None) -> Change:
+    def upsert(self, batch: DataFrame, extent: Extent | None = None) -> Extent:
         """Let the batch's newest row of each key replace all stored rows of it, however new.
 
-        ``days`` are those to rewrite, for a caller that has already worked them out. The change
-        counts the keys merged.
+        A caller that has already inspected the batch passes its ``extent``. The result counts the
+        keys merged.
         """
-        days = self.days_of(batch) if days is None else days
-        if not days:
-            return Change()
+        extent = extent or self.inspect(batch)
+        if not extent.rows:
+            return Extent()
         winners = merge.latest_per_key(batch.select(*self.columns), self.spec.keys, self.spec.order)
         merged = merge.upsert(
-            self.read(days).withColumn("_incoming", F.lit(False)),
+            self.read(extent.days).withColumn("_incoming", F.lit(False)),
             winners.withColumn("_incoming", F.lit(True)),
             self.spec.keys,
+            may_broadcast=extent.rows <= BROADCAST_ROWS,
         )
         return self._write(merged, "overwrite", counted=F.col("_incoming"))
 
-    def merge_newest(self, batch: DataFrame) -> Change:
+    def merge_newest(self, batch: DataFrame) -> Extent:
         """Keep the newest row of each key, stored or incoming, whatever order batches come in.
 
-        The change counts the keys of the batch.
+        The result counts the keys of the batch.
         """
-        days = self.days_of(batch)
+        days = self.inspect(batch).days
         if not days:
-            return Change()
+            return Extent()
         stored = self.read(days).withColumn("_incoming", F.lit(False))
         both = stored.unionByName(batch.select(*self.columns, F.lit(True).alias("_incoming")))
         merged = merge.latest_per_key(
@@ -156,7 +163,7 @@ class DayTable:
         )
         return self._write(merged, "overwrite", counted=F.col("_in_batch"))
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> Change:
+    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> Extent:
         """Make the rows the whole content of the table, or of the given days only.
 
         Rows of other days are ignored. A day that gets no rows is left empty.
@@ -164,13 +171,13 @@ class DayTable:
         before = self._folders()
         if days is not None:
             rows = rows.where(date_of(self.spec.day_of).isin(list(days)))
-        change = self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite")
         for path, day in before.items():
-            if day not in change.days and (days is None or day in days):
+            if day not in written.days and (days is None or day in days):
                 self._empty().drop(self.spec.day).write.mode("overwrite").parquet(path)
-        return change
+        return written
 
-    def _write(self, rows: DataFrame, mode: str, counted: Column | None = None) -> Change:
+    def _write(self, rows: DataFrame, mode: str, counted: Column | None = None) -> Extent:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         partitions = [*self.spec.group_by, self.spec.day]
         written = Observation()
@@ -189,7 +196,7 @@ class DayTable:
             .parquet(self.path)
         )
         figures = written.get
-        return Change(figures["rows"], sorted(map(date.fromisoformat, figures["days"])))
+        return Extent(figures["rows"], sorted(map(date.fromisoformat, figures["days"])))
 
     def _folders(self) -> dict[str, date]:
         levels = "/".join(f"{name}=*" for name in (*self.spec.group_by, self.spec.day))

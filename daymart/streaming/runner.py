@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daymart.sources.folders import is_complete
+from daymart.sources.folders import is_complete, is_folder
 from daymart.sources.inputs import input_path, read_input
 from daymart.sources.warehouse import Warehouse
 
@@ -18,19 +18,19 @@ BATCHES = 3
 def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """An input table as a stream that delivers its present rows in about ``batches`` batches.
 
-    A folder of files is followed in place, so files that land later are picked up. A table of too
-    few files is first cut into pieces in the warehouse, once.
+    A folder is followed in place, so files that land in it later are picked up. A table that is a
+    single file is first cut into pieces in the warehouse, once.
     """
     spark = warehouse.spark
     folder, table = input_path(data_dir, name), read_input(spark, data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if not is_folder(spark, folder):
         folder = f"{warehouse.root}/feeds/{name}"
         if not is_complete(spark, folder):
             piece_rows = math.ceil(table.count() / batches)
             table.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
 
 
 def start(
