@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +50,7 @@ def load_increment(warehouse: Warehouse, increment: DataFrame, run_id: str) -> E
 
     The newest version of a reading wins, so increments may come in any order, or twice.
     """
-    spark = warehouse.spark
-    run = spark.range(1, numPartitions=1).select(
-        F.lit(run_id).alias("run_id"), F.lit(AIR_SOURCE).alias("source")
-    )
+    run = warehouse.spark.createDataFrame(pa.table({"run_id": [run_id], "source": [AIR_SOURCE]}))
     with running(warehouse, run):
         received = warehouse.keep(f"air_quality_archive/{run_id}", increment)
         warehouse.table(QUARANTINE).append_new(received.where(~is_sound()))

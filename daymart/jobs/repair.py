@@ -32,6 +32,7 @@ def repair_hourly(warehouse: Warehouse) -> Extent:
     days with a fault are rewritten.
     """
     table = warehouse.hourly
+    table.recover()
     quarantined = warehouse.table(QUARANTINE).append_new(
         checkpoint(_unwanted(table.read(with_position=True)))
     )

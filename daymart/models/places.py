@@ -22,22 +22,23 @@ def hours_in_utc(hourly: DataFrame, locations: DataFrame) -> DataFrame:
     """Each stored hour on the UTC axis, with its ``clock_case``.
 
     An hour that a clock change repeats gets its earlier instant. One that it skips gets none, nor
-    does an hour of an unlisted place.
+    does an hour of an unlisted place. Zone rules are slow to apply, so that is done once for each
+    zone and hour, not for each place.
     """
     wall = F.col("valid_at")
     utc = to_utc(wall)
     # A repeated time is also reached under the offset that holds once the clocks have changed.
     under_next_offset = wall - (to_local(utc + DAY) - (utc + DAY))
     exists = to_local(utc) == wall
-    clock_case = (
-        F.when(F.col("timezone").isNull(), "no_zone")
-        .when(~exists, "skipped")
-        .when((under_next_offset != utc) & (to_local(under_next_offset) == wall), "repeated")
-        .otherwise("normal")
-    )
-    return with_timezone(hourly.select(*HOUR_KEY).distinct(), locations, "left").select(
-        *HOUR_KEY, F.when(exists, utc).alias("valid_at_utc"), clock_case.alias("clock_case")
-    )
+    twice = (under_next_offset != utc) & (to_local(under_next_offset) == wall)
+    readings = {
+        "valid_at_utc": F.when(exists, utc),
+        "clock_case": F.when(~exists, "skipped").when(twice, "repeated").otherwise("normal"),
+    }
+    keys = ["timezone", "valid_at"]
+    hours = with_timezone(hourly.select(*HOUR_KEY).distinct(), locations, "left")
+    clocks = with_timezone(hourly, locations).select(*keys).distinct().withColumns(readings)
+    return lookup(hours, clocks, keys).drop("timezone").fillna("no_zone", "clock_case")
 
 
 def with_timezone(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:

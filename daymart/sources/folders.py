@@ -1,4 +1,4 @@
-"""Looking at folders through the same file system that Spark reads and writes with."""
+"""Files and folders, through the same file system that Spark reads and writes with."""
 
 from __future__ import annotations
 
@@ -18,6 +18,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """Like ``matching``, with the most recently modified path first."""
+    file_system, path = locate(spark, pattern)
+    found = sorted(file_system.globStatus(path) or [], key=lambda s: -s.getModificationTime())
+    return [status.getPath().toString() for status in found]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is not taken."""
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The folder with the scheme of the file system on which Spark would look for it."""
     file_system, path = locate(spark, folder)

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from daymart.sources.folders import locate, matching
+from daymart.sources.folders import locate, matching, move
 
 
 class Note:
@@ -33,8 +33,7 @@ class Note:
         file_system, draft = locate(self._spark, f"{name}.draft")
         with closing(file_system.create(draft)) as stream:
             stream.write(json.dumps(value).encode())
-        if not file_system.rename(draft, locate(self._spark, f"{name}.json")[1]):
-            raise OSError(f"could not write {name}.json")
+        move(self._spark, f"{name}.draft", f"{name}.json")
 
     def _editions(self) -> list[str]:
         return matching(self._spark, f"{self._folder}/*.json")

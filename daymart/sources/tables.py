@@ -7,6 +7,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -110,8 +111,9 @@ class DayTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been written before."""
+        self.recover()
         if not self._folders():
-            self.append(rows)
+            self.replace(rows)
 
     def append(self, rows: DataFrame) -> Extent:
         """Add the rows as they are."""
@@ -136,6 +138,7 @@ class DayTable:
         A caller that has already inspected the batch passes its ``extent``. The result counts the
         keys merged.
         """
+        self.recover()
         extent = extent or self.inspect(batch)
         if not extent.rows:
             return Extent()
@@ -153,6 +156,7 @@ class DayTable:
 
         The result counts the keys of the batch.
         """
+        self.recover()
         days = self.inspect(batch).days
         if not days:
             return Extent()
@@ -177,6 +181,19 @@ class DayTable:
                 self._empty().drop(self.spec.day).write.mode("overwrite").parquet(path)
         return written
 
+    def recover(self) -> None:
+        """Restore days that are missing because the application died while Spark swapped them.
+
+        Spark drops a day's old folder before it moves the finished new one in. Call this before
+        reading rows that are to be written back; the merges do so themselves.
+        """
+        for finished in folders.newest_first(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staging = finished.removesuffix("/_SUCCESS")
+            present = self.days()
+            for path, day in self._folders(staging).items():
+                if day not in present:
+                    folders.move(self.spark, path, self.path + path.removeprefix(staging))
+
     def _write(self, rows: DataFrame, mode: str, counted: Column | None = None) -> Extent:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         partitions = [*self.spec.group_by, self.spec.day]
@@ -192,15 +209,17 @@ class DayTable:
             .select(*dict.fromkeys([*self.columns, self.spec.day]))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            # Under the same number, an append would also commit the files of one that was killed.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*partitions)
             .parquet(self.path)
         )
         figures = written.get
         return Extent(figures["rows"], sorted(map(date.fromisoformat, figures["days"])))
 
-    def _folders(self) -> dict[str, date]:
+    def _folders(self, root: str | None = None) -> dict[str, date]:
         levels = "/".join(f"{name}=*" for name in (*self.spec.group_by, self.spec.day))
-        paths = folders.matching(self.spark, f"{self.path}/{levels}")
+        paths = folders.matching(self.spark, f"{root or self.path}/{levels}")
         return {path: date.fromisoformat(path.rpartition("=")[2]) for path in paths}
 
     def _empty(self) -> DataFrame:

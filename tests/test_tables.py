@@ -71,6 +71,23 @@ def test_replace_empties_the_days_that_get_no_rows(spark, table):
     assert_same_rows(table.read(), [hour()])
 
 
+def test_a_day_that_was_being_swapped_when_spark_died_is_restored(spark, table):
+    staging = Path(table.path, ".spark-staging-killed")
+    swapped = hour(MIDNIGHT + DAY, run="swapped")
+    hourly(spark, [swapped]).write.parquet(f"{staging}/valid_date={TODAY + DAY}")
+    (staging / "_SUCCESS").touch()
+    later = hour(MIDNIGHT + DAY + HOUR)
+    table.upsert(hourly(spark, [later]))
+    assert_same_rows(table.read([TODAY + DAY]), [swapped, later])
+
+
+def test_files_of_a_killed_append_are_not_committed_by_the_next(spark, table):
+    new = hourly(spark, [hour(MIDNIGHT + DAY)])
+    new.write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/valid_date={TODAY + DAY}")
+    table.append_new(new)
+    assert table.read([TODAY + DAY]).count() == 1
+
+
 def test_note_keeps_its_last_whole_edition(warehouse):
     note = warehouse.note("progress")
     assert note.read() is None
