@@ -190,7 +190,7 @@ def _parser() -> ArgumentParser:
             option("--location", help="the location whose brief is printed"),
             option("--dates", type=day, nargs="+", help="by default, today and two more"),
         ],
-        _replay: [store, option("--mended", action="store_true", help="convert °F, read old names")],
+        _replay: [store, option("--mended", action="store_true", help="use the mended parser")],
         _backfill: [store, option("first", type=day), option("last", type=day)],
         _repair: [store],
         _audit: [data],

@@ -48,6 +48,11 @@ def to_local(utc: str | Column, zone: str | Column = "timezone") -> Column:
     return F.convert_timezone(F.lit("UTC"), _column(zone), utc)
 
 
+def local_today(as_of: datetime, zone: str | Column = "timezone") -> Column:
+    """The date that it is at ``as_of`` in the zone column."""
+    return date_of(to_local(instant(as_of), zone))
+
+
 def to_utc(local: str | Column, zone: str | Column = "timezone") -> Column:
     """A wall-clock time in UTC: the earlier instant if it occurs twice, a later one if never."""
     return F.convert_timezone(_column(zone), F.lit("UTC"), local)

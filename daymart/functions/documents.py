@@ -40,12 +40,12 @@ def is_object(text: Column) -> Column:
 
 
 def may_quote_nan(text: Column) -> Column:
-    """Whether the text may hold the word "NaN", even escaped. A typed read takes it for a number."""
+    """Whether the text may hold the word "NaN", even escaped, which typed reads let through."""
     return text.contains('"NaN"') | text.contains("\\u004") | text.contains("\\u006")
 
 
 def members(text: Column, name: str, keys: Iterable[str], kind: str = "variant") -> Column:
-    """The given keys of the top-level object ``name``, as a struct of variants or texts, or null."""
+    """The given keys of the top-level object ``name``, as a struct of that ``kind``, or null."""
     declared = ", ".join(f"`{key}`: {kind}" for key in keys)
     return _object(text, name, f"struct<{declared}>")
 

@@ -41,20 +41,23 @@ def parse_rule(text: Column) -> Column:
         & F.array_contains(names, "FREQ")
         & (F.array_distinct(names) == names)
     )
-    values = [F.regexp_substr(plain, F.lit(f"(?<={name}=)[^;]+")).alias(name) for name in RULE_PARTS]
+    values = [
+        F.regexp_substr(plain, F.lit(f"(?<={name}=)[^;]+")).alias(name) for name in RULE_PARTS
+    ]
     return F.when(understood, F.struct(*values))
 
 
 def rule_days(rule: Column, start: Column, first: Column, last: Column) -> Column:
     """The days from ``first`` to ``last`` of a series that begins on ``start``.
 
-    The start is always the series' first day. UNTIL is left to the caller, who knows the time of day.
+    The start is always the first day. UNTIL is left to the caller, who knows the time of day.
     """
     interval = F.coalesce(rule["INTERVAL"].cast("int"), F.lit(1))
     count = rule["COUNT"].cast("int")
 
     def turn(day: Column) -> Column:
-        return F.greatest(F.floor(_periods_until(rule, start, day) / interval), F.lit(0)).cast("int")
+        turns_since_start = F.floor(_periods_until(rule, start, day) / interval)
+        return F.greatest(turns_since_start, F.lit(0)).cast("int")
 
     def days_of(number: Column) -> Column:
         begin, end = [_period_start(rule, start, number * interval + step) for step in (0, 1)]
@@ -67,8 +70,9 @@ def rule_days(rule: Column, start: Column, first: Column, last: Column) -> Colum
 
     # Only a counted series has to be followed from its beginning.
     turns = F.sequence(F.when(count.isNull(), turn(first)).otherwise(0), turn(last))
-    later = F.filter(F.flatten(F.transform(F.transform(turns, days_of), picked)), lambda d: d > start)
-    series = F.filter(F.array_prepend(later, start), lambda _, index: count.isNull() | (index < count))
+    chosen = F.flatten(F.transform(F.transform(turns, days_of), picked))
+    endless = F.array_prepend(F.filter(chosen, lambda day: day > start), start)
+    series = F.filter(endless, lambda _, index: count.isNull() | (index < count))
     return F.filter(series, lambda day: day.between(first, last))
 
 
@@ -127,6 +131,6 @@ def _fits(rule: Column, start: Column, day: Column) -> Column:
 
 
 def _lists(part: Column, *spellings: Column) -> Column:
-    """Whether a comma-separated part holds one of the spellings. An absent part holds everything."""
+    """Whether a comma-separated part holds one of the spellings. An absent part holds them all."""
     wanted = F.array(*[spelling.cast("string") for spelling in spellings])
     return part.isNull() | F.arrays_overlap(F.split(part, ","), wanted)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -35,7 +35,7 @@ def out_of_range() -> Column:
 
 
 def freshness_grade(age: Column, warn_after: float | Column, error_after: float | Column) -> Column:
-    """'pass', 'warn' or 'error'. An age equal to a limit is within it; no age at all is an error."""
+    """'pass', 'warn' or 'error'. An age equal to a limit is within it; a null age is an error."""
     return (
         F.when(age.isNull() | (age > error_after), "error")
         .when(age > warn_after, "warn")
@@ -93,6 +93,13 @@ def bike_verdict(limits: Limits = DEFAULT_LIMITS) -> Verdict:
     return Verdict("bike", "bike to work?", objections, _text(rain, "% rain, wind ", speed))
 
 
+def bike_verdict_with_air(limits: Limits = DEFAULT_LIMITS) -> Verdict:
+    """``bike_verdict`` on a mart with air facts, where bad air at commute time objects as well."""
+    verdict, index = bike_verdict(limits), F.col("commute_aqi_max")
+    bad_air = Objection("bad_air", index > limits.max_bike_aqi, _text("air quality index ", index))
+    return replace(verdict, objections=[*verdict.objections, bad_air])
+
+
 def run_verdict(limits: Limits = DEFAULT_LIMITS) -> Verdict:
     """Run unless the daylight hours are too cold or too hot. Rain is only mentioned."""
     mean = F.col("daylight_temp_avg_c")
@@ -110,10 +117,10 @@ def daily_verdicts(limits: Limits = DEFAULT_LIMITS) -> list[Verdict]:
     return [bike_verdict(limits), run_verdict(limits)]
 
 
-def verdict_columns(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
-    """``bike_answer``, ``bike_reasons``, ``run_answer`` and ``run_reasons`` of a mart row."""
+def verdict_columns(verdicts: Sequence[Verdict]) -> dict[str, Column]:
+    """The columns ``<name>_answer`` and ``<name>_reasons`` of each verdict."""
     columns = {}
-    for verdict in daily_verdicts(limits):
+    for verdict in verdicts:
         columns[f"{verdict.name}_answer"] = verdict.answer
         columns[f"{verdict.name}_reasons"] = verdict.reasons
     return columns

@@ -54,7 +54,7 @@ def running(warehouse: Warehouse, runs: DataFrame) -> Iterator[None]:
 
 
 def _record(warehouse: Warehouse, events: DataFrame) -> None:
-    # An event must follow the earlier ones of its run, even if those came from a clock that is ahead.
+    # An event must follow the others of its run, even if they came from a clock that is ahead.
     table, now = warehouse.run_events, utc_now()
     ahead = (
         table.read([day for day in table.days() if day >= now.date()])

@@ -85,7 +85,7 @@ def ingest(
 
 
 def ingest_report(warehouse: Warehouse, done: Ingest) -> DataFrame:
-    """Each run of an ingest as the stored ledger has it, and how many of its rows are still current."""
+    """Each run of an ingest as the stored ledger has it, and how many of its rows still stand."""
     loaded = done.runs.where(F.col("error").isNull())
     given = loaded.select("run_id", "location_name", F.col("valid_at").alias("hours_given"))
     stored = warehouse.hourly.read(done.merged.days).withColumnRenamed("source_run_id", "run_id")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from daymart.functions.clock import date_of
 from daymart.jobs.build import rebuild_mart
-from daymart.models.payloads import hourly_rows, parse_runs, parse_runs_mended, rejected_runs
+from daymart.models.payloads import (
+    hourly_rows,
+    mentioning,
+    parse_runs,
+    parse_runs_mended,
+    rejected_runs,
+)
 from daymart.operators.merge import drop_outdated, latest_per_key
 from daymart.schemas import HOUR_KEY, VERSION_ORDER
 from daymart.session import checkpoint
@@ -25,7 +31,7 @@ TRIAL_HOURLY = replace(HOURLY, name="raw_weather_hourly_trial")
 
 @dataclass(frozen=True)
 class Replay:
-    """What was written to the hourly table, and the stored list of runs that could not be replayed."""
+    """What was written to the hourly table, and the stored list of runs that did not load."""
 
     written: Extent
     rejected: DataFrame
@@ -49,7 +55,7 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> Extent:
     if last < first:
         raise ValueError(f"the range ends on {last}, before its start on {first}")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    archived = _newest_hours(parse_runs(warehouse.archive.read()))
+    archived = _newest_hours(parse_runs(mentioning(warehouse.archive.read(), days)))
     in_range = archived.where(date_of("valid_at").between(first, last))
     news = drop_outdated(in_range, warehouse.hourly.read(days), HOUR_KEY, "ingested_at")
     merged = warehouse.hourly.upsert(checkpoint(news))

@@ -43,12 +43,13 @@ class Classifier:
             array_to_vector(F.array(*self._values())).alias("features"),
             F.col(self.label).cast("double").alias("label"),
         )
-        # One neutral example of each label keeps the fit defined when a label, or all data, is absent.
+        # A neutral example of each label keeps the fit defined when a label or all data is absent.
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(self.inputs)))
         neutral = warehouse.spark.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), len(self.inputs))), F.col("id").cast("double")
+            zeros.alias("features"), F.col("id").cast("double").alias("label")
         )
         regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4)
-        model = regression.fit(labelled.union(neutral))
+        model = regression.fit(labelled.unionByName(neutral))
         model.write().overwrite().save(self._folder(warehouse))
         return model
 
@@ -77,7 +78,7 @@ class Classifier:
         return warehouse.publish(f"{self.name}_quality", quality)
 
     def backtest(self, warehouse: Warehouse, rows: DataFrame, held_out: Column) -> DataFrame:
-        """Train on the rows that are not ``held_out``, then score those that are and report on them."""
+        """Train on the rows that are not ``held_out``, then score and report on those that are."""
         rows = checkpoint(rows)
         scored = self.score(self.train(warehouse, rows.where(~held_out)), rows.where(held_out))
         predictions = warehouse.publish(f"{self.name}_predictions", scored)

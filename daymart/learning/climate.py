@@ -60,9 +60,8 @@ def _standardised(climates: DataFrame) -> Column:
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """K-means may leave a cluster empty, and is then started again from a wider draw of centres."""
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(
-            k=clusters, weightCol="count", maxIter=100, initSteps=2 + 2 * attempt, seed=seed + attempt
-        )
+        start = {"initSteps": 2 + 2 * attempt, "seed": seed + attempt}
+        kmeans = KMeans(k=clusters, weightCol="count", maxIter=100, **start)
         model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model

@@ -41,7 +41,7 @@ def flip_classifier(limits: Limits = DEFAULT_LIMITS) -> Classifier:
 
 
 def first_outlooks(outlooks: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The first outlook of each day that got several, and whether the last one ``overturned`` it."""
+    """The first outlook of each day that got several, and whether the last ``overturned`` it."""
     answer = bike_verdict(limits).answer
     last_answer = F.max_by(answer, F.struct(*OUTLOOK_ORDER))
     return (

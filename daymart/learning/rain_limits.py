@@ -13,7 +13,7 @@ MIN_EXAMPLES = 5
 def learn_rain_limits(
     days: DataFrame, defaults: Limits = DEFAULT_LIMITS, min_examples: int = MIN_EXAMPLES
 ) -> DataFrame:
-    """The limit that mispredicts the fewest of a person's ``logged_days``, beside their current one.
+    """The limit that mispredicts the fewest of a person's ``logged_days``, and their current one.
 
     Of equally good limits the one nearest the current wins, then the lower. Days are first counted
     per chance of rain, so a person is at most 101 counts. The errors change only at those chances,

@@ -40,7 +40,7 @@ def rides_with_profiles(features: DataFrame, profiles: DataFrame) -> DataFrame:
 def predict_regret(
     warehouse: Warehouse, features: DataFrame, profiles: DataFrame, holdout_from: date
 ) -> DataFrame:
-    """Learn from the rides before ``holdout_from``, and give each later ride its chance of regret."""
+    """Learn from the rides before ``holdout_from``, and give later ones their chance of regret."""
     rides = rides_with_profiles(features, profiles)
     scored = regret_classifier().backtest(warehouse, rides, F.col("ride_date") >= holdout_from)
     return scored.select("user_id", "ride_date", "regretted", "regret_probability")

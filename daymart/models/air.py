@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import HOUR, date_of, floor_to, instant, to_local, units_between
-from daymart.functions.rules import any_of, bike_verdict
+from daymart.functions.rules import any_of, bike_verdict, bike_verdict_with_air
 from daymart.models.daily import stage
 from daymart.models.places import with_timezone
 from daymart.operators import checks
@@ -92,16 +92,14 @@ def widen_mart(mart: DataFrame, readings: DataFrame, locations: DataFrame) -> Da
 
 
 def bike_verdicts_with_air(wide_mart: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Let bad air in the commute hours veto the weather's answer. Missing air data vetoes nothing."""
-    weather = bike_verdict(limits).answer
-    bad_air = any_of([F.col("commute_aqi_max") > limits.max_bike_aqi])
+    """Let bad air in the commute hours veto the weather's answer. Missing data vetoes nothing."""
     return wide_mart.select(
         *DAY_KEY,
         "readings",
         "aqi_max",
         "commute_aqi_max",
-        weather.alias("weather_answer"),
-        (weather & ~bad_air).alias("answer"),
+        bike_verdict(limits).answer.alias("weather_answer"),
+        bike_verdict_with_air(limits).answer.alias("answer"),
     )
 
 

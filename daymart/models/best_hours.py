@@ -42,9 +42,8 @@ def cheapest_power_window(
 ) -> DataFrame:
     """For each location and local day, the consecutive hours in which electricity costs least."""
     keys = [*_MARKET, "local_date"]
-    windows = consecutive_spans(
-        _local_prices(prices, locations), keys, "starts_at", HOUR, hours, total=F.sum("price_per_mwh")
-    )
+    priced, total = _local_prices(prices, locations), F.sum("price_per_mwh")
+    windows = consecutive_spans(priced, keys, "starts_at", HOUR, hours, total=total)
     cheapest = earliest_per_key(windows, keys, ["total", "starts_at"]).select(
         *keys,
         F.col("starts_at").alias("starts_at_utc"),
@@ -58,24 +57,24 @@ def cheapest_power_window(
 def cheap_power_hours(
     prices: DataFrame, locations: DataFrame, profiles: DataFrame, defaults: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """For each person and local day, the hours priced within that person's cheapest percent."""
+    """For each person and local day, the hours priced within that person's cheapest percent.
+
+    A day's two dozen hours are ranked once for all people who share a market and a percent.
+    """
     keys = [*_MARKET, "percent"]
     people = lookup(profiles, locations, ["location_name"], "inner").select(
         "user_id", *_MARKET, defaults.per_person().cheap_power_percentile.alias("percent")
     )
     local = to_local("starts_at")
     label = F.format_string("%02d:%02d", F.hour(local), F.minute(local)).alias("label")
-    days = (
-        _local_prices(prices, locations)
-        .groupBy(*_MARKET, "local_date")
-        .agg(F.sort_array(F.collect_list(F.struct("starts_at", "price_per_mwh", label))).alias("day"))
-    )
+    hours = F.sort_array(F.collect_list(F.struct("starts_at", "price_per_mwh", label)))
+    days = _local_prices(prices, locations).groupBy(*_MARKET, "local_date").agg(hours.alias("day"))
     priced = F.array_size("day").cast("long")
     rank = nearest_rank(F.col("percent"), priced).cast("int")
     offers = (
         days.join(people.select(*keys).distinct(), list(_MARKET))
         .withColumn("price_limit", F.element_at(F.sort_array("day.price_per_mwh"), rank))
-        .withColumn("cheap", F.filter("day", lambda hour: hour.price_per_mwh <= F.col("price_limit")))
+        .withColumn("cheap", F.filter("day", lambda at: at.price_per_mwh <= F.col("price_limit")))
         .select(
             *keys,
             "local_date",

@@ -55,17 +55,19 @@ def regular_temperatures(hourly: DataFrame, max_gap: int = MAX_BRIDGED_HOURS) ->
     on_line = F.round((exact(start) * (span - step) + exact(end) * step) / span, 2).cast("double")
     bridged = span - 1 <= max_gap
     hours_to_next = whole_units_between("valid_at", "next.valid_at", HOUR).cast("int")
+    origin = F.when(step == 0, "stored").when(bridged, "filled").otherwise("missing")
     # Hours are counted out in chunks, so that a gap of years does not become one huge array.
+    chunk_end = F.least(chunk + _HOURS_PER_CHUNK, span)
     return (
         with_next(known.drop(*VERSION_ORDER), ["location_name"], "valid_at")
         .withColumn("_span", F.coalesce(hours_to_next, F.lit(1)))
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), span - 1, F.lit(_HOURS_PER_CHUNK))))
-        .withColumn("_step", F.explode(F.sequence(chunk, F.least(chunk + _HOURS_PER_CHUNK, span) - 1)))
+        .withColumn("_step", F.explode(F.sequence(chunk, chunk_end - 1)))
         .select(
             "location_name",
             (F.col("valid_at") + step * HOUR).alias("valid_at"),
             F.when(step == 0, start).when(bridged, on_line).alias("temperature_c"),
-            F.when(step == 0, "stored").when(bridged, "filled").otherwise("missing").alias("origin"),
+            origin.alias("origin"),
         )
     )
 
@@ -74,6 +76,7 @@ def temperature_anomalies(mart: DataFrame) -> DataFrame:
     """Compare each complete day with the median of the complete days in the fortnight before it.
 
     A switch to °F can stay inside the plausible range, but not near the location's recent level.
+    The window holds one row per day, however many hours the location has stored.
     """
     before = Window.partitionBy("location_name").orderBy(F.unix_date("valid_date"))
     recent = F.collect_list("temp_avg_c").over(before.rangeBetween(-BASELINE_DAYS, -1))

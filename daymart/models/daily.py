@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import date_of
@@ -35,10 +36,22 @@ def roll_up(
     The parts of the day are conditional aggregates, so one shuffle of partial sums does it all.
     A part without values gives nulls, and the day stays.
     """
+    figures = _daily_figures(tuple(daylight_hours), tuple(commute_hours))
+    return staged.groupBy(*by, "valid_date").agg(*figures)
+
+
+def daily_conditions(hourly: DataFrame) -> DataFrame:
+    """The mart of some hourly rows: one row per location and day that has a plausible hour."""
+    return roll_up(stage(hourly))
+
+
+@cache
+def _daily_figures(daylight_hours: tuple[int, ...], commute_hours: tuple[int, ...]) -> list[Column]:
+    """The mart's aggregates. They are slow to build, and a stream needs them for every batch."""
     temperature, rain, wind = map(F.col, MEASURES)
     daylight = F.col("valid_hour").isin(*daylight_hours)
     commute = F.col("valid_hour").isin(*commute_hours)
-    return staged.groupBy(*by, "valid_date").agg(
+    return [
         F.count("*").alias("hours_observed"),
         F.round(F.min(temperature), 1).alias("temp_min_c"),
         F.round(F.max(temperature), 1).alias("temp_max_c"),
@@ -51,9 +64,4 @@ def roll_up(
         F.max(F.when(commute, rain)).alias("commute_precip_prob_max"),
         F.round(F.max(F.when(commute, wind)), 1).alias("commute_wind_max_kmh"),
         F.max("ingested_at").alias("last_ingested_at"),
-    )
-
-
-def daily_conditions(hourly: DataFrame) -> DataFrame:
-    """The mart of some hourly rows: one row per location and day that has a plausible hour."""
-    return roll_up(stage(hourly))
+    ]

@@ -57,8 +57,9 @@ def forecast_coverage(versions: DataFrame) -> DataFrame:
         ],
     )
     same_day = F.col("day") == F.col("ingest_date")
+    weeks_it_counts_in = F.sequence("day", F.date_add("day", WEEK_DAYS - 1))
     return (
-        days.withColumn("ingest_date", F.explode(F.sequence("day", F.date_add("day", WEEK_DAYS - 1))))
+        days.withColumn("ingest_date", F.explode(weeks_it_counts_in))
         .groupBy("ingest_date")
         .agg(
             F.max(F.when(same_day, F.col("rows"))).alias("rows_delivered"),

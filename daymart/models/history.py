@@ -16,7 +16,7 @@ from daymart.functions.clock import (
     units_between,
     whole_units_between,
 )
-from daymart.functions.rules import out_of_range, verdict_columns
+from daymart.functions.rules import daily_verdicts, out_of_range, verdict_columns
 from daymart.models import quality
 from daymart.models.daily import roll_up, stage
 from daymart.models.places import with_timezone
@@ -45,7 +45,7 @@ def known_at(versions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def revisions(versions: DataFrame) -> DataFrame:
-    """Each distinct state of an hour's forecast, with the period in which it was the current one."""
+    """Each distinct state of an hour's forecast, with the period in which it was current."""
     return timelines.state_periods(versions, HOUR_KEY, VERSION_ORDER, MEASURES).select(
         *HOUR_KEY,
         F.col("number").alias("revision"),
@@ -124,7 +124,7 @@ def outlooks(versions: DataFrame) -> DataFrame:
 
 def verdict_flips(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """How often the successive ``outlooks`` of a day overturned each of its verdicts."""
-    judged = days.withColumns(verdict_columns(limits))
+    judged = days.withColumns(verdict_columns(daily_verdicts(limits)))
     changes = timelines.count_changes(judged, DAY_KEY, OUTLOOK_ORDER, ["bike_answer", "run_answer"])
     return changes.select(
         *DAY_KEY,
@@ -167,6 +167,7 @@ def gate_history(
     keys = ["location_name", "checked_at"]
     checked_at = (instant(last_check) - F.col("days_ago") * DAY).alias("checked_at")
     today = date_of(to_local("checked_at"))
+    covers_today = F.col("plausible") & (F.col("valid_date") == today)
     zones = locations.select("location_name", "timezone")
     figures = (
         _current_spells(versions, last_check, mornings)
@@ -178,7 +179,7 @@ def gate_history(
             F.sum("hours").alias("hours_stored"),
             F.sum("bad_rows").alias("bad_rows"),
             F.max("ingested_at").alias("last_ingested_at"),
-            F.max(F.when(F.col("plausible") & (F.col("valid_date") == today), 1)).alias("today_rows"),
+            F.bool_or(covers_today).cast("int").alias("today_rows"),
         )
     )
     every_morning = (

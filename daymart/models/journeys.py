@@ -27,7 +27,7 @@ _SEARCH = ("location_name", "destination", "arrive_by")
 
 
 def expected_calls(timetable: DataFrame, updates: DataFrame) -> DataFrame:
-    """When each trip is ``expected_at`` each ``station`` of its timetable, by the latest predictions.
+    """When each trip is ``expected_at`` each ``station``, by its timetable and the live feed.
 
     A stop without a prediction inherits the delay of the one before, and time never runs backwards
     along a trip.
@@ -119,9 +119,9 @@ def _one_ride_back(goals: DataFrame, calls: DataFrame, longest_journey: timedelt
 def transit_leave_by(appointments: DataFrame, commutes: DataFrame, calls: DataFrame) -> DataFrame:
     """When to leave by transit, for each first appointment of a day that is unfit for biking.
 
-    ``commutes`` has, for an ``entry_id``, the ``station`` near home and the ``destination`` near the
-    appointment, with the ``minutes_to_station`` and ``minutes_from_destination`` on foot. If ``plan``
-    is not 'transit' but 'no_stations' or 'no_connection', the entry's own travel time is used.
+    ``commutes`` gives an ``entry_id`` its ``station`` near home and its ``destination``, with the
+    ``minutes_to_station`` and ``minutes_from_destination`` on foot. If the ``plan`` is not
+    'transit' but 'no_stations' or 'no_connection', the entry's own travel time is used.
     """
     trips = (
         appointments.where(~F.col("bike_answer"))

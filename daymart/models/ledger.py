@@ -91,11 +91,12 @@ def sla_status(ledger: DataFrame, registry: DataFrame, as_of: datetime) -> DataF
         F.max(F.when(status == SUCCESS, F.col("finished_at"))).alias("last_success_at")
     )
     since = last_success.isNull() | (F.col("finished_at") > last_success)
-    sources = (
-        lookup(ledger, successes, ["source"])
-        .groupBy("source", "last_success_at")
-        .agg(F.count_if((status == FAILED) & since).alias("failures_since"))
+    failures = (
+        lookup(ledger.where(status == FAILED), successes, ["source"])
+        .groupBy("source")
+        .agg(F.count_if(since).alias("failures_since"))
     )
+    sources = successes.join(failures, "source", "left")
     age = units_between(last_success, instant(as_of), HOUR)
     grade = freshness_grade(age, F.col("warn_after_hours"), F.col("error_after_hours"))
     return sources.join(registry, "source", "full").select(

@@ -1,4 +1,4 @@
-"""Patterns in the verdicts over many days: streaks, weekly totals and the effect of other limits."""
+"""Patterns in the verdicts over many days: streaks, weekly totals, and other limits tried out."""
 
 from __future__ import annotations
 
@@ -40,7 +40,10 @@ def limit_sweep(
 
 
 def streaks(verdicts: DataFrame) -> DataFrame:
-    """The spells of consecutive dates with one ``answer``, the longest of each answer marked."""
+    """The spells of consecutive dates with one ``answer``, the longest of each answer marked.
+
+    A location has one verdict a day, so its window is bounded by the calendar.
+    """
     same_answer = Window.partitionBy("location_name", "answer")
     # Along consecutive dates, the date minus its position stays the same.
     anchor = F.date_sub("valid_date", F.row_number().over(same_answer.orderBy("valid_date")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ DAILY_SERIES = {
     "wind_speed_10m_max": (F.max, "wind_speed_kmh"),
 }
 
+_MOST_DAYS_WORTH_SEEKING = 14
+
 
 def delivery_error() -> Column:
     """Why the service delivered no document; null if it did, whatever the document holds."""
@@ -61,6 +66,17 @@ def distinct_runs(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["run_id"])
 
 
+def mentioning(payloads: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The payloads that may hold an hour of one of the days, found without parsing them.
+
+    Such a body spells the date out, unless it escapes its digits or dashes.
+    """
+    if len(days) > _MOST_DAYS_WORTH_SEEKING:
+        return payloads
+    signs = [*map(date.isoformat, days), "\\u002", "\\u003"]
+    return payloads.where(any_of([F.col("body").contains(sign) for sign in signs]))
+
+
 def parse_runs(runs: DataFrame) -> DataFrame:
     """Add to each run its hourly arrays and an ``error``, which is null if the run can load."""
     parsed = parse_block(runs, F.col("body"), HOURLY_BLOCK)
@@ -163,7 +179,7 @@ def schema_drift(runs: DataFrame) -> DataFrame:
     axis = F.coalesce(F.try_element_at("lengths", F.lit(HOURLY_BLOCK.time_series)), F.lit(0))
     measures = F.map_filter("lengths", lambda name, _: name != HOURLY_BLOCK.time_series)
     declared_unit = F.coalesce(documents.as_string(F.try_element_at("units", series)), F.lit(""))
-    expected = any_of([(series == name) & (unit == known) for name, known in EXPECTED_UNITS.items()])
+    expected = any_of([(series == name) & (unit == due) for name, due in EXPECTED_UNITS.items()])
     return (
         shapes.select("*", F.explode(measures).alias("series", "length"))
         .groupBy("ingest_date", "series", declared_unit.alias("unit"))
@@ -202,7 +218,7 @@ def daily_block_mismatches(parsed: DataFrame) -> DataFrame:
 
 
 def _reported_days(parsed: DataFrame) -> DataFrame:
-    """One row per sound run and date of its daily block. A repeated date counts where it is first."""
+    """One row per sound run and date of its daily block. Of a repeated date, the first counts."""
 
     def as_date(entry: Column) -> Column:
         text = F.regexp_substr(documents.as_string(entry), F.lit(r"^(?!0000)\d{4}-\d\d-\d\d\z"))

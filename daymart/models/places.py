@@ -31,18 +31,21 @@ def hours_in_utc(hourly: DataFrame, locations: DataFrame) -> DataFrame:
     under_next_offset = wall - (to_local(utc + DAY) - (utc + DAY))
     exists = to_local(utc) == wall
     twice = (under_next_offset != utc) & (to_local(under_next_offset) == wall)
-    readings = {
-        "valid_at_utc": F.when(exists, utc),
-        "clock_case": F.when(~exists, "skipped").when(twice, "repeated").otherwise("normal"),
-    }
+    clock_case = (
+        F.when(F.col("timezone").isNull(), "no_zone")
+        .when(~exists, "skipped")
+        .when(twice, "repeated")
+        .otherwise("normal")
+    )
     keys = ["timezone", "valid_at"]
     hours = with_timezone(hourly.select(*HOUR_KEY).distinct(), locations, "left")
-    clocks = with_timezone(hourly, locations).select(*keys).distinct().withColumns(readings)
-    return lookup(hours, clocks, keys).drop("timezone").fillna("no_zone", "clock_case")
+    clocks = hours.select(*keys).distinct()
+    in_utc = clocks.withColumns({"valid_at_utc": F.when(exists, utc), "clock_case": clock_case})
+    return lookup(hours, in_utc, keys).drop("timezone")
 
 
 def with_timezone(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each row's ``timezone``. Rows of unlisted places are dropped, unless ``how`` is 'left'."""
+    """Add each row's ``timezone``. Unlisted places are dropped, unless ``how`` is 'left'."""
     return lookup(rows, locations.select("location_name", "timezone"), ["location_name"], how)
 
 

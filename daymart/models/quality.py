@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import HOUR, date_of, instant, to_local, units_between
+from daymart.functions.clock import HOUR, instant, local_today, units_between
 from daymart.functions.rules import freshness_grade, out_of_range, range_problems
 from daymart.operators import checks
 from daymart.operators.checks import Check
@@ -58,7 +58,7 @@ def weather_checks(now: Column, today: Column) -> list[Check]:
         for name in ("today_rows", "partial_days", "bad_rows", "duplicate_keys")
     ]
     say = F.format_string
-    age_text = say("last ingest %.1fh ago (limit %dh)", F.round(age, 1), F.lit(FRESHNESS_LIMIT_HOURS))
+    age_text = say(f"last ingest %.1fh ago (limit {FRESHNESS_LIMIT_HOURS}h)", F.round(age, 1))
     partial_text = say("%d partial day(s): %s", partial, "first_partial_days")
     return [
         Check(
@@ -93,7 +93,7 @@ def location_report(
     Today is the date of ``as_of`` in the location's own time zone.
     """
     by = ["location_name"]
-    places = locations.select(*by, date_of(to_local(instant(as_of))).alias("today"))
+    places = locations.select(*by, local_today(as_of).alias("today"))
     earliest = first_per_key(
         mart.where(_is_partial()), by, ["valid_date"], PARTIAL_DAYS_SHOWN, rank="day_rank"
     )
@@ -110,8 +110,8 @@ def location_report(
 def warehouse_report(
     hourly: DataFrame, mart: DataFrame, as_of: datetime, timezone: str = "UTC"
 ) -> DataFrame:
-    """The five checks once over all rows, also when there are none. Today is that of ``timezone``."""
-    today = date_of(to_local(instant(as_of), F.lit(timezone)))
+    """The five checks once over all rows, even if there are none. Today is that of ``timezone``."""
+    today = local_today(as_of, F.lit(timezone))
     earliest = mart.where(_is_partial()).orderBy("valid_date", "location_name")
     parts = [
         _hour_figures(hourly, []),
@@ -128,6 +128,25 @@ def gate(report: DataFrame, by: Sequence[str] = ("location_name",)) -> DataFrame
     return checks.gate(report, CHECK_ORDER, by)
 
 
+def refusal_impact(gates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each failed blocking check: whom it refuses, and whom fixing it alone would regain."""
+    residents = profiles.groupBy("location_name").agg(F.count("*").alias("people"))
+    only_cause = F.col("check_name") == F.col("failed_checks")
+    return (
+        gates.where(~F.col("gate_open"))
+        .join(residents, "location_name", "left")
+        .fillna(0, "people")
+        .withColumn("check_name", F.explode(F.split("failed_checks", ", ")))
+        .groupBy("check_name")
+        .agg(
+            F.count("*").alias("locations_refused"),
+            F.sum("people").alias("people_refused"),
+            F.count_if(only_cause).alias("locations_regained"),
+            F.sum(F.when(only_cause, F.col("people")).otherwise(0)).alias("people_regained"),
+        )
+    )
+
+
 def source_freshness(
     locations: DataFrame,
     hourly: DataFrame,

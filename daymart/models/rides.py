@@ -36,7 +36,7 @@ def logged_days(log: DataFrame, profiles: DataFrame, mart: DataFrame) -> DataFra
 
 
 def follow_through(days: DataFrame, defaults: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """How often people regretted their ``logged_days``, by what they were advised and what they did."""
+    """How often people regretted their ``logged_days``, by the advice and by what they did."""
     advised = bike_verdict(defaults.per_person()).answer.alias("advised")
     answered, regretted = F.count("regretted"), F.count_if("regretted")
     return (

@@ -8,9 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import date_of, instant, to_local
+from daymart.functions.clock import local_today
 from daymart.functions.decimals import tenth_text
-from daymart.functions.rules import Verdict, daily_verdicts, verdict_columns
+from daymart.functions.rules import (
+    Verdict,
+    bike_verdict_with_air,
+    daily_verdicts,
+    run_verdict,
+    verdict_columns,
+)
 from daymart.operators.joins import lookup
 from daymart.schemas import DAY_KEY
 from daymart.settings import DEFAULT_LIMITS, Limits
@@ -30,11 +36,6 @@ SERVED_FACTS = (
 )
 
 
-def local_today(as_of: datetime) -> Column:
-    """The date of ``as_of`` in each row's ``timezone``."""
-    return date_of(to_local(instant(as_of)))
-
-
 def answers(mart: DataFrame, verdict: Verdict) -> DataFrame:
     """One question answered, with reasons, for every location and day. No gate applies."""
     return mart.select(*DAY_KEY, verdict.answer.alias("answer"), verdict.reasons.alias("reasons"))
@@ -43,7 +44,7 @@ def answers(mart: DataFrame, verdict: Verdict) -> DataFrame:
 def all_verdicts(mart: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Both verdicts for every location and day, with how much data they rest on, and how recent."""
     basis = [*DAY_KEY, "hours_observed", "last_ingested_at"]
-    verdicts = verdict_columns(limits)
+    verdicts = verdict_columns(daily_verdicts(limits))
     return mart.withColumns(verdicts).select(*basis, *verdicts)
 
 
@@ -51,7 +52,7 @@ def personal_verdicts(
     profiles: DataFrame, mart: DataFrame, defaults: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Both verdicts for every person and day, under that person's own limits."""
-    verdicts = verdict_columns(defaults.per_person())
+    verdicts = verdict_columns(daily_verdicts(defaults.per_person()))
     days = lookup(profiles, mart, ["location_name"], "inner").withColumns(verdicts)
     return days.select("user_id", "valid_date", "location_name", *verdicts)
 
@@ -59,9 +60,9 @@ def personal_verdicts(
 def todays_facts(
     profiles: DataFrame, locations: DataFrame, mart: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """For every person, the facts of the day that it is where they live, and if it was ``found``."""
-    todays = locations.select("location_name", local_today(as_of).alias("valid_date"))
-    return lookup(profiles, todays.join(mart, list(DAY_KEY), "left"), ["location_name"]).select(
+    """For every person, the facts of their own local day, and whether it was ``found``."""
+    days = _todays(locations, as_of).join(mart, list(DAY_KEY), "left")
+    return lookup(profiles, days, ["location_name"]).select(
         "user_id",
         "location_name",
         F.col("valid_date").alias("local_date"),
@@ -78,13 +79,36 @@ def todays_verdicts(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Today's verdicts for every location, or the checks for which they are refused."""
-    requests = locations.select("location_name", local_today(as_of).alias("valid_date"))
-    return gated_days(requests, mart, gate).select(
+    return gated_days(_todays(locations, as_of), mart, gate).select(
         "location_name",
         F.col("valid_date").alias("local_date"),
         "status",
         "failed_checks",
-        *_if_served(verdict_columns(limits)),
+        *_if_served(verdict_columns(daily_verdicts(limits))),
+    )
+
+
+def personal_answers(
+    profiles: DataFrame,
+    locations: DataFrame,
+    wide_mart: DataFrame,
+    gate: DataFrame,
+    as_of: datetime,
+    defaults: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """What each person is told today: gated, and under all their own limits, air included.
+
+    The ``status`` of a person whose place is not listed is 'unlisted'.
+    """
+    own = defaults.per_person()
+    days = gated_days(_todays(locations, as_of), wide_mart, gate)
+    people = lookup(profiles, days, ["location_name"]).fillna("unlisted", "status")
+    return people.select(
+        "user_id",
+        "location_name",
+        F.col("valid_date").alias("local_date"),
+        "status",
+        *_if_served(verdict_columns([bike_verdict_with_air(own), run_verdict(own)])),
     )
 
 
@@ -134,6 +158,10 @@ def gated_days(requests: DataFrame, mart: DataFrame, gate: DataFrame) -> DataFra
     )
 
 
+def _todays(locations: DataFrame, as_of: datetime) -> DataFrame:
+    return locations.select("location_name", local_today(as_of).alias("valid_date"))
+
+
 def _if_served(content: dict[str, Column]) -> list[Column]:
     return [F.when(F.col("status") == "ok", value).alias(name) for name, value in content.items()]
 

@@ -31,7 +31,7 @@ def update_delays(updates: DataFrame) -> DataFrame:
 
 
 def stop_predictions(updates: DataFrame) -> DataFrame:
-    """One row per stop for which an update predicts a delay, with its ``position`` in the update."""
+    """One row per stop for which an update predicts a delay, with its ``position`` in the list."""
     stops = updates.select("*", F.posexplode("stop_updates").alias("position", "stop"))
     return stops.select(
         "trip_id",
@@ -47,9 +47,10 @@ def stop_predictions(updates: DataFrame) -> DataFrame:
 def delay_by_rain(
     updates: DataFrame, locations: DataFrame, hourly: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The last reported delays of each route's trips, in hours too wet for biking and in dry ones."""
+    """The last reported delays of each route's trips, in hours too wet to bike and in dry ones."""
     delays = update_delays(updates).drop("received_at")
-    trips = with_timezone(latest_per_key(delays, ["trip_id"], ["feed_at", "update_id"]), locations, "left")
+    last_reports = latest_per_key(delays, ["trip_id"], ["feed_at", "update_id"])
+    trips = with_timezone(last_reports, locations, "left")
     forecast = stage(hourly).select(*HOUR_KEY, "precipitation_prob", *VERSION_ORDER)
     rain = latest_per_key(forecast, HOUR_KEY, VERSION_ORDER).drop(*VERSION_ORDER)
     wet = F.col("precipitation_prob") > limits.max_bike_precip_prob

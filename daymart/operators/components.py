@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for earlier in reversed(merges):
-        onward = components.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+        onward = components.toDF("component", "_to")
         components = lookup(earlier, onward, ["component"]).select(
             "node", F.coalesce("_to", "component").alias("component")
         )
@@ -37,7 +37,8 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "other")
     ]
     return (
-        edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("first"))
+        edges.withColumn("first", F.least(*ends))
+        .withColumn("node", F.explode(F.array("node", "other")))
         .groupBy("node")
         .agg(F.min("first")["component"].alias("component"))
     )
@@ -48,6 +49,7 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = lookup(edges, merged.toDF(end, f"_{end}"), [end], "inner")
     return (
         edges.where(F.col("_node") != F.col("_other"))
-        .select(F.least("_node", "_other").alias("node"), F.greatest("_node", "_other").alias("other"))
+        .select(F.least("_node", "_other"), F.greatest("_node", "_other"))
+        .toDF("node", "other")
         .distinct()
     )

@@ -44,7 +44,7 @@ def upsert(
 ) -> DataFrame:
     """The stored rows with every key of the batch replaced whole, or inserted if it is new.
 
-    If it ``may_broadcast`` them, Spark sends the batch's keys to every task when it finds them small.
+    Only with ``may_broadcast`` is Spark free to broadcast the batch's keys if it finds them small.
     """
     incoming = batch.select(*keys) if may_broadcast else batch.select(*keys).hint("merge")
     return lookup(stored, incoming, keys, "left_anti").unionByName(batch)

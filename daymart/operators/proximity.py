@@ -42,7 +42,9 @@ def nearest_within(
     probe, cell, bound = F.col("_probe"), F.col("_cell"), F.col("_bound")
     side, split = 2 * radius_km, 1
     sites = _sites(candidates, name, by)
-    frontier = probes.select(*by, sphere.point(name).alias("_probe"), F.lit(radius_km).alias("_bound"))
+    frontier = probes.select(
+        *by, sphere.point(name).alias("_probe"), F.lit(radius_km).alias("_bound")
+    )
     reachable = sphere.cells_around(probe, radius_km + _SLACK_KM, side)
     frontier = frontier.withColumn("_parent", F.explode(reachable))
     visited = []
@@ -140,7 +142,8 @@ def _cells(sites: DataFrame, by: Sequence[str], side: float, points_shown: int)
     return (
         first_per_key(filed, [*by, "_cell"], scattered, points_shown + 1, rank="_rank")
         .groupBy(*by, "_cell")
-        .agg(F.collect_list("_site").alias("_shown"), (F.count("*") > points_shown).alias("_crowded"))
+        .agg(F.collect_list("_site").alias("_shown"))
+        .withColumn("_crowded", F.array_size("_shown") > points_shown)
     )
 
 

@@ -113,7 +113,8 @@ def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame
 def _shape_errors(text: Column, variants: Column, block: SeriesBlock) -> list[Column]:
     present = documents.member_text(text, block.name).isNotNull()
     wanted = {block.time_series: (documents.is_array_or_null, "times")}
-    wanted |= {measure.series: (documents.is_numbers_or_null, "numbers") for measure in block.measures}
+    for measure in block.measures:
+        wanted[measure.series] = (documents.is_numbers_or_null, "numbers")
     written = documents.members(text, block.name, wanted, kind="string")
     errors = [F.when(present & variants.isNull(), f"{block.name} is not an object")]
     for series, (fits, content) in wanted.items():

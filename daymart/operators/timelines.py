@@ -1,6 +1,6 @@
 """Operators on the rows of a key in time order, none of which sorts a hot key in one task.
 
-Each cuts a timeline into slices of time, works on the slices in parallel, and joins their edges.
+Each cuts a timeline into slices, works on the slices in parallel, and joins their edges.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import DAY, MINUTE, floor_to
+from daymart.functions.clock import DAY, floor_to
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.session import checkpoint
@@ -31,9 +31,8 @@ def bursts(events: DataFrame, keys: Sequence[str], at: str, gap: timedelta) -> D
     first, last = F.col("_first"), F.col("_last")
     before, after = F.lag(last).over(timeline), F.lead(first).over(timeline)
     start = F.when(before.isNull() | (first > before + gap), first)
-    end = F.when(
-        after.isNull() | (after > last + gap), F.struct(last.alias("last_at"), after.alias("next_at"))
-    )
+    ending = F.struct(last.alias("last_at"), after.alias("next_at"))
+    end = F.when(after.isNull() | (after > last + gap), ending)
     return (
         events.groupBy(*keys, floor_to(at, gap).alias("slot"))
         .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
@@ -115,7 +114,7 @@ def count_changes(
 ) -> DataFrame:
     """Per key: its ``rows`` and, for each column, ``first_``, ``last_`` and ``changes_`` of it.
 
-    ``order`` starts with a timestamp. Each minute is folded on its own, then the minutes are.
+    Each slice of a key is folded into one row of this kind, and then those rows are.
     """
 
     def fold(parts: DataFrame, by: Sequence[str], position: Sequence[str]) -> DataFrame:
@@ -132,12 +131,12 @@ def count_changes(
             ]
         return parts.groupBy(*by).agg(*figures)
 
-    singles = rows.withColumns({"rows": F.lit(1), "_minute": floor_to(order[0], MINUTE)})
+    singles = _sliced(rows.select(*keys, *order, *columns, F.lit(1).alias("rows")), keys, order)
     for name in columns:
         singles = singles.withColumns(
             {f"first_{name}": F.col(name), f"last_{name}": F.col(name), f"changes_{name}": F.lit(0)}
         )
-    return fold(fold(singles, [*keys, "_minute"], order), keys, ["_minute"])
+    return fold(fold(singles, [*keys, "_slice"], order), keys, ["_slice"])
 
 
 def state_periods(
@@ -153,7 +152,7 @@ def state_periods(
     A stretch is returned as its first row, with its ``number`` in the key, the ``rows`` in it,
     and the time ``until`` which it lasted, null for the last.
 
-    A key with more than ``rows_per_task`` rows is worked on minute by minute, and stitched.
+    A key with more than ``rows_per_task`` rows is worked on in slices, which are then stitched.
     """
     at = order[0]
     versions = latest_per_key(rows, [*keys, at], order[1:])
@@ -163,9 +162,14 @@ def state_periods(
         return _stretches(versions, keys, at, values)
 
     ordinary = _stretches(lookup(versions, hot, keys, "left_anti"), keys, at, values)
-    sliced = lookup(versions, hot, keys, "left_semi").withColumn("_minute", floor_to(at, MINUTE))
-    pieces = checkpoint(_stretches(sliced, [*keys, "_minute"], at, values))
-    return ordinary.unionByName(_stitch(pieces, keys, at, values).drop("_minute"))
+    sliced = _sliced(lookup(versions, hot, keys, "left_semi"), keys, [at])
+    pieces = checkpoint(_stretches(sliced, [*keys, "_slice"], at, values))
+    return ordinary.unionByName(_stitch(pieces, keys, at, values).drop("_slice"))
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``_slice`` number that never falls along a timeline. Slices are about equally large."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
 
 
 def _stretches(rows: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:
@@ -188,10 +192,10 @@ def _stretches(rows: DataFrame, keys: Sequence[str], at: str, values: Sequence[s
 
 
 def _stitch(pieces: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:
-    """Turn stretches found within each minute into those of the whole timeline.
+    """Turn stretches found within each slice into those of the whole timeline.
 
-    Only the first and last stretch of a minute can continue in a neighbour, so only those are put
-    in order. The ones in between just need their minute's offset in the numbering.
+    Only the first and last stretch of a slice can continue in a neighbour, so only those are put
+    in order. The ones in between just need their slice's offset in the numbering.
     """
     timeline = Window.partitionBy(*keys).orderBy(at)
     state, number = F.struct(*values), F.col("number")
@@ -209,7 +213,7 @@ def _stitch(pieces: DataFrame, keys: Sequence[str], at: str, values: Sequence[st
         F.sum("rows").alias("rows"),
         F.max_by("until", at).alias("until"),
     )
-    offsets = edges.where(number == 1).select(*keys, "_minute", "_overall")
-    inner = lookup(pieces.where(~on_edge), offsets, [*keys, "_minute"], "inner")
+    offsets = edges.where(number == 1).select(*keys, "_slice", "_overall")
+    inner = lookup(pieces.where(~on_edge), offsets, [*keys, "_slice"], "inner")
     renumbered = inner.withColumn("number", number + F.col("_overall") - 1).drop("_overall")
     return renumbered.unionByName(joined)

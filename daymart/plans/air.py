@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daymart.jobs.air_quality import load_new_readings
-from daymart.models import air
+from daymart.models import air, serving
 from daymart.plans import defaults
 from daymart.plans.common import input_mart
+from daymart.plans.quality import quality_gate
 from daymart.sources.inputs import read_input, read_inputs
 from daymart.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def ingest_air_quality(
     warehouse_dir: str | None = None,
     cuts: Sequence[datetime] = defaults.AIR_BATCH_CUTS,
 ) -> DataFrame:
-    """Load the readings in increments, cut at the given ingest times, and return the stored table."""
+    """Load the readings in increments, cut at the given ingest times, and return the table."""
     warehouse = Warehouse(spark, warehouse_dir)
     delivered = read_input(spark, data_dir, "air_quality_readings")
     for until in [*sorted(cuts), None]:
@@ -42,17 +43,30 @@ def bike_verdicts_with_air(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the mart widened with air facts, and let bad air veto the bike verdict."""
-    locations = read_input(spark, data_dir, "locations")
-    wide = air.widen_mart(input_mart(spark, data_dir), _readings(spark, data_dir), locations)
+    wide = _wide_mart(spark, data_dir)
     stored = Warehouse(spark, warehouse_dir).publish("daily_conditions_with_air", wide)
     return air.bike_verdicts_with_air(stored)
 
 
+def personal_morning_answers(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Today's verdicts for every person: gated, and under their own weather and air limits."""
+    profiles, locations = read_inputs(spark, data_dir, "user_profiles", "locations")
+    gate = quality_gate(spark, data_dir, as_of=as_of)
+    return serving.personal_answers(profiles, locations, _wide_mart(spark, data_dir), gate, as_of)
+
+
 def hourly_weather_with_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast hour with the most recent fine-dust reading of its place."""
     hourly, locations = read_inputs(spark, data_dir, "raw_weather_hourly", "locations")
     return air.weather_with_air(hourly, _readings(spark, data_dir), locations)
 
 
+def _wide_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    locations = read_input(spark, data_dir, "locations")
+    return air.widen_mart(input_mart(spark, data_dir), _readings(spark, data_dir), locations)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.current_readings(read_input(spark, data_dir, "air_quality_readings"))

@@ -39,6 +39,6 @@ def transit_delay_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual weather by time zone and hour of the day, as a guide for choosing limits."""
+    """Estimate the usual weather by time zone and hour of the day, as a guide to limits."""
     hourly, locations = read_inputs(spark, data_dir, "raw_weather_hourly", "locations")
     return estimates.weather_percentiles(hourly, locations)

@@ -44,7 +44,7 @@ def verdict_flip_risk(
     warehouse_dir: str | None = None,
     holdout_from: date = defaults.HOLDOUT_FROM,
 ) -> DataFrame:
-    """Train and store a model of which bike verdicts get overturned, and score the held-out days."""
+    """Train and store a model of which bike verdicts get overturned, and score held-out days."""
     outlooks = history.outlooks(read_input(spark, data_dir, "forecast_versions"))
     return flip_risk.predict_flips(Warehouse(spark, warehouse_dir), outlooks, holdout_from)
 

@@ -93,7 +93,8 @@ def ingest_forecasts(
     """Ingest the recorded payloads, or freshly fetched ones, and report how each run ended."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
     payloads = _payloads(spark, data_dir) if payloads is None else payloads
-    return ingest.ingest_report(warehouse, ingest.ingest(warehouse, payloads, source, strict=strict))
+    done = ingest.ingest(warehouse, payloads, source, strict=strict)
+    return ingest.ingest_report(warehouse, done)
 
 
 def resume_ingest(
@@ -144,7 +145,7 @@ def backfill_dates(
 def idempotency_audit(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the payloads twice, and report for each location whether anything was lost or doubled."""
+    """Load the payloads twice, and report for each location whether hours were lost or doubled."""
     warehouse = Warehouse(spark, warehouse_dir)
     return audit.audit_double_load(warehouse, _payloads(spark, data_dir)).findings
 

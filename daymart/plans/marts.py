@@ -27,7 +27,7 @@ def build_daily_conditions(
 ) -> DataFrame:
     """Publish the staging view and store the facts of each location and day.
 
-    Without an hourly input, the warehouse's own table is used, which is empty before its first load.
+    Without an hourly input, the warehouse's own table is used: empty before its first load.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     given = has_input(spark, data_dir, "raw_weather_hourly")

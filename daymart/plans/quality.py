@@ -1,4 +1,4 @@
-"""Data quality: the checks, the gate, declared tests, the rows behind a failure, and their repair."""
+"""Data quality: the checks, the gate, declared tests, the rows behind a failure, and repair."""
 
 from __future__ import annotations
 
@@ -47,6 +47,21 @@ def quality_gate(
     return quality.gate(report)
 
 
+def warehouse_quality_gate(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """One go or no-go for the whole warehouse, with the blocking checks that failed."""
+    return quality.gate(warehouse_quality_report(spark, data_dir, as_of=as_of), by=[])
+
+
+def refusal_impact(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """How many places and people each failed check leaves unserved, to show what to fix first."""
+    profiles = read_input(spark, data_dir, "user_profiles")
+    return quality.refusal_impact(quality_gate(spark, data_dir, as_of=as_of), profiles)
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:

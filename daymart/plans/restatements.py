@@ -34,7 +34,7 @@ def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight-line correction per location for the temperature bias that grows with lead time."""
+    """A linear correction per location for the temperature bias that grows with lead time."""
     versions, locations = read_inputs(spark, data_dir, "forecast_versions", "locations")
     return history.bias_correction(history.forecast_errors(versions, locations))
 
@@ -51,6 +51,6 @@ def gate_history(
     as_of: datetime = defaults.AS_OF,
     mornings: int = defaults.BACKTEST_MORNINGS,
 ) -> DataFrame:
-    """Whether each location would have been served on each past morning, with what was known then."""
+    """Whether each location would have been served on past mornings, by what was known then."""
     locations, versions = read_inputs(spark, data_dir, "locations", "forecast_versions")
     return history.gate_history(locations, versions, as_of, mornings)

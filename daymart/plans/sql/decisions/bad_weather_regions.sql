@@ -3,7 +3,7 @@ links AS (
     SELECT valid_date, location_name, neighbour
     FROM $neighbour_pairs
     JOIN unfit USING (location_name)
-    SEMI JOIN (SELECT location_name AS neighbour, valid_date FROM unfit) USING (neighbour, valid_date)
+    WHERE (neighbour, valid_date) IN (SELECT (location_name, valid_date) FROM unfit)
 ),
 reached AS (
     FROM links

@@ -3,7 +3,8 @@ WITH winners AS (
         hours.*,
         (document ->> '$.hourly_units.temperature_2m') = '°F' AS in_fahrenheit,
         coalesce(json_type(document, '$.hourly.wind_speed_10m'), 'NULL') = 'NULL' AS windless,
-        json_extract(document, '$.hourly.windspeed_10m[*]')[list_position(times, valid_at)] AS former
+        json_extract(document, '$.hourly.windspeed_10m[*]')[list_position(times, valid_at)]
+            AS former
     FROM $replay_archive AS hours
     JOIN $judged_runs AS runs ON run_id = source_run_id
 )
@@ -11,7 +12,9 @@ SELECT
     location_name, valid_at, source_run_id,
     temperature_c AS old_temperature_c,
     if(
-        in_fahrenheit, round(((temperature_c - 32) * 5 / 9)::DECIMAL(30, 9), 1)::DOUBLE, temperature_c
+        in_fahrenheit,
+        round(((temperature_c - 32) * 5 / 9)::DECIMAL(30, 9), 1)::DOUBLE,
+        temperature_c
     ) AS new_temperature_c,
     wind_speed_kmh AS old_wind_speed_kmh,
     CASE

@@ -1,10 +1,2 @@
-SELECT
-    location_name,
-    bool_and(status <> 'FAIL') AS gate_open,
-    coalesce(string_agg(check_name, ', ' ORDER BY list_position(
-        ['freshness', 'today_present', 'value_ranges', 'grain_unique'], check_name
-    )) FILTER (status = 'FAIL'), 'none') AS failed_checks,
-    count(*)::INTEGER AS checks_run,
-    (count(*) FILTER (status = 'WARN'))::INTEGER AS warnings
-FROM $quality_report
-GROUP BY location_name
+WITH report AS (SELECT * RENAME (location_name AS scope) FROM $quality_report)
+SELECT * RENAME (scope AS location_name) FROM $gate_summary

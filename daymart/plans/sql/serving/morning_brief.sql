@@ -14,7 +14,8 @@ SELECT
         coalesce(printf('%.1f', wind_max_kmh), 'None')
     ) AS summary,
     bike_answer,
-    if(bike_answer, 'YES  ', 'NO   ') || rpad('bike to work?', 23, ' ') || bike_reasons AS bike_line,
+    if(bike_answer, 'YES  ', 'NO   ') || rpad('bike to work?', 23, ' ') || bike_reasons
+        AS bike_line,
     run_answer,
     if(run_answer, 'YES  ', 'NO   ') || rpad('run outside?', 23, ' ') || run_reasons AS run_line
 FROM requests

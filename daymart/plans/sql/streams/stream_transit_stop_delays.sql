@@ -1,7 +1,8 @@
 SELECT
     trip_id, stop_sequence, location_name, route_name, stop_code, delay_seconds, feed_at, update_id
 FROM (
-    SELECT *, unnest(stop_updates, recursive := true), generate_subscripts(stop_updates, 1) AS position
+    SELECT
+        *, unnest(stop_updates, recursive := true), generate_subscripts(stop_updates, 1) AS position
     FROM transit_updates
 )
 WHERE stop_sequence IS NOT NULL AND delay_seconds IS NOT NULL

@@ -30,7 +30,7 @@ def stream_ingest_forecasts(
 def stream_daily_verdicts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the daily facts current while restated hours stream in, and give both verdicts on them."""
+    """Keep the daily facts, and so both verdicts, current while restated hours stream in."""
     warehouse = Warehouse(spark, warehouse_dir)
     _catch_up(forecasts.start_mart_updates, warehouse, data_dir, "forecast_versions")
     return serving.all_verdicts(warehouse.mart.read())
@@ -70,7 +70,7 @@ def stream_failure_incidents(
 def stream_air_quality_hourly(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the hourly air quality of each location current as late readings and corrections come."""
+    """Keep each location's hourly air quality current as late readings and corrections come."""
     warehouse = Warehouse(spark, warehouse_dir)
     _catch_up(air.start_hourly_air, warehouse, data_dir, "air_quality_readings")
     return warehouse.table(air.AIR_HOURLY).read()

@@ -21,7 +21,7 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Hourly rows compress to a few bytes each, so even small files and shuffles are worth splitting.
+    # Hourly rows compress to a few bytes, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.streaming.stateStore.providerClass": (

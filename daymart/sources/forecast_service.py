@@ -21,7 +21,9 @@ from daymart.session import checkpoint, ship_code_with_tasks
 # What every request asks for, besides the place.
 REQUEST_PARAMS = {
     "hourly": "temperature_2m,precipitation_probability,wind_speed_10m",
-    "daily": "temperature_2m_max,temperature_2m_min,precipitation_probability_max,wind_speed_10m_max",
+    "daily": (
+        "temperature_2m_max,temperature_2m_min,precipitation_probability_max,wind_speed_10m_max"
+    ),
     "forecast_days": "2",
 }
 TIMEOUT_SECONDS = 20
@@ -103,7 +105,9 @@ class ReplayTransport:
         return answered.withColumn("transport_error", F.lit(None).cast("string"))
 
 
-def _ask_all(ask: Callable, threads: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _ask_all(
+    ask: Callable[[Mapping[str, str]], tuple], threads: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     columns = ["http_status", "body", "transport_error"]
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:

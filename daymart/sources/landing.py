@@ -28,7 +28,7 @@ def write_landing(payloads: DataFrame, folder: str) -> None:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``source``, ``ingest_date`` and ``run_id`` from its path, and its ``body``."""
+    """One row per file: its ``body``, and ``source``, ``ingest_date`` and ``run_id`` by path."""
 
     def part(position: int) -> Column:
         return F.regexp_extract("path", r"([^/]+)/([^/]+)/([^/]+)\.json$", position)

@@ -172,9 +172,11 @@ class DayTable:
 
         Rows of other days are ignored. A day that gets no rows is left empty.
         """
-        before = self._folders()
         if days is not None:
+            if not days:
+                return Extent()
             rows = rows.where(date_of(self.spec.day_of).isin(list(days)))
+        before = self._folders()
         written = self._write(rows, "overwrite")
         for path, day in before.items():
             if day not in written.days and (days is None or day in days):

@@ -1,4 +1,4 @@
-"""Streams of forecasts: payloads into the hourly table, hours into the mart, and a quality watch."""
+"""Streams of forecasts: payloads into the hourly table, hours into the mart, and a monitor."""
 
 from __future__ import annotations
 

@@ -15,7 +15,9 @@ from daymart.sources.warehouse import Warehouse
 BATCHES = 3
 
 
-def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+def stream_input(
+    warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES
+) -> DataFrame:
     """An input table as a stream that delivers its present rows in about ``batches`` batches.
 
     A folder is followed in place, so files that land in it later are picked up. A table that is a

@@ -1,4 +1,4 @@
-"""The transit feed as a stream. Both jobs aggregate in Spark's state store and store what changed."""
+"""The transit feed as a stream. Both jobs aggregate in the state store and write what changed."""
 
 from __future__ import annotations
 

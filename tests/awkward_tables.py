@@ -35,6 +35,7 @@ LOCATIONS = [
     ("No data", 52.56, 13.46, "UTC", "A"),
 ]
 UNRULY = ["Hot"] * 4 + [name for name, *_ in LOCATIONS[1:8]] + ["Unlisted"]
+SOUND = ["Sound", "Sound too"]
 TEMPERATURES = [4.0, 30.0, 3.95, 30.05, -0.04, 12.345678, 27.55, 60.0, -60.0, 60.1, 999.0, None]
 RAINS = [0, 20, 39, 40, 41, 100, 101, -1, None]
 WINDS = [0.0, 35.0, 35.04, 35.05, 0.25, -0.04, -99.0, 12345678.9, None]
@@ -44,7 +45,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     draw = random.Random(seed)
     tables = {
         "locations": LOCATIONS,
-        "source_registry": [("weather", "batch", 8, 24), ("idle", "batch", 1, 2), ("", "batch", 0, 0)],
+        "source_registry": [(name, "batch", 8, 24) for name in ("weather", "idle", "")],
         "user_profiles": list(_profiles(draw)),
         "raw_weather_hourly": _with_copies(draw, _hours(draw, 1), [0, 1, 6]) + list(_sound_hours()),
         "forecast_versions": _with_copies(draw, _hours(draw, 4), [0, 1, 6]),
@@ -60,7 +61,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
 
-def _with_copies(draw: random.Random, rows: Iterator[tuple], identity: Sequence[int]) -> list[tuple]:
+def _with_copies(draw: random.Random, rows: Iterator[tuple], identity: Sequence[int]) -> list:
     """Shuffled rows in which those that agree in the identity columns are exact copies."""
     distinct = list({tuple(row[i] for i in identity): row for row in rows}.values())
     repeated = distinct + draw.choices(distinct, k=len(distinct) // 20) + distinct[:1] * 50
@@ -90,7 +91,7 @@ def _hours(draw: random.Random, density: int) -> Iterator[tuple]:
 
 
 def _sound_hours() -> Iterator[tuple]:
-    for place in ("Sound", "Sound too"):
+    for place in SOUND:
         for number in range(50):
             wind = None if place == "Sound" else 36.0
             yield (place, datetime(2025, 10, 27) + number * HOUR, 2.25, None, wind, NOW, "sound")
@@ -106,10 +107,11 @@ def _payloads(draw: random.Random) -> Iterator[tuple]:
         series = {"time": times, **dict(zip(names, map(list, columns)))}
         flaw = draw.choice([None] * 4 + [float("nan"), 2.5, 3e10, "NaN", "7", True, [1]])
         series[draw.choice(names)][1] = flaw
+        unit = draw.choice(["°C", "°F", 5])
         document = {
             "latitude": draw.choice([1.5, 2, "3", None, float("nan")]),
             "timezone": draw.choice(["UTC", 4, {"name": "UTC"}]),
-            "hourly_units": draw.choice([{"temperature_2m": u} for u in ("°C", "°F", 5)] + [None, 7]),
+            "hourly_units": draw.choice([{"temperature_2m": unit}] * 3 + [None, 7]),
             "hourly": draw.choice([series] * 8 + [None, [], json.dumps(series), {"time": "noon"}]),
             "daily": {
                 "time": [f"{start:%Y-%m-%d}", "2025-02-30", f"{start:%Y-%m-%d}", "2025-11-01", 5],
@@ -122,11 +124,12 @@ def _payloads(draw: random.Random) -> Iterator[tuple]:
         status = draw.choice([200] * 9 + [None, 500])
         ingested_at = start + draw.choice([-6, 6]) * HOUR
         name = draw.choice(["run-{}", "_a/b {}", ".é+%{}", "*[{}]:="]).format(run)
-        yield (name, draw.choice(["weather", "a/b=c", ""]), draw.choice(UNRULY), ingested_at, status, text)
+        source = draw.choice(["weather", "a/b=c", ""])
+        yield (name, source, draw.choice(UNRULY), ingested_at, status, text)
 
 
 def _events(draw: random.Random) -> Iterator[tuple]:
-    messages = [None, "", "code 503 at 12\nline 2", "code 404 at 7", "😀" * 600, "\nlate", "a\r\nb ٣"]
+    messages = [None, "", "code 503 at 12\nline 2", "code 404 at 7", "😀" * 600, "\n", "٣ a\r\nb"]
     for run in range(300):
         source = draw.choice(["weather", "weather", "Weather", ""])
         start = _day(draw, 26, 29) + draw.choice([-61, -31, -1, 29, 388, 600]) * MINUTE
@@ -138,19 +141,19 @@ def _events(draw: random.Random) -> Iterator[tuple]:
 
 
 def _profiles(draw: random.Random) -> Iterator[tuple]:
-    options = [[None], [None, 0.0, 35.0], [None, -5, 20, 2**31 - 1], [None, 40.0], [None, 2.0]]
+    options = [[None, 49], [None, 0.0, 35.0], [None, -5, 20, 2**31 - 1], [None, 40.0], [None, 2.0]]
     for user in range(-2, 30):
         percent = draw.choice([None, -1, 0, 28, 100, 2**31 - 1])
-        yield (user, draw.choice([*UNRULY, "Sound"]), *map(draw.choice, options), percent)
+        yield (user, draw.choice(UNRULY + SOUND * 2), *map(draw.choice, options), percent)
 
 
 def _readings(draw: random.Random) -> Iterator[tuple]:
     for _ in range(2500):
-        at = _day(draw, 25, 26) + draw.randint(-4, 20) * 30 * MINUTE + draw.choice([0, 0, 1]) * TICK
+        at = _day(draw, 26, 28) + draw.randint(-4, 20) * 30 * MINUTE + draw.choice([0, 0, 1]) * TICK
         ingested_at = at + draw.choice([-100, 1, 30]) * HOUR
         aqi = draw.choice([None, -1, 0, 50, 100, 101, 500, 501])
         station, pollutant = draw.choice([-(2**63), 1, 2, 3]), draw.choice(["pm25", "pm25", "PM25"])
-        yield (station, pollutant, at, draw.choice(UNRULY), aqi, ingested_at)
+        yield (station, pollutant, at, draw.choice(UNRULY + SOUND), aqi, ingested_at)
 
 
 def _prices(draw: random.Random) -> Iterator[tuple]:
@@ -177,11 +180,12 @@ def _entries(draw: random.Random) -> Iterator[tuple]:
 def _updates(draw: random.Random) -> Iterator[tuple]:
     for update in range(500):
         at = _day(draw, 25, 26) + draw.choice([-10, -1, 0, 10, 90]) * MINUTE
-        received_at = at + draw.choice([-600, 0, 10, 10, 2000]) * MINUTE + draw.choice([0, 0, 1]) * TICK
+        lag = draw.choice([-600, 0, 10, 10, 2000]) * MINUTE + draw.choice([0, 0, 1]) * TICK
         choices = [None, 1, 2, 3], [None, "S1", "S2"], [None, -30, 300, 301, 2**31 - 1]
         stops = [tuple(map(draw.choice, choices)) for _ in range(draw.randrange(4))]
         route, trip = draw.choice([None, "", "7a", "7A"]), draw.randrange(120)
-        yield (update, draw.choice(UNRULY), route, trip, at, received_at, draw.choice([stops] * 9 + [None]))
+        listed = draw.choice([stops] * 9 + [None, [None, *stops]])
+        yield (update, draw.choice(UNRULY), route, trip, at, at + lag, listed)
 
 
 def _rides(draw: random.Random) -> Iterator[tuple]:

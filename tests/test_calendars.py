@@ -44,7 +44,8 @@ def test_rules_fall_on_the_days_that_dateutil_finds(spark):
             start = rrulestr(text, dtstart=near)[0]
             days = rrulestr(text, dtstart=start).between(first, last, inc=True)
             expected[text, start.date()] = [day.date() for day in days]
-    series = frame(spark, "text string, start date", expected).withColumn("rule", parse_rule(F.col("text")))
+    series = frame(spark, "text string, start date", expected)
+    series = series.withColumn("rule", parse_rule(F.col("text")))
     days = rule_days(F.col("rule"), F.col("start"), F.lit(first.date()), F.lit(last.date()))
     assert {row[:2]: row[2] for row in series.select("text", "start", days).collect()} == expected
 
@@ -119,7 +120,8 @@ def imported(spark, tmp_path_factory):
     profiles = frame(spark, "user_profiles", [{"user_id": 7, "location_name": "Ash"}])
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     first, last = date(2025, 10, 1), date(2025, 11, 30)
-    return import_calendars(warehouse, str(folder), profiles, places(spark, Ash="Asia/Tokyo"), first, last)
+    locations = places(spark, Ash="Asia/Tokyo")
+    return import_calendars(warehouse, str(folder), profiles, locations, first, last)
 
 
 def test_series_keeps_its_wall_clock_time_and_honours_its_exceptions(imported):

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymart.functions.clock import instant
 from daymart.models import ledger, payloads
 from daymart.operators.joins import lookup
 from daymart.operators.merge import first_per_key
 from daymart.plans.catalog import named_queries
 from daymart.plans.common import input_mart
 from daymart.sources.inputs import read_input
+from tests.building import HOUR, MIDNIGHT
+
+ITERATIVE = {"climate_clusters", "nearest_open_location", "bad_weather_regions"}
 
 
 @pytest.fixture
@@ -31,26 +35,9 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Settings under which Spark treats the test's rows as it would terabytes."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_mart_and_ledger_each_take_one_scan_and_one_shuffle(spark, sample, plan):
-    for rows in (input_mart(spark, sample), ledger.run_state(read_input(spark, sample, "run_events"))):
+    events = read_input(spark, sample, "run_events")
+    for rows in (input_mart(spark, sample), ledger.run_state(events)):
         text = plan(rows)
         assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (1, 1, 0)
         assert "partial_" in text
@@ -65,7 +52,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample, plan):
 def test_a_body_gets_its_typed_read_only_once(spark, sample, plan):
     runs = payloads.parse_runs(read_input(spark, sample, "forecast_payloads"))
     text = plan(payloads.hourly_rows(runs))
-    assert len(re.findall(r"from_json\(StructField\(hourly,StructType\(StructField\(time,Array", text)) == 1
+    assert text.count("from_json(StructField(hourly,StructType(StructField(time,ArrayType") == 1
     assert "Exchange" not in text
 
 
@@ -87,7 +74,7 @@ def test_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark, plan,
 
 def test_a_large_day_is_written_by_many_tasks(spark, sample, warehouse, nothing_is_small):
     versions = read_input(spark, sample, "forecast_versions").repartition(8)
-    one_day = versions.withColumn("valid_at", F.lit("2025-10-28").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("valid_at")))
+    one_day = versions.withColumn("valid_at", instant(MIDNIGHT) + F.hour("valid_at") * HOUR)
     assert len(warehouse.hourly.append(one_day).days) == 1
     assert len(warehouse.hourly.read().inputFiles()) > 4
 
@@ -97,7 +84,7 @@ def test_no_reading_query_pairs_all_rows_calls_python_or_forces_a_broadcast(
 ):
     for name, query in named_queries().items():
         stores = any(parameter.endswith("_dir") for parameter in query.__kwdefaults__ or {})
-        if not stores and name not in ("climate_clusters", "nearest_open_location", "bad_weather_regions"):
+        if not stores and name not in ITERATIVE:
             text = plan(query(spark, sample))
-            assert not re.search("Cartesian|NestedLoop|Broadcast|Python|InPandas|InArrow", text), name
+            assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas|Arrow", text), name
             assert "SinglePartition" not in text or "Window" not in text, name

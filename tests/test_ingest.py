@@ -79,8 +79,8 @@ def test_resume_loads_what_hung_and_then_skips_it(spark, warehouse, monkeypatch)
 
 def test_morning_job_survives_a_stop_at_each_step(spark, warehouse, monkeypatch):
     locations, batch = places(spark, Ash="UTC", Birch="UTC"), payloads(spark, GOOD, BROKEN)
-    steps = [(ingest_job, "parse_runs"), (refresh_job, "build_models"), (refresh_job, "check_quality")]
-    for module, step in steps:
+    steps = {"parse_runs": ingest_job, "build_models": refresh_job, "check_quality": refresh_job}
+    for step, module in steps.items():
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(module, step, stop)
             refresh_job.refresh(warehouse, locations, batch, NOW)
@@ -88,7 +88,8 @@ def test_morning_job_survives_a_stop_at_each_step(spark, warehouse, monkeypatch)
         assert not Path(warehouse.root, "published", "verdicts").exists()
 
     done = refresh_job.refresh(warehouse, locations, batch, NOW)
-    assert (done.ingest.failed_runs, done.build, done.quality.refused_locations) == (1, Build(48, 2), 1)
+    assert (done.ingest.failed_runs, done.quality.refused_locations) == (1, 1)
+    assert done.build == Build(staged_rows=48, mart_rows=2)
     assert spark.table("stg_weather_hourly").count() == 48
     assert rows_of(done.verdicts) == [
         ("Ash", TODAY, "ok", "none", True, "10% rain, wind 5.0 km/h", True, "15.0°C, 10% rain"),

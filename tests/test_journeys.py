@@ -10,6 +10,7 @@ from daymart.models import journeys
 from tests.building import MIDNIGHT, TODAY, frame
 from tests.comparing import assert_same_rows, rows_of
 
+SEARCHES = "location_name string, destination string, arrive_by timestamp_ntz"
 CALLS = "location_name string, trip_id bigint, stop_sequence int, route_name string, station string"
 
 
@@ -26,7 +27,7 @@ def test_latest_departures_match_a_search_of_every_ride(spark):
             at += draw.randint(0, 9)
             calls.append(("Ash", trip, sequence, "1", station, minute(at)))
         trips.append(calls)
-    rides = [(*board[-2:], *leave[-2:]) for calls in trips for board, leave in combinations(calls, 2)]
+    rides = [(*on[-2:], *off[-2:]) for calls in trips for on, off in combinations(calls, 2)]
     searches = [("Ash", station, minute(at)) for station in "ABZ" for at in (-60, 30, 145)]
 
     expected = []
@@ -41,11 +42,11 @@ def test_latest_departures_match_a_search_of_every_ride(spark):
         expected += [(*search, *way) for way in latest.items() if way[0] != destination]
 
     ways = journeys.latest_departures(
-        frame(spark, "location_name string, destination string, arrive_by timestamp_ntz", searches * 2),
+        frame(spark, SEARCHES, searches * 2),
         frame(spark, f"{CALLS}, expected_at timestamp_ntz", sum(trips, [])),
     )
     assert_same_rows(ways.select(*ways.columns[:4], "departs_at"), expected)
-    assert all(way.arrives_at <= way.arrive_by and len(way.legs) == way.rides for way in ways.collect())
+    assert ways.where("arrives_at > arrive_by or size(legs) != rides").isEmpty()
     assert ways.where("rides > 2").count() > 0
 
 

@@ -1,4 +1,4 @@
-"""The learned models: their quality on held-out days, and that they learn nothing from those days."""
+"""The learned models: their quality on held-out days, and that they learn nothing from those."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def test_regret_is_predicted_and_the_stored_model_scores_alike(spark, data_root,
     later = features.where(F.col("ride_date") >= defaults.HOLDOUT_FROM)
     rides = regret.rides_with_profiles(later, read_input(spark, folder, "user_profiles"))
     classifier = regret.regret_classifier()
-    assert_same_rows(scored, rows_of(classifier.score(classifier.load(warehouse), rides), *scored.columns))
+    scored_again = classifier.score(classifier.load(warehouse), rides)
+    assert_same_rows(scored, rows_of(scored_again, *scored.columns))
 
 
 def test_flips_are_predicted_for_every_restated_day(spark, data_root, warehouse):
@@ -68,7 +69,8 @@ def test_restatements_of_held_out_days_change_no_prediction(spark, warehouse):
             last_rain = draw.choice([30, 50]) if back else held_out_rain
             rows += day_of_hours(start, rain=first_rain, ingested_at=start - HOUR, run=f"{back}a")
             rows += day_of_hours(start, rain=last_rain, ingested_at=start, run=f"{back}b")
-        return rows_of(flip_risk.predict_flips(warehouse, history.outlooks(hourly(spark, rows)), TODAY))
+        outlooks = history.outlooks(hourly(spark, rows))
+        return rows_of(flip_risk.predict_flips(warehouse, outlooks, TODAY))
 
     [dry], [wet] = predictions(0), predictions(100)
     assert dry[2] != wet[2]

@@ -48,12 +48,14 @@ def test_backfill_keeps_newer_hours_and_other_days(spark, warehouse):
     warehouse.hourly.seed(hourly(spark, [newer, same_age, same_age, next_day]))
     build.rebuild_mart(warehouse)
     archive_payloads(warehouse, payloads(spark, payload("archived", body())))
-    untouched = [f"{table.path}/valid_date={TODAY + DAY}" for table in (warehouse.hourly, warehouse.mart)]
+    tables = (warehouse.hourly, warehouse.mart)
+    untouched = [f"{table.path}/valid_date={TODAY + DAY}" for table in tables]
     before = list(map(stored_files, untouched))
 
     for _ in range(2):
         assert replay.backfill(warehouse, TODAY, TODAY).rows == 23
-    mart = rows_of(warehouse.mart.read(), "valid_date", "hours_observed", "temp_min_c", "temp_avg_c")
+    facts = ("valid_date", "hours_observed", "temp_min_c", "temp_avg_c")
+    mart = rows_of(warehouse.mart.read(), *facts)
     assert mart == [(TODAY, 24, 1.0, 14.4), (TODAY + DAY, 1, 3.0, 3.0)]
     assert list(map(stored_files, untouched)) == before
 
@@ -75,7 +77,8 @@ def test_stopped_repair_neither_loses_nor_doubles_a_row(spark, warehouse, monkey
     newest_but_faulty = hour(rain=255, ingested_at=NOW, run="faulty")
     alone_and_faulty = hour(MIDNIGHT - DAY, None)
     older = hour(ingested_at=NOW - DAY, run="older")
-    warehouse.hourly.seed(hourly(spark, [hour()] * 3 + [older, newest_but_faulty, alone_and_faulty]))
+    copies = [hour()] * 3
+    warehouse.hourly.seed(hourly(spark, [*copies, older, newest_but_faulty, alone_and_faulty]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(warehouse.hourly, "replace", stop)
         repair.repair_hourly(warehouse)

@@ -11,6 +11,7 @@ from daymart.models import payloads as model
 from tests.building import HOUR, MIDNIGHT, NOW, payload, payloads
 from tests.comparing import rows_of
 
+RAIN = '"precipitation_probability"'
 TIMES = '"time": ["2025-10-28T00:00", "2025-10-28T01:00"]'
 
 
@@ -35,18 +36,19 @@ SOUND = {
         two_hours((1.5, 2.0), (3, 4), (5.5, 6.0)),
     ),
     "ragged": (
-        with_times('"temperature_2m": [1.5], "precipitation_probability": [], "wind_speed_10m": null'),
+        with_times('"temperature_2m": [1.5], "wind_speed_10m": null'),
         two_hours((1.5, None)),
     ),
-    "surplus values": (with_times('"precipitation_probability": [1, 2, 3e10]'), two_hours(rains=(1, 2))),
-    "NaN and null": (with_times('"precipitation_probability": [NaN, null]'), two_hours()),
-    "half to even": (with_times('"precipitation_probability": [2.5, 3.5]'), two_hours(rains=(2, 4))),
+    "surplus values": (with_times(f"{RAIN}: [1, 2, 3e10]"), two_hours(rains=(1, 2))),
+    "NaN and null": (with_times(f"{RAIN}: [NaN, null]"), two_hours()),
+    "half to even": (with_times(f"{RAIN}: [2.5, 3.5]"), two_hours(rains=(2, 4))),
+    "empty series": (with_times(f"{RAIN}: []"), two_hours()),
     "largest rain": (
-        with_times('"precipitation_probability": [2147483647.4, -2147483648.5]'),
+        with_times(f"{RAIN}: [2147483647.4, -2147483648.5]"),
         two_hours(rains=(2**31 - 1, -(2**31))),
     ),
     "sentinels": (with_times('"temperature_2m": [999, -9999]'), two_hours((999.0, -9999.0))),
-    "other keys": (with_times('"note": "NaN", "wind_speed_10m": [NaN, 2]'), two_hours(winds=(None, 2.0))),
+    "other keys": (with_times(f'"note": "NaN", {RAIN}: [NaN, 2]'), two_hours(rains=(None, 2))),
     "last series counts": (
         with_times('"temperature_2m": "warm", "temperature_2m": [7, 0.1]'),
         two_hours((7.0, 0.1)),
@@ -55,7 +57,7 @@ SOUND = {
     "last block is null": ('{"hourly": 5, "hourly": null}', []),
     "three ways to write a time": (
         at_times("2025-10-28", "2025-10-28T01:00", "2025-10-05T02:15:30"),
-        [(t, None, None, None) for t in (datetime(2025, 10, 5, 2, 15, 30), MIDNIGHT, MIDNIGHT + HOUR)],
+        [(datetime(2025, 10, 5, 2, 15, 30), None, None, None), *two_hours()],
     ),
     "empty object": ("\n {}\t\r\n", []),
     "no time axis": ('{"hourly": {"temperature_2m": [1]}}', []),
@@ -90,7 +92,7 @@ UNSOUND = {
     "boolean": with_times('"wind_speed_10m": [true]'),
     "nested": with_times('"wind_speed_10m": [[1]]'),
     "object with a repeated key": with_times('"wind_speed_10m": [{"a": 1, "a": 2}]'),
-    "rain overflows": with_times('"precipitation_probability": [2147483647.5]'),
+    "rain overflows": with_times(f"{RAIN}: [2147483647.5]"),
     "null time": at_times("2025-10-28T00:00", None),
     "year only": at_times("2025"),
     "number for a time": at_times(20251028),
@@ -150,6 +152,17 @@ def test_mended_parser_converts_fahrenheit_and_reads_the_former_wind_name(spark)
     ]
 
 
+def test_payloads_of_a_day_are_found_even_if_they_escape_its_date(spark):
+    bodies = {
+        "plain": at_times("2025-10-28"),
+        "escaped": at_times("2025-10-28").replace("8", "\\u0038"),
+        "other day": at_times("2025-10-27"),
+    }
+    runs = payloads(spark, *[payload(name, text) for name, text in bodies.items()])
+    found = model.mentioning(runs, [date(2025, 10, 28)])
+    assert rows_of(found, "run_id") == [("escaped",), ("plain",)]
+
+
 def test_drift_counts_a_repeated_series_once_by_its_last_value(spark):
     units = '"hourly_units": {"snow": "cm", "snow": "mm", "fog": 3}'
     text = f'{{{units}, "hourly": {{{TIMES}, "snow": [], "snow": [1, 2, 3], "fog": "[1, 2]"}}}}'

@@ -47,16 +47,16 @@ def test_nearest_is_exact_in_crowds_at_the_pole_and_across_the_date_line(spark):
     probes = scatter(1, (48, 11.1, 0.02, 100), (0, 0, 0, 1), *shared)
     candidates = scatter(2, (48, 11, 0.02, 200), *shared)
     nearest = [(p[0], *min((distance(p, c), c[0]) for c in candidates)) for p in probes]
-    found = nearest_within(
-        frame(spark, POINTS, probes), frame(spark, POINTS, candidates), "name", RADIUS, points_shown=16
-    )
+    tables = frame(spark, POINTS, probes), frame(spark, POINTS, candidates)
+    found = nearest_within(*tables, "name", RADIUS, points_shown=16)
     assert_same_rows(found, [row for row in nearest if row[1] <= RADIUS])
 
 
 def test_groups_are_exact_where_only_the_edges_of_two_crowds_touch(spark):
     barely_linked = [(0, 20, 0.03, 80), (0, 20.281, 0.03, 80)]
     barely_apart = [(0, 30, 0.03, 80), (0, 30.287, 0.03, 80)]
-    points = scatter(3, *barely_linked, *barely_apart, (-17, 180, 0.6, 40), (90, 0, 0.3, 10), (5, 5, 0, 9))
+    others = [(-17, 180, 0.6, 40), (90, 0, 0.3, 10), (5, 5, 0, 9)]
+    points = scatter(3, *barely_linked, *barely_apart, *others)
     label = {point: point[0] for point in points}
     for one in points:
         merged = {label[other] for other in points if distance(one, other) <= RADIUS}

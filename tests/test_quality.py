@@ -81,7 +81,10 @@ def test_freshness_levels_change_only_after_their_limits(tables):
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [(day_of_hours(hours=19), (True, "none", 5, 1)), ([], (False, "freshness, today_present", 5, 0))],
+    [
+        (day_of_hours(hours=19), (True, "none", 5, 1)),
+        ([], (False, "freshness, today_present", 5, 0)),
+    ],
 )
 def test_one_gate_for_the_whole_warehouse(spark, rows, expected):
     hours = hourly(spark, rows)

@@ -54,14 +54,17 @@ def test_run_verdict(spark, mean, rain, expected):
 
 def test_limits_are_used_as_given_even_if_they_contradict_each_other(spark):
     verdict = run_verdict(Limits(min_run_temp_c=25.0, max_run_temp_c=10.0))
-    assert judge(spark, verdict, daylight_temp_avg_c=18.0) == (False, "only 18.0°C; 18.0°C is brutal")
+    both = "only 18.0°C; 18.0°C is brutal"
+    assert judge(spark, verdict, daylight_temp_avg_c=18.0) == (False, both)
 
 
 @pytest.fixture(scope="module")
 def brief(spark):
     locations = places(spark, Ash="UTC", Closed="UTC", Unchecked="UTC")
-    rows = [row for name in ("Ash", "Closed", "Unchecked") for row in day_of_hours(place=name, wind=40.0)]
-    gate = frame(spark, "location_name string, gate_open boolean", [("Ash", True), ("Closed", False)])
+    names = ("Ash", "Closed", "Unchecked")
+    rows = [row for name in names for row in day_of_hours(place=name, wind=40.0)]
+    gates = [("Ash", True), ("Closed", False)]
+    gate = frame(spark, "location_name string, gate_open boolean", gates)
     mart = daily_conditions(hourly(spark, rows))
     return lambda dates=None: serving.brief(locations, mart, gate, NOW, dates)
 

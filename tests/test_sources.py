@@ -40,7 +40,8 @@ def service(tmp_path):
     def requests() -> list[dict]:
         return [json.loads(line) for log in sorted(folder.iterdir()) for line in log.open()]
 
-    return SimpleNamespace(transport=HttpTransport("https://example.invalid", get=get), requests=requests)
+    transport = HttpTransport("https://example.invalid", get=get)
+    return SimpleNamespace(transport=transport, requests=requests)
 
 
 def test_fetch_retries_keeps_its_answers_and_feeds_ingest(spark, warehouse, service, monkeypatch):

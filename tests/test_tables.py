@@ -33,7 +33,9 @@ def test_merging_twice_leaves_what_merging_once_does(spark, warehouse):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_upsert_replaces_whole_rows_and_touches_no_other_day(spark, table, monkeypatch, broadcast_rows):
+def test_upsert_replaces_whole_rows_and_touches_no_other_day(
+    spark, table, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     other_day = f"{table.path}/valid_date={TODAY - DAY}"
     before = stored_files(other_day)

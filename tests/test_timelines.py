@@ -24,10 +24,10 @@ def rows() -> list[tuple]:
     draw = random.Random(3)
     values = {"hot": [1, 1, 2, None], "calm": [1] * 60 + [2]}
     keys = draw.choices(["hot", "calm", "a", "b", "c"], [50, 40, 2, 1, 1], k=1200)
-    distinct = [
-        (key, MIDNIGHT + draw.randint(-900, 900) * SECOND, run, draw.choice(values.get(key, [1, 2])))
-        for run, key in enumerate(keys)
-    ]
+    distinct = []
+    for run, key in enumerate(keys):
+        at = MIDNIGHT + draw.randint(-900, 900) * SECOND
+        distinct.append((key, at, run, draw.choice(values.get(key, [1, 2]))))
     return distinct + distinct[:100]
 
 
@@ -39,7 +39,7 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("rows_per_task", [100, 10_000], ids=["sliced", "whole"])
-def test_state_periods(spark, rows, rows_per_task):
+def test_state_periods(spark, rows, rows_per_task, nothing_is_small):
     expected = []
     for line in by_key(rows).values():
         counted = {row[1]: row for row in line}.values()
@@ -52,7 +52,7 @@ def test_state_periods(spark, rows, rows_per_task):
     assert_same_rows(periods, expected)
 
 
-def test_count_changes(spark, rows):
+def test_count_changes(spark, rows, nothing_is_small):
     expected = [
         (key, len(line), line[0][3], line[-1][3], sum(a[3] != b[3] for a, b in pairwise(line)))
         for key, line in by_key(rows).items()
@@ -76,10 +76,10 @@ def test_bursts(spark, rows):
 def test_greatest_within(spark, rows):
     reach = 7 * SECOND
     asked, offered = [row[:2] for row in rows[::2]], [row[:3] for row in rows[1::2]]
-    expected = [
-        (key, at, max((v for k, t, v in offered if k == key and at - reach <= t <= at), default=None))
-        for key, at in asked
-    ]
+    expected = []
+    for key, at in asked:
+        near = [value for own, time, value in offered if own == key and at - reach <= time <= at]
+        expected.append((key, at, max(near, default=None)))
     probes = frame(spark, "key string, at timestamp_ntz", asked)
     candidates = frame(spark, "key string, at timestamp_ntz, value int", offered)
     assert_same_rows(timelines.greatest_within(probes, candidates, ["key"], "at", reach), expected)
