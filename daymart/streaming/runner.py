@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daymart.session import is_local
 from daymart.sources.folders import is_complete, is_folder
 from daymart.sources.inputs import input_path, read_input
 from daymart.sources.warehouse import Warehouse
@@ -48,10 +50,27 @@ def start(
     Its progress is kept in the warehouse, beside the tables that it describes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with _state_sized_to_machine(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a query with no more state stores than there are cores.
+
+    A query opens one store per shuffle partition and commits each in every batch, even if empty.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_local(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
