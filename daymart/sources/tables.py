@@ -175,7 +175,7 @@ class DayTable:
         if days is not None:
             if not days:
                 return Extent()
-            rows = rows.where(date_of(self.spec.day_of).isin(list(days)))
+            rows = rows.where(date_of(self.spec.day_of).isin([day.isoformat() for day in days]))
         before = self._folders()
         written = self._write(rows, "overwrite")
         for path, day in before.items():

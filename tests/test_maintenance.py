@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from daymart.jobs import air_quality, build, repair, replay
@@ -73,6 +75,12 @@ def test_mart_catches_up_after_a_stop_and_loses_a_day_without_plausible_hours(
     assert rows_of(warehouse.mart.read()) == rows_of(daily_conditions(warehouse.hourly.read()))
 
 
+def test_hours_at_the_ends_of_the_calendar_are_stored_like_any_other(spark, warehouse):
+    ends = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23)]
+    build.merge_and_refresh(warehouse, hourly(spark, list(map(hour, ends))))
+    assert rows_of(warehouse.mart.read(), "valid_date") == [(end.date(),) for end in ends]
+
+
 def test_stopped_repair_neither_loses_nor_doubles_a_row(spark, warehouse, monkeypatch):
     newest_but_faulty = hour(rain=255, ingested_at=NOW, run="faulty")
     alone_and_faulty = hour(MIDNIGHT - DAY, None)
