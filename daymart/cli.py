@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daymart.functions.clock import utc_now
 from daymart.jobs import audit, build, fetch, ingest, refresh, repair, replay, serve
+from daymart.jobs.calendars import import_calendars
 from daymart.models.payloads import parse_runs, parse_runs_mended
 from daymart.plans.catalog import named_queries
 from daymart.session import build_session
@@ -20,6 +21,20 @@ from daymart.settings import WEATHER_SOURCE
 from daymart.sources.forecast_service import HttpTransport
 from daymart.sources.inputs import read_input
 from daymart.sources.warehouse import Warehouse
+from daymart.streaming import air, forecasts, runs, transit
+from daymart.streaming.runner import stream_input
+
+# Each streaming job, with the input table that it follows.
+STREAMS = {
+    "ingest": ("forecast_payloads", forecasts.start_ingest),
+    "mart": ("forecast_versions", forecasts.start_mart_updates),
+    "quality": ("forecast_versions", forecasts.start_quality_monitor),
+    "overdue": ("run_events", runs.start_overdue_watch),
+    "incidents": ("run_events", runs.start_incident_watch),
+    "air": ("air_quality_readings", air.start_hourly_air),
+    "stops": ("transit_updates", transit.start_stop_board),
+    "routes": ("transit_updates", transit.start_route_windows),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,8 +62,8 @@ def _ingest(args: Namespace) -> bool:
 def _resume(args: Namespace) -> bool:
     """Load only the payloads whose runs have not succeeded yet."""
     warehouse = _warehouse(args)
-    runs = ingest.resume(warehouse, _payloads(warehouse, args))
-    return runs.where(F.col("outcome") == "failed").isEmpty()
+    outcomes = ingest.resume(warehouse, _payloads(warehouse, args))
+    return outcomes.where(F.col("outcome") == "failed").isEmpty()
 
 
 def _adopt(args: Namespace) -> bool:
@@ -121,6 +136,21 @@ def _audit(args: Namespace) -> bool:
     return done.passed
 
 
+def _follow(args: Namespace) -> bool:
+    """Run a streaming job on an input folder, until it has caught up or until it is stopped."""
+    table, job = STREAMS[args.stream]
+    warehouse = _warehouse(args)
+    job(warehouse, stream_input(warehouse, args.data, table), args.every).awaitTermination()
+    return True
+
+
+def _calendars(args: Namespace) -> bool:
+    """Expand a folder of calendar exports into single entries over a range of days."""
+    people = [_input(args, "user_profiles"), _input(args, "locations")]
+    done = import_calendars(_warehouse(args), args.folder, *people, args.first, args.last)
+    return done.rejected.isEmpty()
+
+
 def _query(args: Namespace) -> bool:
     """Run a named query, and show its first rows or write them all."""
     query = named_queries()[args.name]
@@ -176,6 +206,7 @@ def _parser() -> ArgumentParser:
         option("--source", default=WEATHER_SOURCE, help="the source whose payloads are loaded"),
         option("--live", metavar="URL", help="fetch from this service, not from the inputs"),
     ]
+    days = [option("first", type=day), option("last", type=day)]
     commands = {
         _refresh: [data, store, now, *loading],
         _ingest: [data, store, now, *loading],
@@ -191,9 +222,16 @@ def _parser() -> ArgumentParser:
             option("--dates", type=day, nargs="+", help="by default, today and two more"),
         ],
         _replay: [store, option("--mended", action="store_true", help="use the mended parser")],
-        _backfill: [store, option("first", type=day), option("last", type=day)],
+        _backfill: [store, *days],
         _repair: [store],
         _audit: [data],
+        _follow: [
+            option("stream", choices=STREAMS),
+            data,
+            store,
+            option("--every", help="keep polling at this interval, such as '30 seconds'"),
+        ],
+        _calendars: [option("folder"), *days, data, store],
         _query: [
             option("name", choices=named_queries(), metavar="name"),
             data,

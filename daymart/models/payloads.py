@@ -18,29 +18,21 @@ from daymart.schemas import HOURLY_COLUMNS
 HTTP_OK = 200
 
 # The service's hourly series, the columns they become, and the units they should come in.
+TEMPERATURE = Measure("temperature_2m", "temperature_c")
+RAIN = Measure("precipitation_probability", "precipitation_prob", whole=True)
+WIND = Measure("wind_speed_10m", "wind_speed_kmh")
 HOURLY_BLOCK = SeriesBlock(
-    name="hourly",
-    time_series="time",
-    time_column="valid_at",
-    measures=(
-        Measure("temperature_2m", "temperature_c"),
-        Measure("precipitation_probability", "precipitation_prob", whole=True),
-        Measure("wind_speed_10m", "wind_speed_kmh"),
-    ),
+    name="hourly", time_series="time", time_column="valid_at", measures=(TEMPERATURE, RAIN, WIND)
 )
-EXPECTED_UNITS = {
-    "temperature_2m": "°C",
-    "precipitation_probability": "%",
-    "wind_speed_10m": "km/h",
-}
+EXPECTED_UNITS = {TEMPERATURE.series: "°C", RAIN.series: "%", WIND.series: "km/h"}
 FORMER_WIND_SERIES = "windspeed_10m"
 
 # The service's daily series, and how each follows from the hours of its day.
 DAILY_SERIES = {
-    "temperature_2m_max": (F.max, "temperature_c"),
-    "temperature_2m_min": (F.min, "temperature_c"),
-    "precipitation_probability_max": (F.max, "precipitation_prob"),
-    "wind_speed_10m_max": (F.max, "wind_speed_kmh"),
+    "temperature_2m_max": (F.array_max, TEMPERATURE),
+    "temperature_2m_min": (F.array_min, TEMPERATURE),
+    "precipitation_probability_max": (F.array_max, RAIN),
+    "wind_speed_10m_max": (F.array_max, WIND),
 }
 
 _MOST_DAYS_WORTH_SEEKING = 14
@@ -88,12 +80,9 @@ def parse_runs_mended(runs: DataFrame) -> DataFrame:
 
     Temperatures declared in °F are converted, and missing wind is taken from its former name.
     """
-    body = F.col("body")
-    unit = documents.member(body, "hourly_units", "temperature_2m")
-    converted = F.when(
-        documents.as_string(unit) == "°F", F.transform("temperature_c", fahrenheit_to_celsius)
-    )
-    former = documents.member(body, HOURLY_BLOCK.name, FORMER_WIND_SERIES)
+    in_fahrenheit = _temperature_unit() == "°F"
+    converted = F.when(in_fahrenheit, F.transform("temperature_c", fahrenheit_to_celsius))
+    former = documents.member(F.col("body"), HOURLY_BLOCK.name, FORMER_WIND_SERIES)
     former_wind = F.transform(documents.as_array(former), documents.as_number)
     return parse_runs(runs).withColumns(
         {
@@ -147,13 +136,12 @@ def describe_documents(files: DataFrame) -> DataFrame:
     """Replace ``body`` by whether it is ``readable`` and, if so, by what it says about itself."""
     declared = "latitude variant, longitude variant, timezone variant"
     body, readable, header = F.col("body"), F.col("readable"), F.col("_header")
-    unit = documents.member(body, "hourly_units", "temperature_2m")
     times = documents.member(body, HOURLY_BLOCK.name, HOURLY_BLOCK.time_series)
     facts = {
         "latitude": documents.as_number(header["latitude"]),
         "longitude": documents.as_number(header["longitude"]),
         "timezone": documents.as_string(header["timezone"]),
-        "temperature_unit": documents.as_string(unit),
+        "temperature_unit": _temperature_unit(),
         "time_count": documents.entry_count(times),
     }
     return (
@@ -193,47 +181,38 @@ def schema_drift(runs: DataFrame) -> DataFrame:
 
 
 def daily_block_mismatches(parsed: DataFrame) -> DataFrame:
-    """Where the daily figures that the service sent differ from the hours of the same payload."""
-    keys = ["run_id", "valid_date"]
-    computed = (
-        explode_block(parsed, HOURLY_BLOCK, ["run_id"])
-        .groupBy("run_id", date_of("valid_at").alias("valid_date"))
-        .agg(*[fold(column).alias(name) for name, (fold, column) in DAILY_SERIES.items()])
-    )
-    pairs = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.col("_reported")[name].alias("reported"),
-            F.col(name).cast("double").alias("computed"),
+    """Where the daily figures that the service sent differ from the hours of the same payload.
+
+    Both are in the same row, so nothing is shuffled. Of a repeated date, the first counts.
+    """
+    daily, dates, day = F.col("_daily"), F.col("_dates"), F.col("valid_date")
+    position = (F.array_position(dates, day) - 1).cast("int")
+
+    def both_figures(series: str) -> Column:
+        fold, measure = DAILY_SERIES[series]
+        of_the_day = F.filter(measure.column, lambda _, at: date_of(F.get("valid_at", at)) == day)
+        sent = F.get(documents.as_array(daily[series]), position)
+        return F.struct(
+            F.lit(series).alias("measure"),
+            documents.as_number(sent).alias("reported"),
+            fold(F.transform(of_the_day, measure.value)).cast("double").alias("computed"),
         )
-        for name in DAILY_SERIES
-    ]
+
+    block = documents.members(F.col("body"), "daily", ["time", *DAILY_SERIES])
     return (
-        _reported_days(parsed)
-        .join(computed, keys, "left")
-        .select(*keys, "location_name", F.inline(F.array(*pairs)))
+        parsed.withColumn("_daily", F.when(F.col("error").isNull(), block))
+        .withColumn("_dates", F.transform(documents.as_array(daily["time"]), _as_date))
+        .withColumn("valid_date", F.explode(F.array_distinct(F.array_compact(dates))))
+        .select("*", F.inline(F.array(*map(both_figures, DAILY_SERIES))))
         .where(~F.col("reported").eqNullSafe(F.col("computed")))
-        .select(*keys, "measure", "location_name", "reported", "computed")
+        .select("run_id", "valid_date", "measure", "location_name", "reported", "computed")
     )
 
 
-def _reported_days(parsed: DataFrame) -> DataFrame:
-    """One row per sound run and date of its daily block. Of a repeated date, the first counts."""
+def _as_date(entry: Column) -> Column:
+    text = F.regexp_substr(documents.as_string(entry), F.lit(r"^(?!0000)\d{4}-\d\d-\d\d\z"))
+    return text.try_cast("date")
 
-    def as_date(entry: Column) -> Column:
-        text = F.regexp_substr(documents.as_string(entry), F.lit(r"^(?!0000)\d{4}-\d\d-\d\d\z"))
-        return text.try_cast("date")
 
-    daily, dates = F.col("_daily"), F.col("_dates")
-    block = documents.members(F.col("body"), "daily", ["time", *DAILY_SERIES])
-    position = (F.array_position(dates, F.col("valid_date")) - 1).cast("int")
-    figures = [
-        documents.as_number(F.get(documents.as_array(daily[name]), position)).alias(name)
-        for name in DAILY_SERIES
-    ]
-    return (
-        parsed.withColumn("_daily", F.when(F.col("error").isNull(), block))
-        .withColumn("_dates", F.transform(documents.as_array(daily["time"]), as_date))
-        .withColumn("valid_date", F.explode(F.array_distinct(F.array_compact(dates))))
-        .select("run_id", "valid_date", "location_name", F.struct(*figures).alias("_reported"))
-    )
+def _temperature_unit() -> Column:
+    return documents.as_string(documents.member(F.col("body"), "hourly_units", TEMPERATURE.series))

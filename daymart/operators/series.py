@@ -21,6 +21,11 @@ class Measure:
     column: str
     whole: bool = False
 
+    def value(self, entry: Column) -> Column:
+        """An entry as it is stored: null for NaN, and rounded half to even if ``whole``."""
+        number = F.nanvl(entry, F.lit(None))
+        return _whole(number) if self.whole else number
+
 
 @dataclass(frozen=True)
 class SeriesBlock:
@@ -61,12 +66,11 @@ def explode_block(parsed: DataFrame, block: SeriesBlock, carry: Sequence[str]) -
         *[measure.column for measure in block.measures],
         F.posexplode(times).alias("_position", block.time_column),
     )
-
-    def value(measure: Measure) -> Column:
-        number = F.nanvl(F.get(measure.column, F.col("_position")), F.lit(None))
-        return (_whole(number) if measure.whole else number).alias(measure.column)
-
-    return points.select(*carry, block.time_column, *map(value, block.measures))
+    values = [
+        measure.value(F.get(measure.column, F.col("_position"))).alias(measure.column)
+        for measure in block.measures
+    ]
+    return points.select(*carry, block.time_column, *values)
 
 
 def _whole(number: Column) -> Column:

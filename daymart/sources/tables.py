@@ -42,6 +42,8 @@ class TableSpec:
         day_of: The column whose date is a row's day.
         order: The columns in which the newer version of a key is greater.
         group_by: Partition columns above the day, for a table that is only appended to.
+        sorted_by_key: Whether each day is stored in key order. That takes a sampling pass. It pays
+            if the table is rolled up by the start of its key: tasks then find their groups whole.
     """
 
     name: str
@@ -51,6 +53,7 @@ class TableSpec:
     day_of: str
     order: Sequence[str] = ()
     group_by: Sequence[str] = ()
+    sorted_by_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -154,7 +157,7 @@ class DayTable:
     def merge_newest(self, batch: DataFrame) -> Extent:
         """Keep the newest row of each key, stored or incoming, whatever order batches come in.
 
-        The result counts the keys of the batch.
+        Every key of the days touched is left with one row. The result counts the batch's keys.
         """
         self.recover()
         days = self.inspect(batch).days
@@ -197,12 +200,10 @@ class DayTable:
                     folders.move(self.spark, path, self.path + path.removeprefix(staging))
 
     def _write(self, rows: DataFrame, mode: str, counted: Column | None = None) -> Extent:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
         partitions = [*self.spec.group_by, self.spec.day]
         written = Observation()
         (
-            rows.withColumn(self.spec.day, date_of(self.spec.day_of))
-            .hint("rebalance", *partitions)
+            self._arrange(rows.withColumn(self.spec.day, date_of(self.spec.day_of)), partitions)
             .observe(
                 written,
                 F.count_if(F.lit(True) if counted is None else counted).alias("rows"),
@@ -219,6 +220,15 @@ class DayTable:
         figures = written.get
         return Extent(figures["rows"], sorted(map(date.fromisoformat, figures["days"])))
 
+    def _arrange(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Give a small day to one task, and split a large day over many."""
+        if not self.spec.sorted_by_key:
+            return rows.hint("rebalance", *partitions)
+        order = [*partitions, *self.spec.keys]
+        # The task that a row comes from tells copies apart, so that even one key can be split.
+        tagged = rows.withColumn("_task", F.spark_partition_id())
+        return tagged.repartitionByRange(*order, "_task").sortWithinPartitions(*order)
+
     def _folders(self, root: str | None = None) -> dict[str, date]:
         levels = "/".join(f"{name}=*" for name in (*self.spec.group_by, self.spec.day))
         paths = folders.matching(self.spark, f"{root or self.path}/{levels}")

@@ -33,6 +33,7 @@ HOURLY = TableSpec(
     day="valid_date",
     day_of="valid_at",
     order=schemas.VERSION_ORDER,
+    sorted_by_key=True,
 )
 MART = TableSpec(
     "daily_conditions",

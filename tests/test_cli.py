@@ -51,6 +51,13 @@ def test_an_old_fault_withholds_the_brief_until_it_is_repaired(run):
     ]
 
 
+def test_streamed_payloads_can_be_backfilled_and_replayed(run):
+    assert run("follow ingest --data --warehouse")[0] == 0
+    assert run("backfill 2025-10-28 2025-10-28 --warehouse") == (0, "24 hourly row(s) backfilled\n")
+    assert run("replay --warehouse")[0] == 0
+    assert run("check --data --warehouse --as-of")[0] == 0
+
+
 def test_checks_fail_without_raising_before_the_first_load(run):
     code, text = run("check --data --warehouse --as-of")
     assert code == 1 and "no data at all" in text

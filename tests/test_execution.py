@@ -15,7 +15,7 @@ from daymart.operators.merge import first_per_key
 from daymart.plans.catalog import named_queries
 from daymart.plans.common import input_mart
 from daymart.sources.inputs import read_input
-from tests.building import HOUR, MIDNIGHT
+from tests.building import MIDNIGHT, day_of_hours, hour, hourly
 
 ITERATIVE = {"climate_clusters", "nearest_open_location", "bad_weather_regions"}
 
@@ -73,10 +73,19 @@ def test_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark, plan,
 
 
 def test_a_large_day_is_written_by_many_tasks(spark, sample, warehouse, nothing_is_small):
-    versions = read_input(spark, sample, "forecast_versions").repartition(8)
-    one_day = versions.withColumn("valid_at", instant(MIDNIGHT) + F.hour("valid_at") * HOUR)
-    assert len(warehouse.hourly.append(one_day).days) == 1
-    assert len(warehouse.hourly.read().inputFiles()) > 4
+    events = read_input(spark, sample, "run_events").repartition(8)
+    written = warehouse.run_events.append(events.withColumn("event_at", instant(MIDNIGHT)))
+    assert len(written.days) == 1 < len(warehouse.run_events.read().inputFiles())
+
+
+def test_stored_hours_of_a_place_stay_together_unless_it_is_hot(spark, warehouse, nothing_is_small):
+    ordinary = [row for number in range(400) for row in day_of_hours(place=str(number))]
+    copies = [hour(place="hot")] * (len(ordinary) // 2)
+    warehouse.hourly.seed(hourly(spark, ordinary + copies).repartition(8))
+    stored = warehouse.hourly.read(with_position=True)
+    files = dict(stored.groupBy("location_name").agg(F.count_distinct("file_name")).collect())
+    assert files.pop("hot") >= 6
+    assert max(files.values()) <= 2
 
 
 def test_no_reading_query_pairs_all_rows_calls_python_or_forces_a_broadcast(
