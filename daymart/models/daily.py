@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from daymart.functions.clock import date_of
 from daymart.functions.decimals import mean_to_tenth
 from daymart.schemas import HOUR_KEY, MEASURES, VERSION_ORDER
+from daymart.session import built_once
 from daymart.settings import COMMUTE_HOURS, DAYLIGHT_HOURS, TEMPERATURE_RANGE, Bounds
 
 
@@ -45,9 +45,8 @@ def daily_conditions(hourly: DataFrame) -> DataFrame:
     return roll_up(stage(hourly))
 
 
-@cache
+@built_once
 def _daily_figures(daylight_hours: tuple[int, ...], commute_hours: tuple[int, ...]) -> list[Column]:
-    """The mart's aggregates. They are slow to build, and a stream needs them for every batch."""
     temperature, rain, wind = map(F.col, MEASURES)
     daylight = F.col("valid_hour").isin(*daylight_hours)
     commute = F.col("valid_hour").isin(*commute_hours)

@@ -21,6 +21,7 @@ from daymart.models import quality
 from daymart.models.daily import roll_up, stage
 from daymart.models.places import with_timezone
 from daymart.operators import checks, timelines
+from daymart.operators.copies import drop_copies
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.schemas import DAY_KEY, HOUR_KEY, MEASURES, VERSION_ORDER
@@ -38,9 +39,14 @@ MIN_PAIRS_FOR_FIT = 30
 OUTLOOK_ORDER = ("last_ingested_at", "source_run_id")
 
 
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """Each version of an hour once, however often its run was delivered."""
+    return drop_copies(versions, ["source_run_id", "location_name"], "valid_at")
+
+
 def known_at(versions: DataFrame, moment: datetime) -> DataFrame:
     """The hourly table as it stood at a past moment, with the number of versions seen by then."""
-    seen = versions.where(F.col("ingested_at") <= instant(moment)).distinct()
+    seen = distinct_versions(versions.where(F.col("ingested_at") <= instant(moment)))
     return latest_per_key(seen, HOUR_KEY, VERSION_ORDER, versions_known=F.count("*"))
 
 
@@ -70,7 +76,7 @@ def forecast_errors(versions: DataFrame, locations: DataFrame) -> DataFrame:
     )
     lead = units_between(to_local("ingested_at"), "valid_at", HOUR)
     return (
-        lookup(plausible.distinct(), with_timezone(finals, locations), HOUR_KEY, "inner")
+        lookup(distinct_versions(plausible), with_timezone(finals, locations), HOUR_KEY, "inner")
         .where((F.col("source_run_id") != F.col("final.source_run_id")) & (lead >= 0))
         .select(
             "location_name",
@@ -118,7 +124,7 @@ def bias_correction(errors: DataFrame, min_pairs: int = MIN_PAIRS_FOR_FIT) -> Da
 
 def outlooks(versions: DataFrame) -> DataFrame:
     """The mart row that each run alone would give, for the days that the run covers in full."""
-    days = roll_up(stage(versions.distinct()), by=["location_name", "source_run_id"])
+    days = roll_up(stage(distinct_versions(versions)), by=["location_name", "source_run_id"])
     return days.where(F.col("hours_observed") >= COMPLETE_DAY_HOURS)
 
 
@@ -145,9 +151,10 @@ def stale_periods(
     now = instant(as_of)
     seen = versions.where(F.col("ingested_at") <= now)
     stale_from, end = F.col("last_at") + limit, F.coalesce("next_at", now)
+    opens_its_chain = F.col("first_at") >= F.col("slot")
     return (
         timelines.bursts(seen, ["location_name"], "ingested_at", limit)
-        .where((F.col("first_at") >= F.col("slot")) & (end > stale_from))
+        .where(opens_its_chain & (end > stale_from))
         .select(
             "location_name",
             stale_from.alias("stale_from"),

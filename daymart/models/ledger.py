@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from daymart.functions.clock import HOUR, SECOND, date_of, instant, units_between
 from daymart.functions.rules import freshness_grade
+from daymart.operators.copies import count_copies, hours_with
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.operators.quantiles import exact_percentiles
-from daymart.schemas import HOUR_KEY
 from daymart.settings import MESSAGE_LENGTH
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
@@ -128,8 +128,9 @@ def failure_causes(ledger: DataFrame) -> DataFrame:
 
 def unreconciled_runs(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The runs whose delivered hours contradict the ledger, each with its ``problem``."""
-    found = versions.groupBy(F.col("source_run_id").alias("run_id")).agg(
-        F.count_distinct(*HOUR_KEY).alias("rows_found")
+    days = count_copies(versions, ["source_run_id", "location_name"], "valid_at")
+    found = days.groupBy(F.col("source_run_id").alias("run_id")).agg(
+        F.sum(hours_with(at_least=1)).alias("rows_found")
     )
     reported = ledger.select(
         "run_id",

@@ -71,7 +71,7 @@ def mentioning(payloads: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def parse_runs(runs: DataFrame) -> DataFrame:
     """Add to each run its hourly arrays and an ``error``, which is null if the run can load."""
-    parsed = parse_block(runs, F.col("body"), HOURLY_BLOCK)
+    parsed = parse_block(runs, "body", HOURLY_BLOCK)
     return parsed.withColumn("error", F.coalesce(delivery_error(), "error"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daymart.functions.clock import DAY, to_local, to_utc
 from daymart.functions.rules import bike_verdict
+from daymart.operators.copies import drop_copies
 from daymart.operators.joins import lookup
 from daymart.operators.proximity import linked_groups, nearest_within
 from daymart.schemas import DAY_KEY, HOUR_KEY
@@ -38,7 +39,8 @@ def hours_in_utc(hourly: DataFrame, locations: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     keys = ["timezone", "valid_at"]
-    hours = with_timezone(hourly.select(*HOUR_KEY).distinct(), locations, "left")
+    distinct = drop_copies(hourly.select(*HOUR_KEY), ["location_name"], "valid_at")
+    hours = with_timezone(distinct, locations, "left")
     clocks = hours.select(*keys).distinct()
     in_utc = clocks.withColumns({"valid_at_utc": F.when(exists, utc), "clock_case": clock_case})
     return lookup(hours, in_utc, keys).drop("timezone")

@@ -14,6 +14,7 @@ from daymart.functions.rules import freshness_grade, out_of_range, range_problem
 from daymart.operators import checks
 from daymart.operators.checks import Check
 from daymart.operators.column_tests import AcceptedRange, NotNull, UniqueCombination
+from daymart.operators.copies import count_copies, hours_with, repeated_hours
 from daymart.operators.joins import lookup
 from daymart.operators.merge import first_per_key
 from daymart.schemas import DAY_KEY, HOUR_KEY, MEASURES, VERSION_ORDER
@@ -191,11 +192,10 @@ def duplicate_keys(hourly: DataFrame) -> DataFrame:
 
     A plain count finds the few repeated keys, and only their rows get the costly distinct counts.
     """
-    counts = hourly.groupBy(*HOUR_KEY).agg(F.count("*").alias("row_count"))
-    repeated = counts.where(F.col("row_count") > 1)
+    repeated = repeated_hours(hourly, ["location_name"], "valid_at")
     return (
         lookup(hourly, repeated, HOUR_KEY, "inner")
-        .groupBy(*HOUR_KEY, "row_count")
+        .groupBy(*HOUR_KEY, F.col("copies").alias("row_count"))
         .agg(
             F.count_distinct("source_run_id").alias("run_count"),
             F.count_distinct(F.struct(*MEASURES)).alias("distinct_values"),
@@ -210,15 +210,12 @@ def _is_partial() -> Column:
 
 def _hour_figures(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
     """What the checks need from the hourly table, from a single scan of it."""
-    hours = hourly.groupBy(*HOUR_KEY).agg(
-        F.max("ingested_at").alias("ingested_at"),
-        F.count_if(out_of_range()).alias("bad_rows"),
-        F.count("*").alias("copies"),
-    )
-    return hours.groupBy(*by).agg(
-        F.max("ingested_at").alias("last_ingested_at"),
+    figures = {"newest": F.max("ingested_at"), "bad_rows": F.count_if(out_of_range())}
+    days = count_copies(hourly, ["location_name"], "valid_at", **figures)
+    return days.groupBy(*by).agg(
+        F.max("newest").alias("last_ingested_at"),
         F.sum("bad_rows").alias("bad_rows"),
-        F.count_if(F.col("copies") > 1).alias("duplicate_keys"),
+        F.sum(hours_with(at_least=2)).alias("duplicate_keys"),
     )
 
 

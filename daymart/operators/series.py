@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions import documents
+from daymart.session import built_once
 
 _ZONELESS_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d)?)?\z"
 
@@ -34,24 +35,18 @@ class SeriesBlock:
     name: str
     time_series: str
     time_column: str
-    measures: Sequence[Measure]
+    measures: tuple[Measure, ...]
 
 
-def parse_block(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame:
-    """Add the block's arrays under their column names, and an ``error``, null if they are sound.
+def parse_block(rows: DataFrame, text: str, block: SeriesBlock) -> DataFrame:
+    """Add the arrays of the block in the ``text`` column, and an ``error``, null if they are sound.
 
     An absent or null block or array is sound and empty. A value of the wrong type is not, nor is
     a time that is invalid, zoned or repeated.
     """
-    times = F.transform(
-        block.time_column,
-        lambda entry: F.when(entry.rlike(_ZONELESS_TIME), entry.try_cast("timestamp_ntz")),
-    )
-    return (
-        _read_arrays(rows, text, block)
-        .withColumn(block.time_column, times)
-        .withColumn("error", F.coalesce("error", *_value_errors(block)))
-    )
+    for columns in _parsing_steps(text, block):
+        rows = rows.withColumns(columns)
+    return rows.drop("_typed", "_doubtful", "_variants")
 
 
 def explode_block(parsed: DataFrame, block: SeriesBlock, carry: Sequence[str]) -> DataFrame:
@@ -81,8 +76,19 @@ def _overflows(number: Column) -> Column:
     return _whole(number).isNull() & number.isNotNull() & ~F.isnan(number)
 
 
-def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame:
-    """Add the arrays as written, and an ``error`` if the document has the wrong shape.
+@built_once
+def _parsing_steps(text: str, block: SeriesBlock) -> list[dict[str, Column]]:
+    """The columns to add, in steps, so that Spark computes what later steps share only once."""
+    times = F.transform(
+        block.time_column,
+        lambda entry: F.when(entry.rlike(_ZONELESS_TIME), entry.try_cast("timestamp_ntz")),
+    )
+    error = F.coalesce("error", *_value_errors(block))
+    return [*_reading_steps(F.col(text), block), {block.time_column: times}, {"error": error}]
+
+
+def _reading_steps(text: Column, block: SeriesBlock) -> list[dict[str, Column]]:
+    """The arrays as written, and an ``error`` if the document has the wrong shape.
 
     A typed read is quick and settles nearly every document. It cannot tell the word "NaN" from
     the number, nor whether a misfit was overridden by a repeated key, so such documents are read
@@ -105,13 +111,12 @@ def _read_arrays(rows: DataFrame, text: Column, block: SeriesBlock) -> DataFrame
     error = F.when(~documents.is_object(text), "the body is not one JSON object").when(
         doubtful, F.coalesce(*_shape_errors(text, variants, block))
     )
-    return (
-        rows.withColumn("_typed", documents.parse(text, schema))
-        .withColumn("_doubtful", misfit | documents.may_quote_nan(text))
-        .withColumn("_variants", F.when(doubtful, reread))
-        .withColumns({**columns, "error": error})
-        .drop("_typed", "_doubtful", "_variants")
-    )
+    return [
+        {"_typed": documents.parse(text, schema)},
+        {"_doubtful": misfit | documents.may_quote_nan(text)},
+        {"_variants": F.when(doubtful, reread)},
+        {**columns, "error": error},
+    ]
 
 
 def _shape_errors(text: Column, variants: Column, block: SeriesBlock) -> list[Column]:

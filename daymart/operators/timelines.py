@@ -95,7 +95,6 @@ def greatest_within(
     )
     marks = (
         rows.select(*keys, at, F.lit(True).alias("_asked"))
-        .distinct()
         .unionByName(candidates.select(*keys, F.inline(validity)), allowMissingColumns=True)
         .groupBy(*keys, at)
         .agg(*[F.max(name).alias(name) for name in ("_asked", "_from", "_until")])

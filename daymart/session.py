@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import daymart
 
+T = TypeVar("T")
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -90,6 +94,20 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return nulls.select("row.*").limit(0)
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Decorate a function that builds large expressions, so that a stream's batches share them.
+
+    Every node of an expression is a call into the JVM, and lives only as long as its context.
+    """
+    remembered = lru_cache(lambda context, *args: build(*args))
+
+    @wraps(build)
+    def recall(*args: Hashable) -> T:
+        return remembered(SparkContext.getOrCreate(), *args)
+
+    return recall
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's Python functions inside the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(daymart)
