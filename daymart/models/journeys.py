@@ -1,7 +1,8 @@
 """The latest departure by transit that still reaches an appointment, under live delays.
 
 The search runs backwards from the destination, one ride at a time, in the manner of RAPTOR
-(Delling, Pajor and Werneck, 2012). Every step is a join, and serves all searches at once.
+(Delling, Pajor and Werneck, 2012). Every step is a join, and serves all searches at once. A search
+meets only the trips that call at its stations shortly before its deadline.
 """
 
 from __future__ import annotations
@@ -56,14 +57,13 @@ def latest_departures(
     vehicles any number of times. Of equally late ways, that with the fewest ``rides`` wins.
     """
     calls = materialize(calls.withColumn("hour", floor_to("expected_at", HOUR)))
-    goals = searches.select(*_SEARCH).distinct().withColumns(
-        {
-            "station": F.col("destination"),
-            "ready_by": F.col("arrive_by"),
-            "arrives_at": F.lit(None).cast("timestamp_ntz"),
-            "legs": F.array().cast("array<string>"),
-        }
-    )
+    already_there = {
+        "station": F.col("destination"),
+        "ready_by": F.col("arrive_by"),
+        "arrives_at": F.lit(None).cast("timestamp_ntz"),
+        "legs": F.array().cast("array<string>"),
+    }
+    goals = searches.select(*_SEARCH).distinct().withColumns(already_there)
     ways = None
     for rides in count(1):
         found = _one_ride_back(goals, calls, longest_journey).withColumn("rides", F.lit(rides))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from daymart.functions.clock import HOUR
 
 
-def count_copies(rows: DataFrame, keys: Sequence[str], at: str, **aggregates: Column) -> DataFrame:
+def count_copies(
+    rows: DataFrame, keys: Sequence[str], at: str, /, **aggregates: Column
+) -> DataFrame:
     """One row per key and day, with the array of how many ``copies`` each of its hours has.
 
     Keyword arguments add aggregates over all rows of the day.

@@ -11,7 +11,7 @@ from daymart.operators.joins import lookup
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """The whole row of each key that is greatest in the ``order`` columns.
 
@@ -22,7 +22,7 @@ def latest_per_key(
 
 
 def earliest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Like ``latest_per_key``, for the row that is least in the ``order`` columns."""
     return _one_per_key(rows, keys, order, F.min, aggregates)

@@ -63,7 +63,13 @@ def with_next(rows: DataFrame, keys: Sequence[str], at: str, width: timedelta =
 
 
 def consecutive_spans(
-    rows: DataFrame, keys: Sequence[str], at: str, step: timedelta, length: int, **figures: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    step: timedelta,
+    length: int,
+    /,
+    **figures: Column,
 ) -> DataFrame:
     """Aggregate every ``length`` rows of a key that lie exactly ``step`` apart.
 

@@ -21,7 +21,7 @@ _TEXTS = "path string, text string"
 
 
 def escape_name(name: Column) -> Column:
-    """Any text as a file name. Dots and underscores go too at the start, where they hide a file."""
+    """Any text as a file name. A leading dot or underscore would hide it, and is escaped too."""
     encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
     return F.when(name == "", _EMPTY_NAME).otherwise(F.replace(encoded, F.lit("*"), F.lit("%2A")))
 

@@ -13,9 +13,13 @@ from daymart.learning import climate, flip_risk, regret
 from daymart.models import history
 from daymart.plans import defaults, learning
 from daymart.sources.inputs import read_input
-from tests.building import DAY, HOUR, MIDNIGHT, TODAY, day_of_hours, frame, hourly
+from tests.building import DAY, HOUR, MIDNIGHT, TODAY, day_of_hours, frame, hour, hourly
 from tests.comparing import assert_same_rows, rows_of, sql_result
 
+FEATURES = """
+    user_id bigint, ride_date date, biked boolean, regretted boolean,
+    daylight_temp_avg_c double, commute_precip_prob_max int, commute_wind_max_kmh double
+"""
 CLIMATES = "location_name string, temp_mean double, rain_mean double, wind_mean double"
 
 
@@ -49,6 +53,25 @@ def test_regret_is_predicted_and_the_stored_model_scores_alike(spark, data_root,
     assert_same_rows(scored, rows_of(scored_again, *scored.columns))
 
 
+def test_regret_is_learned_from_odd_rows_and_never_from_held_out_labels(spark, warehouse):
+    forecasts = [(5, 10.0), (95, 10.0), (None, None), (255, -99.0), (0, 1e300)]
+    past = [
+        (n % 2, TODAY - n * DAY, True, rain == 95 if n % 7 else None, 15.0, rain, wind)
+        for n, (rain, wind) in enumerate(forecasts * 12, 1)
+    ]
+    profiles = [{"user_id": user} for user in range(4)]
+    profiles.append({"user_id": 4, "max_bike_precip_prob": -(2**31)})
+
+    def chances(label: bool | None) -> list[float]:
+        held_out = [(n, TODAY, True, label, None, *day) for n, day in enumerate(forecasts)]
+        tables = frame(spark, FEATURES, past + held_out), frame(spark, "user_profiles", profiles)
+        return [row[-1] for row in rows_of(regret.predict_regret(warehouse, *tables, TODAY))]
+
+    dry, wet, *odd = found = chances(True)
+    assert dry < 0.2 and wet > 0.8 and all(0 <= chance <= 1 for chance in odd)
+    assert chances(None) == pytest.approx(found)
+
+
 def test_flips_are_predicted_for_every_restated_day(spark, data_root, warehouse):
     folder = str(data_root / "sf0.1")
     scored = learning.verdict_flip_risk(spark, folder, warehouse_dir=warehouse.root)
@@ -88,6 +111,12 @@ def test_clusters_are_tight_and_every_place_is_nearest_its_own(spark, data_root)
     assert squares.min(axis=1).sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+def test_a_climate_rests_only_on_hours_in_which_every_measure_is_sound(spark):
+    unsound = [hour(rain=None), hour(wind=-1.0), hour(temperature=999.0), hour(rain=101, place="B")]
+    rows = [hour(MIDNIGHT, 10.0, 0, 0.0)] * 2 + [hour(MIDNIGHT, 13.0, 30, 6.0)] + unsound
+    assert rows_of(climate.location_climates(hourly(spark, rows))) == [("Ash", 11.0, 10.0, 2.0)]
+
+
 @pytest.mark.parametrize("winds", [[5.0], [1.0, 2.0, 9.0], [1.0, 1.5, 2.0, 1e2, 1e4, 1e6]])
 def test_few_distinct_climates_get_a_cluster_each(spark, winds):
     rows = [(f"{wind} {copy}", 0.1, 20.0, wind) for wind in winds for copy in range(3)]
