@@ -1,4 +1,4 @@
-"""The command line. A command exits with 1 if it finished but found something to look into."""
+"""The command line. A command exits with 3 if it finished but found something to look into."""
 
 from __future__ import annotations
 
@@ -24,6 +24,9 @@ from daymart.sources.warehouse import Warehouse
 from daymart.streaming import air, forecasts, runs, transit
 from daymart.streaming.runner import stream_input
 
+# Not 1 or 2, so that a scheduler can tell this from a crash and from a wrong command line.
+NEEDS_ATTENTION = 3
+
 # Each streaming job, with the input table that it follows.
 STREAMS = {
     "ingest": ("forecast_payloads", forecasts.start_ingest),
@@ -42,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("daymart").setLevel(logging.INFO)
-    return 0 if args.run(args) else 1
+    return 0 if args.run(args) else NEEDS_ATTENTION
 
 
 def _refresh(args: Namespace) -> bool:

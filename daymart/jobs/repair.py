@@ -9,9 +9,8 @@ from daymart import schemas
 from daymart.functions.rules import out_of_range
 from daymart.models.quality import problems_text
 from daymart.operators.joins import lookup
-from daymart.operators.merge import latest_per_key
 from daymart.schemas import HOUR_KEY, VERSION_ORDER
-from daymart.session import checkpoint
+from daymart.session import materialize
 from daymart.sources.tables import Extent, TableSpec
 from daymart.sources.warehouse import Warehouse
 
@@ -33,12 +32,10 @@ def repair_hourly(warehouse: Warehouse) -> Extent:
     """
     table = warehouse.hourly
     table.recover()
-    quarantined = warehouse.table(QUARANTINE).append_new(
-        checkpoint(_unwanted(table.read(with_position=True)))
-    )
-    if quarantined.days:
-        sound = table.read(quarantined.days).where(~out_of_range())
-        table.replace(latest_per_key(sound, HOUR_KEY, VERSION_ORDER), quarantined.days)
+    unwanted = materialize(_unwanted(table.read(with_position=True)))
+    quarantined = warehouse.table(QUARANTINE).append_new(unwanted)
+    faulty_days = table.read(quarantined.days, with_position=True)
+    table.replace(faulty_days.join(unwanted, QUARANTINE.keys, "left_anti"), quarantined.days)
     return quarantined
 
 

@@ -1,4 +1,4 @@
-"""Train, store, apply and judge a model that gives the probability of a yes-or-no label."""
+"""Train, store, apply and evaluate a model that gives the probability of a yes-or-no label."""
 
 from __future__ import annotations
 

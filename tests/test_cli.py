@@ -36,9 +36,9 @@ def run(spark, tmp_path, capsys, monkeypatch):
 def test_an_old_fault_withholds_the_brief_until_it_is_repaired(run):
     brief = "brief --data --warehouse --as-of --location Ash"
     assert run("adopt --data --warehouse")[0] == 0
-    assert run("refresh --data --warehouse --as-of")[0] == 1
+    assert run("refresh --data --warehouse --as-of")[0] == cli.NEEDS_ATTENTION
     code, text = run(brief)
-    assert code == 1 and "a blocking check failed" in text and "bike" not in text
+    assert code == cli.NEEDS_ATTENTION and "a blocking check failed" in text and "bike" not in text
 
     assert run("repair --warehouse") == (0, "1 row(s) moved into quarantine\n")
     code, text = run(brief)
@@ -60,7 +60,7 @@ def test_streamed_payloads_can_be_backfilled_and_replayed(run):
 
 def test_checks_fail_without_raising_before_the_first_load(run):
     code, text = run("check --data --warehouse --as-of")
-    assert code == 1 and "no data at all" in text
+    assert code == cli.NEEDS_ATTENTION and "no data at all" in text
 
 
 def test_named_queries_can_be_listed_and_run(run):

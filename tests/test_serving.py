@@ -15,7 +15,7 @@ from tests.building import DAY, NOW, TODAY, day_of_hours, frame, hourly, places
 from tests.comparing import rows_of
 
 
-def judge(spark, verdict, **facts) -> tuple[bool, str]:
+def decide(spark, verdict, **facts) -> tuple[bool, str]:
     mart = frame(spark, schemas.DAILY_CONDITIONS, [facts])
     return tuple(serving.answers(mart, verdict).first()[2:])
 
@@ -33,7 +33,7 @@ def judge(spark, verdict, **facts) -> tuple[bool, str]:
 )
 def test_bike_verdict(spark, rain, wind, expected):
     facts = {"commute_precip_prob_max": rain, "commute_wind_max_kmh": wind}
-    assert judge(spark, bike_verdict(), **facts) == expected
+    assert decide(spark, bike_verdict(), **facts) == expected
 
 
 @pytest.mark.parametrize(
@@ -49,13 +49,13 @@ def test_bike_verdict(spark, rain, wind, expected):
 )
 def test_run_verdict(spark, mean, rain, expected):
     facts = {"daylight_temp_avg_c": mean, "daylight_precip_prob_max": rain}
-    assert judge(spark, run_verdict(), **facts) == expected
+    assert decide(spark, run_verdict(), **facts) == expected
 
 
 def test_limits_are_used_as_given_even_if_they_contradict_each_other(spark):
     verdict = run_verdict(Limits(min_run_temp_c=25.0, max_run_temp_c=10.0))
     both = "only 18.0°C; 18.0°C is brutal"
-    assert judge(spark, verdict, daylight_temp_avg_c=18.0) == (False, both)
+    assert decide(spark, verdict, daylight_temp_avg_c=18.0) == (False, both)
 
 
 @pytest.fixture(scope="module")
