@@ -1,6 +1,6 @@
 """Named queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
 They wire the inputs to the models and jobs. A query that stores tables takes a ``warehouse_dir``,
-and works in a new scratch warehouse without one; the inputs are never changed. The folder ``sql``
-states in plain SQL what the queries return.
+and works in a new scratch warehouse without one; the inputs are never changed. Each area has its
+queries in ``queries.py``, and beside that the SQL statements of what they return.
 """

@@ -11,7 +11,7 @@ from daymart.jobs.air_quality import load_new_readings
 from daymart.models import air, serving
 from daymart.plans import defaults
 from daymart.plans.common import input_mart
-from daymart.plans.quality import quality_gate
+from daymart.plans.quality.queries import quality_gate
 from daymart.sources.inputs import read_input, read_inputs
 from daymart.sources.warehouse import Warehouse
 

@@ -4,45 +4,32 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from daymart.plans import (
-    air,
-    decisions,
-    diagnostics,
-    health,
-    insights,
-    learning,
-    loading,
-    marts,
-    quality,
-    restatements,
-    serving,
-    streams,
-)
-
 AREAS = (
-    serving,
-    loading,
-    marts,
-    quality,
-    health,
-    diagnostics,
-    restatements,
-    decisions,
-    insights,
-    air,
-    streams,
-    learning,
+    "serving",
+    "loading",
+    "marts",
+    "quality",
+    "health",
+    "diagnostics",
+    "restatements",
+    "decisions",
+    "insights",
+    "air",
+    "streams",
+    "learning",
 )
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that one of the ``AREAS`` defines, by its name."""
+    """Every public function that the ``queries`` of one of the ``AREAS`` define, by its name."""
+    modules = [import_module(f"{__package__}.{area}.queries") for area in AREAS]
     return {
         name: query
-        for area in AREAS
-        for name, query in vars(area).items()
-        if inspect.isfunction(query) and query.__module__ == area.__name__ and name[0] != "_"
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymart.models import appointments, best_hours, places
 from daymart.plans import defaults
 from daymart.plans.common import input_mart
-from daymart.plans.quality import quality_gate
+from daymart.plans.quality.queries import quality_gate
 from daymart.sources.inputs import read_input, read_inputs
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymart.models import estimates, patterns, rides, transit
 from daymart.plans.common import input_mart
-from daymart.plans.serving import bike_verdicts
+from daymart.plans.serving.queries import bike_verdicts
 from daymart.sources.inputs import read_input, read_inputs
 
 

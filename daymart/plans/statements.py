@@ -1,8 +1,7 @@
 """What the named queries return, stated in DuckDB SQL over the input tables.
 
-The statements are written for clarity, not for speed, and the tests hold the queries to them. The
-files lie in one folder per module of ``daymart.plans``. ``$name`` in a file stands for the
-statement of that name, as a subquery.
+The statements are written for clarity, not for speed, and the tests hold the queries to them. Each
+lies beside its query. ``$name`` in a file stands for the statement of that name, as a subquery.
 """
 
 from __future__ import annotations

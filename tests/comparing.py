@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from daymart.plans.sql import statement
+from daymart.plans.statements import statement
 from daymart.schemas import INPUTS
 
 

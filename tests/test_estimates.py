@@ -6,7 +6,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from daymart.plans import health, insights
+from daymart.plans.health import queries as health
+from daymart.plans.insights import queries as insights
 from tests.awkward_tables import write_awkward_tables
 from tests.comparing import sql_result
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from daymart.learning import climate, flip_risk, regret
 from daymart.models import history
-from daymart.plans import defaults, learning
+from daymart.plans import defaults
+from daymart.plans.learning import queries as learning
 from daymart.sources.inputs import read_input
 from tests.building import DAY, HOUR, MIDNIGHT, TODAY, day_of_hours, frame, hour, hourly
 from tests.comparing import assert_same_rows, rows_of, sql_result

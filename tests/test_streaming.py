@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daymart.plans import streams
 from daymart.plans.catalog import named_queries
+from daymart.plans.streams import queries as streams
 from daymart.sources.tables import DayTable
 from daymart.streaming import transit
 from daymart.streaming.runner import stream_input
