@@ -76,7 +76,7 @@ def _adopt(args: Namespace) -> bool:
 
 
 def _build(args: Namespace) -> bool:
-    """Rebuild the daily mart from the hourly table."""
+    """Rebuild the whole daily mart from the hourly table."""
     build.build_models(_warehouse(args))
     return True
 
@@ -125,10 +125,10 @@ def _backfill(args: Namespace) -> bool:
 
 
 def _repair(args: Namespace) -> bool:
-    """Quarantine out-of-range and surplus hours, and rebuild the mart."""
+    """Quarantine out-of-range and surplus hours, and update the mart."""
     warehouse = _warehouse(args)
     print(f"{repair.repair_hourly(warehouse).rows} row(s) moved into quarantine")
-    build.build_models(warehouse)
+    build.update_mart(warehouse)
     return True
 
 

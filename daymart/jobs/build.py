@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,28 +28,38 @@ def build_models(warehouse: Warehouse, hourly: DataFrame | None = None) -> Build
     """Publish the staging view and replace the whole mart, from the warehouse's hours or others."""
     staged = stage(warehouse.hourly.read() if hourly is None else hourly)
     staged.createOrReplaceTempView(STAGING_MODEL)
-    mart_rows = warehouse.mart.replace(roll_up(staged)).rows
+    if hourly is None:
+        mart_rows = rebuild_mart(warehouse).rows
+    else:
+        warehouse.stale_mart_days.add(None)
+        mart_rows = warehouse.mart.replace(roll_up(staged)).rows
     staged_rows = warehouse.mart.read().agg(F.sum("hours_observed")).first()[0] or 0
     log.info("%s has %d row(s), the mart %d", STAGING_MODEL, staged_rows, mart_rows)
     return Build(staged_rows, mart_rows)
 
 
-def rebuild_mart(warehouse: Warehouse, days: Collection[date] | None = None) -> Extent:
-    """Recompute the mart from the stored hours, for the given days or for all."""
-    return warehouse.mart.replace(daily_conditions(warehouse.hourly.read(days)), days)
+def update_mart(warehouse: Warehouse) -> Extent:
+    """Recompute the mart for the days whose hours have changed: the first time, for all.
 
+    Those days are noted before the hours are written, and struck off only here. If a job stops in
+    between, the next update catches up on them.
+    """
+    warehouse.hourly.recover()
+    days = warehouse.stale_mart_days.read() if warehouse.mart.days() else None
+    written = warehouse.mart.replace(daily_conditions(warehouse.hourly.read(days)), days)
+    warehouse.stale_mart_days.clear()
+    log.info("recomputed %d mart row(s) on %d day(s)", written.rows, len(written.days))
+    return written
 
-def merge_and_refresh(warehouse: Warehouse, batch: DataFrame) -> Extent:
-    """Upsert restated hours, and recompute the mart for the days that they touch.
 
-    The days are noted before the merge and struck off after the mart is written. If a run stops in
-    between, the next one catches up on them, whatever its own batch holds.
-    """
-    note = warehouse.note("stale_mart_days")
-    extent = warehouse.hourly.inspect(batch)
-    stale = sorted({*extent.days, *map(date.fromisoformat, note.read() or [])})
-    note.write([day.isoformat() for day in stale])
-    merged = warehouse.hourly.upsert(batch, extent)
-    rebuild_mart(warehouse, stale)
-    note.write([])
+def rebuild_mart(warehouse: Warehouse) -> Extent:
+    """Recompute the whole mart, whether or not anything has changed."""
+    warehouse.stale_mart_days.add(None)
+    return update_mart(warehouse)
+
+
+def merge_and_refresh(warehouse: Warehouse, batch: DataFrame) -> Extent:
+    """Upsert restated hours, and bring the mart up to date. Returns what was merged."""
+    merged = warehouse.hourly.upsert(batch)
+    update_mart(warehouse)
     return merged

@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from daymart.jobs.build import Build, build_models
+from daymart.jobs.build import update_mart
 from daymart.jobs.ingest import Ingest, ingest
 from daymart.jobs.serve import Quality, check_quality
 from daymart.models.serving import todays_verdicts
 from daymart.settings import DEFAULT_LIMITS, Limits
+from daymart.sources.tables import Extent
 from daymart.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ class Refresh:
     """What each step of the morning job did, and the stored verdicts."""
 
     ingest: Ingest
-    build: Build
+    recomputed: Extent
     quality: Quality
     verdicts: DataFrame
 
@@ -35,11 +36,12 @@ def refresh(
     """Run the whole morning job. A failed payload or a refused location affects no other.
 
     Each step reads what the one before has stored and is idempotent, so after a stop at any step
-    the job is simply run again.
+    the job is simply run again. The mart is rebuilt whole on the first morning, and after that only
+    for the days that have changed; the checks always read every stored hour.
     """
     ingested = ingest(warehouse, payloads)
-    built = build_models(warehouse)
+    recomputed = update_mart(warehouse)
     mart = warehouse.mart.read()
     checked = check_quality(warehouse, locations, warehouse.hourly.read(), mart, as_of)
     verdicts = todays_verdicts(locations, mart, checked.gate, as_of, limits)
-    return Refresh(ingested, built, checked, warehouse.publish("verdicts", verdicts))
+    return Refresh(ingested, recomputed, checked, warehouse.publish("verdicts", verdicts))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import date_of
-from daymart.jobs.build import rebuild_mart
+from daymart.jobs.build import update_mart
 from daymart.models.payloads import (
     hourly_rows,
     mentioning,
@@ -59,7 +59,7 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> Extent:
     in_range = archived.where(date_of("valid_at").between(first, last))
     news = drop_outdated(in_range, warehouse.hourly.read(days), HOUR_KEY, "ingested_at")
     merged = warehouse.hourly.upsert(checkpoint(news))
-    rebuild_mart(warehouse, days)
+    update_mart(warehouse)
     return merged
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymart.jobs.build import update_mart
 from daymart.models.daily import daily_conditions
 from daymart.sources.inputs import read_input
 from daymart.sources.warehouse import Warehouse
@@ -21,5 +22,5 @@ def seeded_warehouse(
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.hourly.seed(read_input(spark, data_dir, "raw_weather_hourly"))
     if with_mart:
-        warehouse.mart.seed(daily_conditions(warehouse.hourly.read()))
+        update_mart(warehouse)
     return warehouse

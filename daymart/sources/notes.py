@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+from collections.abc import Collection
+from contextlib import closing, suppress
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from daymart.sources.folders import locate, matching, move
+from daymart.sources.folders import locate, matching
 
 
 class Note:
-    """A JSON value in a folder of numbered editions. A stop in mid-write keeps the last edition."""
+    """A JSON value, written to two files in turn, so that a stop in mid-write keeps the last."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -20,20 +22,41 @@ class Note:
 
     def read(self) -> Any:
         """The value last written, or None."""
-        editions = self._editions()
-        if not editions:
-            return None
-        file_system, path = locate(self._spark, max(editions))
-        with closing(file_system.open(path)) as stream:
-            return json.loads(stream.readAllBytes())
+        return self._latest()["value"]
 
     def write(self, value: Any) -> None:
         """Make this the value that is read from now on."""
-        name = f"{self._folder}/{len(self._editions()):010d}"
-        file_system, draft = locate(self._spark, f"{name}.draft")
-        with closing(file_system.create(draft)) as stream:
-            stream.write(json.dumps(value).encode())
-        move(self._spark, f"{name}.draft", f"{name}.json")
-
-    def _editions(self) -> list[str]:
-        return matching(self._spark, f"{self._folder}/*.json")
+        edition = self._latest()["edition"] + 1
+        file_system, path = locate(self._spark, f"{self._folder}/{edition % 2}.json")
+        with closing(file_system.create(path)) as stream:
+            stream.write(json.dumps({"edition": edition, "value": value}).encode())
+
+    def _latest(self) -> dict[str, Any]:
+        editions = [{"edition": 0, "value": None}]
+        for name in matching(self._spark, f"{self._folder}/[01].json"):
+            file_system, path = locate(self._spark, name)
+            with closing(file_system.open(path)) as stream, suppress(json.JSONDecodeError):
+                editions.append(json.loads(stream.readAllBytes()))
+        return max(editions, key=lambda written: written["edition"])
+
+
+class StaleDays:
+    """The days on which a derived table lags behind its source. None means all, as at first."""
+
+    def __init__(self, note: Note) -> None:
+        self._note = note
+
+    def read(self) -> list[date] | None:
+        """The days that are to be recomputed."""
+        noted = self._note.read()
+        return None if noted is None else list(map(date.fromisoformat, noted))
+
+    def add(self, days: Collection[date] | None) -> None:
+        """Record that the source is about to change on these days."""
+        stale = self.read()
+        if stale is not None:
+            self._note.write(None if days is None else sorted(map(str, {*stale, *days})))
+
+    def clear(self) -> None:
+        """Record that the derived table has caught up."""
+        self._note.write([])

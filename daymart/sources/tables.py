@@ -20,6 +20,7 @@ from daymart.functions.clock import date_of
 from daymart.operators import merge
 from daymart.session import empty_table
 from daymart.sources import folders
+from daymart.sources.notes import StaleDays
 
 # Spark judges a batch by the size of its files, which can be a hundredth of its size in memory. One
 # that is counted at more rows than this is never broadcast.
@@ -65,14 +66,20 @@ class Extent:
 
 
 class DayTable:
-    """A table at ``<root>/<spec.name>``. It reads as empty until its first write."""
+    """A table at ``<root>/<spec.name>``. It reads as empty until its first write.
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    If another table is derived from it, every write first adds its days to that one's ``stale``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, stale: StaleDays | None = None
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self.schema = StructType.fromDDL(spec.schema)
         self.columns = self.schema.fieldNames()
+        self._stale = stale
 
     def days(self) -> list[date]:
         """The days that have been written, in order."""
@@ -120,7 +127,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> Extent:
         """Add the rows as they are."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", days=None)
 
     def append_new(self, batch: DataFrame) -> Extent:
         """Add one row for each key that is not stored yet. No stored file is altered.
@@ -133,16 +140,15 @@ class DayTable:
         if not days:
             return Extent()
         unseen = batch.dropDuplicates(keys).join(self.read(days), keys, "left_anti")
-        return Extent(self.append(unseen).rows, days)
+        return Extent(self._write(unseen, "append", days).rows, days)
 
-    def upsert(self, batch: DataFrame, extent: Extent | None = None) -> Extent:
+    def upsert(self, batch: DataFrame) -> Extent:
         """Let the batch's newest row of each key replace all stored rows of it, however new.
 
-        A caller that has already inspected the batch passes its ``extent``. The result counts the
-        keys merged.
+        The result counts the keys merged.
         """
         self.recover()
-        extent = extent or self.inspect(batch)
+        extent = self.inspect(batch)
         if not extent.rows:
             return Extent()
         winners = merge.latest_per_key(batch.select(*self.columns), self.spec.keys, self.spec.order)
@@ -152,7 +158,7 @@ class DayTable:
             self.spec.keys,
             may_broadcast=extent.rows <= BROADCAST_ROWS,
         )
-        return self._write(merged, "overwrite", counted=F.col("_incoming"))
+        return self._write(merged, "overwrite", extent.days, counted=F.col("_incoming"))
 
     def merge_newest(self, batch: DataFrame) -> Extent:
         """Keep the newest row of each key, stored or incoming, whatever order batches come in.
@@ -168,7 +174,7 @@ class DayTable:
         merged = merge.latest_per_key(
             both, self.spec.keys, self.spec.order, _in_batch=F.bool_or("_incoming")
         )
-        return self._write(merged, "overwrite", counted=F.col("_in_batch"))
+        return self._write(merged, "overwrite", days, counted=F.col("_in_batch"))
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> Extent:
         """Make the rows the whole content of the table, or of the given days only.
@@ -180,7 +186,7 @@ class DayTable:
                 return Extent()
             rows = rows.where(date_of(self.spec.day_of).isin([day.isoformat() for day in days]))
         before = self._folders()
-        written = self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite", days)
         for path, day in before.items():
             if day not in written.days and (days is None or day in days):
                 self._empty().drop(self.spec.day).write.mode("overwrite").parquet(path)
@@ -199,7 +205,15 @@ class DayTable:
                 if day not in present:
                     folders.move(self.spark, path, self.path + path.removeprefix(staging))
 
-    def _write(self, rows: DataFrame, mode: str, counted: Column | None = None) -> Extent:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        days: Collection[date] | None,
+        counted: Column | None = None,
+    ) -> Extent:
+        if self._stale is not None:
+            self._stale.add(days)
         partitions = [*self.spec.group_by, self.spec.day]
         written = Observation()
         (

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from daymart import schemas
 from daymart.session import scratch_folder
 from daymart.sources.folders import is_complete
-from daymart.sources.notes import Note
+from daymart.sources.notes import Note, StaleDays
 from daymart.sources.tables import DayTable, TableSpec
 
 ARCHIVE = TableSpec(
@@ -60,7 +60,8 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         self.archive = self.table(ARCHIVE)
         self.run_events = self.table(RUN_EVENTS)
-        self.hourly = self.table(HOURLY)
+        self.stale_mart_days = StaleDays(self.note("stale_mart_days"))
+        self.hourly = DayTable(spark, self.root, HOURLY, self.stale_mart_days)
         self.mart = self.table(MART)
         self.air_readings = self.table(AIR_READINGS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daymart import schemas
-from daymart.jobs.build import rebuild_mart
+from daymart.jobs.build import update_mart
 from daymart.jobs.ingest import ingest
 from daymart.models.alerts import incoming_quality
 from daymart.sources.tables import TableSpec
@@ -52,7 +52,8 @@ def start_mart_updates(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        rebuild_mart(warehouse, warehouse.hourly.merge_newest(batch).days)
+        warehouse.hourly.merge_newest(batch)
+        update_mart(warehouse)
 
     return start(warehouse, "mart_updates", versions, apply_batch, every)
 

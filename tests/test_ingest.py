@@ -10,7 +10,6 @@ from daymart.jobs import ingest as ingest_job
 from daymart.jobs import refresh as refresh_job
 from daymart.jobs.audit import audit_double_load, compare_loads
 from daymart.jobs.bookkeeping import stored_ledger
-from daymart.jobs.build import Build
 from daymart.jobs.ingest import RunsFailed, archive_payloads, ingest, resume
 from daymart.models.daily import daily_conditions
 from tests.building import (
@@ -79,7 +78,7 @@ def test_resume_loads_what_hung_and_then_skips_it(spark, warehouse, monkeypatch)
 
 def test_morning_job_survives_a_stop_at_each_step(spark, warehouse, monkeypatch):
     locations, batch = places(spark, Ash="UTC", Birch="UTC"), payloads(spark, GOOD, BROKEN)
-    steps = {"parse_runs": ingest_job, "build_models": refresh_job, "check_quality": refresh_job}
+    steps = {"parse_runs": ingest_job, "update_mart": refresh_job, "check_quality": refresh_job}
     for step, module in steps.items():
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(module, step, stop)
@@ -89,8 +88,7 @@ def test_morning_job_survives_a_stop_at_each_step(spark, warehouse, monkeypatch)
 
     done = refresh_job.refresh(warehouse, locations, batch, NOW)
     assert (done.ingest.failed_runs, done.quality.refused_locations) == (1, 1)
-    assert done.build == Build(staged_rows=48, mart_rows=2)
-    assert spark.table("stg_weather_hourly").count() == 48
+    assert (warehouse.hourly.read().count(), warehouse.mart.read().count()) == (48, 2)
     assert rows_of(done.verdicts) == [
         ("Ash", TODAY, "ok", "none", True, "10% rain, wind 5.0 km/h", True, "15.0°C, 10% rain"),
         ("Birch", TODAY, "refused", "freshness, today_present", None, None, None, None),
@@ -98,6 +96,16 @@ def test_morning_job_survives_a_stop_at_each_step(spark, warehouse, monkeypatch)
     assert rows_of(stored_ledger(warehouse), "status") == [("failed",), ("success",)]
 
 
+def test_a_later_morning_recomputes_only_the_days_of_its_forecasts(spark, warehouse):
+    locations = places(spark, Ash="UTC")
+    refresh_job.refresh(warehouse, locations, payloads(spark, GOOD), NOW)
+    colder = payload("next", body(MIDNIGHT + DAY, temperature=1.0), ingested_at=NOW + DAY)
+    done = refresh_job.refresh(warehouse, locations, payloads(spark, colder), NOW + DAY)
+    assert done.recomputed.days == [TODAY + DAY, TODAY + 2 * DAY]
+    assert rows_of(warehouse.mart.read()) == rows_of(daily_conditions(warehouse.hourly.read()))
+    assert rows_of(done.verdicts, "run_reasons") == [("only 1.0°C",)]
+
+
 def test_audit_notices_lost_doubled_and_changed_hours(spark):
     names = ["changed", "doubled", "intact", "lost"]
     first = [hour(MIDNIGHT + n * HOUR, rain=None, place=name) for name in names for n in (0, 1)]

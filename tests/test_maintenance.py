@@ -19,6 +19,7 @@ from tests.building import (
     TODAY,
     Stopped,
     body,
+    day_of_hours,
     frame,
     hour,
     hourly,
@@ -62,12 +63,20 @@ def test_backfill_keeps_newer_hours_and_other_days(spark, warehouse):
     assert list(map(stored_files, untouched)) == before
 
 
+def test_build_publishes_the_staging_view_and_counts_both_models(spark, warehouse):
+    assert build.build_models(warehouse) == build.Build(staged_rows=0, mart_rows=0)
+    warehouse.hourly.seed(hourly(spark, [*day_of_hours(hours=48), hour(temperature=999.0)]))
+    assert build.build_models(warehouse) == build.Build(staged_rows=48, mart_rows=2)
+    assert spark.table("stg_weather_hourly").count() == 48
+    assert not build.update_mart(warehouse).days
+
+
 def test_mart_catches_up_after_a_stop_and_loses_a_day_without_plausible_hours(
     spark, warehouse, monkeypatch
 ):
     build.merge_and_refresh(warehouse, hourly(spark, [hour(), hour(MIDNIGHT - DAY)]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(build, "rebuild_mart", stop)
+        patch.setattr(build, "update_mart", stop)
         build.merge_and_refresh(warehouse, hourly(spark, [hour(MIDNIGHT, 999.0, run="sentinel")]))
 
     build.merge_and_refresh(warehouse, hourly(spark, [hour(MIDNIGHT + DAY)]))

@@ -94,7 +94,10 @@ def test_note_keeps_its_last_whole_edition(warehouse):
     note = warehouse.note("progress")
     assert note.read() is None
     note.write({"until": "é"})
-    Path(warehouse.root, "notes/progress/0000000001.draft").write_text('{"unt')
+    Path(warehouse.root, "notes/progress/0.json").write_text('{"edition": 2, "val')
     assert note.read() == {"until": "é"}
-    note.write([])
-    assert note.read() == []
+    for value in ([], 1, None, "last"):
+        note.write(value)
+        assert note.read() == value
+    Path(warehouse.root, "notes/progress/0.json").write_text("")
+    assert note.read() == "last"
