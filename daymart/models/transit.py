@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import HOUR, floor_to, to_local
+from daymart.functions.clock import HOUR, floor_to, from_absolute, to_absolute, to_local
 from daymart.models.daily import stage
 from daymart.models.places import with_timezone
 from daymart.operators.joins import lookup
@@ -14,6 +16,9 @@ from daymart.schemas import HOUR_KEY, VERSION_ORDER
 from daymart.settings import DEFAULT_LIMITS, Limits
 
 LATE_TRIP_SECONDS = 300
+USEFUL_FOR = timedelta(minutes=10)
+WINDOW_LENGTH = "30 minutes"
+WINDOW_STEP = "10 minutes"
 
 STOP_KEY = ("trip_id", "stop_sequence")
 # Of two predictions for a stop, the one that is greater in these columns holds.
@@ -30,6 +35,27 @@ def update_delays(updates: DataFrame) -> DataFrame:
     )
 
 
+def timely_delays(updates: DataFrame, useful_for: timedelta = USEFUL_FOR) -> DataFrame:
+    """The ``update_delays`` that were received soon enough after they were ``reported``."""
+    timely = update_delays(updates.where(F.col("received_at") <= F.col("feed_at") + useful_for))
+    return timely.withColumn("reported", to_absolute("feed_at")).drop("trip_id", "received_at")
+
+
+def route_windows(delays: DataFrame) -> DataFrame:
+    """Each route's delay over sliding windows, from distinct ``timely_delays``."""
+    window = F.window("reported", WINDOW_LENGTH, WINDOW_STEP)
+    return (
+        delays.groupBy("location_name", "route_name", window)
+        .agg(
+            F.count("*").alias("updates"),
+            F.avg("delay_seconds").alias("avg_delay_seconds"),
+            F.max("delay_seconds").alias("max_delay_seconds"),
+        )
+        .withColumn("window_start", from_absolute("window.start"))
+        .drop("window")
+    )
+
+
 def stop_predictions(updates: DataFrame) -> DataFrame:
     """One row per stop for which an update predicts a delay, with its ``position`` in the list."""
     stops = updates.select("*", F.posexplode("stop_updates").alias("position", "stop"))

@@ -1,25 +1,25 @@
-"""The transit feed as a stream. Both jobs aggregate in the state store and write what changed."""
+"""The transit feed as a stream: a board of stop delays, and each route's delay over time."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymart.functions.clock import date_of, from_absolute, to_absolute
-from daymart.models.transit import PREDICTION_ORDER, STOP_KEY, stop_predictions, update_delays
+from daymart.functions.clock import DAY, date_of
+from daymart.models.transit import (
+    PREDICTION_ORDER,
+    STOP_KEY,
+    route_windows,
+    stop_predictions,
+    timely_delays,
+)
 from daymart.operators.merge import latest_per_key, upsert
 from daymart.session import checkpoint
 from daymart.sources.tables import TableSpec
 from daymart.sources.warehouse import Warehouse
 from daymart.streaming.runner import start
 
-WINDOW_LENGTH = "30 minutes"
-WINDOW_STEP = "10 minutes"
-USEFUL_FOR = timedelta(minutes=10)
-
 STOP_BOARD = TableSpec(
     "stop_delays",
     """
@@ -30,6 +30,16 @@ STOP_BOARD = TableSpec(
     day="feed_date",
     day_of="feed_at",
 )
+SEEN_DELAYS = TableSpec(
+    "seen_transit_delays",
+    """
+    update_id bigint, location_name string, route_name string, feed_at timestamp_ntz,
+    delay_seconds int, reported timestamp_ltz
+    """,
+    keys=["update_id"],
+    day="feed_date",
+    day_of="feed_at",
+)
 ROUTE_WINDOWS = TableSpec(
     "route_delay_windows",
     """
@@ -39,14 +49,16 @@ ROUTE_WINDOWS = TableSpec(
     keys=["location_name", "route_name", "window_start"],
     day="window_date",
     day_of="window_start",
-    order=["updates"],
 )
 
 
 def start_stop_board(
     warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``STOP_BOARD`` at the latest predicted delay of every trip and stop."""
+    """Keep ``STOP_BOARD`` at the latest predicted delay of every trip and stop.
+
+    The state store holds one entry per row of the board, and each batch writes those that changed.
+    """
     board = warehouse.table(STOP_BOARD)
     # The row that a prediction replaces may lie on any day on which its stop was reported.
     reported_on = F.collect_set(date_of("feed_at"))
@@ -69,30 +81,24 @@ def start_route_windows(
     """Keep each route's delay over sliding windows in ``ROUTE_WINDOWS``.
 
     Updates that were received too long after they were reported are of no use and are left out.
-    All others count, whenever the stream delivers them. If the stream is known never to run further
-    out of order than ``forget_after`` ('2 days'), older updates and windows leave the state store.
+    All others count, whenever the stream delivers them, so they are kept in a table. If the stream
+    is known never to run further out of order than ``forget_after`` ('2 days'), the state store and
+    a watermark do the same work more cheaply. A warehouse must stay with one of the two ways.
     """
-    table = warehouse.table(ROUTE_WINDOWS)
-    useful = (
-        update_delays(updates.where(F.col("received_at") <= F.col("feed_at") + USEFUL_FOR))
-        .withColumn("reported", to_absolute("feed_at"))
-        .select("update_id", "location_name", "route_name", "reported", "delay_seconds")
-    )
-    if forget_after:
-        useful = useful.withWatermark("reported", forget_after)
-    windows = (
-        useful.dropDuplicates(["update_id", "reported"])
-        .groupBy("location_name", "route_name", F.window("reported", WINDOW_LENGTH, WINDOW_STEP))
-        .agg(
-            F.count("*").alias("updates"),
-            F.avg("delay_seconds").alias("avg_delay_seconds"),
-            F.max("delay_seconds").alias("max_delay_seconds"),
-        )
-        .withColumn("window_start", from_absolute("window.start"))
-        .select(*table.columns)
-    )
+    seen, windows = warehouse.table(SEEN_DELAYS), warehouse.table(ROUTE_WINDOWS)
+    delays = timely_delays(updates)
 
-    def apply_batch(batch: DataFrame) -> None:
-        table.merge_newest(checkpoint(batch))
+    def recompute_days(batch: DataFrame) -> None:
+        # A window that starts just before midnight takes in updates from just after it.
+        starts = {day - back * DAY for day in seen.append_new(batch).days for back in (0, 1)}
+        ends = {day + DAY for day in starts}
+        windows.replace(route_windows(seen.read(starts | ends)), starts)
+
+    def store_changes(batch: DataFrame) -> None:
+        windows.upsert(checkpoint(batch))
 
-    return start(warehouse, "route_windows", windows, apply_batch, every)
+    if forget_after is None:
+        return start(warehouse, "route_windows", delays, recompute_days, every)
+    recent = delays.withWatermark("reported", forget_after)
+    changes = route_windows(recent.dropDuplicates(["update_id", "reported"]))
+    return start(warehouse, "route_windows", changes, store_changes, every)

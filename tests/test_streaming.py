@@ -95,6 +95,22 @@ def test_a_late_failure_joins_two_incidents_across_midnight(land, catch_up):
     ]
 
 
+def test_a_route_window_across_midnight_counts_each_update_once(land, catch_up):
+    before, after = [
+        (n, "Ash", None, n, MIDNIGHT + n * MINUTE, MIDNIGHT, [(1, "S1", 60 * n)]) for n in (-1, 3)
+    ]
+    land("transit_updates", [before])
+    catch_up(streams.stream_route_delay_windows)
+    land("transit_updates", [after, after])
+    windows = rows_of(catch_up(streams.stream_route_delay_windows))
+    assert [((row[2] - MIDNIGHT) / MINUTE, *row[3:]) for row in windows] == [
+        (-30, 1, -60.0, -60),
+        (-20, 2, 60.0, 180),
+        (-10, 2, 60.0, 180),
+        (0, 1, 180.0, 180),
+    ]
+
+
 def test_route_windows_can_forget_old_state_without_losing_results(land, tmp_path, warehouse):
     def follow(update: int, at) -> int:
         land("transit_updates", [(update, "Ash", "1", update, at, at, [(1, "S1", 60)])] * 2)
