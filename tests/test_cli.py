@@ -14,6 +14,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
     """Run a command on one place with a sound payload and an old faulty hour."""
     tables = {
         "locations": [("Ash", 1.0, 2.0, "UTC", None)],
+        "user_profiles": [],
         "forecast_payloads": [payload("run-1", body())],
         "raw_weather_hourly": [hour(MIDNIGHT - DAY, rain=255)],
     }
@@ -58,13 +59,28 @@ def test_streamed_payloads_can_be_backfilled_and_replayed(run):
     assert run("check --data --warehouse --as-of")[0] == 0
 
 
+def test_the_morning_steps_can_be_run_one_by_one(run):
+    for line in ("ingest --data --warehouse", "resume --data --warehouse", "build --warehouse"):
+        assert run(line)[0] == 0
+    assert run("brief --data --warehouse --as-of")[0] == 0
+    assert run("audit --data") == (0, "loading is idempotent\n")
+
+
+def test_an_unusable_calendar_event_asks_for_attention(run, tmp_path):
+    (tmp_path / "7.ics").write_text("BEGIN:VEVENT\nUID:made up, with no start\nEND:VEVENT\n")
+    code, _ = run(f"calendars {tmp_path} 2025-10-01 2025-10-31 --data --warehouse")
+    assert code == cli.NEEDS_ATTENTION
+
+
 def test_checks_fail_without_raising_before_the_first_load(run):
     code, text = run("check --data --warehouse --as-of")
     assert code == cli.NEEDS_ATTENTION and "no data at all" in text
 
 
-def test_named_queries_can_be_listed_and_run(run):
+def test_named_queries_can_be_listed_and_run(run, tmp_path):
     assert "out_of_range_rows" in run("list")[1]
     assert "rain_range" in run("query out_of_range_rows --data")[1]
+    run(f"query stage_hourly --data --output {tmp_path}/staged")
+    assert pq.read_table(tmp_path / "staged").num_rows == 1
     with pytest.raises(SystemExit, match="takes no as_of"):
         run("query out_of_range_rows --data --as-of")
