@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daymart.session import empty_table, ship_code_with_tasks
 from daymart.sources import folders
+from daymart.sources.task_files import open_folder, put_file
 
 _EMPTY_NAME = "%"
 _TEXTS = "path string, text string"
@@ -61,13 +60,8 @@ def empty_texts(spark: SparkSession, leaves: Sequence[str], suffix: str) -> Data
     return to_list.mapInArrow(partial(_empty_files, suffix), _TEXTS)
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_folder(folder)
+    file_system, root = open_folder(folder)
     made = set()
     for batch in batches:
         for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
@@ -76,17 +70,14 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             if parent not in made:
                 file_system.create_dir(parent)
                 made.add(parent)
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(text.as_buffer())
-            file_system.move(draft, target)
+            put_file(file_system, target, text.as_buffer())
         yield batch.select(["path"])
 
 
 def _empty_files(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            file_system, path = _open_folder(folder)
+            file_system, path = open_folder(folder)
             empty = [
                 file.path
                 for file in file_system.get_file_info(fs.FileSelector(path))
