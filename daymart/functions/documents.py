@@ -1,7 +1,9 @@
 """Strict reading of JSON text. ``NaN`` counts as a number; of repeated keys the last counts.
 
-``from_json`` alone is too forgiving to validate with: it ignores what follows the first value and
-turns any value into a string on request. Variants keep the JSON type of what they hold.
+``from_json`` alone is too forgiving to validate with: it ignores what follows the first value, and
+gives the number 1 and the string "1" as the same text. Here a *value* is the text of any JSON value
+from a document in which each string was first given a leading mark. It thus keeps its type, and is
+judged on its own, so that an odd value cannot erase its siblings.
 """
 
 from __future__ import annotations
@@ -18,8 +20,14 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": MISFIT,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_MARK = "'"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CHARACTERS}"'
+
+# Spark cannot give a value as text if it nests a thousand deep. No reader looks beyond this depth.
+_DEEPEST = 100
 
 
 def parse(text: Column, schema: str) -> Column:
@@ -31,81 +39,89 @@ def is_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object, with nothing but white space around it.
 
     The text is read as the head of a list that ends in its own hash. The parser finds that hash
-    in second place only if the text was a single, whole value.
+    in second place only if the text was a single, whole value. Along with NaN it would admit
+    Infinity and INF, whose capital I gives them away.
     """
     seal = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     items = parse(framed, "array<struct<_seal: string>>")
-    return F.get(items, 1)["_seal"].eqNullSafe(seal) & text.rlike(r"^\s*\{")
+    infinite = text.contains("I") & text.rlike(f'^(?:[^"I]++|{_STRING})*+I')
+    return F.get(items, 1)["_seal"].eqNullSafe(seal) & text.rlike(r"^\s*\{") & ~infinite
+
 
+def may_quote_number(text: Column) -> Column:
+    """Whether the text may hold "NaN" or the like, even escaped, which typed reads let through."""
+    words = text.contains('"NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    return words | (text.contains("\\u00") & text.rlike(r"\\u00[24-7]"))
 
-def may_quote_nan(text: Column) -> Column:
-    """Whether the text may hold the word "NaN", even escaped, which typed reads let through."""
-    return text.contains('"NaN"') | text.contains("\\u004") | text.contains("\\u006")
 
+def as_value(text: Column) -> Column:
+    """A whole document as a value."""
+    before_string = rf'\G((?:[^"]++|{_STRING}\s*+:)*+")'
+    return F.regexp_replace(_shallow(text), f'{before_string}({_CHARACTERS}")', f"$1{_MARK}$2")
 
-def members(text: Column, name: str, keys: Iterable[str], kind: str = "variant") -> Column:
-    """The given keys of the top-level object ``name``, as a struct of that ``kind``, or null."""
-    declared = ", ".join(f"`{key}`: {kind}" for key in keys)
-    return _object(text, name, f"struct<{declared}>")
 
+def members(value: Column, keys: Iterable[str]) -> Column:
+    """The given keys of an object as a struct of values; null for any other JSON type."""
+    return _parse_if(value, "{", ", ".join(f"`{key}` string" for key in keys))
 
-def member(text: Column, name: str, key: str) -> Column:
-    """One key of the top-level object ``name``, as a variant, or null."""
-    return members(text, name, [key])[key]
 
+def member(value: Column, *path: str) -> Column:
+    """The value that a path of keys leads to, or null."""
+    for key in path:
+        value = members(value, [key])[key]
+    return value
 
-def entries(text: Column, name: str) -> Column:
-    """All keys of the top-level object ``name``, as a map to variants, or null."""
-    written = F.map_entries(_object(text, name, "map<string, variant>"))
+
+def entries(value: Column) -> Column:
+    """All keys of an object as a map to values; null for any other JSON type."""
     last_of_each = F.aggregate(
-        written,
-        F.array().cast("array<struct<key: string, value: variant>>"),
+        F.map_entries(_parse_if(value, "{", "map<string, string>")),
+        F.array().cast("array<struct<key: string, value: string>>"),
         lambda kept, new: F.array_append(F.filter(kept, lambda old: old.key != new.key), new),
     )
     return F.map_from_entries(last_of_each)
 
 
-def member_text(text: Column, name: str) -> Column:
-    """A top-level value of any type as text; null if it is absent or null."""
-    return parse(text, f"`{name}` string")[name]
-
-
-def _object(text: Column, name: str, schema: str) -> Column:
-    # A typed read passes over a value that does not fit, and would keep an earlier one of its key.
-    last_is_object = member_text(text, name).startswith("{")
-    return F.when(last_is_object, parse(text, f"`{name}` {schema}")[name])
+def as_array(value: Column) -> Column:
+    """The elements of an array as values; null for any other JSON type."""
+    return _parse_if(value, "[", "array<string>")
 
 
-def _is(value: Column, pattern: str) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).rlike(f"(?s)^({pattern})$")
+def entry_count(value: Column) -> Column:
+    """The length of an array; 0 for anything else."""
+    return F.coalesce(F.array_size(as_array(value)), F.lit(0))
 
 
-def is_array_or_null(value: Column) -> Column:
-    """Whether a variant is an array, null or absent."""
-    return _is(value, "VOID|ARRAY<.*>")
+def as_string(value: Column) -> Column:
+    """A value's string; null for any other JSON type."""
+    return F.substr(F.regexp_substr(value, F.lit(f"(?s)^{_MARK}.*")), F.lit(2))
 
 
-def is_numbers_or_null(value: Column) -> Column:
-    """Whether a variant is an array of nothing but numbers and nulls, or is null or absent."""
-    return _is(value, f"VOID|ARRAY<(VOID|{_NUMBER})>")
+def as_double(value: Column) -> Column:
+    """A value's number, NaN included; null for any other JSON type."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
-def as_string(value: Column) -> Column:
-    """A variant's string; null for any other JSON type."""
-    return F.when(_is(value, "STRING"), value.cast("string"))
+def as_number(value: Column) -> Column:
+    """A value's number; null for NaN and for any other JSON type."""
+    return F.nanvl(as_double(value), F.lit(None))
 
 
-def as_number(value: Column) -> Column:
-    """A variant's number; null for NaN and for any other JSON type."""
-    return F.when(_is(value, _NUMBER), F.nanvl(value.cast("double"), F.lit(None)))
+def _parse_if(value: Column, bracket: str, schema: str) -> Column:
+    return parse(F.regexp_substr(value, F.lit(rf"(?s)^\s*+\{bracket}.*")), schema)
 
 
-def as_array(value: Column) -> Column:
-    """A variant's elements; null for any other JSON type."""
-    return value.try_cast("array<variant>")
+def _shallow(text: Column) -> Column:
+    """The text with the arrays and objects at depth ``_DEEPEST`` emptied."""
 
+    def step(state: Column, piece: Column) -> Column:
+        change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        visible = state.depth + F.least(change, F.lit(0)) < _DEEPEST
+        kept = F.when(visible, F.concat(state.kept, piece)).otherwise(state.kept)
+        return F.struct((state.depth + change).alias("depth"), kept.alias("kept"))
 
-def entry_count(value: Column) -> Column:
-    """The length of a variant's array; 0 for anything else."""
-    return F.coalesce(F.array_size(as_array(value)), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING})++'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    many_brackets = text.rlike(rf"^(?:[^\[{{]*+[\[{{]){{{5 * _DEEPEST}}}")
+    return F.when(many_brackets, F.aggregate(pieces, start, step).kept).otherwise(text)

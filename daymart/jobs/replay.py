@@ -55,7 +55,7 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> Extent:
     if last < first:
         raise ValueError(f"the range ends on {last}, before its start on {first}")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    archived = _newest_hours(parse_runs(mentioning(warehouse.archive.read(), days)))
+    archived = _newest_hours(parse_runs(mentioning(warehouse.archive.read(), first, last)))
     in_range = archived.where(date_of("valid_at").between(first, last))
     news = drop_outdated(in_range, warehouse.hourly.read(days), HOUR_KEY, "ingested_at")
     merged = warehouse.hourly.upsert(checkpoint(news))

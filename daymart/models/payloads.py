@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,7 @@ HOURLY_BLOCK = SeriesBlock(
 )
 EXPECTED_UNITS = {TEMPERATURE.series: "°C", RAIN.series: "%", WIND.series: "km/h"}
 FORMER_WIND_SERIES = "windspeed_10m"
+UNITS = "hourly_units"
 
 # The service's daily series, and how each follows from the hours of its day.
 DAILY_SERIES = {
@@ -35,8 +35,6 @@ DAILY_SERIES = {
     "wind_speed_10m_max": (F.array_max, WIND),
 }
 
-_MOST_DAYS_WORTH_SEEKING = 14
-
 
 def delivery_error() -> Column:
     """Why the service delivered no document; null if it did, whatever the document holds."""
@@ -58,15 +56,15 @@ def distinct_runs(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["run_id"])
 
 
-def mentioning(payloads: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The payloads that may hold an hour of one of the days, found without parsing them.
+def mentioning(payloads: DataFrame, first: date, last: date) -> DataFrame:
+    """The payloads that may hold an hour of a range of days, found without parsing them.
 
-    Such a body spells the date out, unless it escapes its digits or dashes.
+    Such a body spells a date of the range out, unless it escapes its digits or dashes.
     """
-    if len(days) > _MOST_DAYS_WORTH_SEEKING:
-        return payloads
-    signs = [*map(date.isoformat, days), "\\u002", "\\u003"]
-    return payloads.where(any_of([F.col("body").contains(sign) for sign in signs]))
+    body = F.col("body")
+    dates = F.regexp_extract_all(body, F.lit(r'"(\d{4}-\d\d-\d\d)'))
+    in_range = F.exists(dates, lambda day: day.between(first.isoformat(), last.isoformat()))
+    return payloads.where(in_range | body.contains("\\u002") | body.contains("\\u003"))
 
 
 def parse_runs(runs: DataFrame) -> DataFrame:
@@ -80,9 +78,9 @@ def parse_runs_mended(runs: DataFrame) -> DataFrame:
 
     Temperatures declared in °F are converted, and missing wind is taken from its former name.
     """
-    in_fahrenheit = _temperature_unit() == "°F"
-    converted = F.when(in_fahrenheit, F.transform("temperature_c", fahrenheit_to_celsius))
-    former = documents.member(F.col("body"), HOURLY_BLOCK.name, FORMER_WIND_SERIES)
+    unit = documents.as_string(documents.member(_document(), UNITS, TEMPERATURE.series))
+    converted = F.when(unit == "°F", F.transform("temperature_c", fahrenheit_to_celsius))
+    former = documents.member(_document(), HOURLY_BLOCK.name, FORMER_WIND_SERIES)
     former_wind = F.transform(documents.as_array(former), documents.as_number)
     return parse_runs(runs).withColumns(
         {
@@ -133,22 +131,37 @@ def archive_listing(archive: DataFrame) -> DataFrame:
 
 
 def describe_documents(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by whether it is ``readable`` and, if so, by what it says about itself."""
-    declared = "latitude variant, longitude variant, timezone variant"
-    body, readable, header = F.col("body"), F.col("readable"), F.col("_header")
-    times = documents.member(body, HOURLY_BLOCK.name, HOURLY_BLOCK.time_series)
+    """Replace ``body`` by whether it is ``readable`` and, if so, by what it says about itself.
+
+    One read settles a document, unless one of its blocks has an unexpected type.
+    """
+    value, readable, header = F.col("_value"), F.col("readable"), F.col("_header")
+    time_path = (HOURLY_BLOCK.name, HOURLY_BLOCK.time_series)
+    declared = f"""
+        latitude string, longitude string, timezone string, {documents.MISFIT} string,
+        {UNITS} struct<{TEMPERATURE.series}: string>,
+        {HOURLY_BLOCK.name} struct<{HOURLY_BLOCK.time_series}: array<string>>
+    """
+    fitted = header[documents.MISFIT].isNull()
+    unit = F.when(fitted, header[UNITS][TEMPERATURE.series]).otherwise(
+        documents.member(value, UNITS, TEMPERATURE.series)
+    )
+    times = F.when(fitted, header[time_path[0]][time_path[1]]).otherwise(
+        documents.as_array(documents.member(value, *time_path))
+    )
     facts = {
         "latitude": documents.as_number(header["latitude"]),
         "longitude": documents.as_number(header["longitude"]),
         "timezone": documents.as_string(header["timezone"]),
-        "temperature_unit": _temperature_unit(),
-        "time_count": documents.entry_count(times),
+        "temperature_unit": documents.as_string(unit),
+        "time_count": F.when(readable, F.coalesce(F.array_size(times), F.lit(0))),
     }
     return (
-        files.withColumn("readable", documents.is_object(body))
-        .withColumn("_header", documents.parse(body, declared))
-        .withColumns({name: F.when(readable, fact) for name, fact in facts.items()})
-        .drop("body", "_header")
+        files.withColumn("readable", documents.is_object(F.col("body")))
+        .withColumn("_value", F.when(readable, _document()))
+        .withColumn("_header", documents.parse(value, declared))
+        .withColumns(facts)
+        .drop("body", "_value", "_header")
     )
 
 
@@ -157,12 +170,14 @@ def schema_drift(runs: DataFrame) -> DataFrame:
 
     Unknown series and runs that would not load are included: they are what drift looks like.
     """
-    body, series, unit = F.col("body"), F.col("series"), F.col("unit")
-    hourly = F.when(documents.is_object(body), documents.entries(body, HOURLY_BLOCK.name))
-    shapes = delivered(runs).select(
+    series, unit = F.col("series"), F.col("unit")
+    blocks = documents.members(_document(), [HOURLY_BLOCK.name, UNITS])
+    readable = F.when(documents.is_object(F.col("body")), blocks)
+    hourly = documents.entries(F.col("blocks")[HOURLY_BLOCK.name])
+    shapes = delivered(runs).withColumn("blocks", readable).select(
         date_of("ingested_at").alias("ingest_date"),
         F.transform_values(hourly, lambda _, value: documents.entry_count(value)).alias("lengths"),
-        documents.entries(body, "hourly_units").alias("units"),
+        documents.entries(F.col("blocks")[UNITS]).alias("units"),
     )
     axis = F.coalesce(F.try_element_at("lengths", F.lit(HOURLY_BLOCK.time_series)), F.lit(0))
     measures = F.map_filter("lengths", lambda name, _: name != HOURLY_BLOCK.time_series)
@@ -198,7 +213,7 @@ def daily_block_mismatches(parsed: DataFrame) -> DataFrame:
             fold(F.transform(of_the_day, measure.value)).cast("double").alias("computed"),
         )
 
-    block = documents.members(F.col("body"), "daily", ["time", *DAILY_SERIES])
+    block = documents.members(documents.member(_document(), "daily"), ["time", *DAILY_SERIES])
     return (
         parsed.withColumn("_daily", F.when(F.col("error").isNull(), block))
         .withColumn("_dates", F.transform(documents.as_array(daily["time"]), _as_date))
@@ -214,5 +229,5 @@ def _as_date(entry: Column) -> Column:
     return text.try_cast("date")
 
 
-def _temperature_unit() -> Column:
-    return documents.as_string(documents.member(F.col("body"), "hourly_units", TEMPERATURE.series))
+def _document() -> Column:
+    return documents.as_value(F.col("body"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from daymart.functions import documents
 from daymart.session import built_once
 
 _ZONELESS_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d)?)?\z"
+_WORKING_COLUMNS = ("_typed", "_doubtful", "_written", "_members", "_entries")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def parse_block(rows: DataFrame, text: str, block: SeriesBlock) -> DataFrame:
     """
     for columns in _parsing_steps(text, block):
         rows = rows.withColumns(columns)
-    return rows.drop("_typed", "_doubtful", "_variants")
+    return rows.drop(*_WORKING_COLUMNS)
 
 
 def explode_block(parsed: DataFrame, block: SeriesBlock, carry: Sequence[str]) -> DataFrame:
@@ -92,45 +93,39 @@ def _reading_steps(text: Column, block: SeriesBlock) -> list[dict[str, Column]]:
 
     A typed read is quick and settles nearly every document. It cannot tell the word "NaN" from
     the number, nor whether a misfit was overridden by a repeated key, so such documents are read
-    once more, as variants.
+    once more, value by value.
     """
-    arrays = [(block.time_series, block.time_column, "array<string>")]
-    arrays += [(measure.series, measure.column, "array<double>") for measure in block.measures]
-    declared = ", ".join(f"`{series}`: {kind}" for series, _, kind in arrays)
+    arrays = [(block.time_series, block.time_column, "string", documents.as_string)]
+    arrays += [(m.series, m.column, "double", documents.as_double) for m in block.measures]
+    names = [series for series, *_ in arrays]
+    declared = ", ".join(f"`{series}`: array<{kind}>" for series, _, kind, _ in arrays)
     schema = f"`{block.name}` struct<{declared}>, {documents.MISFIT} string"
 
-    typed, doubtful, variants = F.col("_typed"), F.col("_doubtful"), F.col("_variants")
+    typed, doubtful, written, members, entries = map(F.col, _WORKING_COLUMNS)
     misfit = typed[documents.MISFIT].isNotNull()
-    reread = documents.members(text, block.name, [series for series, _, _ in arrays])
-    columns = {
-        column: F.when(doubtful, variants[series].try_cast(kind)).otherwise(
-            typed[block.name][series]
-        )
-        for series, column, kind in arrays
-    }
-    error = F.when(~documents.is_object(text), "the body is not one JSON object").when(
-        doubtful, F.coalesce(*_shape_errors(text, variants, block))
-    )
+    columns, errors = {}, [
+        F.when(~documents.is_object(text), "the body is not one JSON object"),
+        F.when(written.isNotNull() & members.isNull(), f"{block.name} is not an object"),
+    ]
+    for series, column, kind, read in arrays:
+        reread = F.transform(entries[series], read)
+        columns[column] = F.when(doubtful, reread).otherwise(typed[block.name][series])
+        fits = members[series].isNull() | _all_readable(entries[series], read)
+        content = "times" if kind == "string" else "numbers"
+        errors.append(F.when(~fits, f"{block.name}.{series} is not an array of {content}"))
     return [
         {"_typed": documents.parse(text, schema)},
-        {"_doubtful": misfit | documents.may_quote_nan(text)},
-        {"_variants": F.when(doubtful, reread)},
-        {**columns, "error": error},
+        {"_doubtful": misfit | documents.may_quote_number(text)},
+        {"_written": F.when(doubtful, documents.member(documents.as_value(text), block.name))},
+        {"_members": documents.members(written, names)},
+        {"_entries": F.struct(*[documents.as_array(members[name]).alias(name) for name in names])},
+        {**columns, "error": F.coalesce(*errors)},
     ]
 
 
-def _shape_errors(text: Column, variants: Column, block: SeriesBlock) -> list[Column]:
-    present = documents.member_text(text, block.name).isNotNull()
-    wanted = {block.time_series: (documents.is_array_or_null, "times")}
-    for measure in block.measures:
-        wanted[measure.series] = (documents.is_numbers_or_null, "numbers")
-    written = documents.members(text, block.name, wanted, kind="string")
-    errors = [F.when(present & variants.isNull(), f"{block.name} is not an object")]
-    for series, (fits, content) in wanted.items():
-        # An object with a repeated key cannot become a variant, so objects are sought in the text.
-        faulty = ~fits(variants[series]) | written[series].contains("{")
-        errors.append(F.when(faulty, f"{block.name}.{series} is not an array of {content}"))
-    return errors
+def _all_readable(values: Column, read: Callable[[Column], Column]) -> Column:
+    readable = F.forall(values, lambda value: value.isNull() | read(value).isNotNull())
+    return F.coalesce(readable, F.lit(False))
 
 
 def _value_errors(block: SeriesBlock) -> list[Column]:
@@ -142,9 +137,9 @@ def _value_errors(block: SeriesBlock) -> list[Column]:
         F.when(F.array_size(F.array_distinct(times)) < length, f"{axis} holds a time twice"),
     ]
     for measure in block.measures:
-        values = F.col(measure.column)
+        values = F.slice(measure.column, 1, length)
         too_large = F.array_contains(values, float("inf")) | F.array_contains(values, float("-inf"))
         if measure.whole:
-            too_large |= F.exists(F.slice(values, 1, length), _overflows)
+            too_large |= F.exists(values, _overflows)
         errors.append(F.when(too_large, f"{block.name}.{measure.series} holds too large a number"))
     return errors

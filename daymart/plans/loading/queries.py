@@ -44,12 +44,9 @@ def scan_payload_files(
     folder = landing_dir or scratch_folder(spark, "landing")
     runs = model.distinct_runs(model.delivered(_payloads(spark, data_dir)))
     landing.write_landing(runs, folder)
-    files = (
-        landing.read_landing(spark, folder)
-        .join(runs.select("run_id", "location_name"), "run_id", "left")
-        .select("run_id", "ingest_date", "location_name", "body")
-    )
-    return model.describe_documents(files)
+    files = model.describe_documents(landing.read_landing(spark, folder))
+    facts = files.drop("source", "ingest_date", "run_id").columns
+    return landing.with_runs(files, runs).select("run_id", "ingest_date", "location_name", *facts)
 
 
 def archive_payloads(

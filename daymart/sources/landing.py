@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import date_of
-from daymart.sources.folders import matching
-from daymart.sources.text_files import (
-    empty_texts,
-    escape_name,
-    read_texts,
-    unescape_name,
-    write_texts,
-)
+from daymart.sources.text_files import escape_name, read_texts, unescape_name, write_texts
+
+_LAYOUT = r"(?s)^(.+)/(\d{4}-\d\d-\d\d)/(.+)\.json$"
 
 
 def write_landing(payloads: DataFrame, folder: str) -> None:
@@ -31,13 +26,20 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its ``body``, and ``source``, ``ingest_date`` and ``run_id`` by path."""
 
     def part(position: int) -> Column:
-        return F.regexp_extract("path", r"([^/]+)/([^/]+)/([^/]+)\.json$", position)
+        return F.regexp_extract("path", _LAYOUT, position)
 
-    days = matching(spark, f"{folder}/*/[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    files = read_texts(spark, days, ".json").unionByName(empty_texts(spark, days, ".json"))
-    return files.select(
+    files = read_texts(spark, folder, ".json", depth=2)
+    return files.where(F.col("path").rlike(_LAYOUT)).select(
         unescape_name(part(1)).alias("source"),
         part(2).try_cast("date").alias("ingest_date"),
         unescape_name(part(3)).alias("run_id"),
         F.col("text").alias("body"),
     )
+
+
+def with_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give landed files the ``location_name`` of their run, and its whole id if that was too long."""
+    as_landed = unescape_name(escape_name(F.col("run_id"))).alias("run_id")
+    known = runs.select(as_landed, F.col("run_id").alias("whole_id"), "location_name")
+    joined = files.join(known, "run_id", "left")
+    return joined.withColumn("run_id", F.coalesce("whole_id", "run_id")).drop("whole_id")

@@ -1,4 +1,4 @@
-"""Folders in which every file is one whole text, written and read by the executors."""
+"""Folders in which every file is one whole text, written, listed and read by the executors."""
 
 from __future__ import annotations
 
@@ -11,22 +11,34 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.session import empty_table, ship_code_with_tasks
+from daymart.session import ship_code_with_tasks
 from daymart.sources import folders
 from daymart.sources.task_files import open_folder, put_file
 
 _EMPTY_NAME = "%"
-_TEXTS = "path string, text string"
+# File systems take names of 255 bytes, and a suffix needs some of them.
+_NAME_BYTES = 240
+_FILES_PER_BATCH = 1000
 
 
 def escape_name(name: Column) -> Column:
-    """Any text as a file name. A leading dot or underscore would hide it, and is escaped too."""
-    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
-    return F.when(name == "", _EMPTY_NAME).otherwise(F.replace(encoded, F.lit("*"), F.lit("%2A")))
+    """Any text as a file name of its own.
+
+    Only ASCII signs are escaped, and a leading dot or underscore, which would hide the file. A name
+    that is still too long keeps its start and ends in a digest.
+    """
+    runs = F.regexp_extract_all(name, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
+    encoded = F.transform(runs, lambda run: F.when(run < "\x80", F.url_encode(run)).otherwise(run))
+    escaped = F.array_join(encoded, "")
+    for pattern, code in ((r"^\.", "%2E"), ("^_", "%5F"), (r"\*", "%2A")):
+        escaped = F.regexp_replace(escaped, pattern, code)
+    shortened = F.concat(F.left(escaped, F.lit(40)), F.lit("%-"), F.sha2(name, 256))
+    fits = F.octet_length(escaped) <= _NAME_BYTES
+    return F.when(name == "", _EMPTY_NAME).when(fits, escaped).otherwise(shortened)
 
 
 def unescape_name(name: Column) -> Column:
-    """The inverse of ``escape_name``. A name that is not validly escaped stays as it is."""
+    """The inverse of ``escape_name``. A name that is shortened or wrongly escaped stays as it is."""
     return F.when(name == _EMPTY_NAME, "").otherwise(F.coalesce(F.try_url_decode(name), name))
 
 
@@ -41,23 +53,61 @@ def write_texts(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_texts(spark: SparkSession, leaves: Sequence[str], suffix: str) -> DataFrame:
-    """The ``path`` and ``text`` of every file with the suffix in the given folders.
+def read_texts(spark: SparkSession, folder: str, suffix: str, depth: int = 0) -> DataFrame:
+    """The relative ``path``, ``modified_at`` and ``text`` of each file, empty ones included.
 
-    Spark passes over empty files; ``empty_texts`` finds those.
+    The files lie ``depth`` folders down and have the suffix. The driver lists only the folders
+    above them. Tasks list the files once, and their paths are dealt out anew before they are read.
     """
-    if not leaves:
-        return empty_table(spark, _TEXTS)
-    files = spark.read.text(list(leaves), wholetext=True, pathGlobFilter=f"*{suffix}")
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return files.select(F.url_decode(uri).alias("path"), F.col("value").alias("text"))
+    ship_code_with_tasks()
+    folder, leaves = folders.qualified(spark, folder), [""]
+    for _ in range(depth):
+        leaves = [f"{path}/" for path, entry in _entries(folder, leaves) if not entry.is_file]
+    listed = "path string, modified_at timestamp_ntz"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        spark.createDataFrame(pa.table({"leaf": pa.array(leaves, pa.string())}))
+        .mapInArrow(partial(_list_files, folder, suffix), listed)
+        .repartition(tasks, "path")
+        .mapInArrow(partial(_read_files, folder), f"{listed}, text binary")
+        .withColumn("text", F.col("text").cast("string"))
+    )
+
+
+def _entries(folder: str, leaves: Sequence[str]) -> Iterator[tuple[str, fs.FileInfo]]:
+    file_system, root = open_folder(folder)
+    for leaf in leaves:
+        below = fs.FileSelector(f"{root}/{leaf}", allow_not_found=True)
+        for entry in file_system.get_file_info(below):
+            if entry.base_name[0] not in "._":
+                yield leaf + entry.base_name, entry
 
 
-def empty_texts(spark: SparkSession, leaves: Sequence[str], suffix: str) -> DataFrame:
-    """The rows that ``read_texts`` leaves out. The folders are listed by the executors."""
-    ship_code_with_tasks()
-    to_list = spark.createDataFrame(pa.table({"folder": pa.array(leaves, pa.string())}))
-    return to_list.mapInArrow(partial(_empty_files, suffix), _TEXTS)
+def _list_files(
+    folder: str, suffix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    layout = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us")})
+    for batch in batches:
+        for leaf in batch["leaf"].to_pylist():
+            files = [
+                {"path": path, "modified_at": entry.mtime_ns // 1000}
+                for path, entry in _entries(folder, [leaf])
+                if entry.is_file and path.endswith(suffix)
+            ]
+            yield pa.RecordBatch.from_pylist(files, layout)
+
+
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(path: str) -> bytes:
+        with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            return stream.read()
+
+    file_system, root = open_folder(folder)
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch[start : start + _FILES_PER_BATCH]
+            texts = pa.array(map(read, files["path"].to_pylist()), pa.binary())
+            yield files.append_column("text", texts)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,16 +122,3 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 made.add(parent)
             put_file(file_system, target, text.as_buffer())
         yield batch.select(["path"])
-
-
-def _empty_files(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            file_system, path = open_folder(folder)
-            empty = [
-                file.path
-                for file in file_system.get_file_info(fs.FileSelector(path))
-                if file.size == 0 and file.path.endswith(suffix) and file.base_name[0] not in "._"
-            ]
-            if empty:
-                yield pa.record_batch({"path": empty, "text": [""] * len(empty)})

@@ -20,7 +20,7 @@ ORIGINAL = """{"latitude": 1.5, "hourly_units": {"temperature_2m": "°F"}, "hour
 "precipitation_probability": [2.5, 30], "wind_speed_10m": [NaN, 4e1]},
 "daily": {"time": ["2025-10-28"], "temperature_2m_max": [true]}}"""
 PIECES = [*'{}[]",:\\-+.0179eE \n\t\x00\ufeff😀']
-PIECES += ["null", "NaN", '"NaN"', "[]", "{}", '"hourly":', '"time":']
+PIECES += ["null", "NaN", '"NaN"', "[]", "{}", '"hourly":', '"time":', "Infinity", ",1e999"]
 
 
 def damaged(draw: random.Random) -> str:
@@ -33,8 +33,8 @@ def damaged(draw: random.Random) -> str:
 
 def document_of(text: str) -> dict | None:
     try:
-        document = json.loads(text)
-    except ValueError:
+        document = json.loads(text, parse_constant={"NaN": math.nan}.__getitem__)
+    except (KeyError, ValueError):
         return None
     return document if isinstance(document, dict) else None
 
@@ -57,9 +57,10 @@ def hours_of(document: dict | None) -> list[tuple] | None:
         columns = []
         for measure in model.HOURLY_BLOCK.measures:
             values = member(block, measure.series, list)
-            assert all(v is None or (type(v) in (int, float) and not math.isinf(v)) for v in values)
+            assert all(v is None or type(v) in (int, float) for v in values)
             convert = round if measure.whole else float
             padded = (values + [None] * len(times))[: len(times)]
+            assert not any(v and math.isinf(v) for v in padded)
             columns.append([None if v is None or math.isnan(v) else convert(v) for v in padded])
         assert all(rain is None or abs(rain) < 2**31 for rain in columns[1])
     except (AssertionError, TypeError, ValueError):

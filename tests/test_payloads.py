@@ -27,7 +27,22 @@ def two_hours(temperatures=(None, None), rains=(None, None), winds=(None, None))
     return list(zip((MIDNIGHT, MIDNIGHT + HOUR), temperatures, rains, winds, strict=True))
 
 
+ODD_VALUES = {
+    "repeated key": '{"a": 1, "a": 2}',
+    "long number": "1" * 1500 + ".5",
+    "deep nesting": '[{"]": ' * 3000 + "1" + "}]" * 3000,
+}
 SOUND = {
+    **{
+        f"ignored {name}{doubt}": (
+            with_times(f'"meta": {odd}, {RAIN}: [1, 2]{doubt}'),
+            two_hours(rains=(1, 2)),
+        )
+        for name, odd in ODD_VALUES.items()
+        for doubt in ("", ', "note": "NaN"')
+    },
+    "surplus beyond a double": (with_times(f"{RAIN}: [1, 2, 1e999]"), two_hours(rains=(1, 2))),
+    "infinity as a word": (with_times('"note": "\\" Infinity"'), two_hours()),
     "regular": (
         with_times(
             '"temperature_2m": [1.5, 2], "precipitation_probability": [3, 4], '
@@ -89,6 +104,10 @@ UNSOUND = {
     "NaN in quotes": with_times('"wind_speed_10m": ["NaN"]'),
     "NaN in quotes, escaped": with_times('"wind_speed_10m": ["\\u004eaN"]'),
     "infinity": with_times('"wind_speed_10m": [Infinity]'),
+    "infinity where nobody reads": '{"latitude": -INF}',
+    "surplus infinity in quotes": with_times('"wind_speed_10m": [1, 2, "Infinity"]'),
+    "beyond a double": with_times('"wind_speed_10m": [1e999]'),
+    "broken deep down": with_times(f'"meta": {"[" * 3000}1 2{"]" * 3000}'),
     "boolean": with_times('"wind_speed_10m": [true]'),
     "nested": with_times('"wind_speed_10m": [[1]]'),
     "object with a repeated key": with_times('"wind_speed_10m": [{"a": 1, "a": 2}]'),
@@ -159,7 +178,7 @@ def test_payloads_of_a_day_are_found_even_if_they_escape_its_date(spark):
         "other day": at_times("2025-10-27"),
     }
     runs = payloads(spark, *[payload(name, text) for name, text in bodies.items()])
-    found = model.mentioning(runs, [date(2025, 10, 28)])
+    found = model.mentioning(runs, date(2025, 10, 28), date(2026, 10, 28))
     assert rows_of(found, "run_id") == [("escaped",), ("plain",)]
 
 
@@ -170,3 +189,27 @@ def test_drift_counts_a_repeated_series_once_by_its_last_value(spark):
         (date(2025, 10, 28), "fog", "", 1, 1, 0, False),
         (date(2025, 10, 28), "snow", "mm", 1, 0, 1, False),
     ]
+
+
+@pytest.mark.parametrize("odd", ODD_VALUES.values(), ids=ODD_VALUES)
+def test_an_odd_value_erases_none_of_its_siblings(spark, odd):
+    text = f"""{{"x": {odd}, "latitude": 2, "longitude": "2", "timezone": {odd},
+        "hourly_units": {{"meta": {odd}, "temperature_2m": "°C"}},
+        "hourly": {{{TIMES}, "meta": [{odd}], "temperature_2m": [10.0, 9]}},
+        "daily": {{"time": ["2025-10-28", {odd}], "temperature_2m_max": [10.0, {odd}],
+            "temperature_2m_min": ["9", {odd}]}}}}"""
+    runs = payloads(spark, payload("a", text))
+    assert rows_of(model.schema_drift(runs), "series", "unit", "short_arrays") == [
+        ("meta", "", 1),
+        ("temperature_2m", "°C", 0),
+    ]
+    mismatches = model.daily_block_mismatches(model.parse_runs(runs))
+    assert rows_of(mismatches, "measure", "reported") == [("temperature_2m_min", None)]
+
+    odd_axis = f'{{"hourly_units": [{odd}], "latitude": 3, "hourly": {{"time": [1, {odd}]}}}}'
+    files = payloads(spark, *map(payload, "abc", [text, odd_axis, '{"latitude": -INF}']))
+    assert [row[-6:] for row in rows_of(model.describe_documents(files))] == [
+        (True, 2.0, None, None, "°C", 2),
+        (True, 3.0, None, None, None, 2),
+        (False, None, None, None, None, None),
+    ]

@@ -16,7 +16,7 @@ from daymart.jobs.ingest import ingest
 from daymart.session import shared_folder
 from daymart.sources import forecast_service
 from daymart.sources.forecast_service import HttpTransport
-from daymart.sources.landing import read_landing, write_landing
+from daymart.sources.landing import read_landing, with_runs, write_landing
 from tests.building import NOW, TODAY, body, payload, payloads, places
 from tests.comparing import rows_of
 
@@ -91,6 +91,15 @@ def test_landed_files_come_back_unchanged_whatever_their_names(spark, tmp_path):
     )
 
 
+def test_run_ids_of_any_length_are_landed_and_found_again(spark, tmp_path):
+    names = ["予" * 28, "予" * 200, "予" * 200 + "x", "/" * 300]
+    runs = payloads(spark, *[payload(name, name) for name in names])
+    write_landing(runs, str(tmp_path))
+    assert (tmp_path / "weather" / str(TODAY) / f"{names[0]}.json").exists()
+    found = with_runs(read_landing(spark, str(tmp_path)), runs)
+    assert rows_of(found, "run_id", "body", "location_name") == [(n, n, "Ash") for n in sorted(names)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
