@@ -16,8 +16,6 @@ from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.session import checkpoint
 
-ROWS_PER_TASK = 200_000
-
 
 def bursts(events: DataFrame, keys: Sequence[str], at: str, gap: timedelta) -> DataFrame:
     """Chain the events of each key that follow one another by at most ``gap``.
@@ -145,11 +143,7 @@ def count_changes(
 
 
 def state_periods(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The stretches of each key's timeline over which its ``values`` stay the same.
 
@@ -157,19 +151,12 @@ def state_periods(
     A stretch is returned as its first row, with its ``number`` in the key, the ``rows`` in it,
     and the time ``until`` which it lasted, null for the last.
 
-    A key with more than ``rows_per_task`` rows is worked on in slices, which are then stitched.
+    Timelines are worked on in slices of about equal size, which are then stitched.
     """
     at = order[0]
-    versions = latest_per_key(rows, [*keys, at], order[1:])
-    sizes = rows.groupBy(*keys).count()
-    hot = checkpoint(sizes.where(F.col("count") > rows_per_task).select(*keys))
-    if hot.isEmpty():
-        return _stretches(versions, keys, at, values)
-
-    ordinary = _stretches(lookup(versions, hot, keys, "left_anti"), keys, at, values)
-    sliced = _sliced(lookup(versions, hot, keys, "left_semi"), keys, [at])
+    sliced = _sliced(latest_per_key(rows, [*keys, at], order[1:]), keys, [at])
     pieces = checkpoint(_stretches(sliced, [*keys, "_slice"], at, values))
-    return ordinary.unionByName(_stitch(pieces, keys, at, values).drop("_slice"))
+    return _stitch(pieces, keys, at, values).select(*rows.columns, "number", "rows", "until")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -38,8 +38,9 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
     return lines
 
 
-@pytest.mark.parametrize("rows_per_task", [100, 10_000], ids=["sliced", "whole"])
-def test_state_periods(spark, rows, rows_per_task, nothing_is_small):
+@pytest.mark.parametrize("slices", [40, 1], ids=["sliced", "whole"])
+def test_state_periods(spark, rows, slices, nothing_is_small):
+    spark.conf.set("spark.sql.shuffle.partitions", slices)
     expected = []
     for line in by_key(rows).values():
         counted = {row[1]: row for row in line}.values()
@@ -48,7 +49,7 @@ def test_state_periods(spark, rows, rows_per_task, nothing_is_small):
         for number, (stretch, until) in enumerate(zip(stretches, ends, strict=True), 1):
             expected.append((*stretch[0], number, len(stretch), until))
     table = frame(spark, SCHEMA, rows)
-    periods = timelines.state_periods(table, ["key"], ["at", "run"], ["value"], rows_per_task)
+    periods = timelines.state_periods(table, ["key"], ["at", "run"], ["value"])
     assert_same_rows(periods, expected)
 
 
