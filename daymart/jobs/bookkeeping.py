@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from daymart.settings import MESSAGE_LENGTH
 from daymart.sources.warehouse import Warehouse
 
 
-def stored_ledger(warehouse: Warehouse) -> DataFrame:
-    """The current state of every run of the warehouse."""
-    return run_state(warehouse.run_events.read())
+def stored_ledger(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """The current state of every run of the warehouse that was opened on ``since`` or later."""
+    return run_state(_events_since(warehouse, since))
 
 
 def open_runs(warehouse: Warehouse, runs: DataFrame) -> None:
@@ -55,12 +56,18 @@ def running(warehouse: Warehouse, runs: DataFrame) -> Iterator[None]:
 
 def _record(warehouse: Warehouse, events: DataFrame) -> None:
     # An event must follow the others of its run, even if they came from a clock that is ahead.
-    table, now = warehouse.run_events, utc_now()
+    now = utc_now()
     ahead = (
-        table.read([day for day in table.days() if day >= now.date()])
+        _events_since(warehouse, now.date())
         .where(F.col("event_at") >= instant(now))
         .groupBy("run_id")
         .agg((F.max("event_at") + MICROSECOND).alias("not_before"))
     )
     stamped = events.join(ahead, "run_id", "left")
-    table.append(stamped.withColumn("event_at", F.greatest(instant(now), "not_before")))
+    event_at = F.greatest(instant(now), "not_before")
+    warehouse.run_events.append(stamped.withColumn("event_at", event_at))
+
+
+def _events_since(warehouse: Warehouse, first: date) -> DataFrame:
+    table = warehouse.run_events
+    return table.read([day for day in table.days() if day >= first])

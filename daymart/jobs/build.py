@@ -39,14 +39,14 @@ def build_models(warehouse: Warehouse, hourly: DataFrame | None = None) -> Build
 
 
 def update_mart(warehouse: Warehouse) -> Extent:
-    """Recompute the mart for the days whose hours have changed: the first time, for all.
+    """Recompute the mart for the parts whose hours have changed: the first time, for all.
 
-    Those days are noted before the hours are written, and struck off only here. If a job stops in
+    Those parts are noted before the hours are written, and struck off only here. If a job stops in
     between, the next update catches up on them.
     """
     warehouse.hourly.recover()
-    days = warehouse.stale_mart_days.read() if warehouse.mart.days() else None
-    written = warehouse.mart.replace(daily_conditions(warehouse.hourly.read(days)), days)
+    stale = warehouse.stale_mart_days.read() if warehouse.mart.days() else None
+    written = warehouse.mart.replace(daily_conditions(warehouse.hourly.read(stale)), stale)
     warehouse.stale_mart_days.clear()
     log.info("recomputed %d mart row(s) on %d day(s)", written.rows, len(written.days))
     return written

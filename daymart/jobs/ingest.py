@@ -4,20 +4,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from daymart.functions.clock import utc_now
 from daymart.jobs.bookkeeping import close_runs, running, stored_ledger
 from daymart.models.ledger import SUCCESS
-from daymart.models.payloads import (
-    delivered,
-    distinct_runs,
-    hourly_rows,
-    parse_runs,
-    rejected_runs,
-    run_outcomes,
-)
+from daymart.models.payloads import delivered, hourly_rows, parse_runs, run_outcomes
 from daymart.operators.joins import lookup
 from daymart.session import checkpoint
 from daymart.sources.tables import Extent
@@ -37,6 +32,7 @@ class Ingest:
     runs: DataFrame
     failed_runs: int
     merged: Extent
+    opened_on: date
 
 
 def archive_payloads(warehouse: Warehouse, payloads: DataFrame) -> Extent:
@@ -68,20 +64,24 @@ def ingest(
         payloads = payloads.where(F.col("source") == source)
     merge = warehouse.hourly.merge_newest if keep_newer else warehouse.hourly.upsert
 
-    with running(warehouse, payloads.select("run_id", "source").distinct()):
-        archive_payloads(warehouse, payloads)
-        runs = checkpoint(parse_runs(distinct_runs(payloads)).drop("body"))
+    # The bodies are shuffled here and nowhere else. Every later step reads this one copy.
+    archive, opened_on, verdicts = warehouse.archive, utc_now().date(), Observation()
+    batch = checkpoint(archive.mark_new(payloads, archive.inspect(payloads).parts))
+    with running(warehouse, batch):
+        archive.append(delivered(batch.where("is_new")), shuffle=False)
+        parsed = parse_runs(batch).drop("body", "is_new")
+        runs = checkpoint(parsed.observe(verdicts, F.count("error").alias("failed")))
         merged = merge(hourly_rows(runs))
     close_runs(warehouse, run_outcomes(runs))
 
-    failed = rejected_runs(runs).count()
+    failed = verdicts.get["failed"]
     log.info("merged %d hourly row(s) on %d day(s)", merged.rows, len(merged.days))
     if failed:
         complaint = f"{failed} run(s) failed; the ledger has the reasons"
         if strict:
             raise RunsFailed(complaint)
         log.warning(complaint)
-    return Ingest(runs, failed, merged)
+    return Ingest(runs, failed, merged, opened_on)
 
 
 def ingest_report(warehouse: Warehouse, done: Ingest) -> DataFrame:
@@ -97,7 +97,7 @@ def ingest_report(warehouse: Warehouse, done: Ingest) -> DataFrame:
     )
     return (
         done.runs.select("run_id", "location_name")
-        .join(stored_ledger(warehouse), "run_id")
+        .join(stored_ledger(warehouse, since=done.opened_on), "run_id")
         .join(current, "run_id", "left")
         .fillna(0, "rows_current")
         .select("run_id", "location_name", "status", "rows_written", "rows_current", "message")

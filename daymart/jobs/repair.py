@@ -17,9 +17,10 @@ from daymart.sources.warehouse import Warehouse
 QUARANTINE = TableSpec(
     "raw_weather_hourly_quarantine",
     f"{schemas.HOURLY}, file_name string, row_index bigint, disposition string, reason string",
-    keys=["valid_at", "file_name", "row_index"],
+    keys=[*HOUR_KEY, "file_name", "row_index"],
     day="valid_date",
     day_of="valid_at",
+    bucket_by=["location_name"],
 )
 
 
@@ -28,14 +29,16 @@ def repair_hourly(warehouse: Warehouse) -> Extent:
 
     Rows are in quarantine before they leave the table. Each is known there by its file and its
     position in it, which tells copies apart and lets a rerun skip what it has already saved. Only
-    days with a fault are rewritten.
+    parts with a fault are rewritten.
     """
     table = warehouse.hourly
     table.recover()
     unwanted = materialize(_unwanted(table.read(with_position=True)))
     quarantined = warehouse.table(QUARANTINE).append_new(unwanted)
-    faulty_days = table.read(quarantined.days, with_position=True)
-    table.replace(faulty_days.join(unwanted, QUARANTINE.keys, "left_anti"), quarantined.days)
+    faulty = table.read(quarantined.parts, with_position=True)
+    # Positions compress so well that Spark would take far too many of them for a small table.
+    kept = faulty.join(unwanted.hint("merge"), QUARANTINE.keys, "left_anti")
+    table.replace(kept, quarantined.parts)
     return quarantined
 
 

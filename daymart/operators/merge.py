@@ -39,15 +39,18 @@ def first_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def upsert(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], may_broadcast: bool = True
-) -> DataFrame:
-    """The stored rows with every key of the batch replaced whole, or inserted if it is new.
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with every key of the batch replaced whole, or inserted if it is new."""
+    return lookup(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
+
+
+def prefer(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The flagged rows of each key, or all its rows if none is flagged.
 
-    Only with ``may_broadcast`` is Spark free to broadcast the batch's keys if it finds them small.
+    This is one sorted pass, which needs no shuffle if the rows are partitioned by the keys.
     """
-    incoming = batch.select(*keys) if may_broadcast else batch.select(*keys).hint("merge")
-    return lookup(stored, incoming, keys, "left_anti").unionByName(batch)
+    standing = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(flag)))
+    return rows.withColumn("_standing", standing).where(F.col("_standing") == 1).drop("_standing")
 
 
 def drop_outdated(

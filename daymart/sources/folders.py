@@ -27,8 +27,8 @@ def newest_first(spark: SparkSession, pattern: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken."""
-    file_system, path = locate(spark, source)
-    if not file_system.rename(path, locate(spark, target)[1]):
+    (file_system, path), (_, new_path) = locate(spark, source), locate(spark, target)
+    if not (file_system.mkdirs(new_path.getParent()) and file_system.rename(path, new_path)):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, name: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished a write into the folder."""
     return bool(matching(spark, f"{folder}/_SUCCESS"))

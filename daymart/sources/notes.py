@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
 from contextlib import closing, suppress
-from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from daymart.sources.folders import locate, matching
+from daymart.sources.parts import Scope, parse_part
 
 
 class Note:
@@ -40,22 +39,22 @@ class Note:
         return max(editions, key=lambda written: written["edition"])
 
 
-class StaleDays:
-    """The days on which a derived table lags behind its source. None means all, as at first."""
+class StaleParts:
+    """The parts in which a derived table lags behind its source. None means all, as at first."""
 
     def __init__(self, note: Note) -> None:
         self._note = note
 
-    def read(self) -> list[date] | None:
-        """The days that are to be recomputed."""
+    def read(self) -> Scope | None:
+        """The parts that are to be recomputed."""
         noted = self._note.read()
-        return None if noted is None else list(map(date.fromisoformat, noted))
+        return None if noted is None else list(map(parse_part, noted))
 
-    def add(self, days: Collection[date] | None) -> None:
-        """Record that the source is about to change on these days."""
+    def add(self, scope: Scope | None) -> None:
+        """Record that the source is about to change in these parts."""
         stale = self.read()
         if stale is not None:
-            self._note.write(None if days is None else sorted(map(str, {*stale, *days})))
+            self._note.write(None if scope is None else sorted(map(str, {*stale, *scope})))
 
     def clear(self) -> None:
         """Record that the derived table has caught up."""

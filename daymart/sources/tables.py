@@ -1,6 +1,6 @@
-"""Stored tables: plain Parquet in one folder per day, so that a change rewrites only its days.
+"""Stored tables: plain Parquet in one folder per day and bucket, so a change rewrites only those.
 
-Spark swaps the new files of a day in only after every task has succeeded, so a table can be
+Spark swaps the new files of a folder in only after every task has succeeded, so a table can be
 rewritten from its own rows, and a failed job or a lost executor leaves it as it was. There must be
 one writer at a time.
 """
@@ -8,7 +8,7 @@ one writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from daymart.functions.clock import date_of
+from daymart.functions.clock import DAY, EPOCH, date_of
 from daymart.operators import merge
 from daymart.session import empty_table
-from daymart.sources import folders
-from daymart.sources.notes import StaleDays
+from daymart.sources import committer, folders
+from daymart.sources.notes import StaleParts
+from daymart.sources.parts import Part, Scope
 
-# Spark judges a batch by the size of its files, which can be a hundredth of its size in memory. One
-# that is counted at more rows than this is never broadcast.
-BROADCAST_ROWS = 1_000_000
+_BUCKET = "bucket"
+_NO_DAY = EPOCH.date()
 
 
 class InvalidBatch(ValueError):
@@ -38,41 +38,51 @@ class TableSpec:
     Attributes:
         name: The table's folder in the warehouse.
         schema: Its columns, as DDL.
-        keys: The columns that identify a row. Rows with equal keys must fall on the same day.
-        day: The name of the partition column.
+        keys: The columns that identify a row. Rows with equal keys must fall in the same part.
+        day: The name of the partition column; None for a table whose keys belong to no day.
         day_of: The column whose date is a row's day.
         order: The columns in which the newer version of a key is greater.
         group_by: Partition columns above the day, for a table that is only appended to.
-        sorted_by_key: Whether each day is stored in key order. That takes a sampling pass. It pays
+        bucket_by: The key columns whose hash is a row's bucket. Tables that agree in these, and in
+            their day, can be read and replaced by each other's parts.
+        buckets: How many buckets each day has. It must not change once the table is written.
+        sorted_by_key: Whether each part is stored in key order. That takes a sampling pass. It pays
             if the table is rolled up by the start of its key: tasks then find their groups whole.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
-    day: str
-    day_of: str
+    day: str | None = None
+    day_of: str | None = None
     order: Sequence[str] = ()
     group_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
     sorted_by_key: bool = False
 
 
 @dataclass(frozen=True)
 class Extent:
-    """The size of a batch or of a write: how many rows, and on which days."""
+    """The size of a batch or of a write: how many rows, and in which parts."""
 
     rows: int = 0
-    days: Sequence[date] = ()
+    parts: Sequence[Part] = ()
+
+    @property
+    def days(self) -> list[date]:
+        """The days of the parts, in order."""
+        return sorted({part.day for part in self.parts})
 
 
 class DayTable:
     """A table at ``<root>/<spec.name>``. It reads as empty until its first write.
 
-    If another table is derived from it, every write first adds its days to that one's ``stale``.
+    If another table is derived from it, every write first adds its parts to that one's ``stale``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, stale: StaleDays | None = None
+        self, spark: SparkSession, root: str, spec: TableSpec, stale: StaleParts | None = None
     ) -> None:
         self.spark = spark
         self.spec = spec
@@ -80,21 +90,23 @@ class DayTable:
         self.schema = StructType.fromDDL(spec.schema)
         self.columns = self.schema.fieldNames()
         self._stale = stale
+        bucket = _BUCKET if spec.buckets > 1 or not spec.day else None
+        self._levels = [*spec.group_by, *filter(None, [spec.day, bucket])]
 
     def days(self) -> list[date]:
         """The days that have been written, in order."""
-        return sorted(set(self._folders().values()))
+        return sorted({part.day for part in self._folders().values()})
 
-    def read(self, days: Collection[date] | None = None, with_position: bool = False) -> DataFrame:
-        """The stored rows. With ``days``, the files of other days are not even listed.
+    def read(self, scope: Scope | None = None, with_position: bool = False) -> DataFrame:
+        """The stored rows. With a ``scope``, the files of other parts are not even listed.
 
         ``with_position`` adds each row's ``file_name`` and its ``row_index`` in that file.
         """
-        stored = self._folders()
-        paths = [path for path, day in stored.items() if days is None or day in days]
+        stored, wanted = self._folders(), self._parts(scope or ())
+        paths = [path for path, part in stored.items() if scope is None or part in wanted]
         if paths:
-            in_files = [field for field in self.schema if field.name != self.spec.day]
-            schema = StructType(in_files).add(self.spec.day, DateType())
+            schema = StructType([field for field in self.schema if field.name != self.spec.day])
+            schema = schema.add(self.spec.day, DateType()) if self.spec.day else schema
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.parquet(*paths) if len(paths) < len(stored) else reader.parquet(self.path)
         else:
@@ -106,18 +118,19 @@ class DayTable:
         return rows.select(*self.columns, *position).withColumns(named)
 
     def inspect(self, batch: DataFrame) -> Extent:
-        """How many rows a batch has, and on which days.
+        """How many rows a batch has, and in which parts.
 
         Raises:
             InvalidBatch: If a key or ordering column holds a null.
         """
-        required = list(dict.fromkeys([*self.spec.keys, *self.spec.order, self.spec.day_of]))
+        spec = self.spec
+        required = list(dict.fromkeys(filter(None, [*spec.keys, *spec.order, spec.day_of])))
         counts = [F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in required]]
-        days = batch.groupBy(date_of(self.spec.day_of).alias("_day")).agg(*counts).collect()
-        faulty = [name for name in required if any(day[name] < day["_rows"] for day in days)]
+        found = batch.groupBy(self._number().alias("_part")).agg(*counts).collect()
+        faulty = [name for name in required if any(part[name] < part["_rows"] for part in found)]
         if faulty:
-            raise InvalidBatch(f"a batch for {self.spec.name} has nulls in {', '.join(faulty)}")
-        return Extent(sum(day["_rows"] for day in days), sorted(day["_day"] for day in days))
+            raise InvalidBatch(f"a batch for {spec.name} has nulls in {', '.join(faulty)}")
+        return self._extent(sum(part["_rows"] for part in found), (part["_part"] for part in found))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been written before."""
@@ -125,128 +138,159 @@ class DayTable:
         if not self._folders():
             self.replace(rows)
 
-    def append(self, rows: DataFrame) -> Extent:
-        """Add the rows as they are."""
-        return self._write(rows, "append", days=None)
+    def append(self, rows: DataFrame, shuffle: bool = True) -> Extent:
+        """Add the rows as they are. Without a ``shuffle``, each task writes a file per part."""
+        return self._write(self._arrange(rows) if shuffle else self._label(rows), "append", None)
+
+    def mark_new(self, batch: DataFrame, scope: Scope) -> DataFrame:
+        """One row for each key of a batch that lies within ``scope``, and whether it ``is_new``."""
+        keys = list(self.spec.keys)
+        # Stored keys compress so well that Spark would take far too many of them for a small table.
+        stored = self.read(scope).select(*keys, F.lit(False).alias("is_new")).hint("merge")
+        return batch.dropDuplicates(keys).join(stored, keys, "left").fillna(True, "is_new")
 
     def append_new(self, batch: DataFrame) -> Extent:
         """Add one row for each key that is not stored yet. No stored file is altered.
 
-        The result names all days of the batch, so that a rerun still knows what to bring up to
+        The result names all parts of the batch, so that a rerun still knows what to bring up to
         date.
         """
-        keys = list(self.spec.keys)
-        days = self.inspect(batch).days
-        if not days:
+        parts = self.inspect(batch).parts
+        if not parts:
             return Extent()
-        unseen = batch.dropDuplicates(keys).join(self.read(days), keys, "left_anti")
-        return Extent(self._write(unseen, "append", days).rows, days)
+        unseen = self._arrange(self.mark_new(batch, parts).where("is_new"))
+        return Extent(self._write(unseen, "append", parts).rows, parts)
 
     def upsert(self, batch: DataFrame) -> Extent:
         """Let the batch's newest row of each key replace all stored rows of it, however new.
 
-        The result counts the keys merged.
+        The batch is reduced first. One shuffle then brings it together with the stored rows and
+        puts both in the order in which they are written. The result counts the keys merged.
         """
         self.recover()
-        extent = self.inspect(batch)
-        if not extent.rows:
+        parts = self.inspect(batch).parts
+        if not parts:
             return Extent()
         winners = merge.latest_per_key(batch.select(*self.columns), self.spec.keys, self.spec.order)
-        merged = merge.upsert(
-            self.read(extent.days).withColumn("_incoming", F.lit(False)),
-            winners.withColumn("_incoming", F.lit(True)),
-            self.spec.keys,
-            may_broadcast=extent.rows <= BROADCAST_ROWS,
-        )
-        return self._write(merged, "overwrite", extent.days, counted=F.col("_incoming"))
+        order = list(dict.fromkeys([*self._levels, *self.spec.keys]))
+        both = self._label(self._with_stored(winners, parts)).repartitionByRange(*order)
+        merged = merge.prefer(both, order, "_incoming")
+        return self._write(merged, "overwrite", parts, counted=F.col("_incoming"))
 
     def merge_newest(self, batch: DataFrame) -> Extent:
         """Keep the newest row of each key, stored or incoming, whatever order batches come in.
 
-        Every key of the days touched is left with one row. The result counts the batch's keys.
+        Every key of the parts touched is left with one row. The result counts the batch's keys.
         """
         self.recover()
-        days = self.inspect(batch).days
-        if not days:
+        parts = self.inspect(batch).parts
+        if not parts:
             return Extent()
-        stored = self.read(days).withColumn("_incoming", F.lit(False))
-        both = stored.unionByName(batch.select(*self.columns, F.lit(True).alias("_incoming")))
-        merged = merge.latest_per_key(
-            both, self.spec.keys, self.spec.order, _in_batch=F.bool_or("_incoming")
-        )
-        return self._write(merged, "overwrite", days, counted=F.col("_in_batch"))
+        both, in_batch = self._with_stored(batch, parts), F.bool_or("_incoming")
+        merged = merge.latest_per_key(both, self.spec.keys, self.spec.order, _in_batch=in_batch)
+        return self._write(self._arrange(merged), "overwrite", parts, counted=F.col("_in_batch"))
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> Extent:
-        """Make the rows the whole content of the table, or of the given days only.
+    def replace(self, rows: DataFrame, scope: Scope | None = None) -> Extent:
+        """Make the rows the whole content of the table, or of the given parts only.
 
-        Rows of other days are ignored. A day that gets no rows is left empty.
+        Rows of other parts are ignored. A part that gets no rows is left empty.
         """
-        if days is not None:
-            if not days:
-                return Extent()
-            rows = rows.where(date_of(self.spec.day_of).isin([day.isoformat() for day in days]))
         before = self._folders()
-        written = self._write(rows, "overwrite", days)
-        for path, day in before.items():
-            if day not in written.days and (days is None or day in days):
-                self._empty().drop(self.spec.day).write.mode("overwrite").parquet(path)
+        replaced = set(before.values()) if scope is None else self._parts(scope)
+        if scope is not None:
+            if not scope:
+                return Extent()
+            numbers = [(day - _NO_DAY).days * self.spec.buckets + bucket for day, bucket in replaced]
+            rows = rows.where(self._number().isin(numbers))
+        written = self._write(self._arrange(rows), "overwrite", scope)
+        emptied = replaced.difference(written.parts)
+        for path, part in before.items():
+            if part in emptied:
+                self._empty().drop(*self._levels).write.mode("overwrite").parquet(path)
         return written
 
     def recover(self) -> None:
-        """Restore days that are missing because the application died while Spark swapped them.
+        """Restore parts that are missing because the application died while Spark swapped them.
 
-        Spark drops a day's old folder before it moves the finished new one in. Call this before
+        Spark drops a part's old folder before it moves the finished new one in. Call this before
         reading rows that are to be written back; the merges do so themselves.
         """
-        for finished in folders.newest_first(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staging = finished.removesuffix("/_SUCCESS")
-            present = self.days()
-            for path, day in self._folders(staging).items():
-                if day not in present:
+        for staging in committer.finished_stagings(self.spark, self.path):
+            present = set(self._folders().values())
+            for path, part in self._folders(staging).items():
+                if part not in present:
                     folders.move(self.spark, path, self.path + path.removeprefix(staging))
 
     def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        days: Collection[date] | None,
-        counted: Column | None = None,
+        self, labelled: DataFrame, mode: str, scope: Scope | None, counted: Column | None = None
     ) -> Extent:
+        committer.require_default(self.spark)
         if self._stale is not None:
-            self._stale.add(days)
-        partitions = [*self.spec.group_by, self.spec.day]
+            self._stale.add(scope)
         written = Observation()
         (
-            self._arrange(rows.withColumn(self.spec.day, date_of(self.spec.day_of)), partitions)
-            .observe(
+            labelled.observe(
                 written,
                 F.count_if(F.lit(True) if counted is None else counted).alias("rows"),
-                F.collect_set(self.spec.day).cast("array<string>").alias("days"),
+                F.collect_set(self._number()).alias("parts"),
             )
-            .select(*dict.fromkeys([*self.columns, self.spec.day]))
+            .select(*dict.fromkeys([*self.columns, *self._levels]))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             # Under the same number, an append would also commit the files of one that was killed.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .partitionBy(*partitions)
+            .option(committer.ATTEMPT_ID, secrets.randbits(31))
+            .partitionBy(*self._levels)
             .parquet(self.path)
         )
         figures = written.get
-        return Extent(figures["rows"], sorted(map(date.fromisoformat, figures["days"])))
+        return self._extent(figures["rows"], figures["parts"])
+
+    def _with_stored(self, batch: DataFrame, parts: Scope) -> DataFrame:
+        stored = self.read(parts).withColumn("_incoming", F.lit(False))
+        return stored.unionByName(batch.select(*self.columns, F.lit(True).alias("_incoming")))
 
-    def _arrange(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        """Give a small day to one task, and split a large day over many."""
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Give a small part to one task, and split a large part over many."""
         if not self.spec.sorted_by_key:
-            return rows.hint("rebalance", *partitions)
-        order = [*partitions, *self.spec.keys]
+            return self._label(rows).hint("rebalance", *self._levels)
+        order = [*self._levels, *self.spec.keys]
         # The task that a row comes from tells copies apart, so that even one key can be split.
-        tagged = rows.withColumn("_task", F.spark_partition_id())
+        tagged = self._label(rows).withColumn("_task", F.spark_partition_id())
         return tagged.repartitionByRange(*order, "_task").sortWithinPartitions(*order)
 
-    def _folders(self, root: str | None = None) -> dict[str, date]:
-        levels = "/".join(f"{name}=*" for name in (*self.spec.group_by, self.spec.day))
+    def _label(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that name each row's folder."""
+        rows = rows.withColumn(_BUCKET, self._bucket()) if _BUCKET in self._levels else rows
+        return rows.withColumn(self.spec.day, date_of(self.spec.day_of)) if self.spec.day else rows
+
+    def _bucket(self) -> Column:
+        if self.spec.buckets == 1:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(*self.spec.bucket_by), F.lit(self.spec.buckets))
+
+    def _number(self) -> Column:
+        """A row's part as one integer."""
+        day = F.unix_date(date_of(self.spec.day_of)) if self.spec.day else F.lit(0)
+        return day.cast("long") * self.spec.buckets + self._bucket()
+
+    def _extent(self, rows: int, numbers: Iterable[int]) -> Extent:
+        places = sorted(divmod(number, self.spec.buckets) for number in numbers)
+        return Extent(rows, [Part(_NO_DAY + days * DAY, bucket) for days, bucket in places])
+
+    def _parts(self, scope: Scope) -> set[Part]:
+        days = [day for day in scope if not isinstance(day, Part)]
+        whole_days = {Part(day, bucket) for day in days for bucket in range(self.spec.buckets)}
+        return whole_days.union(scope).difference(days)
+
+    def _folders(self, root: str | None = None) -> dict[str, Part]:
+        def part_of(path: str) -> Part:
+            named = dict(level.split("=", 1) for level in path.split("/")[-len(self._levels) :])
+            day = date.fromisoformat(named[self.spec.day]) if self.spec.day else _NO_DAY
+            return Part(day, int(named.get(_BUCKET, 0)))
+
+        levels = "/".join(f"{name}=*" for name in self._levels)
         paths = folders.matching(self.spark, f"{root or self.path}/{levels}")
-        return {path: date.fromisoformat(path.rpartition("=")[2]) for path in paths}
+        return {path: part_of(path) for path in paths}
 
     def _empty(self) -> DataFrame:
         return empty_table(self.spark, self.spec.schema)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daymart import schemas
+from daymart.functions.clock import naive_utc, utc_now
 from daymart.session import scratch_folder
-from daymart.sources.folders import is_complete
-from daymart.sources.notes import Note, StaleDays
+from daymart.sources.folders import is_complete, matching
+from daymart.sources.notes import Note, StaleParts
 from daymart.sources.tables import DayTable, TableSpec
 
 ARCHIVE = TableSpec(
@@ -33,6 +37,7 @@ HOURLY = TableSpec(
     day="valid_date",
     day_of="valid_at",
     order=schemas.VERSION_ORDER,
+    bucket_by=["location_name"],
     sorted_by_key=True,
 )
 MART = TableSpec(
@@ -41,6 +46,7 @@ MART = TableSpec(
     keys=schemas.DAY_KEY,
     day="valid_date",
     day_of="valid_date",
+    bucket_by=["location_name"],
 )
 AIR_READINGS = TableSpec(
     "air_quality",
@@ -49,36 +55,66 @@ AIR_READINGS = TableSpec(
     day="measured_date",
     day_of="measured_at",
     order=["ingested_at"],
+    bucket_by=["station_id"],
 )
 
 
+@dataclass(frozen=True)
+class Edition:
+    """A published result, and the instant in UTC for which it was made."""
+
+    rows: DataFrame
+    as_of: datetime
+
+
 class Warehouse:
-    """The stored tables under one root. Without a root, a new one in the shared scratch folder."""
+    """The stored tables under one root. Without a root, a new one in the shared scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    ``buckets`` is the number of hash buckets into which the keyed tables split each day. A small
+    batch then rewrites only its own. The warehouse remembers it, and it cannot be changed later.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self.buckets = self._settle_buckets(buckets)
         self.archive = self.table(ARCHIVE)
         self.run_events = self.table(RUN_EVENTS)
-        self.stale_mart_days = StaleDays(self.note("stale_mart_days"))
-        self.hourly = DayTable(spark, self.root, HOURLY, self.stale_mart_days)
+        self.stale_mart_days = StaleParts(self.note("stale_mart_days"))
+        self.hourly = self.table(HOURLY, self.stale_mart_days)
         self.mart = self.table(MART)
         self.air_readings = self.table(AIR_READINGS)
 
-    def table(self, spec: TableSpec) -> DayTable:
+    def table(self, spec: TableSpec, stale: StaleParts | None = None) -> DayTable:
         """Any other table of this warehouse."""
-        return DayTable(self.spark, self.root, spec)
+        laid_out = replace(spec, buckets=self.buckets) if spec.bucket_by else spec
+        return DayTable(self.spark, self.root, laid_out, stale)
 
     def note(self, name: str) -> Note:
         """A small value that a job remembers between its runs."""
         return Note(self.spark, f"{self.root}/notes/{name}")
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a derived result as ``published/<name>``, in place of its last edition.
+    def publish(self, name: str, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
+        """Store the next edition of a derived result, made for ``as_of``: by default, for now.
 
-        Returns the rows as read back.
+        Editions go into two folders in turn, and a note points at one only once it is complete, so
+        a failure leaves the last edition in force. Returns the rows as read back.
         """
-        return self._write(f"published/{name}", rows)
+        pointer = self.note(f"published/{name}")
+        slot = "b" if (pointer.read() or {}).get("slot") == "a" else "a"
+        stored = self._write(f"published/{name}/{slot}", rows)
+        made_for = naive_utc(as_of or utc_now()).isoformat()
+        pointer.write({"slot": slot, "as_of": made_for, "schema": stored.schema.jsonValue()})
+        return stored
+
+    def published(self, name: str) -> Edition | None:
+        """The last complete edition of a result, if there is one."""
+        if (noted := self.note(f"published/{name}").read()) is None:
+            return None
+        rows = self._read(f"published/{name}/{noted['slot']}", StructType.fromJson(noted["schema"]))
+        return Edition(rows, datetime.fromisoformat(noted["as_of"]))
 
     def holds(self, name: str) -> bool:
         """Whether ``keep`` has stored rows under this name."""
@@ -91,6 +127,16 @@ class Warehouse:
         """
         return self._read(name, rows.schema) if self.holds(name) else self._write(name, rows)
 
+    def _settle_buckets(self, asked: int | None) -> int:
+        setting = self.note("buckets")
+        present = setting.read() or 1
+        if asked in (None, present):
+            return present
+        if asked < 1 or matching(self.spark, f"{self.root}/*/*=*"):
+            raise ValueError(f"{self.root} has {present} bucket(s), and cannot be given {asked}")
+        setting.write(asked)
+        return asked
+
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
         return self._read(name, rows.schema)

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from daymart.sources import tables
+from daymart.sources.committer import UnsupportedCommitter
+from daymart.sources.parts import Part
 from daymart.sources.tables import Extent, InvalidBatch
+from daymart.sources.warehouse import Warehouse
 from tests.building import DAY, HOUR, MIDNIGHT, NOW, TODAY, day_of_hours, hour, hourly, stored_files
 from tests.comparing import assert_same_rows
 
@@ -28,15 +30,12 @@ def test_table_is_empty_before_its_first_write(warehouse):
 
 def test_merging_twice_leaves_what_merging_once_does(spark, warehouse):
     for _ in range(2):
-        assert warehouse.hourly.upsert(hourly(spark, day_of_hours() * 2)) == Extent(24, [TODAY])
+        merged = warehouse.hourly.upsert(hourly(spark, day_of_hours() * 2))
+        assert merged == Extent(24, [Part(TODAY)])
     assert_same_rows(warehouse.hourly.read(), day_of_hours())
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_upsert_replaces_whole_rows_and_touches_no_other_day(
-    spark, table, monkeypatch, broadcast_rows
-):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+def test_upsert_replaces_whole_rows_and_touches_no_other_day(spark, table):
     other_day = f"{table.path}/valid_date={TODAY - DAY}"
     before = stored_files(other_day)
     older_with_nulls = hour(MIDNIGHT, 31.5, None, None, ingested_at=NOW - DAY, run="older")
@@ -67,7 +66,7 @@ def test_empty_invalid_and_failing_batches_change_nothing(spark, table):
 
 
 def test_replace_empties_the_days_that_get_no_rows(spark, table):
-    table.replace(hourly(spark, [hour(MIDNIGHT + DAY)]), days=[TODAY])
+    table.replace(hourly(spark, [hour(MIDNIGHT + DAY)]), scope=[TODAY])
     assert_same_rows(table.read(), YESTERDAY)
     table.replace(hourly(spark, [hour()]))
     assert_same_rows(table.read(), [hour()])
@@ -101,3 +100,32 @@ def test_note_keeps_its_last_whole_edition(warehouse):
         assert note.read() == value
     Path(warehouse.root, "notes/progress/0.json").write_text("")
     assert note.read() == "last"
+
+
+def test_a_failed_publish_leaves_the_last_edition_with_its_instant(spark, warehouse):
+    assert warehouse.published("verdicts") is None
+    failing = spark.range(4).select(F.when(F.col("id") < 3, 0).otherwise(F.raise_error("task lost")))
+    for size in (1, 2, 3):
+        warehouse.publish("verdicts", spark.range(size), NOW + size * DAY)
+        with pytest.raises(Exception, match="task lost"):
+            warehouse.publish("verdicts", failing.toDF("id"), NOW)
+        edition = warehouse.published("verdicts")
+        assert (edition.rows.count(), edition.as_of) == (size, NOW + size * DAY)
+
+
+def test_a_committer_that_recovery_does_not_know_is_refused(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    with pytest.raises(UnsupportedCommitter, match="algorithm.version"):
+        Warehouse(other, str(tmp_path)).hourly.seed(hourly(other, [hour()]))
+
+
+def test_a_warehouse_remembers_its_buckets_and_refuses_others(spark, tmp_path):
+    rows = [hour(place=name) for name in "ABCDEFGH"]
+    Warehouse(spark, str(tmp_path), buckets=3).hourly.seed(hourly(spark, rows * 2))
+    table = Warehouse(spark, str(tmp_path)).hourly
+    [part] = table.upsert(hourly(spark, rows[:1])).parts
+    assert_same_rows(table.read([TODAY]), rows + rows[1:])
+    assert 0 < table.read([part]).count() < 15
+    with pytest.raises(ValueError, match="3 bucket"):
+        Warehouse(spark, str(tmp_path), buckets=4)
