@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import HOUR, floor_to, from_absolute, to_absolute, to_local
+from daymart.functions.clock import HOUR, SECOND, floor_to, from_absolute, to_absolute, to_local
 from daymart.models.daily import stage
 from daymart.models.places import with_timezone
 from daymart.operators.joins import lookup
@@ -70,6 +70,46 @@ def stop_predictions(updates: DataFrame) -> DataFrame:
     ).dropna(subset=["stop_sequence", "delay_seconds"])
 
 
+def latest_predictions(updates: DataFrame) -> DataFrame:
+    """For each trip and stop, the prediction that holds."""
+    return latest_per_key(stop_predictions(updates), STOP_KEY, PREDICTION_ORDER).drop("position")
+
+
+def live_timetable(timetable: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each scheduled call with its delay, where that comes from, and when it is ``expected_at``.
+
+    A call takes the nearest prediction at or before its stop, even if the timetable does not list
+    that stop. The expected time never falls along a trip.
+    """
+    is_call, prediction = F.col("scheduled_at").isNotNull(), F.col("prediction")
+    predictions = latest_predictions(updates).select(
+        *STOP_KEY, F.struct("stop_sequence", "delay_seconds").alias("prediction")
+    )
+    calls = timetable.where(is_call).distinct()
+    so_far = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    delay = F.coalesce(prediction["delay_seconds"], F.lit(0))
+    source = (
+        F.when(prediction.isNull(), "none")
+        .when(prediction["stop_sequence"] == F.col("stop_sequence"), "reported")
+        .otherwise("carried")
+    )
+    return (
+        calls.unionByName(predictions, allowMissingColumns=True)
+        .withColumn("prediction", F.max(prediction).over(so_far))
+        .where(is_call)
+        .select(
+            *STOP_KEY,
+            "location_name",
+            "route_name",
+            "station_id",
+            "scheduled_at",
+            delay.alias("delay_seconds"),
+            source.alias("delay_source"),
+            F.max(F.col("scheduled_at") + delay * SECOND).over(so_far).alias("expected_at"),
+        )
+    )
+
+
 def delay_by_rain(
     updates: DataFrame, locations: DataFrame, hourly: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

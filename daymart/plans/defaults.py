@@ -19,5 +19,17 @@ BACKFILL_LAST = date(2025, 10, 26)
 FORECAST_BATCH_CUTS = (datetime(2025, 10, 27),)
 AIR_BATCH_CUTS = (datetime(2025, 10, 24),)
 
+# When the mart of the audited warehouse was last built.
+MART_BUILT_AT = datetime(2025, 10, 28)
+
+# The days over which calendars are expanded.
+CALENDAR_FIRST = date(2025, 10, 14)
+CALENDAR_LAST = date(2025, 10, 31)
+
+# The batches in which a table is replayed as a stream at least, and the buckets of the scratch
+# warehouse that it goes into.
+STREAM_BATCHES = 3
+STREAM_BUCKETS = 4
+
 # Models learn from the days before this one, and are scored on the rest.
 HOLDOUT_FROM = date(2025, 10, 23)

@@ -22,7 +22,7 @@ def stream_ingest_forecasts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Ingest payloads as they land, keeping the hourly table at the newest forecast."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(forecasts.start_ingest, warehouse, data_dir, "forecast_payloads")
     return warehouse.hourly.read()
 
@@ -31,7 +31,7 @@ def stream_daily_verdicts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily facts, and so both verdicts, current while restated hours stream in."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(forecasts.start_mart_updates, warehouse, data_dir, "forecast_versions")
     return serving.all_verdicts(warehouse.mart.read())
 
@@ -40,7 +40,7 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count bad and missing values in the incoming forecast rows, by location and day of ingest."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(forecasts.start_quality_monitor, warehouse, data_dir, "forecast_versions")
     return warehouse.table(forecasts.QUALITY_MONITOR).read()
 
@@ -53,7 +53,7 @@ def stream_overdue_runs(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Alert on the runs that were opened and not closed within two minutes."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(runs.start_overdue_watch, warehouse, data_dir, "run_events")
     return alerts.overdue(warehouse.table(runs.UNCLOSED_RUNS).read(), as_of)
 
@@ -62,7 +62,7 @@ def stream_failure_incidents(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fold each source's bursts of failed runs into incidents, so that an outage alerts once."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(runs.start_incident_watch, warehouse, data_dir, "run_events")
     return warehouse.table(runs.INCIDENTS).read()
 
@@ -71,7 +71,7 @@ def stream_air_quality_hourly(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each location's hourly air quality current as late readings and corrections come."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(air.start_hourly_air, warehouse, data_dir, "air_quality_readings")
     return warehouse.table(air.AIR_HOURLY).read()
 
@@ -80,7 +80,7 @@ def stream_transit_stop_delays(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep a board of the latest predicted delay for every trip and stop."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(transit.start_stop_board, warehouse, data_dir, "transit_updates")
     return warehouse.table(transit.STOP_BOARD).read()
 
@@ -89,15 +89,20 @@ def stream_route_delay_windows(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Track each route's delay over sliding half hours, without the messages that came too late."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _warehouse(spark, warehouse_dir)
     _catch_up(transit.start_route_windows, warehouse, data_dir, "transit_updates")
     return warehouse.table(transit.ROUTE_WINDOWS).read()
 
 
+def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    return Warehouse(spark, folder, buckets=None if folder else defaults.STREAM_BUCKETS)
+
+
 def _catch_up(
     job: Callable[[Warehouse, DataFrame], StreamingQuery],
     warehouse: Warehouse,
     data_dir: str,
     table: str,
 ) -> None:
-    job(warehouse, stream_input(warehouse, data_dir, table)).awaitTermination()
+    stream = stream_input(warehouse, data_dir, table, min_batches=defaults.STREAM_BATCHES)
+    job(warehouse, stream).awaitTermination()

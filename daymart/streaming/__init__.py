@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current, and go on where they were after a stop.
 
-A restatement or correction counts at any age, so no job sets a watermark unasked. Jobs that must
-remember every row keep those rows in a table of the warehouse and recompute only the days that a
-batch touches. Jobs whose memory is about the size of their result keep it in Spark's state store.
+A restatement or correction counts at any age, so no job sets a watermark or keeps streaming state
+unasked. What a job must remember lies in a table of the warehouse, and a batch reads, rewrites and
+recomputes only the days and buckets that it touches.
 """

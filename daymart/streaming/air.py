@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymart.models.air import hourly_air, is_sound
+from daymart.operators.merge import latest_per_key
+from daymart.schemas import READING_KEY
+from daymart.session import checkpoint
 from daymart.sources.tables import TableSpec
-from daymart.sources.warehouse import Warehouse
+from daymart.sources.warehouse import AIR_READINGS, Warehouse
 from daymart.streaming.runner import start
 
+# The readings once more, in the buckets of their places. One that a correction has moved to another
+# place stays behind without a value.
+READINGS_BY_PLACE = replace(
+    AIR_READINGS,
+    name="air_quality_by_place",
+    keys=["location_name", *READING_KEY],
+    bucket_by=["location_name"],
+)
 AIR_HOURLY = TableSpec(
     "air_quality_hourly",
     """
@@ -19,6 +33,7 @@ AIR_HOURLY = TableSpec(
     keys=["location_name", "pollutant", "hour_start"],
     day="measured_date",
     day_of="hour_start",
+    bucket_by=["location_name"],
 )
 
 
@@ -26,10 +41,32 @@ def start_hourly_air(
     warehouse: Warehouse, readings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored readings and ``AIR_HOURLY`` current. A corrected value leaves no trace."""
-    current, hours = warehouse.air_readings, warehouse.table(AIR_HOURLY)
+    current = warehouse.air_readings
+    by_place, hours = warehouse.table(READINGS_BY_PLACE), warehouse.table(AIR_HOURLY)
 
     def apply_batch(batch: DataFrame) -> None:
-        days = current.merge_newest(batch).days
-        hours.replace(hourly_air(current.read(days)), days)
+        current.recover()
+        stored = current.read(current.inspect(batch).parts)
+        parts = by_place.merge_newest(checkpoint(_changes(stored, batch))).parts
+        hours.replace(hourly_air(by_place.read(parts).where(is_sound())), parts)
+        # Last, so that a repeated batch still finds the places that its readings are leaving.
+        current.merge_newest(batch)
 
     return start(warehouse, "hourly_air", readings.where(is_sound()), apply_batch, every)
+
+
+def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The newest version of each reading of a batch, for every place that a version names."""
+    place = F.col("place")
+    versions = stored.withColumn("incoming", F.lit(False)).unionByName(
+        batch.withColumn("incoming", F.lit(True))
+    )
+    involved = {"touched": F.bool_or("incoming"), "places": F.collect_set("location_name")}
+    here = {"location_name": place, "aqi": F.when(place == F.col("location_name"), F.col("aqi"))}
+    return (
+        latest_per_key(versions, READING_KEY, ["ingested_at"], **involved)
+        .where("touched")
+        .withColumn("place", F.explode("places"))
+        .withColumns(here)
+        .select(*stored.columns)
+    )

@@ -19,6 +19,7 @@ SEEN_ROWS = TableSpec(
     keys=[*schemas.HOUR_KEY, "source_run_id"],
     day="ingest_date",
     day_of="ingested_at",
+    bucket_by=["location_name"],
 )
 QUALITY_MONITOR = TableSpec(
     "quality_monitor",
@@ -29,6 +30,7 @@ QUALITY_MONITOR = TableSpec(
     keys=["location_name", "ingest_date"],
     day="ingest_date",
     day_of="ingest_date",
+    bucket_by=["location_name"],
 )
 
 
@@ -65,7 +67,7 @@ def start_quality_monitor(
     seen, monitor = warehouse.table(SEEN_ROWS), warehouse.table(QUALITY_MONITOR)
 
     def apply_batch(batch: DataFrame) -> None:
-        days = seen.append_new(batch).days
-        monitor.replace(incoming_quality(seen.read(days)), days)
+        parts = seen.append_new(batch).parts
+        monitor.replace(incoming_quality(seen.read(parts)), parts)
 
     return start(warehouse, "quality_monitor", versions, apply_batch, every)

@@ -3,38 +3,44 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daymart.session import is_local
-from daymart.sources.folders import is_complete, is_folder
+from daymart.sources.folders import is_complete, is_folder, size_of
 from daymart.sources.inputs import input_path, read_input
 from daymart.sources.warehouse import Warehouse
 
-BATCHES = 3
+BATCH_BYTES = 16 << 30
 
 
 def stream_input(
-    warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = 1,
 ) -> DataFrame:
-    """An input table as a stream that delivers its present rows in about ``batches`` batches.
+    """An input table as a stream whose batches are whole files of up to ``batch_bytes`` in all.
 
     A folder is followed in place, so files that land in it later are picked up. A table that is a
-    single file is first cut into pieces in the warehouse, once.
+    single file is first copied into the warehouse, once.
+
+    ``min_batches`` is for replaying a table that no longer grows: it lowers the size of a batch
+    until the present rows take about that many.
     """
     spark = warehouse.spark
     folder, table = input_path(data_dir, name), read_input(spark, data_dir, name)
     if not is_folder(spark, folder):
         folder = f"{warehouse.root}/feeds/{name}"
         if not is_complete(spark, folder):
-            piece_rows = math.ceil(table.count() / batches)
+            piece_rows = math.ceil(table.count() / min_batches)
             table.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    if min_batches > 1:
+        batch_bytes = min(batch_bytes, size_of(spark, folder) // min_batches + 1)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def start(
@@ -50,27 +56,10 @@ def start(
     Its progress is kept in the warehouse, beside the tables that it describes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
+        .start()
     )
-    with _state_sized_to_machine(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a query with no more state stores than there are cores.
-
-    A query opens one store per shuffle partition and commits each in every batch, even if empty.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    if is_local(spark):
-        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)

@@ -12,18 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 from daymart.functions.clock import DAY, date_of, instant
 from daymart.models.alerts import INCIDENT_GAP, failure_incidents, unclosed_runs
 from daymart.models.ledger import FAILED
+from daymart.sources.parts import Part, widened
 from daymart.sources.tables import DayTable, TableSpec
 from daymart.sources.warehouse import RUN_EVENTS, Warehouse
 from daymart.streaming.runner import start
 
-SEEN_EVENTS = replace(RUN_EVENTS, name="seen_run_events")
-SEEN_FAILURES = replace(RUN_EVENTS, name="seen_failures")
+SEEN_EVENTS = replace(RUN_EVENTS, name="seen_run_events", bucket_by=["run_id"])
+SEEN_FAILURES = replace(RUN_EVENTS, name="seen_failures", bucket_by=["source"])
 UNCLOSED_RUNS = TableSpec(
     "unclosed_runs",
     "run_id string, started_at timestamp_ntz, source string, deadline timestamp_ntz",
     keys=["run_id", "started_at"],
     day="start_date",
     day_of="started_at",
+    bucket_by=["run_id"],
 )
 INCIDENTS = TableSpec(
     "failure_incidents",
@@ -34,6 +36,7 @@ INCIDENTS = TableSpec(
     keys=["source", "first_failure_at"],
     day="start_date",
     day_of="first_failure_at",
+    bucket_by=["source"],
 )
 
 
@@ -47,11 +50,9 @@ def start_overdue_watch(
     seen, unclosed = warehouse.table(SEEN_EVENTS), warehouse.table(UNCLOSED_RUNS)
 
     def apply_batch(batch: DataFrame) -> None:
-        touched = seen.append_new(batch).days
         # A run that opens just before midnight may close just after it.
-        opened = {day - back * DAY for day in touched for back in (0, 1)}
-        closed = {day + DAY for day in opened}
-        unclosed.replace(unclosed_runs(seen.read(opened | closed)), opened)
+        opened = widened(seen.append_new(batch).parts, -DAY)
+        unclosed.replace(unclosed_runs(seen.read(widened(opened, DAY))), opened)
 
     return start(warehouse, "overdue_watch", events, apply_batch, every)
 
@@ -63,13 +64,13 @@ def start_incident_watch(
     seen, incidents = warehouse.table(SEEN_FAILURES), warehouse.table(INCIDENTS)
 
     def apply_batch(batch: DataFrame) -> None:
-        touched = seen.append_new(batch).days
+        touched = seen.append_new(batch).parts
         if not touched:
             return
-        since = _first_affected_day(incidents, min(touched))
-        days = [day for day in seen.days() if day >= since]
+        since = _first_affected_day(incidents, min(touched).day)
+        parts = {Part(day, bucket) for day in seen.days() if day >= since for _, bucket in touched}
         # The day before shows which failures continue an older incident, which is left as it is.
-        incidents.replace(failure_incidents(seen.read([since - DAY, *days])), days)
+        incidents.replace(failure_incidents(seen.read(widened(parts, -DAY))), parts)
 
     failures = events.where(F.col("status") == FAILED)
     return start(warehouse, "incident_watch", failures, apply_batch, every)

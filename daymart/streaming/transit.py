@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymart.functions.clock import DAY, date_of
-from daymart.models.transit import (
-    PREDICTION_ORDER,
-    STOP_KEY,
-    route_windows,
-    stop_predictions,
-    timely_delays,
-)
-from daymart.operators.merge import latest_per_key, upsert
+from daymart.functions.clock import DAY
+from daymart.models.transit import STOP_KEY, latest_predictions, route_windows, timely_delays
 from daymart.session import checkpoint
+from daymart.sources.parts import widened
 from daymart.sources.tables import TableSpec
 from daymart.sources.warehouse import Warehouse
 from daymart.streaming.runner import start
@@ -26,9 +19,9 @@ STOP_BOARD = TableSpec(
     trip_id bigint, stop_sequence int, location_name string, route_name string, stop_code string,
     delay_seconds int, feed_at timestamp_ntz, update_id bigint
     """,
-    keys=[*STOP_KEY, "feed_at"],
-    day="feed_date",
-    day_of="feed_at",
+    keys=STOP_KEY,
+    order=["feed_at", "update_id"],
+    bucket_by=["trip_id"],
 )
 SEEN_DELAYS = TableSpec(
     "seen_transit_delays",
@@ -39,6 +32,7 @@ SEEN_DELAYS = TableSpec(
     keys=["update_id"],
     day="feed_date",
     day_of="feed_at",
+    bucket_by=["location_name", "route_name"],
 )
 ROUTE_WINDOWS = TableSpec(
     "route_delay_windows",
@@ -49,6 +43,7 @@ ROUTE_WINDOWS = TableSpec(
     keys=["location_name", "route_name", "window_start"],
     day="window_date",
     day_of="window_start",
+    bucket_by=["location_name", "route_name"],
 )
 
 
@@ -57,19 +52,14 @@ def start_stop_board(
 ) -> StreamingQuery:
     """Keep ``STOP_BOARD`` at the latest predicted delay of every trip and stop.
 
-    The state store holds one entry per row of the board, and each batch writes those that changed.
+    The board is the stream's only memory: each batch is reduced, and merged into its buckets.
     """
     board = warehouse.table(STOP_BOARD)
-    # The row that a prediction replaces may lie on any day on which its stop was reported.
-    reported_on = F.collect_set(date_of("feed_at"))
-    latest = latest_per_key(stop_predictions(updates), STOP_KEY, PREDICTION_ORDER, days=reported_on)
 
     def apply_batch(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        days = [day for (day,) in changed.select(F.explode("days")).distinct().collect()]
-        board.replace(upsert(board.read(days), changed.select(*board.columns), STOP_KEY), days)
+        board.merge_newest(checkpoint(latest_predictions(batch)))
 
-    return start(warehouse, "stop_board", latest, apply_batch, every)
+    return start(warehouse, "stop_board", updates, apply_batch, every)
 
 
 def start_route_windows(
@@ -88,17 +78,16 @@ def start_route_windows(
     seen, windows = warehouse.table(SEEN_DELAYS), warehouse.table(ROUTE_WINDOWS)
     delays = timely_delays(updates)
 
-    def recompute_days(batch: DataFrame) -> None:
+    def recompute_parts(batch: DataFrame) -> None:
         # A window that starts just before midnight takes in updates from just after it.
-        starts = {day - back * DAY for day in seen.append_new(batch).days for back in (0, 1)}
-        ends = {day + DAY for day in starts}
-        windows.replace(route_windows(seen.read(starts | ends)), starts)
+        starts = widened(seen.append_new(batch).parts, -DAY)
+        windows.replace(route_windows(seen.read(widened(starts, DAY))), starts)
 
     def store_changes(batch: DataFrame) -> None:
         windows.upsert(checkpoint(batch))
 
     if forget_after is None:
-        return start(warehouse, "route_windows", delays, recompute_days, every)
+        return start(warehouse, "route_windows", delays, recompute_parts, every)
     recent = delays.withWatermark("reported", forget_after)
     changes = route_windows(recent.dropDuplicates(["update_id", "reported"]))
     return start(warehouse, "route_windows", changes, store_changes, every)

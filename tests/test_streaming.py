@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
@@ -10,13 +11,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daymart import cli
 from daymart.plans.catalog import named_queries
 from daymart.plans.streams import queries as streams
 from daymart.sources.tables import DayTable
+from daymart.sources.warehouse import Warehouse
 from daymart.streaming import transit
-from daymart.streaming.runner import stream_input
+from daymart.streaming.runner import start, stream_input
 from tests.awkward_tables import write_awkward_tables
-from tests.building import DAY, HOUR, MIDNIGHT, NOW, TODAY, Stopped, arrow_table, hour
+from tests.building import (
+    DAY,
+    HOUR,
+    MIDNIGHT,
+    NOW,
+    TODAY,
+    Stopped,
+    arrow_table,
+    body,
+    hour,
+    payload,
+    stored_files,
+)
 from tests.comparing import assert_matches_sql, rows_of
 
 MINUTE = timedelta(minutes=1)
@@ -37,7 +52,8 @@ def land(spark, tmp_path):
 
 
 @pytest.fixture
-def catch_up(spark, tmp_path, warehouse):
+def catch_up(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
     return lambda query: query(spark, str(tmp_path), warehouse_dir=warehouse.root)
 
 
@@ -52,7 +68,7 @@ def test_every_stream_recovers_from_a_stop_just_after_a_write(spark, tmp_path, m
         return written
 
     def stop_and_restart(name: str) -> None:
-        query, root = named_queries()[name], str(tmp_path / name)
+        query, root = named_queries()[name], Warehouse(spark, str(tmp_path / name), buckets=2).root
         with pytest.raises(StreamingQueryException, match="Stopped"):
             query(spark, str(tmp_path), warehouse_dir=root)
         assert_matches_sql(query(spark, str(tmp_path), warehouse_dir=root), name, tmp_path)
@@ -122,3 +138,57 @@ def test_route_windows_can_forget_old_state_without_losing_results(land, tmp_pat
     assert follow(1, MIDNIGHT - DAY) == follow(2, MIDNIGHT)
     windows = warehouse.table(transit.ROUTE_WINDOWS).read()
     assert rows_of(windows, "updates", "avg_delay_seconds") == [(1, 60.0)] * 6
+
+
+def test_a_correction_can_move_a_reading_to_another_place(land, catch_up):
+    land("air_quality_readings", [(1, "pm25", MIDNIGHT, "Ash", 40, NOW)])
+    catch_up(streams.stream_air_quality_hourly)
+    land("air_quality_readings", [(1, "pm25", MIDNIGHT, "Birch", 50, NOW + HOUR)])
+    land("air_quality_readings", [(1, "pm25", MIDNIGHT, "Cedar", 60, NOW - HOUR)])
+    hours = catch_up(streams.stream_air_quality_hourly)
+    assert rows_of(hours, "location_name", "aqi_max") == [("Birch", 50)]
+
+
+def test_a_batch_of_one_row_changes_one_bucket_and_keeps_no_state(spark, land, tmp_path):
+    def land_rows(numbers: range, at) -> None:
+        rows = {
+            "forecast_payloads": lambda n: payload(f"{n} {at}", body(hours=2), place=f"{n}"),
+            "forecast_versions": lambda n: hour(place=f"{n}", ingested_at=at, run=f"{at}"),
+            "run_events": lambda n: (f"{n}", f"{n}", at, "failed", 0, None),
+            "air_quality_readings": lambda n: (n, "pm25", MIDNIGHT, f"{n}", 40, at),
+            "transit_updates": lambda n: (n + 99 * at.hour, f"{n}", "1", n, at, at, [(1, "S", 9)]),
+        }
+        for table, row in rows.items():
+            land(table, list(map(row, numbers)))
+
+    def follow(name: str) -> dict[str, str]:
+        table, job = cli.STREAMS[name]
+        warehouse = Warehouse(spark, str(tmp_path / name), buckets=4)
+        query = job(warehouse, stream_input(warehouse, str(tmp_path), table))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return {path: sum_ for path, sum_ in stored_files(warehouse.root).items() if "bucket=" in path}
+
+    def buckets_by_table(paths) -> Counter:
+        return Counter(table for table, _ in {(path.split("/")[0], path.split("/")[-2]) for path in paths})
+
+    with ThreadPoolExecutor(len(cli.STREAMS)) as pool:
+        land_rows(range(20), NOW)
+        before = list(pool.map(follow, cli.STREAMS))
+        land_rows(range(1), NOW + HOUR)
+        for old, new in zip(before, pool.map(follow, cli.STREAMS), strict=True):
+            assert set(buckets_by_table(old).values()) == {4}
+            assert set(buckets_by_table(dict(old.items() ^ new.items())).values()) == {1}
+
+
+def test_batches_are_bounded_by_bytes_and_not_by_the_files_at_the_start(land, tmp_path, warehouse):
+    def batches(name: str, **size: int) -> list[int]:
+        sizes, stream = [], stream_input(warehouse, str(tmp_path), "forecast_versions", **size)
+        start(warehouse, name, stream, lambda batch: sizes.append(batch.count())).awaitTermination()
+        return sizes
+
+    for _ in range(6):
+        land("forecast_versions", [hour()])
+    assert batches("roomy") == [6]
+    assert batches("tight", batch_bytes=1) == [1] * 6
+    assert batches("replayed", min_batches=3) == [2] * 3
