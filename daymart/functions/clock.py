@@ -6,7 +6,8 @@ results around its clock changes. These functions take their place.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,3 +89,17 @@ def within(moment: str | Column, start: datetime | None, end: datetime | None) -
     """Whether a timestamp is at or after ``start`` and before ``end``. None leaves a side open."""
     after = F.lit(True) if start is None else _column(moment) >= instant(start)
     return after if end is None else after & (_column(moment) < instant(end))
+
+
+def on_days(moment: str | Column, days: Collection[date]) -> Column:
+    """Whether a timestamp falls on one of the days, with a range by which a scan can skip files."""
+    if not days:
+        return F.lit(False)
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    in_range = _column(moment).between(instant(first), instant(last))
+    return in_range & date_of(moment).isin([day.isoformat() for day in days])
+
+
+def days_around(as_of: datetime, ahead: int = 0) -> list[date]:
+    """Every date that is today somewhere at ``as_of``, or at most ``ahead`` days after that."""
+    return [naive_utc(as_of).date() + offset * DAY for offset in range(-1, ahead + 2)]

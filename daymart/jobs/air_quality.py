@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymart import schemas
-from daymart.functions.clock import MICROSECOND, within
+from daymart.functions.clock import date_of, on_days, within
 from daymart.jobs.bookkeeping import close_runs, running, with_outcome
 from daymart.models.air import is_sound
 from daymart.models.ledger import SUCCESS
+from daymart.session import checkpoint
 from daymart.settings import AIR_SOURCE
-from daymart.sources.tables import Extent
+from daymart.sources.tables import Extent, TableSpec
 from daymart.sources.warehouse import AIR_READINGS, Warehouse
 
 QUARANTINE = replace(
     AIR_READINGS, name="air_quality_quarantine", keys=[*schemas.READING_KEY, "ingested_at"]
 )
+# Every version of a reading whose increment is wholly stored, by the day of its ingest.
+LOADED = TableSpec(
+    "air_quality_loaded",
+    "station_id bigint, pollutant string, measured_at timestamp_ntz, ingested_at timestamp_ntz",
+    keys=QUARANTINE.keys,
+    day="ingest_date",
+    day_of="ingested_at",
+)
 
 
 def load_new_readings(
     warehouse: Warehouse, readings: DataFrame, until: datetime | None = None
 ) -> Extent:
-    """Load what was ingested since the last load and before ``until``: by default, all that is new.
+    """Load the rows that have not been loaded yet; with ``until``, those ingested before then.
 
-    The warehouse remembers how far it got only once an increment is stored, so a stopped load is
-    taken up again.
+    What is new is decided row by row, not by a latest time, so neither a late row nor a fast clock
+    loses anything. The warehouse keeps a digest of each ingest day, and compares rows only on days
+    whose digest has changed. It remembers an increment only once that is stored, so a stopped load
+    is taken up again.
     """
-    progress = warehouse.note("air_quality_loaded_until")
-    noted = progress.read()
-    start = datetime.fromisoformat(noted) if noted else None
-    pending = readings.where(within("ingested_at", start, until))
-    newest = pending.agg(F.max("ingested_at")).first()[0]
-    if newest is None:
-        return Extent()
-    end = newest + MICROSECOND
-    run_id = f"{AIR_SOURCE}-until-{end:%Y%m%dT%H%M%S%f}"
-    merged = load_increment(warehouse, readings.where(within("ingested_at", start, end)), run_id)
-    progress.write(end.isoformat())
+    progress, loaded = warehouse.note("air_quality_loaded_days"), warehouse.table(LOADED)
+    offered = readings.where(within("ingested_at", None, until))
+    known, digests = progress.read() or {}, _digests_by_day(offered)
+    changed = sorted(day for day, digest in digests.items() if known.get(day) != digest)
+    days = list(map(date.fromisoformat, changed))
+    increment = checkpoint(
+        offered.where(on_days("ingested_at", days))
+        .join(loaded.read(days).hint("merge"), LOADED.keys, "left_anti")
+        .select(*readings.columns)
+    )
+    merged = Extent()
+    if news := _digests_by_day(increment):
+        name = hashlib.sha256(json.dumps(news, sort_keys=True).encode()).hexdigest()[:32]
+        merged = load_increment(warehouse, increment, f"{AIR_SOURCE}-{name}")
+        loaded.append(increment)
+    progress.write(known | digests)
     return merged
 
 
@@ -57,3 +75,10 @@ def load_increment(warehouse: Warehouse, increment: DataFrame, run_id: str) -> E
         merged = warehouse.air_readings.merge_newest(received.where(is_sound()))
     close_runs(warehouse, with_outcome(run, SUCCESS, merged.rows))
     return merged
+
+
+def _digests_by_day(readings: DataFrame) -> dict[str, str]:
+    """For each day of ingest, a text that changes whenever its rows do, in whatever order."""
+    hashes = F.sum(F.xxhash64(*LOADED.keys).cast("decimal(20,0)"))
+    days = readings.groupBy(date_of("ingested_at").cast("string"))
+    return dict(days.agg(F.concat_ws(":", F.count("*"), hashes)).collect())
