@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from daymart.functions.clock import days_around
 from daymart.jobs.build import update_mart
 from daymart.jobs.ingest import Ingest, ingest
 from daymart.jobs.serve import Quality, check_quality
@@ -41,7 +42,7 @@ def refresh(
     """
     ingested = ingest(warehouse, payloads)
     recomputed = update_mart(warehouse)
-    mart = warehouse.mart.read()
-    checked = check_quality(warehouse, locations, warehouse.hourly.read(), mart, as_of)
+    checked = check_quality(warehouse, locations, warehouse.hourly.read(), as_of)
+    mart = warehouse.mart.read(days_around(as_of))
     verdicts = todays_verdicts(locations, mart, checked.gate, as_of, limits)
-    return Refresh(ingested, recomputed, checked, warehouse.publish("verdicts", verdicts))
+    return Refresh(ingested, recomputed, checked, warehouse.publish("verdicts", verdicts, as_of))

@@ -1,4 +1,4 @@
-"""Check the data, then publish what people read. Nothing is published before its gate is stored."""
+"""Check the data, then publish what people read. Nothing is served before its gate is known."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daymart.models import quality, serving
+from daymart.session import checkpoint
 from daymart.settings import DEFAULT_LIMITS, Limits
 from daymart.sources.warehouse import Warehouse
 
@@ -27,15 +28,14 @@ class Quality:
 
 
 def check_quality(
-    warehouse: Warehouse, locations: DataFrame, hourly: DataFrame, mart: DataFrame, as_of: datetime
+    warehouse: Warehouse, locations: DataFrame, hourly: DataFrame, as_of: datetime
 ) -> Quality:
     """Run every check for every location, and store the report and the gate."""
-    report = warehouse.publish(
-        "quality_report", quality.location_report(locations, hourly, mart, as_of)
-    )
-    gate = warehouse.publish("quality_gate", quality.gate(report))
-    refused = gate.where(~F.col("gate_open")).count()
-    if refused:
+    checked = quality.location_report(locations, hourly, as_of)
+    report, gates = warehouse.publish("quality_report", checked, as_of), Observation()
+    counted = quality.gate(report).observe(gates, F.count_if(~F.col("gate_open")).alias("closed"))
+    gate = warehouse.publish("quality_gate", counted, as_of)
+    if refused := gates.get["closed"]:
         log.warning("%d location(s) failed a blocking check", refused)
     return Quality(report, gate, refused)
 
@@ -49,7 +49,67 @@ def publish_brief(
     target_dates: Sequence[date] | None = None,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Run the gate, and store the brief with no verdict for a location that it refuses."""
-    gate = check_quality(warehouse, locations, hourly, mart, as_of).gate
+    """Run the gate, and store the brief with no verdict for a location that it refuses.
+
+    The gate needs all hours, but the mart only ``serving.brief_days``.
+    """
+    gate = check_quality(warehouse, locations, hourly, as_of).gate
     brief = serving.brief(locations, mart, gate, as_of, target_dates, limits)
-    return warehouse.publish("morning_brief", brief)
+    return warehouse.publish("morning_brief", brief.drop("failed_checks"), as_of)
+
+
+def answer_requests(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    requests: DataFrame,
+    as_of: datetime,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Answer each distinct ``location_name`` and ``target_date`` from the stored tables.
+
+    Nothing is rebuilt or published, and only the mart's days that are asked for are read.
+    """
+    requests = checkpoint(requests.select("location_name", "target_date").distinct())
+    days = [day for (day,) in requests.select("target_date").dropna().distinct().collect()]
+    asked = locations.join(requests, "location_name", "left_semi")
+    gate = quality.location_gate(asked, warehouse.hourly.read(), as_of)
+    return serving.requested_days(requests, warehouse.mart.read(days), gate, limits)
+
+
+def answer_request(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    place: str,
+    day: date,
+    as_of: datetime,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Like ``answer_requests`` for one place and date, reading only the rows of that place."""
+    _, mart, gate = _one_place(warehouse, locations, place, [day], as_of)
+    request = warehouse.spark.range(1).select(
+        F.lit(place).alias("location_name"), F.lit(day).alias("target_date")
+    )
+    return serving.requested_days(request, mart, gate, limits)
+
+
+def brief_of_place(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    place: str,
+    as_of: datetime,
+    target_dates: Sequence[date] | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """The brief of one place with its ``failed_checks``. No other is read, and nothing is stored."""
+    days = serving.brief_days(as_of, target_dates)
+    listed, mart, gate = _one_place(warehouse, locations, place, days, as_of)
+    return serving.brief(listed, mart, gate, as_of, target_dates, limits)
+
+
+def _one_place(
+    warehouse: Warehouse, locations: DataFrame, place: str, days: Sequence[date], as_of: datetime
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A place's row of the locations, its mart rows of some days, and its gate."""
+    tables = (locations, warehouse.mart.read(days), warehouse.hourly.read())
+    listed, mart, hourly = (rows.where(F.col("location_name") == place) for rows in tables)
+    return listed, mart, quality.location_gate(listed, hourly, as_of)

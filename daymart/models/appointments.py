@@ -20,6 +20,15 @@ def current_entries(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["entry_id"], ["updated_at"])
 
 
+def timed_appointments(entries: DataFrame, profiles: DataFrame, locations: DataFrame) -> DataFrame:
+    """The timed, uncancelled entries, with their owner's place, time zone and ``local_date``."""
+    live = ~F.col("all_day") & ~F.col("status").eqNullSafe("cancelled")
+    people = with_timezone(profiles.select("user_id", "location_name"), locations)
+    return lookup(current_entries(entries).where(live), people, ["user_id"], "inner").withColumn(
+        "local_date", date_of(to_local("starts_at"))
+    )
+
+
 def first_appointments(
     entries: DataFrame,
     profiles: DataFrame,
@@ -31,11 +40,7 @@ def first_appointments(
 
     It comes with the person's place and time zone, and that day's ``bike_answer`` if there is one.
     """
-    live = ~F.col("all_day") & ~F.col("status").eqNullSafe("cancelled")
-    people = with_timezone(profiles.select("user_id", "location_name"), locations)
-    dated = lookup(current_entries(entries).where(live), people, ["user_id"], "inner").withColumn(
-        "local_date", date_of(to_local("starts_at"))
-    )
+    dated = timed_appointments(entries, profiles, locations)
     firsts = earliest_per_key(dated, ["user_id", "local_date"], ["starts_at", "entry_id"])
     advice = mart.select(
         "location_name",

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import HOUR, instant, local_today, units_between
+from daymart.functions.clock import HOUR, date_of, days_around, instant, local_today, units_between
 from daymart.functions.rules import freshness_grade, out_of_range, range_problems
 from daymart.operators import checks
 from daymart.operators.checks import Check
@@ -29,6 +28,7 @@ from daymart.settings import (
 
 CHECK_ORDER = ("freshness", "today_present", "day_completeness", "value_ranges", "grain_unique")
 PARTIAL_DAYS_SHOWN = 3
+_COUNTS = ("today_rows", "partial_days", "bad_rows", "duplicate_keys")
 
 STAGING_MODEL, MART_MODEL = "stg_weather_hourly", "daily_conditions"
 MODEL_TESTS = {
@@ -54,10 +54,7 @@ def weather_checks(now: Column, today: Column) -> list[Check]:
     ``first_partial_days``, ``bad_rows`` and ``duplicate_keys``, where a null count means none.
     """
     age = units_between("last_ingested_at", now, HOUR)
-    today_rows, partial, bad, duplicates = [
-        F.coalesce(name, F.lit(0))
-        for name in ("today_rows", "partial_days", "bad_rows", "duplicate_keys")
-    ]
+    today_rows, partial, bad, duplicates = [F.coalesce(name, F.lit(0)) for name in _COUNTS]
     say = F.format_string
     age_text = say(f"last ingest %.1fh ago (limit {FRESHNESS_LIMIT_HOURS}h)", F.round(age, 1))
     partial_text = say("%d partial day(s): %s", partial, "first_partial_days")
@@ -86,44 +83,45 @@ def weather_checks(now: Column, today: Column) -> list[Check]:
     ]
 
 
-def location_report(
-    locations: DataFrame, hourly: DataFrame, mart: DataFrame, as_of: datetime
-) -> DataFrame:
+def location_report(locations: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
     """The five checks for each listed location, so that one place never blocks or masks another.
 
     Today is the date of ``as_of`` in the location's own time zone.
     """
-    by = ["location_name"]
-    places = locations.select(*by, local_today(as_of).alias("today"))
-    earliest = first_per_key(
-        mart.where(_is_partial()), by, ["valid_date"], PARTIAL_DAYS_SHOWN, rank="day_rank"
-    )
+    today = F.col("today")
     figures = (
-        places.join(mart, by, "left")
-        .groupBy(*by, "today")
-        .agg(*_day_counts(F.col("today")))
-        .join(earliest.groupBy(*by).agg(_first_days_text()), by, "left")
-        .join(_hour_figures(hourly, by), by, "left")
+        locations.select("location_name", local_today(as_of).alias("today"))
+        .join(_place_figures(hourly, as_of), "location_name", "left")
+        .withColumns({"today_rows": _has_day(today), "first_partial_days": _partial_days_text()})
     )
-    return checks.report(figures, weather_checks(instant(as_of), F.col("today")), by)
+    return checks.report(figures, weather_checks(instant(as_of), today), ["location_name"])
 
 
-def warehouse_report(
-    hourly: DataFrame, mart: DataFrame, as_of: datetime, timezone: str = "UTC"
-) -> DataFrame:
+def warehouse_report(hourly: DataFrame, as_of: datetime, timezone: str = "UTC") -> DataFrame:
     """The five checks once over all rows, even if there are none. Today is that of ``timezone``."""
     today = local_today(as_of, F.lit(timezone))
-    earliest = mart.where(_is_partial()).orderBy("valid_date", "location_name")
-    parts = [
-        _hour_figures(hourly, []),
-        mart.agg(*_day_counts(today)),
-        earliest.limit(PARTIAL_DAYS_SHOWN).agg(_first_days_text()),
+    totals = [
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        _earliest(F.flatten(F.collect_list("earliest_partial"))),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    figures = stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    # Two steps, so that no task gathers the earliest days of all places.
+    figures = (
+        _place_figures(hourly, as_of)
+        .withColumn("today_rows", _has_day(today))
+        .groupBy(F.xxhash64("location_name") % 4096)
+        .agg(*totals)
+        .agg(*totals)
+        .withColumn("first_partial_days", _partial_days_text())
+    )
     return checks.report(figures, weather_checks(instant(as_of), today))
 
 
+def location_gate(locations: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``gate`` of each listed location's own report."""
+    return gate(location_report(locations, hourly, as_of))
+
+
 def gate(report: DataFrame, by: Sequence[str] = ("location_name",)) -> DataFrame:
     """Whether it is safe to serve: for each location, or with ``by=[]`` for the whole report."""
     return checks.gate(report, CHECK_ORDER, by)
@@ -205,29 +203,51 @@ def duplicate_keys(hourly: DataFrame) -> DataFrame:
 
 
 def _is_partial() -> Column:
-    return F.col("hours_observed") < COMPLETE_DAY_HOURS
+    return F.col("hours_observed").between(1, COMPLETE_DAY_HOURS - 1)
 
 
-def _hour_figures(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
-    """What the checks need from the hourly table, from a single scan of it."""
-    figures = {"newest": F.max("ingested_at"), "bad_rows": F.count_if(out_of_range())}
-    days = count_copies(hourly, ["location_name"], "valid_at", **figures)
-    return days.groupBy(*by).agg(
-        F.max("newest").alias("last_ingested_at"),
-        F.sum("bad_rows").alias("bad_rows"),
-        F.sum(hours_with(at_least=2)).alias("duplicate_keys"),
+def _place_figures(hourly: DataFrame, as_of: datetime) -> DataFrame:
+    """What all five checks need to know of each place, from a single scan of its hours.
+
+    A day is in the mart if it has a plausible hour, so the mart itself need not be read.
+    """
+    day, hours = F.col("valid_date"), F.col("hours_observed")
+    of_hours = {
+        "last_ingested_at": F.max("ingested_at"),
+        "bad_rows": F.count_if(out_of_range()),
+        "hours_observed": F.count_if(TEMPERATURE_RANGE.holds("temperature_c")),
+    }
+    carried = [
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        *[F.sum(name).alias(name) for name in ("bad_rows", "duplicate_keys")],
+    ]
+    may_be_today = (hours > 0) & day.isin([near.isoformat() for near in days_around(as_of)])
+    return (
+        count_copies(hourly, ["location_name"], "valid_at", **of_hours)
+        .withColumn("duplicate_keys", hours_with(at_least=2))
+        .groupBy("location_name", date_of("first").alias("valid_date"))
+        .agg(*carried, F.sum(hours).alias("hours_observed"))
+        .groupBy("location_name")
+        .agg(
+            *carried,
+            F.collect_list(F.when(may_be_today, day)).alias("recent_days"),
+            F.count_if(_is_partial()).alias("partial_days"),
+            _earliest(F.collect_list(F.when(_is_partial(), F.struct(day, "location_name", hours)))),
+        )
     )
 
 
-def _day_counts(today: Column) -> list[Column]:
-    return [
-        F.count_if(F.col("valid_date") == today).alias("today_rows"),
-        F.count_if(_is_partial()).alias("partial_days"),
-    ]
+def _has_day(today: Column) -> Column:
+    return F.array_contains("recent_days", today).cast("long")
+
 
+def _earliest(days: Column) -> Column:
+    return F.slice(F.sort_array(days), 1, PARTIAL_DAYS_SHOWN).alias("earliest_partial")
 
-def _first_days_text() -> Column:
-    """Aggregate over the few days that are shown: 'date=hours', earliest first."""
-    label = F.concat_ws("=", "valid_date", "hours_observed").alias("label")
-    days = F.sort_array(F.collect_list(F.struct("valid_date", "location_name", label)))
-    return F.array_join(days["label"], ", ").alias("first_partial_days")
+
+def _partial_days_text() -> Column:
+    """The few days that are shown, as 'date=hours'."""
+    labels = F.transform(
+        "earliest_partial", lambda day: F.concat_ws("=", day.valid_date, day.hours_observed)
+    )
+    return F.array_join(labels, ", ")

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import local_today
+from daymart.functions.clock import days_around, local_today
 from daymart.functions.decimals import tenth_text
 from daymart.functions.rules import (
     Verdict,
@@ -112,6 +112,28 @@ def personal_answers(
     )
 
 
+def requested_days(
+    requests: DataFrame, mart: DataFrame, gate: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The facts and verdicts for each ``location_name`` and ``target_date``, if it may be served.
+
+    A refusal names its ``failed_checks``, which read 'unlisted' for a place without a gate.
+    """
+    facts = {name: F.col(name) for name in SERVED_FACTS}
+    return gated_days(requests.withColumn("valid_date", F.col("target_date")), mart, gate).select(
+        "location_name",
+        "target_date",
+        "status",
+        F.coalesce("failed_checks", F.lit("unlisted")).alias("failed_checks"),
+        *_if_served(facts | verdict_columns(daily_verdicts(limits))),
+    )
+
+
+def brief_days(as_of: datetime, target_dates: Sequence[date] | None = None) -> Sequence[date]:
+    """The days of the mart that ``brief`` may need, in whatever time zone."""
+    return days_around(as_of, BRIEF_DAYS - 1) if target_dates is None else target_dates
+
+
 def brief(
     locations: DataFrame,
     mart: DataFrame,
@@ -138,6 +160,7 @@ def brief(
         "status",
         F.concat_ws(" — ", "location_name", spelled_date).alias("heading"),
         *_if_served(content),
+        "failed_checks",
     )
 
 

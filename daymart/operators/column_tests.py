@@ -69,11 +69,13 @@ def run_tests(rows: DataFrame, tests: Sequence[ColumnTest], by: Sequence[str] =
 
 
 def run_model_tests(
-    models: Mapping[str, DataFrame], declared: Mapping[str, Sequence[ColumnTest]]
+    models: Mapping[str, DataFrame],
+    declared: Mapping[str, Sequence[ColumnTest]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Run the tests declared for each model name, and say in ``model`` whose result is whose."""
     results = [
-        run_tests(models[name], tests).select(F.lit(name).alias("model"), "*")
+        run_tests(models[name], tests, by).select(F.lit(name).alias("model"), "*")
         for name, tests in declared.items()
     ]
     return reduce(DataFrame.unionByName, results)

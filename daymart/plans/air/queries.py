@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymart.functions.clock import DAY, days_around, within
 from daymart.jobs.air_quality import load_new_readings
 from daymart.models import air, serving
 from daymart.plans import defaults
@@ -54,7 +55,11 @@ def personal_morning_answers(
     """Today's verdicts for every person: gated, and under their own weather and air limits."""
     profiles, locations = read_inputs(spark, data_dir, "user_profiles", "locations")
     gate = quality_gate(spark, data_dir, as_of=as_of)
-    return serving.personal_answers(profiles, locations, _wide_mart(spark, data_dir), gate, as_of)
+    # A local day that includes this instant lies within a day and a clock change of it.
+    recent = within("measured_at", as_of - 2 * DAY, as_of + 2 * DAY)
+    readings = _readings(spark, data_dir).where(recent)
+    mart = air.widen_mart(input_mart(spark, data_dir, days_around(as_of)), readings, locations)
+    return serving.personal_answers(profiles, locations, mart, gate, as_of)
 
 
 def hourly_weather_with_air(spark: SparkSession, data_dir: str) -> DataFrame:

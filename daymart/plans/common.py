@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daymart.functions.clock import on_days
 from daymart.jobs.build import update_mart
 from daymart.models.daily import daily_conditions
 from daymart.sources.inputs import read_input
 from daymart.sources.warehouse import Warehouse
 
 
-def input_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart of the hourly input. Spark computes only the columns that a query uses."""
-    return daily_conditions(read_input(spark, data_dir, "raw_weather_hourly"))
+def input_mart(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The daily mart of the hourly input, or of some days of it only.
+
+    Spark computes only the columns that a query uses.
+    """
+    hourly = read_input(spark, data_dir, "raw_weather_hourly")
+    return daily_conditions(hourly if days is None else hourly.where(on_days("valid_at", days)))
 
 
 def seeded_warehouse(

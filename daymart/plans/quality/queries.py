@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import date_of
-from daymart.jobs import repair, serve
+from daymart.functions.clock import date_of, within
+from daymart.jobs import build, inspection, repair, serve
 from daymart.models import daily, quality
 from daymart.operators import column_tests
 from daymart.plans import defaults
@@ -26,16 +26,14 @@ def quality_report(
 ) -> DataFrame:
     """Run and store the five quality checks of each location."""
     locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
-    warehouse, mart = Warehouse(spark, warehouse_dir), daily.daily_conditions(hourly)
-    return serve.check_quality(warehouse, locations, hourly, mart, as_of).report
+    return serve.check_quality(Warehouse(spark, warehouse_dir), locations, hourly, as_of).report
 
 
 def warehouse_quality_report(
     spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """The five quality checks, once over all locations together."""
-    hourly = read_input(spark, data_dir, "raw_weather_hourly")
-    return quality.warehouse_report(hourly, daily.daily_conditions(hourly), as_of)
+    return quality.warehouse_report(read_input(spark, data_dir, "raw_weather_hourly"), as_of)
 
 
 def quality_gate(
@@ -43,8 +41,7 @@ def quality_gate(
 ) -> DataFrame:
     """Whether each location is safe to serve, and which blocking checks it failed."""
     locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
-    report = quality.location_report(locations, hourly, daily.daily_conditions(hourly), as_of)
-    return quality.gate(report)
+    return quality.location_gate(locations, hourly, as_of)
 
 
 def warehouse_quality_gate(
@@ -99,6 +96,27 @@ def raw_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_tests.run_tests(dated, quality.HOURLY_TESTS, by=["valid_date"])
 
 
+def audit_stored_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    built_at: datetime = defaults.MART_BUILT_AT,
+) -> DataFrame:
+    """Audit the stored tables for each location: counts, faults, gaps, tests and outdated days.
+
+    A warehouse in use is only read. An empty one is first loaded from the inputs as it would stand
+    between two morning jobs: with all restatements merged, and its mart last ``built_at`` earlier.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.hourly.days():
+        hourly, versions = read_inputs(spark, data_dir, "raw_weather_hourly", "forecast_versions")
+        warehouse.hourly.seed(hourly)
+        build.merge_and_refresh(warehouse, versions.where(within("ingested_at", None, built_at)))
+        warehouse.hourly.upsert(versions.where(within("ingested_at", built_at, None)))
+    return inspection.inspect_warehouse(warehouse, read_input(spark, data_dir, "locations")).findings
+
+
 def repair_hourly_table(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

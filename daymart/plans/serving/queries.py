@@ -8,8 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daymart.functions import rules
+from daymart.functions.clock import days_around
 from daymart.jobs import refresh, serve
-from daymart.models import daily, serving
+from daymart.models import serving
+from daymart.models.appointments import timed_appointments
 from daymart.plans import defaults
 from daymart.plans.common import input_mart, seeded_warehouse
 from daymart.settings import DEFAULT_LIMITS, Limits
@@ -42,7 +44,8 @@ def morning_brief(
 ) -> DataFrame:
     """Each location's summary and verdicts in words, refused where a blocking check failed."""
     locations, hourly = read_inputs(spark, data_dir, "locations", "raw_weather_hourly")
-    warehouse, mart = Warehouse(spark, warehouse_dir), daily.daily_conditions(hourly)
+    warehouse = Warehouse(spark, warehouse_dir)
+    mart = input_mart(spark, data_dir, serving.brief_days(as_of, target_dates))
     return serve.publish_brief(warehouse, locations, hourly, mart, as_of, target_dates, limits)
 
 
@@ -51,7 +54,27 @@ def day_lookup(
 ) -> DataFrame:
     """Today's facts for every person, where today is the date in their own time zone."""
     profiles, locations = read_inputs(spark, data_dir, "user_profiles", "locations")
-    return serving.todays_facts(profiles, locations, input_mart(spark, data_dir), as_of)
+    mart = input_mart(spark, data_dir, days_around(as_of))
+    return serving.todays_facts(profiles, locations, mart, as_of)
+
+
+def serve_day_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Serve each place and day with an appointment from the stored tables, or say why not.
+
+    A warehouse in use is only read. An empty one is first loaded from the hourly input.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.hourly.days():
+        seeded_warehouse(spark, data_dir, warehouse.root, with_mart=True)
+    tables = read_inputs(spark, data_dir, "calendar_entries", "user_profiles", "locations")
+    requests = timed_appointments(*tables).withColumnRenamed("local_date", "target_date")
+    return serve.answer_requests(warehouse, tables[-1], requests, as_of)
 
 
 def bike_verdicts(

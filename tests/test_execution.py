@@ -15,6 +15,8 @@ from daymart.operators.merge import first_per_key
 from daymart.plans.catalog import named_queries
 from daymart.plans.common import input_mart
 from daymart.sources.inputs import read_input
+from daymart.sources.tables import DayTable
+from daymart.sources.warehouse import Warehouse
 from tests.building import MIDNIGHT, day_of_hours, hour, hourly
 
 ITERATIVE = {"climate_clusters", "nearest_open_location", "bad_weather_regions"}
@@ -26,7 +28,9 @@ def sample(data_root) -> str:
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(spark, capsys):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+
     def explain(rows: DataFrame) -> str:
         capsys.readouterr()
         rows.explain()
@@ -49,6 +53,51 @@ def test_filters_and_columns_reach_the_scan(spark, sample, plan):
     assert "wind_speed_kmh" not in text and "source_run_id" not in text
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan) -> dict[str, str]:
+    """The plan of each result that is published and of each write to a table, by its name."""
+    plans, publish, write = {}, Warehouse.publish, DayTable._write
+
+    def explain_publish(warehouse, name, rows, *args):
+        plans[name] = plan(rows)
+        return publish(warehouse, name, rows, *args)
+
+    def explain_write(table, rows, *args, **options):
+        plans[table.spec.name] = plan(rows)
+        return write(table, rows, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "publish", explain_publish)
+    monkeypatch.setattr(DayTable, "_write", explain_write)
+    return plans
+
+
+def test_all_five_checks_share_one_scan_of_the_hours(spark, sample, plan, written_plans):
+    queries = named_queries()
+    queries["quality_report"](spark, sample)
+    plans = [plan(queries[name](spark, sample)) for name in ("warehouse_quality_report", "quality_gate")]
+    for text in (*plans, written_plans["quality_report"]):
+        assert len(re.findall(r"FileScan[^\n]*valid_at", text)) == 1
+
+
+def test_serving_scans_only_the_days_around_its_instant(spark, sample, plan, written_plans):
+    queries = named_queries()
+    queries["morning_brief"](spark, sample)
+    plans = [plan(queries[name](spark, sample)) for name in ("day_lookup", "personal_morning_answers")]
+    for text in (*plans, written_plans["morning_brief"]):
+        assert text.count("GreaterThanOrEqual(valid_at,2025-10-27T00:00), LessThanOrEqual(") == 1
+    assert "GreaterThanOrEqual(measured_at" in plans[1]
+    queries["daily_refresh"](spark, sample)
+    assert re.search(r"InMemoryFileIndex\(3 paths\)[^\n]*daily_conditions", written_plans["verdicts"])
+
+
+def test_an_ingest_shuffles_stored_rows_once_and_bodies_no_further(spark, sample, written_plans):
+    named_queries()["ingest_forecasts"](spark, sample)
+    merge = written_plans["raw_weather_hourly"]
+    above_stored_rows = merge.partition("FileScan")[0]
+    assert (above_stored_rows.count("Exchange"), merge.count("Join")) == (1, 0)
+    assert "Exchange" not in written_plans["payload_archive"]
+
+
 def test_a_body_gets_its_typed_read_only_once(spark, sample, plan):
     runs = payloads.parse_runs(read_input(spark, sample, "forecast_payloads"))
     text = plan(payloads.hourly_rows(runs))

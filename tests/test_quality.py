@@ -7,7 +7,6 @@ from datetime import timedelta
 import pytest
 
 from daymart.models import quality
-from daymart.models.daily import daily_conditions
 from daymart.operators.column_tests import AcceptedRange, NotNull, UniqueCombination, run_tests
 from daymart.settings import Bounds
 from tests.building import DAY, HOUR, MIDNIGHT, NOW, day_of_hours, frame, hour, hourly, places
@@ -28,6 +27,7 @@ CASES = {
     "yesterday only": (day_of_hours(MIDNIGHT - DAY), "today_present"),
     "still yesterday there": (day_of_hours(MIDNIGHT - DAY), "none"),
     "20 hours": (day_of_hours(hours=20), "none"),
+    "off the hour": (day_of_hours(hours=10) + day_of_hours(MIDNIGHT + TICK, 10), "none"),
     "19 hours": (day_of_hours(hours=19), "none"),
     "many partial days": ([hour(MIDNIGHT - n * DAY) for n in range(5)], "none"),
     "old fault": ([*day_of_hours(), hour(LONG_AGO, None)], "value_ranges"),
@@ -48,7 +48,7 @@ def tables(spark):
 @pytest.fixture(scope="module")
 def report(tables):
     locations, hours = tables
-    return quality.location_report(locations, hours, daily_conditions(hours), NOW).cache()
+    return quality.location_report(locations, hours, NOW).cache()
 
 
 def test_each_gate_depends_only_on_its_own_place(report):
@@ -65,6 +65,7 @@ def test_details_explain_each_result(report):
     assert found["no data", "freshness"] == ("FAIL", "no data at all")
     assert found["still yesterday there", "today_present"] == ("PASS", "1 row(s) for 2025-10-27")
     assert found["20 hours", "day_completeness"] == ("PASS", "all days complete")
+    assert found["off the hour", "day_completeness"] == ("PASS", "all days complete")
     assert found["19 hours", "day_completeness"] == ("WARN", "1 partial day(s): 2025-10-28=19")
     assert found["many partial days", "day_completeness"][1] == (
         "5 partial day(s): 2025-10-24=1, 2025-10-25=1, 2025-10-26=1"
@@ -88,7 +89,7 @@ def test_freshness_levels_change_only_after_their_limits(tables):
 )
 def test_one_gate_for_the_whole_warehouse(spark, rows, expected):
     hours = hourly(spark, rows)
-    report = quality.warehouse_report(hours, daily_conditions(hours), NOW)
+    report = quality.warehouse_report(hours, NOW)
     assert rows_of(quality.gate(report, by=[])) == [expected]
 
 

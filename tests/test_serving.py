@@ -63,8 +63,8 @@ def brief(spark):
     locations = places(spark, Ash="UTC", Closed="UTC", Unchecked="UTC")
     names = ("Ash", "Closed", "Unchecked")
     rows = [row for name in names for row in day_of_hours(place=name, wind=40.0)]
-    gates = [("Ash", True), ("Closed", False)]
-    gate = frame(spark, "location_name string, gate_open boolean", gates)
+    gates = [("Ash", True, "none"), ("Closed", False, "freshness")]
+    gate = frame(spark, "location_name string, gate_open boolean, failed_checks string", gates)
     mart = daily_conditions(hourly(spark, rows))
     return lambda dates=None: serving.brief(locations, mart, gate, NOW, dates)
 
@@ -80,10 +80,11 @@ def test_brief_gives_a_summary_and_both_verdicts(brief):
         "NO   bike to work?          gusts to 40.0 km/h",
         True,
         "YES  run outside?           15.0°C, 10% rain",
+        "none",
     )
 
 
 def test_refusal_comes_before_a_missing_day_and_neither_gets_a_verdict(brief):
     days = rows_of(brief([date(1999, 1, 1), TODAY, TODAY + 90 * DAY]))
     assert [day[2] for day in days] == ["missing", "ok", "missing"] + ["refused"] * 6
-    assert {day[4:] for day in days if day[2] != "ok"} == {(None,) * 5}
+    assert {day[4:-1] for day in days if day[2] != "ok"} == {(None,) * 5}
