@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import utc_now
-from daymart.jobs import audit, build, fetch, ingest, refresh, repair, replay, serve
-from daymart.jobs.calendars import import_calendars
+from daymart.jobs import audit, build, calendars, fetch, ingest, refresh, repair, replay, serve
+from daymart.jobs.inspection import inspect_warehouse
 from daymart.models.payloads import parse_runs, parse_runs_mended
+from daymart.models.serving import brief_days
 from daymart.plans.catalog import named_queries
 from daymart.session import build_session
 from daymart.settings import WEATHER_SOURCE
+from daymart.sources.calendar_export import read_export_files
 from daymart.sources.forecast_service import HttpTransport
 from daymart.sources.inputs import read_input
 from daymart.sources.warehouse import Warehouse
 from daymart.streaming import air, forecasts, runs, transit
-from daymart.streaming.runner import stream_input
+from daymart.streaming.runner import BATCH_BYTES, stream_input
 
 # Not 1 or 2, so that a scheduler can tell this from a crash and from a wrong command line.
 NEEDS_ATTENTION = 3
@@ -69,6 +71,12 @@ def _resume(args: Namespace) -> bool:
     return outcomes.where(F.col("outcome") == "failed").isEmpty()
 
 
+def _create(args: Namespace) -> bool:
+    """Start an empty warehouse whose tables split each day into hash buckets."""
+    Warehouse(build_session(), args.warehouse, args.buckets)
+    return True
+
+
 def _adopt(args: Namespace) -> bool:
     """Start a new warehouse from the hourly table among the inputs."""
     _warehouse(args).hourly.seed(_input(args, "raw_weather_hourly"))
@@ -83,32 +91,48 @@ def _build(args: Namespace) -> bool:
 
 def _check(args: Namespace) -> bool:
     """Run the quality checks, and show some of those that did not pass."""
-    warehouse = _warehouse(args)
-    hourly, mart = warehouse.hourly.read(), warehouse.mart.read()
-    checked = serve.check_quality(warehouse, _input(args, "locations"), hourly, mart, args.as_of)
+    warehouse, locations = _warehouse(args), _input(args, "locations")
+    checked = serve.check_quality(warehouse, locations, warehouse.hourly.read(), args.as_of)
     findings = checked.report.where(~F.col("passed"))
     findings.select("status", "check_name", "detail", "location_name").show(truncate=70)
     return not checked.refused_locations
 
 
 def _brief(args: Namespace) -> bool:
-    """Publish every location's brief, and print that of one."""
-    warehouse = _warehouse(args)
-    hourly, mart = warehouse.hourly.read(), warehouse.mart.read()
-    locations = _input(args, "locations")
-    brief = serve.publish_brief(warehouse, locations, hourly, mart, args.as_of, args.dates)
+    """Publish every location's brief, or only print that of one."""
+    warehouse, locations = _warehouse(args), _input(args, "locations")
     if args.location is None:
+        mart = warehouse.mart.read(brief_days(args.as_of, args.dates))
+        tables = (locations, warehouse.hourly.read(), mart)
+        brief = serve.publish_brief(warehouse, *tables, args.as_of, args.dates)
         return brief.where(F.col("status") == "refused").isEmpty()
-    days = brief.where(F.col("location_name") == args.location).orderBy("target_date").collect()
-    excuses = {"refused": "No verdict: a blocking check failed.", "missing": "No forecast yet."}
+
+    brief = serve.brief_of_place(warehouse, locations, args.location, args.as_of, args.dates)
+    days = sorted(brief.collect())
     for day in days:
-        lines = [day.summary, day.bike_line, day.run_line] if day.summary else [excuses[day.status]]
-        print(day.heading, *lines, sep="\n  ", end="\n\n")
+        lines = {
+            "ok": [day.summary, day.bike_line, day.run_line],
+            "missing": ["No forecast yet."],
+            "refused": [f"No verdict: a blocking check failed ({day.failed_checks})."],
+        }
+        print(day.heading, *lines[day.status], sep="\n  ", end="\n\n")
     if not days:
         print(f"{args.location!r} is not a listed location.")
     return bool(days) and days[0].status == "ok"
 
 
+def _inspect(args: Namespace) -> bool:
+    """Audit the stored tables without changing them, and show some rows behind each fault."""
+    done = inspect_warehouse(_warehouse(args), _input(args, "locations"), args.expect_rows)
+    totals = done.findings.agg(*[F.sum(name).alias(name) for name in done.details]).first()
+    for name, rows in done.details.items():
+        if totals[name]:
+            print(f"{name}: {totals[name]}")
+            rows.show(truncate=40)
+    print(f"{done.stored_rows} hourly row(s); the audit {'passed' if done.passed else 'FAILED'}")
+    return done.passed
+
+
 def _replay(args: Namespace) -> bool:
     """Replace the hourly table by what the archive alone gives, and rebuild the mart."""
     warehouse = _warehouse(args)
@@ -143,15 +167,22 @@ def _follow(args: Namespace) -> bool:
     """Run a streaming job on an input folder, until it has caught up or until it is stopped."""
     table, job = STREAMS[args.stream]
     warehouse = _warehouse(args)
-    job(warehouse, stream_input(warehouse, args.data, table), args.every).awaitTermination()
+    stream = stream_input(warehouse, args.data, table, args.batch_bytes)
+    job(warehouse, stream, args.every).awaitTermination()
     return True
 
 
 def _calendars(args: Namespace) -> bool:
-    """Expand a folder of calendar exports into single entries over a range of days."""
+    """Load calendar exports, and expand the calendars into single entries over a range of days."""
+    warehouse = _warehouse(args)
+    if args.folder is None:
+        exports = _input(args, "calendar_exports")
+    else:
+        exports = read_export_files(warehouse.spark, args.folder)
+    unreadable = calendars.load_exports(warehouse, exports)
     people = [_input(args, "user_profiles"), _input(args, "locations")]
-    done = import_calendars(_warehouse(args), args.folder, *people, args.first, args.last)
-    return done.rejected.isEmpty()
+    done = calendars.expand_calendars(warehouse, *people, args.first, args.last)
+    return not unreadable and done.rejected.isEmpty()
 
 
 def _query(args: Namespace) -> bool:
@@ -214,6 +245,7 @@ def _parser() -> ArgumentParser:
         _refresh: [data, store, now, *loading],
         _ingest: [data, store, now, *loading],
         _resume: [data, store, now, *loading],
+        _create: [store, option("--buckets", type=int, required=True, help="buckets per day")],
         _adopt: [data, store],
         _build: [store],
         _check: [data, store, now],
@@ -224,6 +256,7 @@ def _parser() -> ArgumentParser:
             option("--location", help="the location whose brief is printed"),
             option("--dates", type=day, nargs="+", help="by default, today and two more"),
         ],
+        _inspect: [data, store, option("--expect-rows", type=int, help="hourly rows in all")],
         _replay: [store, option("--mended", action="store_true", help="use the mended parser")],
         _backfill: [store, *days],
         _repair: [store],
@@ -233,8 +266,9 @@ def _parser() -> ArgumentParser:
             data,
             store,
             option("--every", help="keep polling at this interval, such as '30 seconds'"),
+            option("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch at most"),
         ],
-        _calendars: [option("folder"), *days, data, store],
+        _calendars: [*days, data, store, option("--folder", help="read .ics files, not the table")],
         _query: [
             option("name", choices=named_queries(), metavar="name"),
             data,

@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 WEEKDAYS = ["MO", "TU", "WE", "TH", "FR", "SA", "SU"]
 
 _WEEKDAY = f"({'|'.join(WEEKDAYS)})"
-_POSITIVE = r"[1-9]\d{0,4}"
-_SIGNED = rf"-?{_POSITIVE}"
+_POSITIVE = r"0*[1-9]\d*"
+_ONE_TO_12 = "(0?[1-9]|1[0-2])"
+_ONE_TO_31 = r"(0?[1-9]|[12]\d|3[01])"
+_ONE_TO_53 = r"(0?[1-9]|[1-4]\d|5[0-3])"
+_ONE_TO_366 = r"(0?0?[1-9]|0?[1-9]\d|[12]\d\d|3[0-5]\d|36[0-6])"
+
+# More periods than any calendar has, and few enough for dates to be computed.
+_ENDLESS = 4_000_000
+
+
+def _list_of(item: str) -> str:
+    return f"{item}(,{item})*"
+
 
 # The parts that are understood, and the form of their values. Finer frequencies than a day are not.
 RULE_PARTS = {
@@ -22,25 +33,35 @@ RULE_PARTS = {
     "COUNT": _POSITIVE,
     "UNTIL": r"\d{8}(T\d{6}Z?)?",
     "WKST": _WEEKDAY,
-    "BYDAY": f"(({_SIGNED})?{_WEEKDAY}(,|$))+",
-    "BYMONTH": f"({_POSITIVE}(,|$))+",
-    "BYMONTHDAY": f"({_SIGNED}(,|$))+",
-    "BYYEARDAY": f"({_SIGNED}(,|$))+",
-    "BYSETPOS": f"({_SIGNED}(,|$))+",
+    "BYDAY": _list_of(f"([+-]?{_ONE_TO_53})?{_WEEKDAY}"),
+    "BYMONTH": _list_of(_ONE_TO_12),
+    "BYMONTHDAY": _list_of(f"[+-]?{_ONE_TO_31}"),
+    "BYYEARDAY": _list_of(f"[+-]?{_ONE_TO_366}"),
+    "BYSETPOS": _list_of(f"[+-]?{_ONE_TO_366}"),
 }
+# What no rule may hold together.
+_EXCLUSIVE = [
+    ("COUNT=", "UNTIL="),
+    ("FREQ=(DAILY|WEEKLY)", r"BYDAY=[^;]*\d"),
+    ("FREQ=WEEKLY", "BYMONTHDAY="),
+    ("FREQ=(?!YEARLY)", "BYYEARDAY="),
+    ("BYSETPOS=", "^(?!.*BY(?!SETPOS))"),
+]
 
 
 def parse_rule(text: Column) -> Column:
-    """The parts of a rule; null if there is no rule or it is not wholly understood."""
-    plain = F.upper(F.replace(text, F.lit("+")))
-    parts = F.array_remove(F.split(plain, ";"), "")
+    """The parts of a rule; null if there is no rule, or it is invalid or not wholly understood."""
+    upper = F.upper(text)
+    parts = F.array_remove(F.split(upper, ";"), "")
     known = "|".join(f"{name}=({form})" for name, form in RULE_PARTS.items())
     names = F.transform(parts, lambda part: F.substring_index(part, "=", 1))
     understood = (
         F.forall(parts, lambda part: part.rlike(f"^({known})$"))
         & F.array_contains(names, "FREQ")
         & (F.array_distinct(names) == names)
+        & ~upper.rlike("|".join(f"^(?=.*{one})(?=.*{other})" for one, other in _EXCLUSIVE))
     )
+    plain = F.regexp_replace(upper, r"\+0*|(?<=[=,-])(?<!UNTIL=)0+", "")
     values = [
         F.regexp_substr(plain, F.lit(f"(?<={name}=)[^;]+")).alias(name) for name in RULE_PARTS
     ]
@@ -52,8 +73,9 @@ def rule_days(rule: Column, start: Column, first: Column, last: Column) -> Colum
 
     The start is always the first day. UNTIL is left to the caller, who knows the time of day.
     """
-    interval = F.coalesce(rule["INTERVAL"].cast("int"), F.lit(1))
-    count = rule["COUNT"].cast("int")
+    stated_interval = F.coalesce(rule["INTERVAL"].cast("double"), F.lit(1))
+    interval = F.least(stated_interval, F.lit(_ENDLESS)).cast("int")
+    count = rule["COUNT"].cast("double")
 
     def turn(day: Column) -> Column:
         turns_since_start = F.floor(_periods_until(rule, start, day) / interval)

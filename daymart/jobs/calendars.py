@@ -1,40 +1,90 @@
-"""Import a folder of calendar exports as single calendar entries."""
+"""Load calendar exports as a source, and expand the stored calendars into single entries."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from daymart import schemas
+from daymart.jobs.bookkeeping import close_runs, running
 from daymart.models.calendars import expand_events
+from daymart.models.ledger import FAILED, SUCCESS
 from daymart.session import checkpoint
-from daymart.sources.calendar_export import read_calendar_events
+from daymart.settings import CALENDAR_SOURCE
+from daymart.sources.calendar_export import EVENT, parse_exports
+from daymart.sources.tables import TableSpec
 from daymart.sources.warehouse import Warehouse
 
+EXPORT_ARCHIVE = TableSpec(
+    "calendar_archive",
+    schemas.INPUTS["calendar_exports"],
+    keys=["export_id"],
+    day="export_date",
+    day_of="exported_at",
+)
+# One row per person, so that a calendar is replaced as a whole, even by one without events.
+CALENDARS = TableSpec(
+    "calendars",
+    f"user_id bigint, exported_at timestamp_ntz, export_id bigint, events array<{EVENT}>",
+    keys=["user_id"],
+    order=["exported_at", "export_id"],
+    bucket_by=["user_id"],
+)
+
 
 @dataclass(frozen=True)
-class CalendarImport:
+class Expansion:
     """The stored entries, and the stored events that could not be used, each with its problem."""
 
     entries: DataFrame
     rejected: DataFrame
 
 
-def import_calendars(
-    warehouse: Warehouse,
-    folder: str,
-    profiles: DataFrame,
-    locations: DataFrame,
-    first: date,
-    last: date,
-) -> CalendarImport:
-    """Expand the exports over a range of days. An event that cannot be used stops no other."""
-    events = checkpoint(read_calendar_events(warehouse.spark, folder))
+def load_exports(warehouse: Warehouse, exports: DataFrame) -> int:
+    """Archive the exports, and keep each person's newest readable one as their calendar.
+
+    Every export is a run in the ledger. Exports may come in any order, or twice. Returns how many
+    were unreadable.
+    """
+    archive, events, counts = warehouse.table(EXPORT_ARCHIVE), F.col("events"), Observation()
+    run = {
+        "run_id": F.format_string(f"{CALENDAR_SOURCE}-%d", "export_id"),
+        "source": F.lit(CALENDAR_SOURCE),
+    }
+    batch = checkpoint(archive.mark_new(exports, archive.inspect(exports).parts)).withColumns(run)
+    with running(warehouse, batch):
+        archive.append(batch.where("is_new"))
+        unreadable = F.count_if(events.isNull()).alias("unreadable")
+        parsed = checkpoint(parse_exports(batch).observe(counts, unreadable))
+        warehouse.table(CALENDARS).merge_newest(parsed.where(events.isNotNull()))
+    outcome = {
+        "status": F.when(events.isNull(), FAILED).otherwise(SUCCESS),
+        "rows_written": F.coalesce(F.array_size(events), F.lit(0)),
+        "message": F.when(events.isNull(), "the body is not one whole calendar"),
+    }
+    close_runs(warehouse, parsed.withColumns(outcome))
+    return counts.get["unreadable"]
+
+
+def stored_events(warehouse: Warehouse) -> DataFrame:
+    """One row per event of each stored calendar, with its ``position`` there, counted from 1."""
+    calendars = warehouse.table(CALENDARS).read()
+    events = calendars.select("user_id", "export_id", F.posexplode("events").alias("index", "event"))
+    return events.select("user_id", (F.col("index") + 1).alias("position"), "export_id", "event.*")
+
+
+def expand_calendars(
+    warehouse: Warehouse, profiles: DataFrame, locations: DataFrame, first: date, last: date
+) -> Expansion:
+    """Expand the stored calendars over a range of days. An unusable event stops no other."""
+    problem = F.coalesce("problem", F.when(F.col("and_later"), "unsupported_range"))
+    events = stored_events(warehouse).withColumn("problem", problem)
     unusable = events.where(F.col("problem").isNotNull()).select("user_id", "uid", "problem")
     entries = expand_events(events, profiles, locations, first, last)
-    return CalendarImport(
+    return Expansion(
         warehouse.publish("calendar_entries", entries),
         warehouse.publish("rejected_calendar_events", unusable),
     )

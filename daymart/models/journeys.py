@@ -1,8 +1,11 @@
 """The latest departure by transit that still reaches an appointment, under live delays.
 
-The search runs backwards from the destination, one ride at a time, in the manner of RAPTOR
-(Delling, Pajor and Werneck, 2012). Every step is a join, and serves all searches at once. A search
-meets only the trips that call at its stations shortly before its deadline.
+The search runs backwards from the appointment, one ride at a time, in the manner of RAPTOR
+(Delling, Pajor and Werneck, 2012). Every step is a join, and serves all searches at once. No limit
+is set on waiting, on a journey's length or on its changes. Two exact rules keep the work small:
+
+* A trip is of no use once a later one with the same stops, nowhere earlier, also arrives in time.
+* A way is dropped if it starts too early to beat the best journey that its search already has.
 """
 
 from __future__ import annotations
@@ -10,142 +13,173 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import HOUR, MINUTE, SECOND, floor_to, to_local, whole_units_between
+from daymart.functions.clock import DAY, MINUTE, date_of, floor_to, to_local
 from daymart.models.appointments import usual_leave_time
-from daymart.models.transit import PREDICTION_ORDER, STOP_KEY, stop_predictions
 from daymart.operators.joins import lookup
-from daymart.operators.merge import earliest_per_key, latest_per_key
+from daymart.operators.merge import latest_per_key
 from daymart.session import materialize
 
 TRANSFER_TIME = timedelta(minutes=2)
-LONGEST_JOURNEY = timedelta(hours=3)
-
-# Everyone who must be at the same station by the same time shares one search.
-_SEARCH = ("location_name", "destination", "arrive_by")
+DEFAULT_WALK_MINUTES = 10
 
+# Trips are compared with this many that follow them in the same week. Any others are simply kept.
+_RIVALS = 3
+_WEEK = 7 * DAY
 
-def expected_calls(timetable: DataFrame, updates: DataFrame) -> DataFrame:
-    """When each trip is ``expected_at`` each ``station``, by its timetable and the live feed.
 
-    A stop without a prediction inherits the delay of the one before, and time never runs backwards
-    along a trip.
-    """
-    predictions = stop_predictions(updates).select(*STOP_KEY, "delay_seconds", *PREDICTION_ORDER)
-    delays = latest_per_key(predictions, STOP_KEY, PREDICTION_ORDER)
-    so_far = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    delay = F.coalesce(F.last("delay_seconds", ignorenulls=True).over(so_far), F.lit(0))
+def walks(stations: DataFrame, owner: str, default_minutes: int = DEFAULT_WALK_MINUTES) -> DataFrame:
+    """For each ``owner``, a map of ``walks`` from station to minutes. Odd minutes take a default."""
+    stated = F.col("walk_minutes")
     return (
-        timetable.join(delays, list(STOP_KEY), "left")
-        .withColumn("expected_at", F.col("scheduled_at") + delay * SECOND)
-        .withColumn("expected_at", F.max("expected_at").over(so_far))
-        .select("location_name", *STOP_KEY, "route_name", "station", "expected_at")
+        stations.groupBy(owner, "station_id")
+        .agg(F.min(F.when(stated >= 0, stated).otherwise(default_minutes)).alias("minutes"))
+        .groupBy(owner)
+        .agg(F.map_from_entries(F.collect_list(F.struct("station_id", "minutes"))).alias("walks"))
     )
 
 
-def latest_departures(
-    searches: DataFrame,
-    calls: DataFrame,
-    transfer_time: timedelta = TRANSFER_TIME,
-    longest_journey: timedelta = LONGEST_JOURNEY,
+def latest_journeys(
+    searches: DataFrame, calls: DataFrame, transfer_time: timedelta = TRANSFER_TIME
 ) -> DataFrame:
-    """For each search, the latest way to its ``destination`` from every ``station`` that has one.
+    """The journey that leaves home last, for each search that has one.
 
-    A way ``departs_at`` no more than ``longest_journey`` before ``arrive_by`` and may change
-    vehicles any number of times. Of equally late ways, that with the fewest ``rides`` wins.
+    A search is an ``entry_id`` that ``starts_at`` a time, with ``walks`` ``from_home`` and
+    ``to_entry``. ``calls`` is a live timetable. A journey has ``leave_at``; ``departs_at``, when it
+    is at its first station; ``arrives_at``, at the appointment; and its ``legs``, of which it has
+    none if both walks meet at one station.
     """
-    calls = materialize(calls.withColumn("hour", floor_to("expected_at", HOUR)))
-    already_there = {
-        "station": F.col("destination"),
-        "ready_by": F.col("arrive_by"),
-        "arrives_at": F.lit(None).cast("timestamp_ntz"),
-        "legs": F.array().cast("array<string>"),
-    }
-    goals = searches.select(*_SEARCH).distinct().withColumns(already_there)
-    ways = None
-    for rides in count(1):
-        found = _one_ride_back(goals, calls, longest_journey).withColumn("rides", F.lit(rides))
-        known = found if ways is None else ways.unionByName(found)
-        ways = materialize(earliest_per_key(known, [*_SEARCH, "station"], ["lead", "rides"]))
-        improved = ways.where(F.col("rides") == rides)
-        if improved.isEmpty():
-            break
-        goals = improved.withColumn("ready_by", F.col("departs_at") - transfer_time)
-    return ways.drop("lead")
-
-
-def _one_ride_back(goals: DataFrame, calls: DataFrame, longest_journey: timedelta) -> DataFrame:
-    """Every boarding of a trip that reaches one of the goal stations by its ``ready_by``."""
-    at, earliest = F.col("expected_at"), F.col("arrive_by") - longest_journey
-    hours = F.sequence(F.lit(0), whole_units_between(floor_to(earliest, HOUR), "ready_by", HOUR))
-    waiting = (
-        goals.where(F.col("ready_by") >= earliest)
-        .withColumn("hour", F.explode(hours))
-        .withColumn("hour", floor_to(earliest, HOUR) + F.col("hour") * HOUR)
-    )
-    exits = (
-        lookup(waiting, calls, ["location_name", "station", "hour"], "inner")
-        .where(at.between(earliest, F.col("ready_by")))
-        .select(
-            *_SEARCH,
-            "trip_id",
-            F.col("stop_sequence").alias("exit_sequence"),
-            F.col("station").alias("exit_station"),
-            F.coalesce("arrives_at", at).alias("arrives_at"),
-            "legs",
-        )
-    )
-    # A trip's furthest useful exit serves all boardings that a nearer one would.
-    furthest = latest_per_key(exits, [*_SEARCH, "trip_id"], ["exit_sequence"])
-    route = F.coalesce("route_name", F.lit("?"))
-    leg = F.format_string("%s from %s to %s", route, "station", "exit_station")
-    return (
-        lookup(furthest, calls, ["location_name", "trip_id"], "inner")
-        .where((F.col("stop_sequence") < F.col("exit_sequence")) & (at >= earliest))
-        .where(F.col("station") != F.col("destination"))
-        .select(
-            *_SEARCH,
-            "station",
-            (F.col("arrive_by") - at).alias("lead"),
-            at.alias("departs_at"),
-            "arrives_at",
-            F.array_prepend("legs", leg).alias("legs"),
-        )
+    exits = materialize(_exits(calls))
+    homes = searches.select("entry_id", "from_home")
+    found = searches.select("*", F.explode("to_entry").alias("station_id", "walk")).select(
+        "entry_id",
+        "station_id",
+        (F.col("starts_at") - F.col("walk") * MINUTE).alias("departs_at"),
+        F.col("starts_at").alias("arrives_at"),
+        F.array().cast("array<string>").alias("legs"),
     )
+    for rides in count():
+        ways = materialize(_promising(found, homes, rides))
+        frontier = ways.where("is_open")
+        if frontier.isEmpty():
+            break
+        ready_by = F.col("departs_at") - transfer_time * min(rides, 1)
+        further = _one_ride_back(frontier.withColumn("ready_by", ready_by), exits)
+        found = ways.select(*found.columns).unionByName(further)
+    return ways.where("is_best").select("entry_id", "leave_at", "departs_at", "arrives_at", "legs")
 
 
-def transit_leave_by(appointments: DataFrame, commutes: DataFrame, calls: DataFrame) -> DataFrame:
+def transit_leave_by(
+    appointments: DataFrame, home_stations: DataFrame, entry_stations: DataFrame, calls: DataFrame
+) -> DataFrame:
     """When to leave by transit, for each first appointment of a day that is unfit for biking.
 
-    ``commutes`` gives an ``entry_id`` its ``station`` near home and its ``destination``, with the
-    ``minutes_to_station`` and ``minutes_from_destination`` on foot. If the ``plan`` is not
-    'transit' but 'no_stations' or 'no_connection', the entry's own travel time is used.
+    The ``plan`` is 'transit', or 'walk' if going on foot by way of a station is no slower. If it is
+    'no_stations' or 'no_connection', the entry's own travel time is used.
     """
-    trips = (
-        appointments.where(~F.col("bike_answer"))
-        .join(commutes, "entry_id", "left")
-        .withColumn("arrive_by", F.col("starts_at") - F.col("minutes_from_destination") * MINUTE)
-    )
-    trips = materialize(trips)
-    has_stations = F.coalesce(F.col("station") != F.col("destination"), F.lit(False))
-    ways = latest_departures(trips.where(has_stations), calls)
-    leave_at = F.col("departs_at") - F.col("minutes_to_station") * MINUTE
+    from_home = walks(home_stations, "user_id").withColumnRenamed("walks", "from_home")
+    to_entry = walks(entry_stations, "entry_id").withColumnRenamed("walks", "to_entry")
+    unfit = appointments.where(~F.col("bike_answer"))
+    trips = materialize(lookup(unfit, from_home, ["user_id"]).join(to_entry, "entry_id", "left"))
+    has_stations = F.col("from_home").isNotNull() & F.col("to_entry").isNotNull()
+    rides = F.array_size("legs")
     plan = (
         F.when(~has_stations, "no_stations")
-        .when(F.col("departs_at").isNull(), "no_connection")
+        .when(rides.isNull(), "no_connection")
+        .when(rides == 0, "walk")
         .otherwise("transit")
     )
-    return lookup(trips, ways, [*_SEARCH, "station"]).select(
+    return trips.join(latest_journeys(trips.where(has_stations), calls), "entry_id", "left").select(
         "user_id",
         "local_date",
         "entry_id",
         to_local("starts_at").alias("starts_at_local"),
         plan.alias("plan"),
-        to_local(F.coalesce(leave_at, usual_leave_time())).alias("leave_by_local"),
-        to_local("departs_at").alias("departs_at_local"),
+        to_local(F.coalesce("leave_at", usual_leave_time())).alias("leave_by_local"),
+        F.when(rides > 0, to_local("departs_at")).alias("departs_at_local"),
         to_local("arrives_at").alias("arrives_at_local"),
-        (F.col("rides") - 1).alias("transfers"),
-        F.array_join("legs", ", then ").alias("itinerary"),
+        F.when(rides > 0, rides - 1).alias("transfers"),
+        F.when(rides > 0, F.array_join("legs", ", then ")).alias("itinerary"),
+    )
+
+
+def _exits(calls: DataFrame) -> DataFrame:
+    """Each call as a place to get off, with its trip's earlier ``boardings``.
+
+    It is the best choice among like trips only until ``outdone_at``, and is listed under each
+    ``day`` up to then. One that stays a choice for longer than a week is listed once, under no day.
+    """
+    stop = F.struct("stop_sequence", "station_id", "expected_at")
+    stops, at, outdone_at = F.col("stops"), F.col("exit_at"), F.col("outdone_at")
+    times = stops["expected_at"]
+    alike = Window.partitionBy(stops["station_id"], floor_to(times[0], _WEEK))
+    rivals = [F.lead(times, n + 1).over(alike.orderBy(times, "trip_id")) for n in range(_RIVALS)]
+
+    def nowhere_earlier(rival: Column) -> Column:
+        return F.array_min(F.zip_with(rival, times, lambda theirs, ours: theirs >= ours))
+
+    days = F.when(outdone_at - at <= _WEEK, F.sequence(date_of(at), date_of(outdone_at)))
+    return (
+        calls.groupBy("trip_id")
+        .agg(F.min("route_name").alias("route"), F.sort_array(F.collect_list(stop)).alias("stops"))
+        .withColumn("rivals", F.array(*rivals))
+        .withColumn("better", F.get(F.filter("rivals", nowhere_earlier), 0))
+        .select("route", stops, "better", F.posexplode(stops).alias("position", "exit"))
+        .select(
+            "exit.station_id",
+            F.col("exit.expected_at").alias("exit_at"),
+            F.get("better", F.col("position")).alias("outdone_at"),
+            "route",
+            F.slice(stops, 1, F.col("position")).alias("boardings"),
+        )
+        .where((F.size("boardings") > 0) & ~outdone_at.eqNullSafe(at))
+        .withColumn("day", F.explode_outer(days))
+    )
+
+
+def _one_ride_back(goals: DataFrame, exits: DataFrame) -> DataFrame:
+    """Every boarding of the last trips that reach one of the goal stations by its ``ready_by``."""
+    ready_by, at = F.col("ready_by"), F.col("exit_at")
+    waiting = goals.withColumn("day", F.explode(F.array(date_of(ready_by), F.lit(None))))
+    route = F.coalesce("route", F.lit("?"))
+    leg = F.format_string("%s from %d to %d", route, "boarding.station_id", "station_id")
+    # Only the last ride of a journey decides how early it arrives.
+    early = F.when(F.size("legs") == 0, ready_by - at).otherwise(timedelta())
+    return (
+        lookup(waiting, exits, ["station_id", "day"], "inner")
+        .where((at <= ready_by) & F.coalesce(F.col("outdone_at") > ready_by, F.lit(True)))
+        .withColumn("boarding", F.explode("boardings"))
+        .select(
+            "entry_id",
+            "boarding.station_id",
+            F.col("boarding.expected_at").alias("departs_at"),
+            (F.col("arrives_at") - early).alias("arrives_at"),
+            F.array_prepend("legs", leg).alias("legs"),
+        )
+    )
+
+
+def _promising(found: DataFrame, homes: DataFrame, rides: int) -> DataFrame:
+    """The latest way from each station, as far as it can still matter to its search.
+
+    ``is_best`` marks a search's best journey so far, and ``is_open`` the new ways, those of so many
+    ``rides``, that might lead to a better one. A search with none of these keeps only its best.
+    """
+    search, departs_at = Window.partitionBy("entry_id"), F.col("departs_at")
+    ranked = found.withColumn("ease", -F.size("legs"))
+    latest = latest_per_key(ranked, ["entry_id", "station_id"], ["departs_at", "ease"])
+    walk = F.try_element_at("from_home", "station_id")
+    at_best = departs_at - F.array_min(F.map_values("from_home")) * MINUTE
+    place = F.row_number().over(search.orderBy(F.desc("leave_at"), F.desc("ease"), "station_id"))
+    return (
+        latest.join(homes, "entry_id")
+        .withColumn("leave_at", departs_at - walk * MINUTE)
+        .withColumn("is_best", walk.isNotNull() & (place == 1))
+        .withColumn("may_win", F.coalesce(at_best > F.max("leave_at").over(search), F.lit(True)))
+        .withColumn("is_open", F.col("may_win") & (F.size("legs") == rides))
+        .withColumn("is_needed", F.col("may_win") & F.bool_or("is_open").over(search))
+        .where(F.col("is_best") | F.col("is_needed"))
+        .select(*found.columns, "leave_at", "is_best", "is_open")
     )

@@ -17,6 +17,7 @@ AREAS = (
     "diagnostics",
     "restatements",
     "decisions",
+    "commutes",
     "insights",
     "air",
     "streams",

@@ -67,6 +67,13 @@ INPUTS = {
         feed_at timestamp_ntz, received_at timestamp_ntz,
         stop_updates array<struct<stop_sequence: int, stop_code: string, delay_seconds: int>>
     """,
+    "transit_timetable": """
+        trip_id bigint, stop_sequence int, location_name string, route_name string,
+        station_id bigint, scheduled_at timestamp_ntz
+    """,
+    "home_stations": "user_id bigint, station_id bigint, walk_minutes int",
+    "appointment_stations": "entry_id bigint, station_id bigint, walk_minutes int",
+    "calendar_exports": "export_id bigint, user_id bigint, exported_at timestamp_ntz, body string",
     "ride_log": """
         user_id bigint, ride_date date, biked boolean, regretted boolean, logged_at timestamp_ntz
     """,

@@ -69,4 +69,5 @@ MESSAGE_LENGTH = 500
 # Names of the sources, as they appear in the ledger and the registry.
 WEATHER_SOURCE = "weather"
 AIR_SOURCE = "air_quality"
+CALENDAR_SOURCE = "calendar"
 TRANSIT_SOURCE = "transit"

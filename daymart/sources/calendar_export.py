@@ -1,112 +1,174 @@
-"""Calendar exports: iCalendar files named ``<user_id>.ics`` or ``<user_id>_<anything>.ics``."""
+"""Calendar exports: texts in iCalendar format (RFC 5545), each with one person's whole calendar."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.functions.recurrence import parse_rule
-from daymart.sources.folders import matching
+from daymart.functions.recurrence import RULE_PARTS, parse_rule
+from daymart.session import built_once
 from daymart.sources.text_files import read_texts
 
-_NAME_AND_PARAMETERS = r'(?:[^:"\n]|"[^"\n]*")*+:'
+# A time is its wall clock, its zone (null for the owner's own) and whether it is a bare date.
+_TIME = "struct<wall: timestamp_ntz, zone: string, is_date: boolean>"
+_RULE = f"struct<{', '.join(f'`{part}`: string' for part in RULE_PARTS)}>"
+# ``replaces`` is set on an event that stands in for one occurrence of a series, and with
+# ``and_later`` for all that follow it.
+EVENT = f"""struct<
+    uid: string, title: string, status: string, sequence: int, updated_at: timestamp_ntz,
+    travel_minutes: int, start: {_TIME}, replaces: {_TIME}, and_later: boolean,
+    added: array<{_TIME}>, excluded: array<{_TIME}>, rule_text: string, rule: {_RULE},
+    until: {_TIME}, problem: string
+>"""
 
+_NAME_AND_PARAMETERS = r'^(?:[^:"]|"[^"]*")*+:'
+_IN_EVENT = "\nVCALENDAR\nVEVENT"
 
-def read_calendar_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of all exports in a folder, as ``parse_events`` gives them."""
-    owner = F.regexp_extract("path", r"/(-?\d+)(_[^/]*)?\.ics$", 1).try_cast("bigint")
-    files = read_texts(spark, matching(spark, folder), ".ics")
-    return parse_events(files.select(owner.alias("user_id"), "text"))
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files named ``<user_id>.ics`` or ``<user_id>_<anything>.ics``, as rows of exports.
 
-def parse_events(exports: DataFrame) -> DataFrame:
-    """One row for each event in the ``text`` of a ``user_id``.
-
-    A time is a struct of its ``wall`` clock, its ``zone`` (null for the owner's own) and whether it
-    ``is_date``. ``replaces`` is set on an event that stands in for one occurrence of a series.
-    ``problem`` says why an event cannot be used, and is null if it can.
+    A file counts as exported when it was last modified. Files with other names are passed over.
     """
-    unfolded = F.regexp_replace("text", r"\r?\n[ \t]|\r", "")
-    without_alarms = F.regexp_replace(unfolded, _component("VALARM"), "")
-    blocks = F.regexp_extract_all(without_alarms, F.lit(_component("VEVENT")))
-    events = exports.select("user_id", F.explode(blocks).alias("event")).select(
-        "user_id",
-        _value("UID").alias("uid"),
-        F.coalesce(_value("SEQUENCE").try_cast("int"), F.lit(0)).alias("sequence"),
-        F.get(_times("DTSTAMP"), 0)["wall"].alias("updated_at"),
-        _unescape(_value("SUMMARY")).alias("title"),
-        F.lower(_value("STATUS")).alias("status"),
-        _value("X-TRAVEL-MINUTES").try_cast("int").alias("travel_minutes"),
-        F.get(_times("DTSTART"), 0).alias("start"),
-        F.get(_times("RECURRENCE-ID"), 0).alias("replaces"),
-        _times("RDATE").alias("added"),
-        _times("EXDATE").alias("excluded"),
-        _value("RRULE").alias("rule_text"),
-        F.col("event").rlike(r"(?imd)^RECURRENCE-ID[^:\n]*;RANGE=").alias("_changes_the_rest"),
-    )
-    return (
-        events.withColumn("rule", parse_rule(F.col("rule_text")))
-        .withColumn("until", _time(F.col("rule.UNTIL"), F.col("start.zone")))
-        .withColumn("problem", _problem(exports.sparkSession))
-        .drop("_changes_the_rest")
+    owner = F.regexp_extract("path", r"^(-?\d+)(_.*)?\.ics$", 1).try_cast("bigint")
+    return read_texts(spark, folder, ".ics").where(owner.isNotNull()).select(
+        F.xxhash64("path", "modified_at", "text").alias("export_id"),
+        owner.alias("user_id"),
+        F.col("modified_at").alias("exported_at"),
+        F.col("text").alias("body"),
     )
 
 
-def _problem(spark: SparkSession) -> Column:
-    zones = spark._jvm.java.lang.String.join(",", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
-
-    def unknown_zone(time: Column) -> Column:
-        return F.find_in_set(time["zone"], F.lit(zones)) == 0
+def parse_exports(exports: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its ``events`` in their order, or by null if it is unreadable.
 
-    times = F.concat(F.array_compact(F.array("start", "replaces", "until")), "added", "excluded")
-    not_understood = F.col("rule_text").isNotNull() & F.col("rule").isNull()
-    return (
-        F.when(F.col("user_id").isNull(), "the file is not named after a person")
-        .when(F.col("uid").isNull() | F.col("start").isNull(), "UID or DTSTART is missing")
-        .when(F.exists(times, lambda time: time["wall"].isNull()), "a time cannot be read")
-        .when(F.exists(times, unknown_zone), "a time zone is not an IANA name")
-        .when(not_understood, "the recurrence rule is not supported")
-        .when(F.col("_changes_the_rest"), "a change to all later occurrences is not supported")
+    A readable body begins and ends as a VCALENDAR, and its components nest properly. An event's
+    ``problem`` is 'no_uid', 'bad_time' or 'unsupported_rule' if it cannot be used, and else null.
+    """
+    java = exports.sparkSession._jvm.java
+    zones = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+    return exports.withColumn("events", _events(zones)).drop("body")
+
+
+@built_once
+def _events(zones: str) -> Column:
+    def with_until(event: Column) -> Column:
+        return event.withField("until", _time(event["rule"]["UNTIL"], event["start"]["zone"]))
+
+    def with_problem(event: Column) -> Column:
+        return event.withField("problem", _problem(event, zones))
+
+    events = _event_texts(F.col("body"))
+    for step in (_properties, with_until, with_problem):
+        events = F.transform(events, step)
+    return events
+
+
+def _event_texts(body: Column) -> Column:
+    """The lines of each event, without those of the components inside it."""
+
+    def step(state: Column, section: Column) -> Column:
+        # A section is a BEGIN or END line and the property lines that follow it.
+        opens = F.upper(F.left(section, F.lit(1))) == "B"
+        name = F.concat(F.lit("\n"), F.upper(F.regexp_extract(section, r":([^\n]*)", 1)))
+        outer = F.left(state.path, F.length(state.path) - F.length(name))
+        path = F.when(opens, F.concat(state.path, name)).when(state.path.endswith(name), outer)
+        lines = F.concat(F.when(opens, "").otherwise(state.lines), section)
+        ends_event = ~opens & (state.path == _IN_EVENT)
+        return F.struct(
+            path.alias("path"),
+            F.when(path == _IN_EVENT, lines).otherwise(state.lines).alias("lines"),
+            F.when(ends_event, F.array_append(state.events, state.lines))
+            .otherwise(state.events)
+            .alias("events"),
+        )
+
+    unfolded = F.regexp_replace(body, r"\r?\n[ \t]|\r(?=\n|\z)", "")
+    whole = F.regexp_substr(
+        F.btrim(unfolded, F.lit("\n")), F.lit(r"(?is)^BEGIN:VCALENDAR\n(.*\n)?END:VCALENDAR\z")
+    )
+    start = F.struct(
+        F.lit("").alias("path"),
+        F.lit("").alias("lines"),
+        F.array().cast("array<string>").alias("events"),
+    )
+    sections = F.split(whole, r"(?i)(?<=\n)(?=BEGIN:|END:)")
+    return F.aggregate(sections, start, step, lambda end: F.when(end.path == "", end.events))
+
+
+def _properties(event: Column) -> Column:
+    def lines(name: str) -> Column:
+        return F.regexp_extract_all(event, F.lit(rf"(?imd)^({name}[;:].*)$"))
+
+    def value(name: str) -> Column:
+        return _content(F.get(lines(name), 0))
+
+    def time(name: str) -> Column:
+        return F.get(F.transform(lines(name), lambda line: _time(_content(line), _zone(line))), 0)
+
+    def times(name: str) -> Column:
+        return F.flatten(F.transform(lines(name), _listed_times))
+
+    sequence = F.regexp_substr(value("SEQUENCE"), F.lit(r"^[+-]?\d+\z")).try_cast("int")
+    return F.struct(
+        _unescape(value("UID")).alias("uid"),
+        _unescape(value("SUMMARY")).alias("title"),
+        F.lower(_unescape(value("STATUS"))).alias("status"),
+        F.coalesce(sequence, F.lit(0)).alias("sequence"),
+        time("DTSTAMP")["wall"].alias("updated_at"),
+        value("X-TRAVEL-MINUTES").try_cast("int").alias("travel_minutes"),
+        time("DTSTART").alias("start"),
+        time("RECURRENCE-ID").alias("replaces"),
+        event.rlike(r"(?imd)^RECURRENCE-ID[^:\n]*;RANGE=").alias("and_later"),
+        times("RDATE").alias("added"),
+        times("EXDATE").alias("excluded"),
+        value("RRULE").alias("rule_text"),
+        F.get(F.transform(F.transform(lines("RRULE"), _content), parse_rule), 0).alias("rule"),
     )
 
 
-def _component(name: str) -> str:
-    return rf"(?imsd)^BEGIN:{name}$(.*?)^END:{name}$"
-
+def _problem(event: Column, zones: str) -> Column:
+    def is_bad(time: Column) -> Column:
+        return time["wall"].isNull() | (F.find_in_set(time["zone"], F.lit(zones)) == 0)
 
-def _lines(name: str) -> Column:
-    return F.regexp_extract_all("event", F.lit(rf"(?imd)^({name}[;:].*)$"))
+    rule, start = event["rule"], event["start"]
+    single_times = F.array_compact(F.array(start, event["replaces"]))
+    times = F.concat(single_times, event["added"], event["excluded"])
+    no_such_end = event["until"].isNotNull() & event["until"]["wall"].isNull()
+    unsupported = rule.isNull() | rule["BYYEARDAY"].isNotNull() | no_such_end
+    return (
+        F.when(F.coalesce(event["uid"], F.lit("")) == "", "no_uid")
+        .when(start.isNull() | F.exists(times, is_bad), "bad_time")
+        .when(event["rule_text"].isNotNull() & unsupported, "unsupported_rule")
+    )
 
 
 def _content(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{_NAME_AND_PARAMETERS}", "")
-
-
-def _value(name: str) -> Column:
-    return _content(F.get(_lines(name), 0))
+    return F.regexp_replace(line, _NAME_AND_PARAMETERS, "")
 
 
-def _times(name: str) -> Column:
-    """All times on all lines of a property."""
+def _zone(line: Column) -> Column:
+    parameters = F.regexp_substr(line, F.lit(_NAME_AND_PARAMETERS))
+    named = F.regexp_substr(parameters, F.lit(r'(?i)(?<=;TZID)=("[^"]*"|[^;:]*)'))
+    return F.btrim(F.substr(named, F.lit(2)), F.lit('"'))
 
-    def on_line(line: Column) -> Column:
-        zone = F.nullif(F.regexp_extract(line, r'(?i);TZID="?([^;:"]+)', 1), F.lit(""))
-        return F.transform(F.split(_content(line), ","), lambda text: _time(text, zone))
 
-    return F.flatten(F.transform(_lines(name), on_line))
+def _listed_times(line: Column) -> Column:
+    """All times on a line. Of a period, the start counts."""
+    listed = F.split(_content(line), ",")
+    return F.transform(listed, lambda text: _time(F.substring_index(text, "/", 1), _zone(line)))
 
 
 def _time(text: Column, zone: Column) -> Column:
-    start_of_period = F.trim(F.substring_index(text, "/", 1))
-    stamp = F.regexp_substr(start_of_period, F.lit(r"^\d{8}(T\d{6}Z?)?$"))
-    is_date = F.length(stamp) == 8
+    form = r"^(?!0000)\d{8}(T([01]\d|2[0-3])[0-5]\d[0-5]\dZ?)?\z"
+    stamp = F.regexp_substr(F.upper(text), F.lit(form))
     spelled = F.regexp_replace(
         F.concat(stamp, F.lit("T000000")), r"^(....)(..)(..)T(..)(..)(..).*", "$1-$2-$3 $4:$5:$6"
     )
     time = F.struct(
         spelled.try_cast("timestamp_ntz").alias("wall"),
         F.when(stamp.endswith("Z"), "UTC").otherwise(zone).alias("zone"),
-        is_date.alias("is_date"),
+        (F.length(stamp) == 8).alias("is_date"),
     )
     return F.when(text.isNotNull(), time)
 

@@ -56,6 +56,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "calendar_entries": _with_copies(draw, _entries(draw), [0, 7]),
         "transit_updates": _with_copies(draw, _updates(draw), [0]),
         "ride_log": _with_copies(draw, _rides(draw), [0, 1, 4]),
+        "transit_timetable": _with_copies(draw, _timetable(draw), [0, 1]),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
@@ -188,6 +189,13 @@ def _updates(draw: random.Random) -> Iterator[tuple]:
         yield (update, draw.choice(UNRULY), route, trip, at, at + lag, listed)
 
 
+def _timetable(draw: random.Random) -> Iterator[tuple]:
+    for _ in range(400):
+        at = draw.choice([None, *[NOW + minutes * MINUTE for minutes in (0, 0, 1, 5, 9)]])
+        trip, stop, route = draw.randrange(130), draw.randrange(5), draw.choice([None, "7a"])
+        yield (trip, stop, draw.choice(UNRULY), route, draw.randrange(9), at)
+
+
 def _rides(draw: random.Random) -> Iterator[tuple]:
     answers = [True, True, False, False, None]
     for _ in range(600):

@@ -9,9 +9,11 @@ from dateutil.rrule import rrulestr
 from pyspark.sql import functions as F
 
 from daymart.functions.recurrence import parse_rule, rule_days
-from daymart.jobs.calendars import import_calendars
+from daymart.jobs.bookkeeping import stored_ledger
+from daymart.jobs.calendars import EXPORT_ARCHIVE, expand_calendars, load_exports, stored_events
+from daymart.sources.calendar_export import parse_exports, read_export_files
 from daymart.sources.warehouse import Warehouse
-from tests.building import frame, places
+from tests.building import DAY, NOW, frame, places
 from tests.comparing import rows_of
 
 RULES = [
@@ -121,7 +123,8 @@ def imported(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     first, last = date(2025, 10, 1), date(2025, 11, 30)
     locations = places(spark, Ash="Asia/Tokyo")
-    return import_calendars(warehouse, str(folder), profiles, locations, first, last)
+    assert load_exports(warehouse, read_export_files(spark, str(folder))) == 1
+    return expand_calendars(warehouse, profiles, locations, first, last)
 
 
 def test_series_keeps_its_wall_clock_time_and_honours_its_exceptions(imported):
@@ -145,7 +148,80 @@ def test_dates_and_zoneless_times_are_those_of_the_owner(imported):
 
 def test_events_that_cannot_be_used_are_set_aside(imported):
     assert dict(rows_of(imported.rejected, "uid", "problem")) == {
-        "hourly": "the recurrence rule is not supported",
-        "no such day": "a time cannot be read",
-        "unknown zone": "a time zone is not an IANA name",
+        "hourly": "unsupported_rule",
+        "no such day": "bad_time",
+        "unknown zone": "bad_time",
     }
+
+
+def calendar(*events: str) -> str:
+    blocks = [f"BEGIN:VEVENT\n{event}\nEND:VEVENT\n" for event in events]
+    return f"BEGIN:VCALENDAR\n{''.join(blocks)}END:VCALENDAR\n"
+
+
+START = "UID:u\nDTSTART:20251021T090000"
+PROBLEMS = {
+    "uid:u\ndtstart;tzid=Asia/Tokyo:20251021t090000\nrrule:freq=monthly;byday=+01tu": None,
+    f"{START}\nDTSTART:soon\nRRULE:FREQ=DAILY\nRRULE:FREQ=HOURLY": None,
+    "DTSTART:soon": "no_uid",
+    "UID:\nUID:second": "no_uid",
+    "UID:u\nRRULE:FREQ=HOURLY": "bad_time",
+    "UID:u\nDTSTART:20251021T240000": "bad_time",
+    f"{START}\nEXDATE:20251022\nEXDATE:20251023,20251032": "bad_time",
+    f"{START}\nRECURRENCE-ID;TZID=Harbour Time:20251021T090000": "bad_time",
+    **{
+        f"{START}\nRRULE:{rule}": "unsupported_rule"
+        for rule in (
+            "",
+            "FREQ=DAILY;COUNT=2;UNTIL=20251030T000000",
+            "FREQ=DAILY;UNTIL=20251332T000000",
+            "FREQ=DAILY;INTERVAL=0",
+            "FREQ=DAILY;BYHOUR=8",
+            "FREQ=WEEKLY;BYDAY=2TU",
+            "FREQ=WEEKLY;BYMONTHDAY=2",
+            "FREQ=MONTHLY;BYMONTHDAY=32",
+            "FREQ=MONTHLY;BYSETPOS=1",
+            "FREQ=YEARLY;BYMONTH=13",
+            "FREQ=YEARLY;BYYEARDAY=300",
+        )
+    },
+}
+
+
+def parsed(spark, bodies) -> list:
+    exports = frame(spark, "calendar_exports", [(n, n, NOW, text) for n, text in enumerate(bodies)])
+    return [row.events for row in sorted(parse_exports(exports).collect())]
+
+
+def test_each_event_gets_the_first_problem_that_applies(spark):
+    [events] = parsed(spark, [calendar(*PROBLEMS)])
+    assert dict(zip(PROBLEMS, [event.problem for event in events], strict=True)) == PROBLEMS
+
+
+def test_only_a_whole_and_properly_nested_calendar_is_readable(spark):
+    # Bodies that are damaged on purpose.
+    one = calendar(START)
+    damaged = [None, "", one[:-5], f"<p>\n{one}", one.replace("END:VEVENT", "END:VTODO")]
+    damaged += [calendar(f"{START}\nBEGIN:VALARM"), f"{one}END:VCALENDAR"]
+    nested = calendar("BEGIN:VALARM\nUID:alarm\nEND:VALARM\nUID: a\\,b\nSEQUENCE:1.5\nSTATUS:X")
+    *unreadable, empty, [event] = parsed(spark, [*damaged, f"\r\n{calendar().lower()}\n", nested])
+    assert unreadable == [None] * len(damaged) and empty == []
+    assert (event.uid, event.title, event.status, event.sequence) == (" a,b", None, "x", 0)
+
+
+def test_the_newest_readable_export_replaces_a_calendar_in_any_order(spark, tmp_path):
+    exports = [
+        (1, 7, NOW, calendar("UID:old", "UID:older")),
+        (2, 7, NOW, calendar("UID:new")),
+        (3, 7, NOW + DAY, "BEGIN:VCALENDAR"),
+        (4, 8, NOW + DAY, calendar()),
+        (5, 8, NOW, calendar("UID:gone")),
+    ]
+    batches = [exports[::2], exports[1::2] + exports[:1]]
+    for name, order in {"forwards": batches, "backwards": batches[::-1]}.items():
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        assert sum(load_exports(warehouse, frame(spark, "calendar_exports", b)) for b in order) == 1
+        assert rows_of(stored_events(warehouse), "user_id", "position", "uid") == [(7, 1, "new")]
+        assert rows_of(warehouse.table(EXPORT_ARCHIVE).read()) == exports
+        failed = stored_ledger(warehouse).where("status != 'success'")
+        assert rows_of(failed, "run_id", "status") == [("calendar-3", "failed")]

@@ -39,7 +39,10 @@ def test_an_old_fault_withholds_the_brief_until_it_is_repaired(run):
     assert run("adopt --data --warehouse")[0] == 0
     assert run("refresh --data --warehouse --as-of")[0] == cli.NEEDS_ATTENTION
     code, text = run(brief)
-    assert code == cli.NEEDS_ATTENTION and "a blocking check failed" in text and "bike" not in text
+    assert code == cli.NEEDS_ATTENTION and "bike" not in text
+    assert "a blocking check failed (value_ranges)" in text
+    code, text = run("inspect --data --warehouse --expect-rows 49")
+    assert code == cli.NEEDS_ATTENTION and "rain_range" in text and "missing_hours: 23" in text
 
     assert run("repair --warehouse") == (0, "1 row(s) moved into quarantine\n")
     code, text = run(brief)
@@ -53,6 +56,7 @@ def test_an_old_fault_withholds_the_brief_until_it_is_repaired(run):
 
 
 def test_streamed_payloads_can_be_backfilled_and_replayed(run):
+    assert run("create --warehouse --buckets 2")[0] == 0
     assert run("follow ingest --data --warehouse")[0] == 0
     assert run("backfill 2025-10-28 2025-10-28 --warehouse") == (0, "24 hourly row(s) backfilled\n")
     assert run("replay --warehouse")[0] == 0
@@ -67,8 +71,9 @@ def test_the_morning_steps_can_be_run_one_by_one(run):
 
 
 def test_an_unusable_calendar_event_asks_for_attention(run, tmp_path):
-    (tmp_path / "7.ics").write_text("BEGIN:VEVENT\nUID:made up, with no start\nEND:VEVENT\n")
-    code, _ = run(f"calendars {tmp_path} 2025-10-01 2025-10-31 --data --warehouse")
+    event = "BEGIN:VEVENT\nUID:made up, with no start\nEND:VEVENT"
+    (tmp_path / "7.ics").write_text(f"BEGIN:VCALENDAR\n{event}\nEND:VCALENDAR\n")
+    code, _ = run(f"calendars 2025-10-01 2025-10-31 --data --warehouse --folder {tmp_path}")
     assert code == cli.NEEDS_ATTENTION
 
 

@@ -3,89 +3,96 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 
-from daymart.models import journeys
+from daymart.models import journeys, transit
 from tests.building import MIDNIGHT, TODAY, frame
 from tests.comparing import assert_same_rows, rows_of
 
-SEARCHES = "location_name string, destination string, arrive_by timestamp_ntz"
-CALLS = "location_name string, trip_id bigint, stop_sequence int, route_name string, station string"
+MINUTE = timedelta(minutes=1)
+WALKS = "map<bigint, int>"
+SEARCHES = f"entry_id bigint, starts_at timestamp_ntz, from_home {WALKS}, to_entry {WALKS}"
+CALLS = "trip_id long, stop_sequence int, route_name string, station_id long, expected_at timestamp_ntz"
+APPOINTMENTS = """
+    user_id bigint, entry_id bigint, bike_answer boolean, local_date date, location_name string,
+    timezone string, starts_at timestamp_ntz, travel_minutes int
+"""
+HOME, HUB, WORK = 1, 2, 3
 
 
-def minute(number: int):
-    return MIDNIGHT + timedelta(minutes=number)
+def minute(number: int) -> datetime:
+    return MIDNIGHT + number * MINUTE
 
 
-def test_latest_departures_match_a_search_of_every_ride(spark):
+def latest_leave(rides: list[tuple], starts_at: datetime, from_home: dict, to_entry: dict):
+    """Try every ride, at any time, until none gives a later departure from its station."""
+    leave = {station: starts_at - walk * MINUTE for station, walk in to_entry.items()}
+    ready, before = dict(leave), None
+    while before != (before := (dict(leave), dict(ready))):
+        for start, departs, end, arrives in rides:
+            if arrives <= ready.get(end, datetime.min):
+                leave[start] = max(leave.get(start, datetime.min), departs)
+                ready[start] = max(ready.get(start, datetime.min), departs - journeys.TRANSFER_TIME)
+    options = [leave[station] - walk * MINUTE for station, walk in from_home.items() if station in leave]
+    return max(options, default=None)
+
+
+def test_latest_journeys_match_a_search_of_every_ride_without_a_horizon(spark):
     draw = random.Random(5)
+    routes = [draw.choices(range(24), k=draw.randint(1, 5)) for _ in range(16)]
     trips = []
-    for trip in range(70):
-        at, calls = draw.randrange(-120, 150), []
-        for sequence, station in enumerate(draw.choices("ABCDEFGHIJKLMN", k=draw.randint(1, 5))):
-            at += draw.randint(0, 9)
-            calls.append(("Ash", trip, sequence, "1", station, minute(at)))
+    for trip in range(200):
+        at, calls = draw.choice([0, 0, 0, -1440, -20_000]) + draw.randrange(-120, 150), []
+        for sequence, station in enumerate(draw.choice(routes)):
+            at += draw.choice([0, 2, 5, 40])
+            calls.append((trip, sequence, "1", station, minute(at)))
         trips.append(calls)
     rides = [(*on[-2:], *off[-2:]) for calls in trips for on, off in combinations(calls, 2)]
-    searches = [("Ash", station, minute(at)) for station in "ABZ" for at in (-60, 30, 145)]
 
-    expected = []
-    for search in searches:
-        _, destination, deadline = search
-        latest = {destination: deadline + journeys.TRANSFER_TIME}
-        for _ in range(20):
-            for start, departs, end, arrives in rides:
-                connects = end in latest and arrives + journeys.TRANSFER_TIME <= latest[end]
-                if connects and departs >= deadline - journeys.LONGEST_JOURNEY:
-                    latest[start] = max(departs, latest.get(start, departs))
-        expected += [(*search, *way) for way in latest.items() if way[0] != destination]
+    def walks() -> dict[int, int]:
+        return {draw.randrange(25): draw.choice([0, 1, 5, 90]) for _ in range(draw.randint(1, 3))}
 
-    ways = journeys.latest_departures(
-        frame(spark, SEARCHES, searches * 2),
-        frame(spark, f"{CALLS}, expected_at timestamp_ntz", sum(trips, [])),
-    )
-    assert_same_rows(ways.select(*ways.columns[:4], "departs_at"), expected)
-    assert ways.where("arrives_at > arrive_by or size(legs) != rides").isEmpty()
-    assert ways.where("rides > 2").count() > 0
+    searches = [(n, minute(draw.choice([-60, 30, 145, 9000])), walks(), walks()) for n in range(300)]
+    expected = [(n, leave) for n, *search in searches if (leave := latest_leave(rides, *search))]
+    found = journeys.latest_journeys(frame(spark, SEARCHES, searches), frame(spark, CALLS, sum(trips, [])))
+    assert_same_rows(found.select("entry_id", "leave_at"), expected)
+    found = found.collect()
+    assert all(way.departs_at <= way.arrives_at <= searches[way.entry_id][1] for way in found)
+    assert {0, 1, 2, 3} <= {len(way.legs) for way in found} and len(found) < len(searches)
+    assert min(way.leave_at for way in found) < minute(-19_000)
 
 
 def test_a_delay_that_breaks_a_transfer_means_leaving_earlier(spark):
     timetable = [
-        *[("Ash", 1, n, "1", s, minute(at)) for n, s, at in [(1, "Home", 460), (2, "Hub", 470)]],
-        *[("Ash", 2, n, "1", s, minute(at)) for n, s, at in [(1, "Home", 490), (2, "Hub", 500)]],
-        *[("Ash", 3, n, "2", s, minute(at)) for n, s, at in [(1, "Hub", 505), (2, "Work", 530)]],
+        *[(1, n, "Ash", "U1", s, minute(at)) for n, s, at in [(1, HOME, 460), (2, HUB, 470)]],
+        *[(2, n, "Ash", "U1", s, minute(at)) for n, s, at in [(1, HOME, 490), (2, HUB, 500)]],
+        *[(3, n, "Ash", None, s, minute(at)) for n, s, at in [(1, HUB, 505), (2, WORK, 530)]],
     ]
     reports = [
-        (1, "Ash", "1", 2, minute(480), minute(480), [(1, "Home", 0)]),
-        (2, "Ash", "1", 2, minute(485), minute(485), [(1, "Home", 240), (2, "Hub", None)]),
+        (1, "Ash", "U1", 2, minute(480), minute(480), [(1, "Home", 0)]),
+        (2, "Ash", "U1", 2, minute(485), minute(485), [(1, "Home", 240), (2, "Hub", None)]),
     ]
-    calls = journeys.expected_calls(
-        frame(spark, f"{CALLS}, scheduled_at timestamp_ntz", timetable),
-        frame(spark, "transit_updates", reports),
-    )
-    appointments = frame(
-        spark,
-        """
-        user_id bigint, entry_id bigint, bike_answer boolean, local_date date, location_name string,
-        timezone string, starts_at timestamp_ntz, travel_minutes int
-        """,
-        [
-            (n, n, answer, TODAY, "Ash", "Europe/Berlin", minute(540), None)
-            for n, answer in enumerate([False, False, False, True, None])
-        ],
-    )
-    commutes = frame(
-        spark,
-        """
-        entry_id bigint, station string, destination string,
-        minutes_to_station int, minutes_from_destination int
-        """,
-        [(0, "Home", "Work", 5, 10), (1, "Home", "Work", 5, 11), (3, "Home", "Work", 5, 10)],
+    answers = [False, False, False, True, None, False, False]
+    appointments = [
+        (n, n, answer, TODAY, "Ash", "Europe/Berlin", minute(1200 if n == 6 else 540), None)
+        for n, answer in enumerate(answers)
+    ]
+    near_entries = [(0, WORK, None), (1, WORK, 11), (3, WORK, 10), (5, HOME, -1), (6, WORK, 0)]
+    plans = journeys.transit_leave_by(
+        frame(spark, APPOINTMENTS, appointments),
+        frame(spark, "home_stations", [(n, HOME, 5) for n in range(7)] * 2),
+        frame(spark, "appointment_stations", near_entries),
+        transit.live_timetable(
+            frame(spark, "transit_timetable", timetable), frame(spark, "transit_updates", reports)
+        ),
     )
-    plans = journeys.transit_leave_by(appointments, commutes, calls)
-    assert rows_of(plans, "user_id", "plan", "leave_by_local", "transfers", "itinerary") == [
-        (0, "transit", minute(515), 1, "1 from Home to Hub, then 2 from Hub to Work"),
-        (1, "no_connection", minute(560), None, None),
-        (2, "no_stations", minute(560), None, None),
+    both_legs = "U1 from 1 to 2, then ? from 2 to 3"
+    shown = ("user_id", "plan", "leave_by_local", "arrives_at_local", "transfers", "itinerary")
+    assert rows_of(plans, *shown) == [
+        (0, "transit", minute(515), minute(600), 1, both_legs),
+        (1, "no_connection", minute(560), None, None, None),
+        (2, "no_stations", minute(560), None, None, None),
+        (5, "walk", minute(585), minute(600), None, None),
+        (6, "transit", minute(515), minute(590), 1, both_legs),
     ]

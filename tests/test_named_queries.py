@@ -24,6 +24,8 @@ ESTIMATED = {
     "regret_model",
     "verdict_flip_risk",
 }
+# These are beyond plain SQL. They are tested by hand and against brute force elsewhere.
+UNSTATED = ESTIMATED | {"expand_calendar_export", "ingest_calendar_exports", "transit_aware_leave_by"}
 # These have a column of free text, and a statement for the other columns.
 WORDED = {
     "fetch_forecasts": ("fetch_outcomes", "error"),
@@ -64,11 +66,11 @@ def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Futur
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - ESTIMATED))
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - UNSTATED))
 def test_query_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(ESTIMATED))
-def test_estimates_of_nothing_are_empty(spark, folders, name):
+@pytest.mark.parametrize("name", sorted(UNSTATED))
+def test_queries_without_a_statement_make_nothing_of_nothing(spark, folders, name):
     assert named_queries()[name](spark, str(folders["empty"])).collect() == []
