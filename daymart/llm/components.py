@@ -44,7 +44,9 @@ def _merge(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     return (
         links.withColumn("task", hash_part(tasks, "doc_id", "other"))
         .groupBy("task")
-        .applyInArrow(lambda own: _join_locally(seed, own), "doc_id long, component long, rank long")
+        .applyInArrow(
+            lambda own: _join_locally(seed, own), "doc_id long, component long, rank long"
+        )
         .groupBy("doc_id")
         .agg(F.min_by("component", "rank").alias("component"))
     )

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, through multi-probe hash tables.
 
 On unit vectors, the nearest by Euclidean distance are the nearest by cosine. The vectors are dealt
-by id into shards, so a crowd of equal vectors is spread over all tasks. Each block of queries visits
+by id into shards, so a crowd of equal vectors is spread over all tasks. A block of queries visits
 each shard, probes its tables and ranks the candidates exactly. Only the best few of each visit are
 shuffled, and candidate pairs never leave a task.
 """
@@ -149,7 +149,8 @@ def _search(family: HashFamily, k: int, queries: pa.Table, shard: pa.Table) -> p
             rows = np.flatnonzero(ids != query_ids[query])
         # Summed row by row, so that equal vectors get equal scores wherever they lie.
         products = (vectors[rows] * query_vectors[query]).sum(axis=1)
-        best_ids, scores = _best(ids[rows], products / (norms[rows] * query_norms[query]), k, enough)
+        cosines = products / (norms[rows] * query_norms[query])
+        best_ids, scores = _best(ids[rows], cosines, k, enough)
         found.append((np.full(len(scores), query_ids[query]), best_ids, scores))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], _FOUND)
 

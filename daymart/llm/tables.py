@@ -16,5 +16,5 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with the columns and types that its files have, such as those of ``SCHEMAS``."""
+    """A corpus table with the columns and types of its files, such as those of ``SCHEMAS``."""
     return spark.read.parquet(input_path(data_dir, name))

@@ -73,7 +73,8 @@ class TokenStore:
             .mapInArrow(write, _MANIFEST)
             .write.parquet(f"{self.folder}/manifest")
         )
-        totals = sorted(self._table("manifest", _MANIFEST).groupBy("writer").sum("n_tokens").collect())
+        manifest = self._table("manifest", _MANIFEST)
+        totals = sorted(manifest.groupBy("writer").sum("n_tokens").collect())
         before = accumulate((tokens for _, tokens in totals), initial=0)
         starts = [{"writer": writer, "before": next(before)} for writer, _ in totals]
         layout = pa.schema({"writer": pa.int32(), "before": pa.int64()})
@@ -81,7 +82,7 @@ class TokenStore:
         table.coalesce(1).write.parquet(f"{self.folder}/starts")
 
     def files(self) -> DataFrame:
-        """Each ``file`` with the ``start`` of its tokens, ``n_tokens``, ``doc_ids``, ``lengths``."""
+        """Each ``file`` with its ``start``, ``n_tokens``, ``doc_ids`` and their ``lengths``."""
         manifest, starts = self._table("manifest", _MANIFEST), self._table("starts", _STARTS)
         start = (F.col("before") + F.col("offset")).alias("start")
         return manifest.join(starts, "writer").select(
@@ -112,7 +113,7 @@ class TokenStore:
         start, position = F.col("start"), F.col("position")
         last = start + F.col("n_tokens") - 1
         stretches = F.sequence(F.floor(start / _STRETCH), F.floor(last / _STRETCH))
-        files = self.files().select("file", start, "n_tokens", F.explode(stretches).alias("stretch"))
+        files = self.files().drop("doc_ids", "lengths").withColumn("stretch", F.explode(stretches))
         folder = self._segments()
         asked = positions.select(position.cast("long")).distinct()
         return (

@@ -57,7 +57,8 @@ def test_random_and_odd_rows_match_brute_force(spark):
 
 def test_case_and_punctuation_hide_nothing_and_a_stock_phrase_is_clean(spark):
     disguised = "Quiz:" + QUESTION.upper().replace(" ", " -\n")
-    rows = [(1, disguised), (2, "Which of these seven rivers is it? Yes."), (3, None), (None, QUESTION)]
+    clean = "Which of these seven rivers is it? Yes."
+    rows = [(1, disguised), (2, clean), (3, None), (None, QUESTION)]
     docs, items = documents(spark, rows), benchmark(spark, [(None, QUESTION), (8, "yes")])
     assert rows_of(flag_contaminated(docs, items)) == [
         (None, False, 0, 0.0),

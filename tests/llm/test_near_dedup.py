@@ -61,7 +61,8 @@ def mixed_corpus() -> list[tuple]:
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "a b c", "É", "é"]
     for _ in range(25):
         base = prose(draw, draw.randint(40, 300))
-        texts += [base, *[edited(draw, base, draw.randint(0, 5)) for _ in range(draw.randint(0, 5))]]
+        copies = draw.randint(0, 5)
+        texts += [base, *[edited(draw, base, draw.randint(0, 5)) for _ in range(copies)]]
     crowd, link, long = prose(draw, 150), prose(draw, 100), prose(draw, 20_000)
     texts += [edited(draw, crowd, draw.randint(0, 3)) for _ in range(120)]
     texts += [link := edited(draw, link, 1) for _ in range(40)]

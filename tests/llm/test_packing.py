@@ -54,7 +54,12 @@ def test_all_tokens_are_placed_once_without_conflict_under_any_partitioning(spar
     draw = random.Random(10)
     sources = ["hot"] * 10 + [f"s{n}" for n in range(19)] + [None]
     rows = [
-        (n, int(draw.lognormvariate(4, 1)) + 1, draw.choice(sources), draw.choice([n, n, n % 7, None]))
+        (
+            n,
+            int(draw.lognormvariate(4, 1)) + 1,
+            draw.choice(sources),
+            draw.choice([n, n, n % 7, None]),
+        )
         for n in range(3000)
     ]
     rows += [rows[0], (None, 5, "hot", 1), (-1, 100_000, "hot", 1), (-2, 256, None, None)]

@@ -59,7 +59,7 @@ def test_only_thirteen_equal_words_of_an_earlier_document_go(spark):
 def test_random_and_odd_rows_match_brute_force(spark, sizes):
     draw = random.Random(2)
     pool = [prose(draw, draw.randint(5, 60)) for _ in range(120)]
-    rows = [(n, "\n".join(draw.choices(pool, k=3)) + " " + prose(draw, 20)) for n in range(-50, 100)]
+    rows = [(n, "\n".join([*draw.choices(pool, k=3), prose(draw, 20)])) for n in range(-50, 100)]
     rows += [*enumerate(ODD_TEXTS, 300), *rows[:10], (7, pool[0]), (None, " ".join(pool[:9]))]
     rows += [(n, "la " * 40 + pool[1]) for n in range(400, 480)]
     rows += [(2**62, f"{prose(draw, 40_000)} {' '.join(pool)}")]
@@ -77,7 +77,7 @@ def test_merged_sketches_keep_every_repeat_and_few_single_windows():
     shared = prose(draw, 512)
     blocks = [
         substring_dedup._Windows(
-            pa.table({"block": [n], "doc_id": [n], "text": [f"{shared} {n} {prose(draw, 30_000)}"]}),
+            pa.table({"block": [n], "doc_id": [n], "text": [f"{shared} {n} {prose(draw, 30000)}"]}),
             width=13,
             shards=1,
         )

@@ -34,7 +34,8 @@ def brute_force(url: str | None, rules: list[tuple]) -> tuple:
 
 def test_the_longest_rule_of_a_host_or_its_parents_wins(spark):
     rules = [("org", "/", "allow"), ("Example.org", "/es/", "block"), ("bad.test", None, "block")]
-    ignored = [(None, "/", "block"), ("", "/", "block"), ("org", "es", "block"), ("org", "/e", None)]
+    ignored = [(None, "/", "block"), ("", "/", "block"), ("org", "es", "block")]
+    ignored += [("org", "/e", None)]
     expected = [
         ("HTTP://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),

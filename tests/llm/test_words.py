@@ -30,7 +30,8 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 def test_shingle_sets_have_the_sizes_of_the_true_sets(texts):
     split = [words_of(ascii_lower(text or "")) for text in texts]
     sets = [
-        {tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))} - {()} for words in split
+        {tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))} - {()}
+        for words in split
     ]
     hashes, offsets = shingle_sets(Words.split(pa.array(texts, pa.string())).lower(), 3)
     assert np.diff(offsets).tolist() == list(map(len, sets))
