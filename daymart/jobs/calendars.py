@@ -72,7 +72,7 @@ def load_exports(warehouse: Warehouse, exports: DataFrame) -> int:
 def stored_events(warehouse: Warehouse) -> DataFrame:
     """One row per event of each stored calendar, with its ``position`` there, counted from 1."""
     calendars = warehouse.table(CALENDARS).read()
-    events = calendars.select("user_id", "export_id", F.posexplode("events").alias("index", "event"))
+    events = calendars.select("*", F.posexplode("events").alias("index", "event"))
     return events.select("user_id", (F.col("index") + 1).alias("position"), "export_id", "event.*")
 
 

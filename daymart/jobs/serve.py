@@ -100,7 +100,7 @@ def brief_of_place(
     target_dates: Sequence[date] | None = None,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The brief of one place with its ``failed_checks``. No other is read, and nothing is stored."""
+    """The brief of one place with its ``failed_checks``. It reads no other, and stores nothing."""
     days = serving.brief_days(as_of, target_dates)
     listed, mart, gate = _one_place(warehouse, locations, place, days, as_of)
     return serving.brief(listed, mart, gate, as_of, target_dates, limits)

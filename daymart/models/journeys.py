@@ -30,8 +30,10 @@ _RIVALS = 3
 _WEEK = 7 * DAY
 
 
-def walks(stations: DataFrame, owner: str, default_minutes: int = DEFAULT_WALK_MINUTES) -> DataFrame:
-    """For each ``owner``, a map of ``walks`` from station to minutes. Odd minutes take a default."""
+def walks(
+    stations: DataFrame, owner: str, default_minutes: int = DEFAULT_WALK_MINUTES
+) -> DataFrame:
+    """Each ``owner``'s ``walks``: a map from station to minutes, or to the default if unknown."""
     stated = F.col("walk_minutes")
     return (
         stations.groupBy(owner, "station_id")

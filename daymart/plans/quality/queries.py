@@ -114,7 +114,8 @@ def audit_stored_warehouse(
         warehouse.hourly.seed(hourly)
         build.merge_and_refresh(warehouse, versions.where(within("ingested_at", None, built_at)))
         warehouse.hourly.upsert(versions.where(within("ingested_at", built_at, None)))
-    return inspection.inspect_warehouse(warehouse, read_input(spark, data_dir, "locations")).findings
+    locations = read_input(spark, data_dir, "locations")
+    return inspection.inspect_warehouse(warehouse, locations).findings
 
 
 def repair_hourly_table(

@@ -38,7 +38,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give landed files the ``location_name`` of their run, and its whole id if that was too long."""
+    """Give landed files the ``location_name`` of their run, and its whole id if that was cut."""
     as_landed = unescape_name(escape_name(F.col("run_id"))).alias("run_id")
     known = runs.select(as_landed, F.col("run_id").alias("whole_id"), "location_name")
     joined = files.join(known, "run_id", "left")

@@ -200,7 +200,7 @@ class DayTable:
         if scope is not None:
             if not scope:
                 return Extent()
-            numbers = [(day - _NO_DAY).days * self.spec.buckets + bucket for day, bucket in replaced]
+            numbers = [(day - _NO_DAY).days * self.spec.buckets + nth for day, nth in replaced]
             rows = rows.where(self._number().isin(numbers))
         written = self._write(self._arrange(rows), "overwrite", scope)
         emptied = replaced.difference(written.parts)

@@ -38,7 +38,7 @@ def escape_name(name: Column) -> Column:
 
 
 def unescape_name(name: Column) -> Column:
-    """The inverse of ``escape_name``. A name that is shortened or wrongly escaped stays as it is."""
+    """The inverse of ``escape_name``. A shortened or wrongly escaped name stays as it is."""
     return F.when(name == _EMPTY_NAME, "").otherwise(F.coalesce(F.try_url_decode(name), name))
 
 

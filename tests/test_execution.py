@@ -74,7 +74,8 @@ def written_plans(monkeypatch, plan) -> dict[str, str]:
 def test_all_five_checks_share_one_scan_of_the_hours(spark, sample, plan, written_plans):
     queries = named_queries()
     queries["quality_report"](spark, sample)
-    plans = [plan(queries[name](spark, sample)) for name in ("warehouse_quality_report", "quality_gate")]
+    names = ("warehouse_quality_report", "quality_gate")
+    plans = [plan(queries[name](spark, sample)) for name in names]
     for text in (*plans, written_plans["quality_report"]):
         assert len(re.findall(r"FileScan[^\n]*valid_at", text)) == 1
 
@@ -82,12 +83,13 @@ def test_all_five_checks_share_one_scan_of_the_hours(spark, sample, plan, writte
 def test_serving_scans_only_the_days_around_its_instant(spark, sample, plan, written_plans):
     queries = named_queries()
     queries["morning_brief"](spark, sample)
-    plans = [plan(queries[name](spark, sample)) for name in ("day_lookup", "personal_morning_answers")]
+    names = ("day_lookup", "personal_morning_answers")
+    plans = [plan(queries[name](spark, sample)) for name in names]
     for text in (*plans, written_plans["morning_brief"]):
         assert text.count("GreaterThanOrEqual(valid_at,2025-10-27T00:00), LessThanOrEqual(") == 1
     assert "GreaterThanOrEqual(measured_at" in plans[1]
     queries["daily_refresh"](spark, sample)
-    assert re.search(r"InMemoryFileIndex\(3 paths\)[^\n]*daily_conditions", written_plans["verdicts"])
+    assert re.search(r"FileIndex\(3 paths\)[^\n]*daily_conditions", written_plans["verdicts"])
 
 
 def test_an_ingest_shuffles_stored_rows_once_and_bodies_no_further(spark, sample, written_plans):

@@ -13,7 +13,9 @@ from tests.comparing import assert_same_rows, rows_of
 MINUTE = timedelta(minutes=1)
 WALKS = "map<bigint, int>"
 SEARCHES = f"entry_id bigint, starts_at timestamp_ntz, from_home {WALKS}, to_entry {WALKS}"
-CALLS = "trip_id long, stop_sequence int, route_name string, station_id long, expected_at timestamp_ntz"
+CALLS = """
+    trip_id long, stop_sequence int, route_name string, station_id long, expected_at timestamp_ntz
+"""
 APPOINTMENTS = """
     user_id bigint, entry_id bigint, bike_answer boolean, local_date date, location_name string,
     timezone string, starts_at timestamp_ntz, travel_minutes int
@@ -34,7 +36,7 @@ def latest_leave(rides: list[tuple], starts_at: datetime, from_home: dict, to_en
             if arrives <= ready.get(end, datetime.min):
                 leave[start] = max(leave.get(start, datetime.min), departs)
                 ready[start] = max(ready.get(start, datetime.min), departs - journeys.TRANSFER_TIME)
-    options = [leave[station] - walk * MINUTE for station, walk in from_home.items() if station in leave]
+    options = [leave[home] - walk * MINUTE for home, walk in from_home.items() if home in leave]
     return max(options, default=None)
 
 
@@ -53,9 +55,11 @@ def test_latest_journeys_match_a_search_of_every_ride_without_a_horizon(spark):
     def walks() -> dict[int, int]:
         return {draw.randrange(25): draw.choice([0, 1, 5, 90]) for _ in range(draw.randint(1, 3))}
 
-    searches = [(n, minute(draw.choice([-60, 30, 145, 9000])), walks(), walks()) for n in range(300)]
+    deadlines = list(map(minute, [-60, 30, 145, 9000]))
+    searches = [(n, draw.choice(deadlines), walks(), walks()) for n in range(300)]
     expected = [(n, leave) for n, *search in searches if (leave := latest_leave(rides, *search))]
-    found = journeys.latest_journeys(frame(spark, SEARCHES, searches), frame(spark, CALLS, sum(trips, [])))
+    timetable = frame(spark, CALLS, sum(trips, []))
+    found = journeys.latest_journeys(frame(spark, SEARCHES, searches), timetable)
     assert_same_rows(found.select("entry_id", "leave_at"), expected)
     found = found.collect()
     assert all(way.departs_at <= way.arrives_at <= searches[way.entry_id][1] for way in found)

@@ -25,7 +25,11 @@ ESTIMATED = {
     "verdict_flip_risk",
 }
 # These are beyond plain SQL. They are tested by hand and against brute force elsewhere.
-UNSTATED = ESTIMATED | {"expand_calendar_export", "ingest_calendar_exports", "transit_aware_leave_by"}
+UNSTATED = ESTIMATED | {
+    "expand_calendar_export",
+    "ingest_calendar_exports",
+    "transit_aware_leave_by",
+}
 # These have a column of free text, and a statement for the other columns.
 WORDED = {
     "fetch_forecasts": ("fetch_outcomes", "error"),

@@ -97,7 +97,8 @@ def test_run_ids_of_any_length_are_landed_and_found_again(spark, tmp_path):
     write_landing(runs, str(tmp_path))
     assert (tmp_path / "weather" / str(TODAY) / f"{names[0]}.json").exists()
     found = with_runs(read_landing(spark, str(tmp_path)), runs)
-    assert rows_of(found, "run_id", "body", "location_name") == [(n, n, "Ash") for n in sorted(names)]
+    expected = [(name, name, "Ash") for name in sorted(names)]
+    assert rows_of(found, "run_id", "body", "location_name") == expected
 
 
 def test_a_cluster_must_name_its_shared_folder():

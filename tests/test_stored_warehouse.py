@@ -10,7 +10,18 @@ import pytest
 from daymart.jobs import build, serve
 from daymart.jobs.inspection import inspect_warehouse
 from daymart.sources.warehouse import Warehouse
-from tests.building import DAY, HOUR, MIDNIGHT, NOW, TODAY, day_of_hours, frame, hour, hourly, places
+from tests.building import (
+    DAY,
+    HOUR,
+    MIDNIGHT,
+    NOW,
+    TODAY,
+    day_of_hours,
+    frame,
+    hour,
+    hourly,
+    places,
+)
 from tests.comparing import rows_of
 
 
@@ -75,4 +86,5 @@ def test_a_request_gets_the_same_answer_alone_as_among_others(spark, warehouse,
 def test_the_brief_finds_its_days_in_the_outermost_zones(spark, warehouse, zone, as_of, first_day):
     build.merge_and_refresh(warehouse, hourly(spark, day_of_hours(MIDNIGHT - DAY, 5 * 24)))
     brief = serve.brief_of_place(warehouse, places(spark, Ash=zone), "Ash", as_of)
-    assert rows_of(brief, "target_date", "status") == [(first_day + n * DAY, "ok") for n in range(3)]
+    expected = [(first_day + ahead * DAY, "ok") for ahead in range(3)]
+    assert rows_of(brief, "target_date", "status") == expected

@@ -167,10 +167,12 @@ def test_a_batch_of_one_row_changes_one_bucket_and_keeps_no_state(spark, land, t
         query = job(warehouse, stream_input(warehouse, str(tmp_path), table))
         query.awaitTermination()
         assert not query.lastProgress.stateOperators
-        return {path: sum_ for path, sum_ in stored_files(warehouse.root).items() if "bucket=" in path}
+        files = stored_files(warehouse.root)
+        return {path: checksum for path, checksum in files.items() if "bucket=" in path}
 
     def buckets_by_table(paths) -> Counter:
-        return Counter(table for table, _ in {(path.split("/")[0], path.split("/")[-2]) for path in paths})
+        folders = {(path.split("/")[0], path.split("/")[-2]) for path in paths}
+        return Counter(table for table, _ in folders)
 
     with ThreadPoolExecutor(len(cli.STREAMS)) as pool:
         land_rows(range(20), NOW)

@@ -104,7 +104,8 @@ def test_note_keeps_its_last_whole_edition(warehouse):
 
 def test_a_failed_publish_leaves_the_last_edition_with_its_instant(spark, warehouse):
     assert warehouse.published("verdicts") is None
-    failing = spark.range(4).select(F.when(F.col("id") < 3, 0).otherwise(F.raise_error("task lost")))
+    last_task_fails = F.when(F.col("id") < 3, 0).otherwise(F.raise_error("task lost"))
+    failing = spark.range(4).select(last_task_fails)
     for size in (1, 2, 3):
         warehouse.publish("verdicts", spark.range(size), NOW + size * DAY)
         with pytest.raises(Exception, match="task lost"):

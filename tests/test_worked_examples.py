@@ -55,7 +55,7 @@ def update(number, trip, at, stops, home="Ash", route="1") -> tuple:
 
 def commutes(*rains: int | None, **values: object) -> list[tuple]:
     """One commute hour on each day, the last of them today."""
-    return [hour(COMMUTE - back * DAY, rain=rain, **values) for back, rain in enumerate(rains[::-1])]
+    return [hour(COMMUTE - n * DAY, rain=rain, **values) for n, rain in enumerate(rains[::-1])]
 
 
 @example
@@ -149,7 +149,7 @@ def source_health_daily():
 @example
 def source_sla_status():
     ages = {"on warn": 8, "on error": 24, "past": 24.5, "stray": -1}
-    events = [row for name, age in ages.items() for row in run(name, NOW - age * HOUR, 0, source=name)]
+    events = sum((run(name, NOW - age * HOUR, 0, source=name) for name, age in ages.items()), [])
     for name, at in (("with it", NOW - DAY), ("after it", NOW - DAY + TICK)):
         events += run(name, at, 0, "failed", source="on error")
     registry = [(name, "batch", 8, 24) for name in ("on warn", "on error", "past", "idle")]
@@ -165,7 +165,7 @@ def source_sla_status():
 @example
 def failure_causes():
     messages = ["HTTP 503 after 2.5s\nmore", "HTTP 4 after 10.25s", None, "http 1"]
-    events = [row for n, text in enumerate(messages) for row in run(f"{n}", NOW, n, "failed", 0, text)]
+    events = sum((run(f"{n}", NOW, n, "failed", 0, text) for n, text in enumerate(messages)), [])
     return {"run_events": events + run("fine", NOW, 1)}, [
         ("weather", "HTTP # after #.#s", 2, NOW, NOW + SECOND, 0.5),
         ("weather", "", 1, NOW + 2 * SECOND, NOW + 2 * SECOND, 0.25),
@@ -214,7 +214,8 @@ def gate_history():
 @example
 def forecast_as_of():
     then = datetime(2025, 10, 22, 6)
-    winner, rival = hour(temperature=None, ingested_at=then, run="b"), hour(ingested_at=then, run="a")
+    winner = hour(temperature=None, ingested_at=then, run="b")
+    rival = hour(ingested_at=then, run="a")
     later = [hour(at, ingested_at=then + TICK, run="c") for at in (MIDNIGHT, COMMUTE)]
     return {"forecast_versions": [winner, rival, rival, *later]}, [(*winner, 2)]
 
@@ -225,7 +226,8 @@ def forecast_drift_by_lead():
         return hour(MIDNIGHT, *measures, ingested_at=MIDNIGHT - (lead + 9) * HOUR, run=f"{lead}")
 
     versions = [version(-2, 10.0, 10, 5.0), version(-1, 50.0, 0, 0.0), version(-3, 999.0, 0, 0.0)]
-    versions += [version(0, 13.0, 101, None), version(5.5, 6.0, 30, -1.0), version(6, 9.0, None, 7.0)]
+    versions += [version(0, 13.0, 101, None), version(5.5, 6.0, 30, -1.0)]
+    versions += [version(6, 9.0, None, 7.0)]
     return {"locations": [place(zone="Asia/Tokyo")], "forecast_versions": versions * 2}, [
         ("Ash", 0, 2, 3.5, sqrt(12.5), 20.0, None),
         ("Ash", 6, 1, 1.0, 1.0, None, 2.0),
@@ -236,7 +238,8 @@ def forecast_drift_by_lead():
 def forecast_bias_correction():
     def version(name: str, number: int, lead: int) -> tuple:
         error = 1 + lead / 2 + (-1) ** number
-        return hour(MIDNIGHT, 20 - error, place=name, ingested_at=MIDNIGHT - lead * HOUR, run=f"{number}")
+        ingested_at = MIDNIGHT - lead * HOUR
+        return hour(MIDNIGHT, 20 - error, place=name, ingested_at=ingested_at, run=f"{number}")
 
     leads = {"Ash": [0, 0] * 10 + [6, 6] * 5, "Few": list(range(29)), "Same": [4] * 30}
     versions = [version(name, *numbered) for name in leads for numbered in enumerate(leads[name])]
@@ -283,7 +286,8 @@ def weekly_verdict_summary():
     rows += [hour(COMMUTE, 30.1, None, None, place="all"), hour(place="Unlisted")]
     monday, wide = TODAY - DAY, [("timezone", "UTC"), ("all", "all")]
     return {"locations": [place(), place("all")], "raw_weather_hourly": rows}, [
-        *[(monday - 7 * DAY, *scope, 1, 0, 0, 1, 1, 1, 0) for scope in [("location", "Ash"), *wide]],
+        (monday - 7 * DAY, "location", "Ash", 1, 0, 0, 1, 1, 1, 0),
+        *[(monday - 7 * DAY, *scope, 1, 0, 0, 1, 1, 1, 0) for scope in wide],
         (monday, "location", "Ash", 1, 1, 1, 0, 0, 0, 0),
         (monday, "location", "all", 1, 1, 0, 0, 0, 0, 1),
         *[(monday, *scope, 2, 2, 1, 0, 0, 0, 1) for scope in wide],
@@ -297,7 +301,7 @@ def advice_follow_through():
         "raw_weather_hourly": commutes(0, 0, 0, 40),
         "ride_log": [
             (1, TODAY, False, False, NOW - TICK),
-            *[(1, TODAY - n * DAY, True, regret, NOW) for n, regret in enumerate([True, False, None])],
+            *[(1, TODAY - n * DAY, True, rued, NOW) for n, rued in enumerate([True, False, None])],
             (1, TODAY - 3 * DAY, True, True, NOW - TICK),
             (1, TODAY - 3 * DAY, None, True, NOW),
             (1, TODAY + DAY, True, True, NOW),
@@ -378,7 +382,8 @@ def bike_verdicts_with_air():
 
 @example
 def stream_air_quality_hourly():
-    readings = [reading(100), reading(400, ingested_at=NOW - TICK), reading(-1, ingested_at=NOW + DAY)]
+    readings = [reading(100), reading(400, ingested_at=NOW - TICK)]
+    readings += [reading(-1, ingested_at=NOW + DAY)]
     readings += [reading(51, COMMUTE + HOUR - TICK), reading(101, COMMUTE + HOUR), reading(100)]
     return {"air_quality_readings": readings}, [
         ("Ash", "pm25", COMMUTE, 2, 1, 75.5, 100, False),
@@ -399,7 +404,7 @@ def stream_quality_monitor():
 @example
 def stream_transit_stop_delays():
     updates = [
-        update(2, 7, NOW, [(1, "A", 10), (1, None, 20), (2, "B", None), (None, "C", 5)], route=None),
+        update(2, 7, NOW, [(1, "A", 1), (1, None, 20), (2, "B", None), (None, "C", 5)], route=None),
         update(1, 7, NOW, [(1, "A", 30)]),
         update(9, 7, NOW - TICK, [(1, "A", 40), (2, "B", -50)]),
         update(10, 7, NOW + HOUR, None),
