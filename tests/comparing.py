@@ -10,18 +10,20 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from daymart.plans.statements import statement
-from daymart.schemas import INPUTS
 
 
 def sql_result(name: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that a statement gives on the tables of a folder."""
+    """The column names and rows that a named statement gives on the tables of a folder."""
+    return run_sql(statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for table in INPUTS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
-        result = database.sql(statement(name))
+                database.read_parquet(str(files)).create_view(path.stem)
+        result = database.sql(sql)
         return result.columns, result.fetchall()
 
 
