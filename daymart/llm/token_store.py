@@ -19,13 +19,12 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm import addressable_codes, arrays
 from daymart.llm.frames import ids_and_texts
-from daymart.llm.tokens import ENCODE_BYTES, Encoder, share_tokenizer
+from daymart.llm.tokens import ENCODE_BYTES, Encoder, share_encoder
 from daymart.operators.joins import lookup
 from daymart.session import ship_code_with_tasks
 from daymart.sources import folders
@@ -63,8 +62,8 @@ class TokenStore:
         """
         ship_code_with_tasks()
         order = (F.col("doc_id"), F.xxhash64("text"))
-        definition = share_tokenizer(self.spark, tokenizer)
-        write = partial(_write_segments, self._segments(), definition, end_id, file_text_bytes)
+        encoder = share_encoder(self.spark, tokenizer)
+        write = partial(_write_segments, self._segments(), encoder, end_id, file_text_bytes)
         (
             ids_and_texts(docs)
             .repartitionByRange(*order)
@@ -132,17 +131,16 @@ class TokenStore:
 
 def _write_segments(
     folder: str,
-    tokenizer: Broadcast[str],
+    encoder: Callable[[], Encoder],
     end_id: int,
     text_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = open_folder(folder)
     file_system.create_dir(root)
-    encoder, written = None, 0
+    written = 0
     for batch in arrays.small_batches(batches, text_bytes):
-        encoder = encoder or Encoder(tokenizer.value)
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder().encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         file = f"{uuid.uuid4().hex}.dac"
         put_file(file_system, f"{root}/{file}", _MAGIC + addressable_codes.encode(ids))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -33,22 +33,31 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a local tokenizer file, whose size its vocabulary fixes, to the executors."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], Encoder]:
+    """Send a local tokenizer file, whose size its vocabulary fixes, to the executors.
+
+    In a task, the result gives its worker's encoder. A worker keeps a broadcast value from task to
+    task, so the encoder that is put beside it is built once, and goes on learning words.
+    """
+    shared = spark.sparkContext.broadcast({"file": Path(tokenizer).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["file"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     """The number of tokens of a text under the tokenizer in a local file; 0 for null."""
     ship_code_with_tasks()
-    definition = share_tokenizer(spark, tokenizer)
+    encoder = share_encoder(spark, tokenizer)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
         for texts in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows in arrays.text_slices(texts, ENCODE_BYTES):
-                yield pa.array(np.diff(encoder.encode(texts[rows])[1]))
+                yield pa.array(np.diff(encoder().encode(texts[rows])[1]))
 
     return F.arrow_udf(count, "long")(text)
 
@@ -58,13 +67,17 @@ class Encoder:
 
     A byte-level BPE never merges across the space before a word. Such a tokenizer is therefore
     asked once for each distinct word, which is several times faster. Any other sees whole texts.
+    Words are remembered between calls until they fill ``memory_bytes``.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = 48 << 20) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(self.tokenizer)
+        self._memory_bytes = memory_bytes
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with their offsets. A null text has none."""
@@ -75,9 +88,20 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.to_strings(data, cuts).dictionary_encode()
-        ids, offsets = arrays.from_lists(self._encode_words(words.dictionary).take(words.indices))
+        ids, offsets = arrays.from_lists(self._ids_of(words.dictionary).take(words.indices))
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        new_words = words.take(new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= self._memory_bytes:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words joined into longer strings, and part the ids again by their bytes."""
         data, bounds = utf8(words)

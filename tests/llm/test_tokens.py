@@ -35,7 +35,7 @@ def plain_ids():
 
 @pytest.fixture(scope="module")
 def encoder() -> Encoder:
-    return Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    return Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"), memory_bytes=20_000)
 
 
 def encoded(encoder: Encoder, texts) -> list[list[int]]:
