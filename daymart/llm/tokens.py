@@ -20,6 +20,8 @@ from daymart.session import ship_code_with_tasks
 
 # Text to encode in one go. The more, the more often a word has been seen before.
 ENCODE_BYTES = 20 << 20
+# Counting often shares its executors with other work, and gains little from large slices.
+_COUNT_BYTES = 7 << 20
 
 _WORDS_PER_STRING = 256
 
@@ -56,7 +58,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer: str) -> Column:
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in arrays.text_slices(texts, ENCODE_BYTES):
+            for rows in arrays.text_slices(texts, _COUNT_BYTES):
                 yield pa.array(np.diff(encoder().encode(texts[rows])[1]))
 
     return F.arrow_udf(count, "long")(text)
