@@ -75,8 +75,8 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from a ``training_sample`` of at most ``max_rows`` documents and ``max_bytes`` of text.
 
-    The executors turn the sample into n-gram sets, and the descent, which is sequential, runs on
-    the driver. The sigmoid is fitted to margins from models that did not see the document.
+    The executors turn the sample into n-gram sets, which are collected for the descent, since that
+    is sequential. The sigmoid is fitted to margins from models that did not see the document.
 
     Without both classes to learn from, every text gets the smoothed share of good labels, which is
     one half if there are none.

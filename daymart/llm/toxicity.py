@@ -1,7 +1,7 @@
 """A toxicity classifier: gradient-boosted trees over dense features, calibrated isotonically.
 
 Tasks compute the features of ``toxicity_features``. The lexicon is a Spark aggregate, and the trees
-and their calibration are Spark's own, so no text reaches the driver and scoring needs no shuffle.
+and their calibration are Spark's own, so no text is collected and scoring needs no shuffle.
 """
 
 from __future__ import annotations
