@@ -56,8 +56,8 @@ def write_texts(files: DataFrame, folder: str) -> None:
 def read_texts(spark: SparkSession, folder: str, suffix: str, depth: int = 0) -> DataFrame:
     """The relative ``path``, ``modified_at`` and ``text`` of each file, empty ones included.
 
-    The files lie ``depth`` folders down and have the suffix. The driver lists only the folders
-    above them. Tasks list the files once, and their paths are dealt out anew before they are read.
+    The files lie ``depth`` folders down and have the suffix. Only the folders above them are listed
+    here. Tasks list the files once, and their paths are dealt out anew before they are read.
     """
     ship_code_with_tasks()
     folder, leaves = folders.qualified(spark, folder), [""]

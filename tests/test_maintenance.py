@@ -119,7 +119,7 @@ def test_air_quality_load_goes_on_from_where_it_stopped(spark, warehouse, monkey
     air_quality.load_new_readings(warehouse, delivered, until=MIDNIGHT + 2 * HOUR)
     assert_same_rows(warehouse.air_readings.read(), [first])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Note, "write", stop)
+        patch.setattr(air_quality, "close_runs", stop)
         air_quality.load_new_readings(warehouse, delivered)
 
     assert air_quality.load_new_readings(warehouse, delivered).rows == 1
@@ -128,3 +128,22 @@ def test_air_quality_load_goes_on_from_where_it_stopped(spark, warehouse, monkey
     assert_same_rows(warehouse.table(air_quality.QUARANTINE).read(), [unsound])
     assert spark.read.parquet(f"{warehouse.root}/air_quality_archive/*").count() == 4
     assert rows_of(stored_ledger(warehouse), "status") == [("success",)] * 2
+
+
+def test_a_row_from_a_fast_clock_hides_no_later_arrival(spark, warehouse, monkeypatch):
+    def load(rows: list[tuple]) -> None:
+        air_quality.load_new_readings(warehouse, frame(spark, "air_quality_readings", rows))
+
+    first = (1, "pm25", MIDNIGHT, "Ash", 10, NOW)
+    from_the_future = (2, "pm25", MIDNIGHT, "Ash", 20, NOW + 30 * DAY)
+    correction = (1, "pm25", MIDNIGHT, "Ash", 200, NOW + HOUR)
+    new_station = (3, "pm25", MIDNIGHT, "Ash", 30, NOW - DAY)
+    delivered = [first, from_the_future, correction, new_station]
+    load(delivered[:2])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Note, "write", stop)
+        load(delivered)
+
+    load(delivered)
+    assert_same_rows(warehouse.air_readings.read(), delivered[1:])
+    assert_same_rows(spark.read.parquet(f"{warehouse.root}/air_quality_archive/*"), delivered)
