@@ -53,7 +53,8 @@ def latest_journeys(
     is at its first station; ``arrives_at``, at the appointment; and its ``legs``, of which it has
     none if both walks meet at one station.
     """
-    exits = materialize(_exits(calls))
+    trips = materialize(_trips(calls))
+    exits = materialize(_exits(trips))
     homes = searches.select("entry_id", "from_home")
     found = searches.select("*", F.explode("to_entry").alias("station_id", "walk")).select(
         "entry_id",
@@ -68,7 +69,7 @@ def latest_journeys(
         if frontier.isEmpty():
             break
         ready_by = F.col("departs_at") - transfer_time * min(rides, 1)
-        further = _one_ride_back(frontier.withColumn("ready_by", ready_by), exits)
+        further = _one_ride_back(frontier.withColumn("ready_by", ready_by), exits, trips)
         found = ways.select(*found.columns).unionByName(further)
     return ways.where("is_best").select("entry_id", "leave_at", "departs_at", "arrives_at", "legs")
 
@@ -107,56 +108,61 @@ def transit_leave_by(
     )
 
 
-def _exits(calls: DataFrame) -> DataFrame:
-    """Each call as a place to get off, with its trip's earlier ``boardings``.
+def _trips(calls: DataFrame) -> DataFrame:
+    """Each trip with its ``route``, and its ``stations`` and ``times`` in order."""
+    stops = F.sort_array(F.collect_list(F.struct("stop_sequence", "station_id", "expected_at")))
+    return (
+        calls.groupBy("trip_id")
+        .agg(F.min("route_name").alias("route"), stops.alias("stops"))
+        .select("trip_id", "route", "stops.station_id", "stops.expected_at")
+        .toDF("trip_id", "route", "stations", "times")
+    )
+
+
+def _exits(trips: DataFrame) -> DataFrame:
+    """Each ``position`` of each trip as a place to get off.
 
     It is the best choice among like trips only until ``outdone_at``, and is listed under each
     ``day`` up to then. One that stays a choice for longer than a week is listed once, under no day.
     """
-    stop = F.struct("stop_sequence", "station_id", "expected_at")
-    stops, at, outdone_at = F.col("stops"), F.col("exit_at"), F.col("outdone_at")
-    times = stops["expected_at"]
-    alike = Window.partitionBy(stops["station_id"], floor_to(times[0], _WEEK))
-    rivals = [F.lead(times, n + 1).over(alike.orderBy(times, "trip_id")) for n in range(_RIVALS)]
+    times, position = F.col("times"), F.col("position")
+    at, outdone_at = F.col("exit_at"), F.col("outdone_at")
+    alike = Window.partitionBy("stations", floor_to(times[0], _WEEK)).orderBy(times, "trip_id")
+    rivals = [F.lead(times, ahead + 1).over(alike) for ahead in range(_RIVALS)]
 
     def nowhere_earlier(rival: Column) -> Column:
         return F.array_min(F.zip_with(rival, times, lambda theirs, ours: theirs >= ours))
 
     days = F.when(outdone_at - at <= _WEEK, F.sequence(date_of(at), date_of(outdone_at)))
     return (
-        calls.groupBy("trip_id")
-        .agg(F.min("route_name").alias("route"), F.sort_array(F.collect_list(stop)).alias("stops"))
-        .withColumn("rivals", F.array(*rivals))
+        trips.withColumn("rivals", F.array(*rivals))
         .withColumn("better", F.get(F.filter("rivals", nowhere_earlier), 0))
-        .select("route", stops, "better", F.posexplode(stops).alias("position", "exit"))
-        .select(
-            "exit.station_id",
-            F.col("exit.expected_at").alias("exit_at"),
-            F.get("better", F.col("position")).alias("outdone_at"),
-            "route",
-            F.slice(stops, 1, F.col("position")).alias("boardings"),
-        )
-        .where((F.size("boardings") > 0) & ~outdone_at.eqNullSafe(at))
+        .select("*", F.posexplode("stations").alias("position", "station_id"))
+        .withColumns({"exit_at": times[position], "outdone_at": F.get("better", position)})
+        .where((position > 0) & ~outdone_at.eqNullSafe(at))
+        .select("trip_id", position, "station_id", at, outdone_at)
         .withColumn("day", F.explode_outer(days))
     )
 
 
-def _one_ride_back(goals: DataFrame, exits: DataFrame) -> DataFrame:
+def _one_ride_back(goals: DataFrame, exits: DataFrame, trips: DataFrame) -> DataFrame:
     """Every boarding of the last trips that reach one of the goal stations by its ``ready_by``."""
     ready_by, at = F.col("ready_by"), F.col("exit_at")
     waiting = goals.withColumn("day", F.explode(F.array(date_of(ready_by), F.lit(None))))
+    in_time = (at <= ready_by) & F.coalesce(F.col("outdone_at") > ready_by, F.lit(True))
+    taken = lookup(waiting, exits, ["station_id", "day"], "inner").where(in_time)
+    boardings = F.posexplode(F.slice("stations", 1, F.col("position"))).alias("stop", "boarding")
     route = F.coalesce("route", F.lit("?"))
-    leg = F.format_string("%s from %d to %d", route, "boarding.station_id", "station_id")
+    leg = F.concat_ws(" ", route, F.lit("from"), "boarding", F.lit("to"), "station_id")
     # Only the last ride of a journey decides how early it arrives.
     early = F.when(F.size("legs") == 0, ready_by - at).otherwise(timedelta())
     return (
-        lookup(waiting, exits, ["station_id", "day"], "inner")
-        .where((at <= ready_by) & F.coalesce(F.col("outdone_at") > ready_by, F.lit(True)))
-        .withColumn("boarding", F.explode("boardings"))
+        lookup(taken, trips, ["trip_id"], "inner")
+        .select("*", boardings)
         .select(
             "entry_id",
-            "boarding.station_id",
-            F.col("boarding.expected_at").alias("departs_at"),
+            F.col("boarding").alias("station_id"),
+            F.col("times")[F.col("stop")].alias("departs_at"),
             (F.col("arrives_at") - early).alias("arrives_at"),
             F.array_prepend("legs", leg).alias("legs"),
         )
