@@ -8,6 +8,7 @@ shuffled, and candidate pairs never leave a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -21,6 +22,9 @@ from daymart.llm.frames import hash_part, parts_for
 from daymart.llm.multiprobe import HashFamily, HashTables
 from daymart.session import ship_code_with_tasks
 
+SAMPLE_ROWS = 4096
+
+_TASK_VALUES = 8_000_000
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _TRIAL_QUERIES = 100
 _MAX_PROBES = 512
@@ -28,7 +32,7 @@ _SLOT_WIDTH_IN_DISTANCES = 2.0
 
 
 def fit_hash_family(
-    vectors: DataFrame, k: int = 5, recall: float = 0.98, sample_rows: int = 4096
+    vectors: DataFrame, k: int = 5, recall: float = 0.98, sample_rows: int = SAMPLE_ROWS
 ) -> HashFamily:
     """Choose the slot width and the probes per table on a sample of at most ``sample_rows``.
 
@@ -72,7 +76,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int = 5,
     family: HashFamily | None = None,
-    block_values: int = 2_000_000,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query. Both have ``vec_id`` and ``embedding``.
 
@@ -80,8 +85,8 @@ def nearest_neighbours(
     the smaller ``vec_id``, and a query never finds its own id. Where the probes give fewer than
     ``k`` candidates in a shard, all its vectors are ranked, so no result comes up short.
 
-    ``family`` defaults to ``fit_hash_family``. A shard or a block of queries holds about
-    ``block_values`` numbers, with their projections.
+    ``family`` defaults to ``fit_hash_family``. By default, ``shard_rows`` vectors with their
+    projections, and ``block_rows`` queries, each make 64 megabytes at most.
 
     Rows without an id take no part. Nor do vectors that are null or zero, that hold a null or
     non-finite component, or that are not of the family's length, which is the commonest one. An id
@@ -92,8 +97,9 @@ def nearest_neighbours(
     queries, vectors = (
         _usable(rows).where(F.size("embedding") == family.dimensions) for rows in (queries, vectors)
     )
-    block_rows = max(block_values // (family.dimensions + family.tables * family.projections), 1)
-    blocks, shards = (parts_for(rows.count(), block_rows) for rows in (queries, vectors))
+    blocks = parts_for(queries.count(), block_rows or _TASK_VALUES // family.dimensions + 1)
+    indexed_rows = vectors.count()
+    shards = parts_for(indexed_rows, shard_rows or _shard_rows(vectors, indexed_rows, family))
 
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -116,6 +122,13 @@ def nearest_neighbours(
     )
 
 
+def _shard_rows(vectors: DataFrame, count: int, family: HashFamily) -> int:
+    """As many as fit a task, since queries are copied to each shard; fewer to use all cores."""
+    fitting = _TASK_VALUES // (family.dimensions + family.tables * family.projections) + 1
+    per_core = parts_for(count, vectors.sparkSession.sparkContext.defaultParallelism)
+    return min(fitting, max(per_core, SAMPLE_ROWS))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
     # Spark orders NaN above infinity, and the extremes of an array pass over its nulls.
@@ -137,22 +150,28 @@ def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _search(family: HashFamily, k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     if not queries or not shard:
         return _FOUND.empty_table()
-    ids, query_ids = shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    ids = shard["vec_id"].to_numpy()
     units, vectors, norms = _units(lists_to_matrix(shard["embedding"]))
-    query_units, query_vectors, query_norms = _units(lists_to_matrix(queries["embedding"]))
-    enough = k + len(ids) - len(np.unique(ids))
-
-    found = []
-    for query, rows in enumerate(HashTables(family, units).candidates(query_units)):
-        rows = rows[ids[rows] != query_ids[query]]
-        if len(rows) < enough:
-            rows = np.flatnonzero(ids != query_ids[query])
-        # Summed row by row, so that equal vectors get equal scores wherever they lie.
-        products = (vectors[rows] * query_vectors[query]).sum(axis=1)
-        cosines = products / (norms[rows] * query_norms[query])
-        best_ids, scores = _best(ids[rows], cosines, k, enough)
-        found.append((np.full(len(scores), query_ids[query]), best_ids, scores))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], _FOUND)
+    tables, enough = HashTables(family, units), k + len(ids) - len(np.unique(ids))
+
+    def answers(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        query_units, *exact = _units(lists_to_matrix(batch["embedding"]))
+        asked = zip(batch["vec_id"].to_numpy(), tables.candidates(query_units), *exact, strict=True)
+        for query_id, rows, vector, norm in asked:
+            rows = rows[ids[rows] != query_id]
+            if len(rows) < enough:
+                rows = np.flatnonzero(ids != query_id)
+            # Summed row by row, so that equal vectors get equal scores wherever they lie.
+            cosines = (vectors[rows] * vector).sum(axis=1) / (norms[rows] * norm)
+            best_ids, scores = _best(ids[rows], cosines, k, enough)
+            yield np.full(len(scores), query_id), best_ids, scores
+
+    found = [
+        pa.record_batch(list(map(np.concatenate, zip(*answers(batch), strict=True))), _FOUND)
+        for batch in queries.to_batches(max_chunksize=1024)
+        if len(batch)
+    ]
+    return pa.Table.from_batches(found)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int, enough: int) -> tuple[np.ndarray, ...]:

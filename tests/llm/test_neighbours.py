@@ -45,14 +45,14 @@ def test_recall_is_high_and_does_not_depend_on_the_blocks(spark, spread):
     queries = table.where("vec_id % 10 = 0")
     found = rows_of(nearest_neighbours(queries, table))
     assert recall(found, vectors, range(0, 3000, 10)) >= 0.9
-    in_blocks = rows_of(nearest_neighbours(queries, table, block_values=40_000))
+    in_blocks = rows_of(nearest_neighbours(queries, table, shard_rows=600, block_rows=100))
     assert recall(in_blocks, vectors, range(0, 3000, 10)) >= 0.9
 
 
 def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark):
     rows = [(n, [0.1, 0.7, -0.3]) for n in range(900)]
     table = embeddings(spark, rows + rows[:3] * 9)
-    found = nearest_neighbours(table.where("vec_id in (2, 800)"), table, k=3, block_values=20_000)
+    found = nearest_neighbours(table.where("vec_id in (2, 800)"), table, k=3, shard_rows=120)
     assert [row[2] for row in rows_of(found)] == [0, 1, 3, 0, 1, 2]
 
 
