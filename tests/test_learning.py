@@ -37,7 +37,7 @@ def assert_good_predictions(spark, warehouse, name: str, scored, least_area: flo
     area = area_under_roc(labels, probabilities)
     assert area >= least_area
     assert probabilities.mean() == pytest.approx(labels.mean(), abs=0.04)
-    reported = spark.read.parquet(f"{warehouse.root}/published/{name}_quality").first()
+    reported = warehouse.published(f"{name}_quality").rows.first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
 
@@ -46,7 +46,7 @@ def test_regret_is_predicted_and_the_stored_model_scores_alike(spark, data_root,
     scored = learning.regret_model(spark, folder, warehouse_dir=warehouse.root)
     assert_good_predictions(spark, warehouse, "regret", scored, least_area=0.8)
 
-    features = spark.read.parquet(f"{warehouse.root}/published/ride_features")
+    features = warehouse.published("ride_features").rows
     later = features.where(F.col("ride_date") >= defaults.HOLDOUT_FROM)
     rides = regret.rides_with_profiles(later, read_input(spark, folder, "user_profiles"))
     classifier = regret.regret_classifier()
