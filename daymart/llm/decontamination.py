@@ -11,6 +11,10 @@ others, VLDB 2016), the items are partitioned by size, and the search is tuned f
   nothing.
 
 A shared sample makes a candidate, and candidates are verified on the words of their shingles.
+
+Many items may share a stock phrase, such as "which of the following is", that many documents hold
+too. Its shingles are sampled last and looked up only for candidates, so that the phrase does not
+pair all those documents with all those items.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ def find_contamination(
     threshold: float = 0.5,
     shingle_words: int = 5,
     miss: float = 1e-9,
+    stock_items: int = 16,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds ``threshold`` of the item or more.
 
@@ -41,6 +46,7 @@ def find_contamination(
     other punctuation, spacing or case hides nothing. The default asks for half of an item's
     shingles: a quote with a word changed or a line cut still counts, and a stock phrase does not.
     A pair on the threshold is missed with probability ``miss`` at most, and a whole quote never.
+    A shingle of more than ``stock_items`` items is a stock one. It counts like any other.
 
     Also returns ``n_shared`` of the item's ``n_shingles``, and their ratio as ``containment``.
 
@@ -53,11 +59,12 @@ def find_contamination(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     least = Fraction(threshold).limit_denominator(1_000_000)
     docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    items = materialize(_sign_items(items, shingle_words, least, miss))
-    samples = items.select("item", F.explode("samples").alias("hash"))
+    wanted = materialize(_item_shingles(items, shingle_words, stock_items))
+    signatures = materialize(_sign_items(wanted, least, miss))
+    samples = signatures.select("item", F.explode("samples").alias("hash"))
     candidates = materialize(
         lookup(
-            _document_samples(docs, items, shingle_words, least),
+            _document_samples(docs, signatures, shingle_words, least),
             broadcast_if_small(samples),
             ["hash"],
             "inner",
@@ -65,7 +72,7 @@ def find_contamination(
         .select("doc_id", "item")
         .distinct()
     )
-    return _verify(docs, items, broadcast_if_small(candidates), shingle_words, least)
+    return _verify(docs, wanted, broadcast_if_small(candidates), shingle_words, least)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -115,10 +122,9 @@ def _shingles(width: int) -> Column:
     return F.arrays_zip(*shifted)
 
 
-def _sign_items(items: DataFrame, width: int, threshold: Fraction, miss: float) -> DataFrame:
-    counts = F.lit([samples_needed(1 << p, threshold, miss) for p in range(_PARTITIONS)])
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return (
+def _item_shingles(items: DataFrame, width: int, stock_items: int) -> DataFrame:
+    """The distinct shingles of each item. Only a stock one has a number of ``holders``."""
+    shingles = (
         items.select("item_id", _words().alias("words"))
         .where(F.size("words") > 0)
         .distinct()
@@ -128,15 +134,41 @@ def _sign_items(items: DataFrame, width: int, threshold: Fraction, miss: float)
             F.array_distinct(_shingles(width)).alias("shingles"),
         )
         .withColumn("n_shingles", F.size("shingles").cast("long"))
-        .withColumn("partition", F.ceil(F.log2("n_shingles")).cast("int"))
-        .withColumn("samples", F.slice(hashes, 1, counts[F.col("partition")]))
+        .select("item", "item_id", "n_shingles", F.explode_outer("shingles").alias("shingle"))
+        .withColumn("hash", F.xxhash64("shingle"))
+    )
+    holders = shingles.groupBy("hash").agg(F.count("*").alias("holders"))
+    return lookup(shingles, holders.where(F.col("holders") > stock_items), ["hash"])
+
+
+def _sign_items(wanted: DataFrame, threshold: Fraction, miss: float) -> DataFrame:
+    """The size ``partition`` and the ``samples`` of each item.
+
+    An item with stock shingles draws from fewer, so it needs more samples than its partition: at
+    most one more than a match may lack, which loses none. The rarest stock shingles fill up.
+    """
+    size, own = F.col("n_shingles"), F.col("n_own")
+    by_partition = F.lit([samples_needed(1 << p, threshold, miss) for p in range(_PARTITIONS)])
+    absent = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    enough_own = F.when(own > absent, F.ceil(F.log(F.lit(miss)) / F.log(absent / own)))
+    count = F.when(own == size, by_partition[F.col("partition")]).otherwise(
+        F.least(enough_own, absent + 1)
+    )
+    return (
+        wanted.groupBy("item", "n_shingles")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("holders", "hash")))["hash"].alias("hashes"),
+            F.count_if(F.col("holders").isNull()).alias("n_own"),
+        )
+        .withColumn("partition", F.ceil(F.log2(size)).cast("int"))
+        .select("item", size, "partition", F.slice("hashes", 1, count.cast("int")).alias("samples"))
     )
 
 
 def _document_samples(
-    docs: DataFrame, items: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame, signatures: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    partitions = items.groupBy("partition").agg(
+    partitions = signatures.groupBy("partition").agg(
         F.min("n_shingles"), F.max(F.array_max("samples"))
     )
     size = F.greatest(F.size("words") - width + 1, F.lit(1)).cast("long")
@@ -153,24 +185,32 @@ def _document_samples(
     )
 
 
-def _verify(
-    docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int, threshold: Fraction
+def _shared_shingles(
+    docs: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int
 ) -> DataFrame:
-    def hashed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hash", F.xxhash64("shingle"))
-
-    wanted = items.select("item", "item_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    """One row for each shingle that the document and the item of a candidate both hold."""
     suspects = (
         lookup(docs, candidates.select("doc_id"), ["doc_id"], "left_semi")
         .select("doc_id", _words().alias("words"))
         .select("doc_id", F.explode_outer(_shingles(width)).alias("shingle"))
+        .withColumn("hash", F.xxhash64("shingle"))
+    )
+    hashes = broadcast_if_small(wanted.select("hash"))
+    held = materialize(lookup(suspects, hashes, ["hash"], "left_semi").drop("hash").distinct())
+    is_stock = F.col("holders").isNotNull()
+    own = lookup(held, wanted.where(~is_stock), ["shingle"], "inner")
+    stock = lookup(candidates, wanted.where(is_stock), ["item"], "inner")
+    return lookup(own, candidates, ["doc_id", "item"], "left_semi").unionByName(
+        lookup(stock, held, ["doc_id", "shingle"], "left_semi")
     )
-    wanted_hashes = broadcast_if_small(hashed(wanted).select("hash"))
-    held = lookup(hashed(suspects), wanted_hashes, ["hash"], "left_semi").drop("hash").distinct()
-    shared = lookup(held, wanted, ["shingle"], "inner")
+
+
+def _verify(
+    docs: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     return (
-        lookup(shared, candidates, ["doc_id", "item"], "left_semi")
+        _shared_shingles(docs, wanted, candidates, width)
         .groupBy("doc_id", "item", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
         .where(

@@ -33,6 +33,16 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
 
 
+def brute_force(rows, items) -> list[tuple]:
+    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    return [
+        (doc_id, item_id, shared, len(item), shared / len(item))
+        for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in rows]
+        for item_id, item in wanted
+        if (shared := len(item & held)) and 2 * shared >= len(item)
+    ]
+
+
 def test_random_and_odd_rows_match_brute_force(spark):
     draw = random.Random(6)
     sizes = [5, 6, 9, 14, 20, 37, 59, 130, 600] * 3
@@ -43,18 +53,40 @@ def test_random_and_odd_rows_match_brute_force(spark):
         for n, (text, size) in enumerate(list(zip(texts, sizes, strict=True)) * 6)
     ]
     rows += [*enumerate(ODD_TEXTS, 500), (600, f"{prose(draw, 60_000)} {texts[3]}")]
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    expected = [
-        (doc_id, item_id, shared, len(item), shared / len(item))
-        for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in rows]
-        for item_id, item in wanted
-        if (shared := len(item & held)) and 2 * shared >= len(item)
-    ]
+    expected = brute_force(rows, items)
     docs = documents(spark, [*rows, *rows[:30], (None, texts[4])])
     assert_same_rows(find_contamination(docs, benchmark(spark, items * 2)), expected)
     assert 60 < len(expected) < len(rows)
 
 
+def test_stock_shingles_count_whatever_share_of_an_item_they_are(spark):
+    draw = random.Random(8)
+    opening = prose(draw, 40)
+    sizes = [0, 1, 5, 35, 36, 37, 60, 400] * 3
+    items = [(n, f"{opening} {prose(draw, size)}") for n, size in enumerate(sizes)]
+    rows = [(n, edited(draw, text, draw.randint(0, 14))) for n, (_, text) in enumerate(items * 3)]
+    for n, (_, text) in enumerate(items):
+        half = math.ceil(len(shingles(text)) / 2) + 4
+        rows += [(100 + 2 * n + short, " ".join(text.split()[: half - short])) for short in (0, 1)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, brute_force(rows, items))
+
+
+def test_a_phrase_of_all_items_and_all_documents_pairs_none_of_them(spark, monkeypatch):
+    def recorded(docs, wanted, candidates, width):
+        verified.extend(rows_of(candidates, "doc_id"))
+        return shared_shingles(docs, wanted, candidates, width)
+
+    verified, shared_shingles = [], decontamination._shared_shingles
+    monkeypatch.setattr(decontamination, "_shared_shingles", recorded)
+    draw = random.Random(9)
+    items = [(n, f"{QUESTION} item{n} {prose(draw, 25)}") for n in range(200)]
+    rows = [*((n, f"{QUESTION} {prose(draw, 50)}") for n in range(300)), (300, items[7][1])]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "containment") == [(300, 7, 1.0)]
+    assert verified == [(300,)]
+
+
 def test_case_and_punctuation_hide_nothing_and_a_stock_phrase_is_clean(spark):
     disguised = "Quiz:" + QUESTION.upper().replace(" ", " -\n")
     clean = "Which of these seven rivers is it? Yes."
