@@ -29,6 +29,8 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 _TRIAL_QUERIES = 100
 _MAX_PROBES = 512
 _SLOT_WIDTH_IN_DISTANCES = 2.0
+# Far more than the order of summation can change a cosine in double precision.
+_ROUNDING = 1e-9
 
 
 def fit_hash_family(
@@ -115,8 +117,6 @@ def nearest_neighbours(
         asking.groupBy("block", "shard")
         .cogroup(indexed.groupBy("block", "shard"))
         .applyInArrow(partial(_search, family, k), "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -156,14 +156,16 @@ def _search(family: HashFamily, k: int, queries: pa.Table, shard: pa.Table) -> p
 
     def answers(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         query_units, *exact = _units(lists_to_matrix(batch["embedding"]))
-        asked = zip(batch["vec_id"].to_numpy(), tables.candidates(query_units), *exact, strict=True)
-        for query_id, rows, vector, norm in asked:
+        probed = tables.candidates(query_units)
+        asked = zip(batch["vec_id"].to_numpy(), probed, query_units, *exact, strict=True)
+        for query_id, rows, unit, vector, norm in asked:
             rows = rows[ids[rows] != query_id]
             if len(rows) < enough:
                 rows = np.flatnonzero(ids != query_id)
+            rows = _contenders(rows, units.take(rows, axis=0) @ unit, enough)
             # Summed row by row, so that equal vectors get equal scores wherever they lie.
             cosines = (vectors[rows] * vector).sum(axis=1) / (norms[rows] * norm)
-            best_ids, scores = _best(ids[rows], cosines, k, enough)
+            best_ids, scores = _best(ids[rows], cosines, k)
             yield np.full(len(scores), query_id), best_ids, scores
 
     found = [
@@ -171,14 +173,20 @@ def _search(family: HashFamily, k: int, queries: pa.Table, shard: pa.Table) -> p
         for batch in queries.to_batches(max_chunksize=1024)
         if len(batch)
     ]
-    return pa.Table.from_batches(found)
+    # All rows of a query's id and of a vector's id meet here, so no other task finds the same pair.
+    pairs = pa.Table.from_batches(found).group_by(["query_id", "vec_id"], use_threads=False)
+    return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int, enough: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` distinct ids with the highest scores. Any ``enough`` rows hold that many ids."""
-    if len(scores) > enough:
-        contending = scores >= np.partition(scores, -enough)[-enough]
-        ids, scores = ids[contending], scores[contending]
+def _contenders(rows: np.ndarray, rough_scores: np.ndarray, count: int) -> np.ndarray:
+    """The rows that may be among the best ``count`` once their scores are exact."""
+    if len(rows) <= count:
+        return rows
+    return rows[rough_scores >= np.partition(rough_scores, -count)[-count] - _ROUNDING]
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` distinct ids with the highest scores."""
     order = np.lexsort((ids, -scores))
     best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[best], scores[best]

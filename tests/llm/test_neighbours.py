@@ -56,6 +56,13 @@ def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark):
     assert [row[2] for row in rows_of(found)] == [0, 1, 3, 0, 1, 2]
 
 
+def test_a_repeated_id_counts_once_with_its_best_score(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 4.0]), (2, [-1.0, 0.0]), (2, [0.0, 2.0])]
+    table = embeddings(spark, rows * 2)
+    found = nearest_neighbours(table.where("vec_id = 0"), table, shard_rows=2, block_rows=1)
+    assert_same_rows(found, [(0, 1, 2, 1.0), (0, 2, 1, 0.8)])
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
     rows = [(0, [2.0, 0.0]), (1, [-1e-300, 0.0]), (2, [3e200, 4e200]), (None, [1.0, 0.0])]
