@@ -119,3 +119,10 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a reused worker would keep its peak through all later steps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymart.llm.arrays import SLICE_BYTES, run_offsets
+from daymart.llm.arrays import SLICE_BYTES, release_memory, run_offsets
 from daymart.llm.components import components
 from daymart.llm.frames import hash_part
 from daymart.operators.joins import lookup
@@ -121,6 +121,7 @@ def _link_tiles(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             _merge_linked(after[start:end], start, linked)
         moved = after != before
         yield pa.record_batch({"doc_id": before[moved], "other": after[moved]})
+    release_memory()
 
 
 def _merge_linked(labels: np.ndarray, first_row: int, linked: Linked) -> None:

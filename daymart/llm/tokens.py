@@ -60,6 +60,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer: str) -> Column:
         for texts in batches:
             for rows in arrays.text_slices(texts, _COUNT_BYTES):
                 yield pa.array(np.diff(encoder().encode(texts[rows])[1]))
+                arrays.release_memory()
 
     return F.arrow_udf(count, "long")(text)
 
