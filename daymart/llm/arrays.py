@@ -85,7 +85,7 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 def to_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.StringArray:
     """Ragged UTF-8 bytes as an Arrow array of strings, without copying them."""
-    bounds = pa.py_buffer(offsets.astype(np.int32))
+    bounds = pa.py_buffer(np.ascontiguousarray(offsets, np.int32))
     return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
 
 

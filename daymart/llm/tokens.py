@@ -9,12 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from daymart.llm import arrays
+from daymart.llm.word_memory import WordMemory
 from daymart.llm.words import utf8
 from daymart.session import ship_code_with_tasks
 
@@ -60,7 +60,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer: str) -> Column:
         for texts in batches:
             for rows in arrays.text_slices(texts, _COUNT_BYTES):
                 yield pa.array(np.diff(encoder().encode(texts[rows])[1]))
-                arrays.release_memory()
+        arrays.release_memory()
 
     return F.arrow_udf(count, "long")(text)
 
@@ -78,9 +78,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(self.tokenizer)
-        self._memory_bytes = memory_bytes
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        if self.token_bytes is not None:
+            self._memory = WordMemory(memory_bytes, len(self.token_bytes) - 1)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with their offsets. A null text has none."""
@@ -91,20 +90,10 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.to_strings(data, cuts).dictionary_encode()
-        ids, offsets = arrays.from_lists(self._ids_of(words.dictionary).take(words.indices))
+        by_word = self._memory.ids_of(words.dictionary, self._encode_words)
+        ids, offsets = arrays.from_lists(by_word.take(words.indices))
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known_words) + np.arange(len(new))
-        new_words = words.take(new)
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= self._memory_bytes:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words joined into longer strings, and part the ids again by their bytes."""
         data, bounds = utf8(words)
