@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A table of a few numbers per row takes some tens of megabytes at this length.
 BROADCAST_ROWS = 1_000_000
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Have texts sent to Python ``size`` bytes at a time, unless the session names its own size.
+
+    Each task holds several copies of a batch outside the heap, in the executor and in its worker.
+    The setting stays, since Spark reads it only when a plan runs. No result depends on it.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, size)
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working one."""

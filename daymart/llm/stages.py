@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.decontamination import drop_contaminated
+from daymart.llm.frames import bound_arrow_batches
 from daymart.llm.line_dedup import dedup_lines
 from daymart.llm.near_dedup import drop_near_duplicates
 from daymart.llm.packing import pack_documents
@@ -27,6 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Each row is judged by its text alone, a null text as an empty one. Without labels all stay.
     """
+    bound_arrow_batches(spark)
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_score(spark, model, F.col("text")) >= MIN_QUALITY)
 
@@ -47,6 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Documents without words or without an id belong to no group, and stay.
     """
+    bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -64,6 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Equal texts form a duplicate cluster. Returns the pieces of ``pack_documents``, in which a null
     or empty text has no tokens and no bin.
     """
+    bound_arrow_batches(spark)
     tokens = token_count(spark, F.col("text"), default_tokenizer())
     counted = docs.select(
         "doc_id", "source", F.hex(F.xxhash64("text")).alias("cluster"), tokens.alias("n_tokens")
