@@ -66,7 +66,7 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word. Different seeds give independent hashes."""
-        octets = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        octets = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
 
         def octet(words: np.ndarray | slice, at: int) -> np.ndarray:
             size = np.minimum(self.lengths[words] - at, 8)
