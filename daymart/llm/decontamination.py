@@ -15,6 +15,9 @@ A shared sample makes a candidate, and candidates are verified on the words of t
 Many items may share a stock phrase, such as "which of the following is", that many documents hold
 too. Its shingles are sampled last and looked up only for candidates, so that the phrase does not
 pair all those documents with all those items.
+
+A verbatim passage is a leak too, however small a share of its item it is. Each passage is searched
+in the same scan as a short item that must be held whole, for which one sample is enough.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from daymart.llm.frames import broadcast_if_small, ids_and_texts
 from daymart.operators.joins import lookup
 from daymart.session import materialize
 
+PASSAGE_WORDS = 13
+
 # Partition p holds the items with more than 2 ** (p - 1) and at most 2 ** p shingles.
 _PARTITIONS = 32
 
@@ -39,6 +44,7 @@ def find_contamination(
     shingle_words: int = 5,
     miss: float = 1e-9,
     stock_items: int = 16,
+    passages: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds ``threshold`` of the item or more.
 
@@ -48,6 +54,9 @@ def find_contamination(
     A pair on the threshold is missed with probability ``miss`` at most, and a whole quote never.
     A shingle of more than ``stock_items`` items is a stock one. It counts like any other.
 
+    ``passages`` takes rows of ``item_passages``. A document that holds one word for word is always
+    paired with that row's item, also below the threshold.
+
     Also returns ``n_shared`` of the item's ``n_shingles``, and their ratio as ``containment``.
 
     A text with fewer words than a shingle is one shingle, so such an item matches only documents
@@ -57,10 +66,16 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    if passages is not None and shingle_words > PASSAGE_WORDS:
+        raise ValueError(f"a passage holds no shingle of {shingle_words} words")
     least = Fraction(threshold).limit_denominator(1_000_000)
     docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     wanted = materialize(_item_shingles(items, shingle_words, stock_items))
-    signatures = materialize(_sign_items(wanted, least, miss))
+    signatures = _sign_items(wanted, least, miss)
+    if passages is not None:
+        passages = materialize(passages)
+        signatures = signatures.unionByName(_sign_passages(passages, wanted, shingle_words))
+    signatures = materialize(signatures)
     samples = signatures.select("item", F.explode("samples").alias("hash"))
     candidates = materialize(
         lookup(
@@ -72,15 +87,31 @@ def find_contamination(
         .select("doc_id", "item")
         .distinct()
     )
-    return _verify(docs, wanted, broadcast_if_small(candidates), shingle_words, least)
+    quotes = None
+    if passages is not None:
+        of_passage = F.col("item").isNull()
+        quotes = materialize(_quotes(docs, passages, candidates.where(of_passage).select("doc_id")))
+        candidates = materialize(candidates.where(~of_passage).union(quotes).distinct())
+    return _verify(docs, wanted, broadcast_if_small(candidates), quotes, shingle_words, least)
+
+
+def item_passages(items: DataFrame) -> DataFrame:
+    """Each distinct ``passage`` of ``PASSAGE_WORDS`` consecutive words of each ``item``."""
+    return (
+        _item_words(items)
+        .where(F.size("words") >= PASSAGE_WORDS)
+        .select("item", F.explode(F.array_distinct(_shingles(PASSAGE_WORDS))).alias("passage"))
+    )
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each input row: ``doc_id``, ``contaminated``, ``n_items`` and the best ``containment``.
 
-    The last two are 0 for a document in which ``find_contamination`` finds nothing.
+    An item counts if the document holds ``threshold`` of it, or any of its passages. The last two
+    are 0 for a document in which none is found.
     """
-    found = find_contamination(docs, items, threshold).groupBy("doc_id").agg(
+    pairs = find_contamination(docs, items, threshold, passages=item_passages(items))
+    found = pairs.groupBy("doc_id").agg(
         F.count("*").alias("n_items"), F.max("containment").alias("containment")
     )
     return lookup(docs.select("doc_id"), found, ["doc_id"]).select(
@@ -92,8 +123,11 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no item is found."""
-    found = materialize(find_contamination(docs, items, threshold).select("doc_id").distinct())
+    """The rows of ``docs``, with all their columns, that ``flag_contaminated`` finds clean."""
+    # One item is reason enough, so a passage of many does not pair a document with them all.
+    passages = item_passages(items).groupBy("passage").agg(F.min("item").alias("item"))
+    pairs = find_contamination(docs, items, threshold, passages=passages)
+    found = materialize(pairs.select("doc_id").distinct())
     rows = docs.select("doc_id", F.struct("*").alias("document"))
     return lookup(rows, broadcast_if_small(found), ["doc_id"], "left_anti").select("document.*")
 
@@ -122,17 +156,20 @@ def _shingles(width: int) -> Column:
     return F.arrays_zip(*shifted)
 
 
-def _item_shingles(items: DataFrame, width: int, stock_items: int) -> DataFrame:
-    """The distinct shingles of each item. Only a stock one has a number of ``holders``."""
-    shingles = (
+def _item_words(items: DataFrame) -> DataFrame:
+    return (
         items.select("item_id", _words().alias("words"))
         .where(F.size("words") > 0)
         .distinct()
-        .select(
-            F.xxhash64("item_id", "words").alias("item"),
-            "item_id",
-            F.array_distinct(_shingles(width)).alias("shingles"),
-        )
+        .withColumn("item", F.xxhash64("item_id", "words"))
+    )
+
+
+def _item_shingles(items: DataFrame, width: int, stock_items: int) -> DataFrame:
+    """The distinct shingles of each item. Only a stock one has a number of ``holders``."""
+    shingles = (
+        _item_words(items)
+        .select("item", "item_id", F.array_distinct(_shingles(width)).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
         .select("item", "item_id", "n_shingles", F.explode_outer("shingles").alias("shingle"))
         .withColumn("hash", F.xxhash64("shingle"))
@@ -165,6 +202,29 @@ def _sign_items(wanted: DataFrame, threshold: Fraction, miss: float) -> DataFram
     )
 
 
+def _sign_passages(passages: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Signatures without an ``item``: one shingle of each passage, a stock one last."""
+    size = PASSAGE_WORDS - width + 1
+    shingles = (
+        passages.select("passage", F.array("passage.*").alias("words"))
+        .select("passage", F.explode(_shingles(width)).alias("shingle"))
+        .select("passage", F.xxhash64("shingle").alias("hash"))
+    )
+    stock = wanted.where(F.col("holders").isNotNull()).select("hash", "holders").distinct()
+    return (
+        lookup(shingles, stock, ["hash"])
+        .groupBy("passage")
+        .agg(F.min(F.struct("holders", "hash"))["hash"].alias("hash"))
+        .select(
+            F.lit(None).cast("long").alias("item"),
+            F.lit(size).alias("n_shingles"),
+            F.lit((size - 1).bit_length()).alias("partition"),
+            F.array("hash").alias("samples"),
+        )
+        .distinct()
+    )
+
+
 def _document_samples(
     docs: DataFrame, signatures: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
@@ -185,6 +245,19 @@ def _document_samples(
     )
 
 
+def _quotes(docs: DataFrame, passages: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each ``doc_id`` among the suspects, with each ``item`` of which it holds a passage."""
+    runs = (
+        lookup(docs, broadcast_if_small(suspects), ["doc_id"], "left_semi")
+        .select("doc_id", _words().alias("words"))
+        .select("doc_id", F.explode_outer(_shingles(PASSAGE_WORDS)).alias("passage"))
+        .withColumn("hash", F.xxhash64("passage"))
+    )
+    hashes = broadcast_if_small(passages.select(F.xxhash64("passage").alias("hash")))
+    held = lookup(runs, hashes, ["hash"], "left_semi").drop("hash").distinct()
+    return lookup(held, passages, ["passage"], "inner").select("doc_id", "item").distinct()
+
+
 def _shared_shingles(
     docs: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int
 ) -> DataFrame:
@@ -206,16 +279,25 @@ def _shared_shingles(
 
 
 def _verify(
-    docs: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame,
+    wanted: DataFrame,
+    candidates: DataFrame,
+    quotes: DataFrame | None,
+    width: int,
+    threshold: Fraction,
 ) -> DataFrame:
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return (
+    enough = F.col("n_shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    pairs = (
         _shared_shingles(docs, wanted, candidates, width)
         .groupBy("doc_id", "item", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
-        .where(
-            F.col("n_shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-        )
+    )
+    if quotes is not None:
+        pairs = lookup(pairs, quotes.withColumn("quoted", F.lit(True)), ["doc_id", "item"])
+        enough |= F.col("quoted").isNotNull()
+    return (
+        pairs.where(enough)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(containment, "n_shared", "n_shingles")).alias("best"))
         .select("doc_id", "item_id", "best.n_shared", "best.n_shingles", "best.containment")

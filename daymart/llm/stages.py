@@ -56,7 +56,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop every row of the documents that quote an item of ``benchmark``.
 
-    Documents without words or without an id stay.
+    Half of an item counts, and so do 13 consecutive words of it, such as line dedup may leave of a
+    quote. Documents without words or without an id stay.
     """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 

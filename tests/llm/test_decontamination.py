@@ -101,6 +101,33 @@ def test_case_and_punctuation_hide_nothing_and_a_stock_phrase_is_clean(spark):
     assert_same_rows(drop_contaminated(docs, items), [(*row, *WORKING_NAMES) for row in rows[1:]])
 
 
+def test_thirteen_consecutive_words_count_wherever_they_lie_in_an_item(spark):
+    words = [f"word{n}" for n in range(60)]
+    quotes = [words[at : at + 13] for at in range(48)]
+    clean = [words[:12], words[48:], [*words[:9], "and", *words[5:13]], ["0"] * 12]
+    rows = [(n, f"See: {' '.join(part).upper()}. End") for n, part in enumerate(quotes + clean)]
+    zeros = f"{'0 ' * 13} {prose(random.Random(2), 40)}"
+    docs, items = documents(spark, rows), benchmark(spark, [(None, " ".join(words)), (2, zeros)])
+    assert rows_of(flag_contaminated(docs, items)) == [
+        (n, True, 1, 9 / 56) if n < len(quotes) else (n, False, 0, 0.0) for n, _ in rows
+    ]
+
+
+def test_a_passage_of_many_items_counts_and_is_dropped_by_one_of_them(spark, monkeypatch):
+    def recorded(docs, wanted, candidates, width):
+        verified.extend(rows_of(candidates, "doc_id"))
+        return shared_shingles(docs, wanted, candidates, width)
+
+    draw = random.Random(3)
+    items = benchmark(spark, [(n, f"{QUESTION} item{n} {prose(draw, 25)}") for n in range(40)])
+    docs = documents(spark, [(1, f"Now: {QUESTION} The Ouse."), (2, "Nothing here.")])
+    assert rows_of(flag_contaminated(docs, items)) == [(1, True, 40, 11 / 37), (2, False, 0, 0.0)]
+    verified, shared_shingles = [], decontamination._shared_shingles
+    monkeypatch.setattr(decontamination, "_shared_shingles", recorded)
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,)]
+    assert verified == [(1,)]
+
+
 def test_shuffled_joins_find_the_same_and_no_step_calls_python(
     spark, monkeypatch, capsys, nothing_is_small
 ):

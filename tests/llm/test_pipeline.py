@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from daymart.llm import stages
 from daymart.llm.tables import read_table
 from daymart.session import materialize
 from tests.comparing import rows_of
@@ -50,6 +51,19 @@ def test_each_stage_removes_what_is_meant_for_it_and_nothing_else(spark, tmp_pat
     assert {n for (n,) in rows_of(corpus_pipeline.run(spark, folder), "doc_id")} == set(clean)
 
 
+def test_a_quote_that_loses_its_inner_lines_is_still_dropped(spark, tmp_path):
+    draw = random.Random(14)
+    first, inner, last = prose(draw, 15), prose(draw, 35), prose(draw, 6)
+    item = f"{first}\n{inner}\n{last}"
+    texts = [*(f"{prose(draw, 60)} {item} {prose(draw, 60)}" for _ in range(5)), prose(draw, 90)]
+    rows = [document(*row) for row in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=rows, benchmark=[(1, item)])
+    docs = read_table(spark, folder, "documents")
+    cut = materialize(stages.drop_common_lines(spark, docs, folder))
+    assert rows_of(cut.where(F.col("text").contains(inner)), "doc_id") == [(4,)]
+    assert rows_of(stages.drop_benchmark_leaks(spark, cut, folder), "doc_id") == [(5,)]
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     rows = [document(*row) for row in enumerate([*ODD_TEXTS, prose(random.Random(1), 50_000)])]
     rows += [rows[5], (None,) * 5, (None, "no id", None, None, None)]
