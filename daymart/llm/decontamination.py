@@ -59,8 +59,8 @@ def find_contamination(
 
     Also returns ``n_shared`` of the item's ``n_shingles``, and their ratio as ``containment``.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only documents
-    of just those words. Texts that are null or without words, and documents without an id, match
+    An item with fewer words than a shingle is one shingle, found wherever a document has those
+    words in a row. Texts that are null or without words, and documents without an id, match
     nothing. Rows with the same ``doc_id`` are one document. Of items with the same ``item_id``,
     null included, the best contained one is reported. Other columns are ignored.
     """
@@ -71,6 +71,7 @@ def find_contamination(
     least = Fraction(threshold).limit_denominator(1_000_000)
     docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     wanted = materialize(_item_shingles(items, shingle_words, stock_items))
+    shingles = _document_shingles(wanted, shingle_words)
     signatures = _sign_items(wanted, least, miss)
     if passages is not None:
         passages = materialize(passages)
@@ -79,7 +80,7 @@ def find_contamination(
     samples = signatures.select("item", F.explode("samples").alias("hash"))
     candidates = materialize(
         lookup(
-            _document_samples(docs, signatures, shingle_words, least),
+            _document_samples(docs, signatures, shingles, shingle_words, least),
             broadcast_if_small(samples),
             ["hash"],
             "inner",
@@ -92,7 +93,7 @@ def find_contamination(
         of_passage = F.col("item").isNull()
         quotes = materialize(_quotes(docs, passages, candidates.where(of_passage).select("doc_id")))
         candidates = materialize(candidates.where(~of_passage).union(quotes).distinct())
-    return _verify(docs, wanted, broadcast_if_small(candidates), quotes, shingle_words, least)
+    return _verify(docs, wanted, broadcast_if_small(candidates), quotes, shingles, least)
 
 
 def item_passages(items: DataFrame) -> DataFrame:
@@ -149,11 +150,24 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(width: int) -> Column:
-    """The runs of ``width`` in the column ``words``, as structs padded with nulls."""
+def _shingles(width: int, fields: int = 0) -> Column:
+    """The runs of ``width`` in the column ``words``, as structs padded with nulls.
+
+    A larger number of ``fields`` pads them further, so that they compare with wider ones.
+    """
     count = F.greatest(F.size("words") - width + 1, F.lit(1))
     shifted = (F.slice("words", shift + 1, count).alias(f"word_{shift}") for shift in range(width))
-    return F.arrays_zip(*shifted)
+    nothing = F.array().cast("array<string>")
+    padding = (nothing.alias(f"word_{shift}") for shift in range(width, fields))
+    return F.arrays_zip(*shifted, *padding)
+
+
+def _document_shingles(wanted: DataFrame, width: int) -> Column:
+    """The runs of ``width`` in the column ``words``, and those as long as any shorter item."""
+    lengths = wanted.select(F.size(F.array_compact(F.array("shingle.*")))).distinct()
+    shorter = sorted(length for (length,) in lengths.collect() if length < width)
+    runs = [_shingles(length, width) for length in (*shorter, width)]
+    return F.concat(*runs) if shorter else runs[0]
 
 
 def _item_words(items: DataFrame) -> DataFrame:
@@ -226,7 +240,7 @@ def _sign_passages(passages: DataFrame, wanted: DataFrame, width: int) -> DataFr
 
 
 def _document_samples(
-    docs: DataFrame, signatures: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame, signatures: DataFrame, shingles: Column, width: int, threshold: Fraction
 ) -> DataFrame:
     partitions = signatures.groupBy("partition").agg(
         F.min("n_shingles"), F.max(F.array_max("samples"))
@@ -238,7 +252,7 @@ def _document_samples(
         ceiling = F.greatest(ceiling, F.when(long_enough, F.lit(largest_sample)))
     return (
         docs.select("doc_id", _words().alias("words"))
-        .select("doc_id", ceiling.alias("ceiling"), _shingles(width).alias("shingles"))
+        .select("doc_id", ceiling.alias("ceiling"), shingles.alias("shingles"))
         .select("doc_id", "ceiling", F.explode_outer("shingles").alias("shingle"))
         .select("doc_id", "ceiling", F.xxhash64("shingle").alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
@@ -259,13 +273,13 @@ def _quotes(docs: DataFrame, passages: DataFrame, suspects: DataFrame) -> DataFr
 
 
 def _shared_shingles(
-    docs: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int
+    docs: DataFrame, wanted: DataFrame, candidates: DataFrame, shingles: Column
 ) -> DataFrame:
     """One row for each shingle that the document and the item of a candidate both hold."""
     suspects = (
         lookup(docs, candidates.select("doc_id"), ["doc_id"], "left_semi")
         .select("doc_id", _words().alias("words"))
-        .select("doc_id", F.explode_outer(_shingles(width)).alias("shingle"))
+        .select("doc_id", F.explode_outer(shingles).alias("shingle"))
         .withColumn("hash", F.xxhash64("shingle"))
     )
     hashes = broadcast_if_small(wanted.select("hash"))
@@ -283,13 +297,13 @@ def _verify(
     wanted: DataFrame,
     candidates: DataFrame,
     quotes: DataFrame | None,
-    width: int,
+    shingles: Column,
     threshold: Fraction,
 ) -> DataFrame:
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     enough = F.col("n_shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     pairs = (
-        _shared_shingles(docs, wanted, candidates, width)
+        _shared_shingles(docs, wanted, candidates, shingles)
         .groupBy("doc_id", "item", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
     )

@@ -28,16 +28,20 @@ def benchmark(spark, rows):
     return with_clashing_columns(frame(spark, "item_id long, text string", rows))
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
+def runs(text: str | None) -> set[tuple]:
+    return set().union(*(shingles(text, width) for width in range(1, 6)))
 
 
 def brute_force(rows, items) -> list[tuple]:
     wanted = [(item_id, shingles(text)) for item_id, text in items]
     return [
         (doc_id, item_id, shared, len(item), shared / len(item))
-        for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in rows]
+        for doc_id, held in [(doc_id, runs(text)) for doc_id, text in rows]
         for item_id, item in wanted
         if (shared := len(item & held)) and 2 * shared >= len(item)
     ]
@@ -73,9 +77,9 @@ def test_stock_shingles_count_whatever_share_of_an_item_they_are(spark):
 
 
 def test_a_phrase_of_all_items_and_all_documents_pairs_none_of_them(spark, monkeypatch):
-    def recorded(docs, wanted, candidates, width):
+    def recorded(docs, wanted, candidates, shingles):
         verified.extend(rows_of(candidates, "doc_id"))
-        return shared_shingles(docs, wanted, candidates, width)
+        return shared_shingles(docs, wanted, candidates, shingles)
 
     verified, shared_shingles = [], decontamination._shared_shingles
     monkeypatch.setattr(decontamination, "_shared_shingles", recorded)
@@ -89,16 +93,27 @@ def test_a_phrase_of_all_items_and_all_documents_pairs_none_of_them(spark, monke
 
 def test_case_and_punctuation_hide_nothing_and_a_stock_phrase_is_clean(spark):
     disguised = "Quiz:" + QUESTION.upper().replace(" ", " -\n")
-    clean = "Which of these seven rivers is it? Yes."
-    rows = [(1, disguised), (2, clean), (3, None), (None, QUESTION)]
+    clean = "Which of these seven rivers is it?"
+    rows = [(1, disguised), (4, f"{clean} Yes."), (2, clean), (3, None), (None, QUESTION)]
     docs, items = documents(spark, rows), benchmark(spark, [(None, QUESTION), (8, "yes")])
     assert rows_of(flag_contaminated(docs, items)) == [
         (None, False, 0, 0.0),
         (1, True, 1, 1.0),
         (2, False, 0, 0.0),
         (3, False, 0, 0.0),
+        (4, True, 1, 1.0),
     ]
-    assert_same_rows(drop_contaminated(docs, items), [(*row, *WORKING_NAMES) for row in rows[1:]])
+    assert_same_rows(drop_contaminated(docs, items), [(*row, *WORKING_NAMES) for row in rows[2:]])
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    short = ["Ouse", "River Ash", "old town bridge", "north by the mill"]
+    places = ["{}", "a {}", "{} a b c d e", "a b c, {}; d e", "a b c d e {}"]
+    quoted = [(n, place.format(text)) for n, text in enumerate(short) for place in places]
+    texts = [*(text for _, text in quoted), "the ash river by the old town house", "north by the"]
+    items = benchmark(spark, list(enumerate([*short, QUESTION])))
+    found = find_contamination(documents(spark, list(enumerate(texts))), items)
+    assert rows_of(found) == [(n, item_id, 1, 1, 1.0) for n, (item_id, _) in enumerate(quoted)]
 
 
 def test_thirteen_consecutive_words_count_wherever_they_lie_in_an_item(spark):
@@ -114,9 +129,9 @@ def test_thirteen_consecutive_words_count_wherever_they_lie_in_an_item(spark):
 
 
 def test_a_passage_of_many_items_counts_and_is_dropped_by_one_of_them(spark, monkeypatch):
-    def recorded(docs, wanted, candidates, width):
+    def recorded(docs, wanted, candidates, shingles):
         verified.extend(rows_of(candidates, "doc_id"))
-        return shared_shingles(docs, wanted, candidates, width)
+        return shared_shingles(docs, wanted, candidates, shingles)
 
     draw = random.Random(3)
     items = benchmark(spark, [(n, f"{QUESTION} item{n} {prose(draw, 25)}") for n in range(40)])
