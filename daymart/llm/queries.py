@@ -41,7 +41,8 @@ END_ID = 2
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
-    return stages.pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir)
+    docs = read_table(spark, data_dir, "documents")
+    return stages.pack_near_duplicates_apart(spark, docs, data_dir)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

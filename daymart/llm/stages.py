@@ -1,22 +1,23 @@
 """The steps from raw documents to packed training sequences.
 
 Each takes a session, the documents that the step before it kept, and the folder of the input
-tables. All but the last return documents with the columns that they were given.
+tables. All but those that pack return documents with the columns that they were given.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.decontamination import drop_contaminated
-from daymart.llm.frames import bound_arrow_batches
+from daymart.llm.frames import bound_arrow_batches, ids_and_texts
 from daymart.llm.line_dedup import dedup_lines
-from daymart.llm.near_dedup import drop_near_duplicates
+from daymart.llm.near_dedup import drop_near_duplicates, near_duplicates
 from daymart.llm.packing import pack_documents
 from daymart.llm.quality import fit_quality, quality_score
 from daymart.llm.tables import read_table
 from daymart.llm.tokens import default_tokenizer, token_count
+from daymart.operators.joins import lookup
 
 # Below even odds, since losing a good document costs more than keeping a poor one.
 MIN_QUALITY = 0.3
@@ -65,13 +66,37 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place each document's tokens, and an end token, in sequences of ``SEQUENCE_TOKENS``.
 
-    Equal texts form a duplicate cluster. Returns the pieces of ``pack_documents``, in which a null
-    or empty text has no tokens and no bin.
+    Equal texts form a duplicate cluster, which is enough once near duplicates are dropped. Returns
+    the pieces of ``pack_documents``, in which a null or empty text has no tokens and no bin.
     """
     bound_arrow_batches(spark)
-    tokens = token_count(spark, F.col("text"), default_tokenizer())
-    counted = docs.select(
-        "doc_id", "source", F.hex(F.xxhash64("text")).alias("cluster"), tokens.alias("n_tokens")
+    return pack_documents(_sizes(spark, docs), SEQUENCE_TOKENS)
+
+
+def pack_near_duplicates_apart(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Like ``pack_sequences``, for raw documents: each group of near duplicates is a cluster.
+
+    A row without an id is compared under the hash of its text. A text without words is in a
+    cluster with its equals.
+    """
+    bound_arrow_batches(spark)
+    texts, has_id = ids_and_texts(docs), F.col("doc_id").isNotNull()
+    member = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("member")
+    unnamed = texts.where(~has_id).select(member, "text").distinct()
+    groups = near_duplicates(texts.where(has_id).union(unnamed)).select(
+        F.col("doc_id").alias("member"), "component_id"
+    )
+    sizes = _sizes(spark, docs, member, F.col("text").rlike(r"\S").alias("has_words"))
+    group = F.when(F.col("has_words"), F.hex("component_id"))
+    clustered = lookup(sizes, groups, ["member"]).withColumn(
+        "cluster", F.coalesce(group, "cluster")
     )
+    return pack_documents(clustered, SEQUENCE_TOKENS)
+
+
+def _sizes(spark: SparkSession, docs: DataFrame, *others: Column) -> DataFrame:
+    tokens = token_count(spark, F.col("text"), default_tokenizer())
+    cluster = F.hex(F.xxhash64("text")).alias("cluster")
+    counted = docs.select("doc_id", "source", cluster, tokens.alias("n_tokens"), *others)
     with_end = F.when(F.col("n_tokens") > 0, F.col("n_tokens") + 1)
-    return pack_documents(counted.withColumn("n_tokens", with_end), SEQUENCE_TOKENS)
+    return counted.withColumn("n_tokens", with_end)

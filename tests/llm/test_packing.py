@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from daymart.llm import queries
 from daymart.llm.packing import OpenBins, pack_documents
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import edited, prose, with_clashing_columns, write_tables
 
 
 def sizes(spark, rows):
@@ -80,6 +81,18 @@ def test_all_tokens_are_placed_once_without_conflict_under_any_partitioning(spar
     assert sum(row[1] for row in rows) / (128 * len(bins)) > 0.9
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    draw = random.Random(11)
+    text = prose(draw, 120)
+    copies = [(1, text), (2, edited(draw, text, 1)), (None, edited(draw, text, 1)), (None, text)]
+    texts = [*copies, (5, prose(draw, 20)), (6, " "), (7, " "), (8, None)]
+    rows = [(doc_id, text, "xx", f"s{n}", 0) for n, (doc_id, text) in enumerate(texts)]
+    packed = queries.packed_sequences(spark, write_tables(tmp_path, documents=rows))
+    bins = [bin_id for _, bin_id in rows_of(packed, "source", "bin_id")]
+    assert len(bins) == len(rows) and len(set(bins[:4])) == 4
+    assert bins[4] in bins[:4] and bins[5] != bins[6] and bins[7] is None
+
+
 def test_documents_without_tokens_get_no_bin(spark):
     packed = pack_documents(sizes(spark, [(1, 0, "a", 1), (2, None, "a", 1), (3, -4, None, None)]))
     assert rows_of(packed, "doc_id", "n_tokens", "bin_id") == [(n, 0, None) for n in (1, 2, 3)]
