@@ -6,6 +6,9 @@ is set on waiting, on a journey's length or on its changes. Two exact rules keep
 
 * A trip is of no use once a later one with the same stops, nowhere earlier, also arrives in time.
 * A way is dropped if it starts too early to beat the best journey that its search already has.
+
+Trips with the same stops form a line. The timetable is stored once in buckets of lines, and each
+step sends only the open searches to it.
 """
 
 from __future__ import annotations
@@ -16,16 +19,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.functions.clock import DAY, MINUTE, date_of, floor_to, to_local
+from daymart.functions.clock import DAY, MINUTE, date_of, to_local
 from daymart.models.appointments import usual_leave_time
+from daymart.operators import spread
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
-from daymart.session import materialize
+from daymart.session import materialize, materialize_in_buckets
 
 TRANSFER_TIME = timedelta(minutes=2)
 DEFAULT_WALK_MINUTES = 10
 
-# Trips are compared with this many that follow them in the same week. Any others are simply kept.
+# Trips are compared with this many that follow them on their line. Any others are simply kept.
 _RIVALS = 3
 _WEEK = 7 * DAY
 
@@ -54,7 +58,10 @@ def latest_journeys(
     none if both walks meet at one station.
     """
     trips = materialize(_trips(calls))
-    exits = materialize(_exits(trips))
+    size = trips.agg(F.sum(F.size("stations"))).first()[0] or 0
+    buckets = spread.task_count(trips, size)
+    services = materialize_in_buckets(_services(trips, buckets), "line", buckets)
+    exits = materialize(_exits(services))
     homes = searches.select("entry_id", "from_home")
     found = searches.select("*", F.explode("to_entry").alias("station_id", "walk")).select(
         "entry_id",
@@ -64,12 +71,12 @@ def latest_journeys(
         F.array().cast("array<string>").alias("legs"),
     )
     for rides in count():
-        ways = materialize(_promising(found, homes, rides))
+        ways = materialize(_promising(spread.by_hash(found, ["entry_id"], size), homes, rides))
         frontier = ways.where("is_open")
         if frontier.isEmpty():
             break
         ready_by = F.col("departs_at") - transfer_time * min(rides, 1)
-        further = _one_ride_back(frontier.withColumn("ready_by", ready_by), exits, trips)
+        further = _one_ride_back(frontier.withColumn("ready_by", ready_by), exits, services)
         found = ways.select(*found.columns).unionByName(further)
     return ways.where("is_best").select("entry_id", "leave_at", "departs_at", "arrives_at", "legs")
 
@@ -119,50 +126,75 @@ def _trips(calls: DataFrame) -> DataFrame:
     )
 
 
-def _exits(trips: DataFrame) -> DataFrame:
-    """Each ``position`` of each trip as a place to get off.
+def _services(trips: DataFrame, buckets: int) -> DataFrame:
+    """The ``trips`` of each ``line`` that are worth taking on a ``day``, in buckets of lines.
 
-    It is the best choice among like trips only until ``outdone_at``, and is listed under each
-    ``day`` up to then. One that stays a choice for longer than a week is listed once, under no day.
+    A trip is the best choice only until a ``better`` one arrives, and is listed under each day up
+    to then. One that stays a choice for longer than a week is listed once, under no day.
     """
-    times, position = F.col("times"), F.col("position")
-    at, outdone_at = F.col("exit_at"), F.col("outdone_at")
-    alike = Window.partitionBy("stations", floor_to(times[0], _WEEK)).orderBy(times, "trip_id")
+    times, better = F.col("times"), F.col("better")
+    alike = Window.partitionBy("line", "stations").orderBy(times, "trip_id")
     rivals = [F.lead(times, ahead + 1).over(alike) for ahead in range(_RIVALS)]
 
     def nowhere_earlier(rival: Column) -> Column:
         return F.array_min(F.zip_with(rival, times, lambda theirs, ours: theirs >= ours))
 
-    days = F.when(outdone_at - at <= _WEEK, F.sequence(date_of(at), date_of(outdone_at)))
+    first, last = F.array_min(times), F.array_max(better)
+    days = F.when(last - first <= _WEEK, F.sequence(date_of(first), date_of(last)))
     return (
-        trips.withColumn("rivals", F.array(*rivals))
+        trips.withColumn("line", F.xxhash64("stations"))
+        .repartition(buckets, "line")
+        .withColumn("rivals", F.array(*rivals))
         .withColumn("better", F.get(F.filter("rivals", nowhere_earlier), 0))
-        .select("*", F.posexplode("stations").alias("position", "station_id"))
-        .withColumns({"exit_at": times[position], "outdone_at": F.get("better", position)})
-        .where((position > 0) & ~outdone_at.eqNullSafe(at))
-        .select("trip_id", position, "station_id", at, outdone_at)
         .withColumn("day", F.explode_outer(days))
+        .groupBy("line", "stations", "day")
+        .agg(F.collect_set(F.struct("route", times, better)).alias("trips"))
+    )
+
+
+def _exits(services: DataFrame) -> DataFrame:
+    """The ``lines`` from which one can get off at each station."""
+    later_stops = F.slice("stations", 2, F.size("stations"))
+    return (
+        services.select("line", "stations")
+        .distinct()
+        .select("line", F.explode(later_stops).alias("station_id"))
+        .groupBy("station_id")
+        .agg(F.collect_set("line").alias("lines"))
     )
 
 
-def _one_ride_back(goals: DataFrame, exits: DataFrame, trips: DataFrame) -> DataFrame:
-    """Every boarding of the last trips that reach one of the goal stations by its ``ready_by``."""
-    ready_by, at = F.col("ready_by"), F.col("exit_at")
-    waiting = goals.withColumn("day", F.explode(F.array(date_of(ready_by), F.lit(None))))
-    in_time = (at <= ready_by) & F.coalesce(F.col("outdone_at") > ready_by, F.lit(True))
-    taken = lookup(waiting, exits, ["station_id", "day"], "inner").where(in_time)
-    boardings = F.posexplode(F.slice("stations", 1, F.col("position"))).alias("stop", "boarding")
+def _one_ride_back(goals: DataFrame, exits: DataFrame, services: DataFrame) -> DataFrame:
+    """Every boarding of the last trips that reach one of the goal stations by its ``ready_by``.
+
+    Boardings that are not after the goal's time ``to_beat`` cannot win, and are left out.
+    """
+    ready_by, day, position = F.col("ready_by"), F.col("day"), F.col("position")
+    at, departs_at = F.col("times")[position], F.col("times")[F.col("stop")]
+    in_time = (at <= ready_by) & F.coalesce(F.get("better", position) > ready_by, F.lit(True))
+    taken = (
+        lookup(goals, exits, ["station_id"], "inner")
+        .withColumn("line", F.explode("lines"))
+        # Both sides unpack to many times their stored size, so neither is to be broadcast.
+        .join(services.hint("merge"), "line")
+        .where(day.isNull() | (day == date_of(ready_by)))
+        .select("*", F.posexplode("stations").alias("position", "exit"))
+        .where((position > 0) & F.col("exit").eqNullSafe(F.col("station_id")))
+        .select("*", F.inline("trips"))
+        .where(in_time)
+    )
+    boardings = F.posexplode(F.slice("stations", 1, position)).alias("stop", "boarding")
     route = F.coalesce("route", F.lit("?"))
     leg = F.concat_ws(" ", route, F.lit("from"), "boarding", F.lit("to"), "station_id")
     # Only the last ride of a journey decides how early it arrives.
     early = F.when(F.size("legs") == 0, ready_by - at).otherwise(timedelta())
     return (
-        lookup(taken, trips, ["trip_id"], "inner")
-        .select("*", boardings)
+        taken.select("*", boardings)
+        .where(F.coalesce(departs_at > F.col("to_beat"), F.lit(True)))
         .select(
             "entry_id",
             F.col("boarding").alias("station_id"),
-            F.col("times")[F.col("stop")].alias("departs_at"),
+            departs_at.alias("departs_at"),
             (F.col("arrives_at") - early).alias("arrives_at"),
             F.array_prepend("legs", leg).alias("legs"),
         )
@@ -174,20 +206,22 @@ def _promising(found: DataFrame, homes: DataFrame, rides: int) -> DataFrame:
 
     ``is_best`` marks a search's best journey so far, and ``is_open`` the new ways, those of so many
     ``rides``, that might lead to a better one. A search with none of these keeps only its best.
+    Only a departure after ``to_beat`` can improve on that.
     """
     search, departs_at = Window.partitionBy("entry_id"), F.col("departs_at")
     ranked = found.withColumn("ease", -F.size("legs"))
     latest = latest_per_key(ranked, ["entry_id", "station_id"], ["departs_at", "ease"])
     walk = F.try_element_at("from_home", "station_id")
-    at_best = departs_at - F.array_min(F.map_values("from_home")) * MINUTE
+    shortest_walk = F.array_min(F.map_values("from_home")) * MINUTE
     place = F.row_number().over(search.orderBy(F.desc("leave_at"), F.desc("ease"), "station_id"))
     return (
         latest.join(homes, "entry_id")
         .withColumn("leave_at", departs_at - walk * MINUTE)
         .withColumn("is_best", walk.isNotNull() & (place == 1))
-        .withColumn("may_win", F.coalesce(at_best > F.max("leave_at").over(search), F.lit(True)))
+        .withColumn("to_beat", F.max("leave_at").over(search) + shortest_walk)
+        .withColumn("may_win", F.coalesce(departs_at > F.col("to_beat"), F.lit(True)))
         .withColumn("is_open", F.col("may_win") & (F.size("legs") == rides))
         .withColumn("is_needed", F.col("may_win") & F.bool_or("is_open").over(search))
         .where(F.col("is_best") | F.col("is_needed"))
-        .select(*found.columns, "leave_at", "is_best", "is_open")
+        .select(*found.columns, "leave_at", "to_beat", "is_best", "is_open")
     )

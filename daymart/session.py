@@ -88,6 +88,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, in hash buckets, so that no later join on ``key`` shuffles the rows.
+
+    Give the rows in as many hash partitions of the key, and each bucket is one file.
+    """
+    spark, name = rows.sparkSession, f"daymart_step_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").option("path", scratch_folder(spark, "step"))
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        # The files of an external table outlive its name, and the rows already know their buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
     nulls = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
