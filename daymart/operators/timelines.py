@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymart.functions.clock import DAY, floor_to
+from daymart.operators import spread
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.session import checkpoint
@@ -151,12 +152,26 @@ def state_periods(
     A stretch is returned as its first row, with its ``number`` in the key, the ``rows`` in it,
     and the time ``until`` which it lasted, null for the last.
 
-    Timelines are worked on in slices of about equal size, which are then stitched.
+    A timeline that fits in a task takes one shuffle and one sort. Longer ones are worked on in
+    slices of about equal size, which are then stitched.
     """
-    at = order[0]
-    sliced = _sliced(latest_per_key(rows, [*keys, at], order[1:]), keys, [at])
+    at, count = order[0], rows.count()
+    ordinary, crowded = spread.split_crowded(rows, keys, count)
+    counted = _last_of_each_instant(spread.by_range(ordinary, keys, count), keys, order)
+    periods = _stretches(counted, keys, at, values)
+    if crowded is None:
+        return periods
+    sliced = _sliced(latest_per_key(crowded, [*keys, at], order[1:]), keys, [at])
     pieces = checkpoint(_stretches(sliced, [*keys, "_slice"], at, values))
-    return _stitch(pieces, keys, at, values).select(*rows.columns, "number", "rows", "until")
+    return periods.unionByName(_stitch(pieces, keys, at, values).select(*periods.columns))
+
+
+def _last_of_each_instant(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of a key's rows that share ``order[0]``, the greatest, with each timeline left in order."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    instant = F.struct(order[0])
+    following = F.lead(instant).over(Window.partitionBy(*keys).orderBy(*order, *others))
+    return rows.withColumn("_last", ~following.eqNullSafe(instant)).where("_last").drop("_last")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -134,3 +134,25 @@ def test_no_step_of_a_search_shuffles_the_timetable(spark, monkeypatch, plan, no
     for path in paths_up(plans[-1], r"FileScan parquet [^]]*stations"):
         assert "Exchange" not in takewhile(lambda name: "Join" not in name, path)
     assert spark.catalog.listTables() == known_tables
+
+
+def test_revisions_take_one_shuffle_and_one_sort(checked, monkeypatch, plan):
+    monkeypatch.setattr(Warehouse, "publish", lambda warehouse, name, rows: rows)
+    text = plan(checked("forecast_revision_history"))
+    assert (text.count("Exchange"), text.count("Sort "), text.count("FileScan")) == (1, 1, 1)
+
+
+def test_only_a_timeline_too_long_for_a_task_is_sliced(
+    checked, monkeypatch, small_tasks, nothing_is_small
+):
+    pieces = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        pieces.append(rows.localCheckpoint())
+        return pieces[-1]
+
+    monkeypatch.setattr("daymart.operators.timelines.checkpoint", keep)
+    checked("forecast_revision_history")
+    slices = set(rows_of(pieces[0], "location_name", "valid_at", "_slice"))
+    assert {row[:2] for row in slices} == {(PLACES[0], MIDNIGHT + 30 * HOUR)}
+    assert len(slices) > 5
