@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymart.operators import spread
 from daymart.operators.joins import lookup
 
 
@@ -44,13 +45,24 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
 
 
-def prefer(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """The flagged rows of each key, or all its rows if none is flagged.
+def prefer(rows: DataFrame, keys: Sequence[str], flag: str, order: Sequence[str]) -> DataFrame:
+    """The flagged row of each key that is greatest in ``order``, or all its rows if none is.
 
     This is one sorted pass, which needs no shuffle if the rows are partitioned by the keys.
     """
-    standing = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(flag)))
-    return rows.withColumn("_standing", standing).where(F.col("_standing") == 1).drop("_standing")
+    ranking = [name for name in dict.fromkeys([flag, *order, *rows.columns]) if name not in keys]
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ranking))
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = (F.row_number().over(so_far) == 1) | ~F.bool_or(flag).over(so_far)
+    return rows.withColumn("_kept", kept).where("_kept").drop("_kept")
+
+
+def thin_crowded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """Reduce to its latest row each key that is too large for one task, among ``count`` rows."""
+    ordinary, crowded = spread.split_crowded(rows, keys, count)
+    return rows if crowded is None else ordinary.unionByName(latest_per_key(crowded, keys, order))
 
 
 def drop_outdated(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from daymart.functions.clock import DAY, EPOCH, date_of
-from daymart.operators import merge
+from daymart.operators import merge, spread
 from daymart.session import empty_table
 from daymart.sources import committer, folders
 from daymart.sources.notes import StaleParts
@@ -48,6 +48,7 @@ class TableSpec:
         buckets: How many buckets each day has. It must not change once the table is written.
         sorted_by_key: Whether each part is stored in key order. That takes a sampling pass. It pays
             if the table is rolled up by the start of its key: tasks then find their groups whole.
+            It is meant for narrow rows, as its seed and its merges size their tasks by row count.
     """
 
     name: str
@@ -92,6 +93,7 @@ class DayTable:
         self._stale = stale
         bucket = _BUCKET if spec.buckets > 1 or not spec.day else None
         self._levels = [*spec.group_by, *filter(None, [spec.day, bucket])]
+        self._layout = list(dict.fromkeys([*self._levels, *spec.keys]))
 
     def days(self) -> list[date]:
         """The days that have been written, in order."""
@@ -164,18 +166,16 @@ class DayTable:
     def upsert(self, batch: DataFrame) -> Extent:
         """Let the batch's newest row of each key replace all stored rows of it, however new.
 
-        The batch is reduced first. One shuffle then brings it together with the stored rows and
-        puts both in the order in which they are written. The result counts the keys merged.
+        One shuffle brings the batch together with the stored rows, and one sort picks the winners
+        in the order in which they are written. The result counts the keys merged.
         """
         self.recover()
-        parts = self.inspect(batch).parts
-        if not parts:
+        extent = self.inspect(batch)
+        if not extent.parts:
             return Extent()
-        winners = merge.latest_per_key(batch.select(*self.columns), self.spec.keys, self.spec.order)
-        order = list(dict.fromkeys([*self._levels, *self.spec.keys]))
-        both = self._label(self._with_stored(winners, parts)).repartitionByRange(*order)
-        merged = merge.prefer(both, order, "_incoming")
-        return self._write(merged, "overwrite", parts, counted=F.col("_incoming"))
+        both = self._with_stored(batch, extent)
+        merged = merge.prefer(both, self._layout, "_incoming", self.spec.order)
+        return self._write(merged, "overwrite", extent.parts, counted=F.col("_incoming"))
 
     def merge_newest(self, batch: DataFrame) -> Extent:
         """Keep the newest row of each key, stored or incoming, whatever order batches come in.
@@ -183,12 +183,12 @@ class DayTable:
         Every key of the parts touched is left with one row. The result counts the batch's keys.
         """
         self.recover()
-        parts = self.inspect(batch).parts
-        if not parts:
+        extent = self.inspect(batch)
+        if not extent.parts:
             return Extent()
-        both, in_batch = self._with_stored(batch, parts), F.bool_or("_incoming")
-        merged = merge.latest_per_key(both, self.spec.keys, self.spec.order, _in_batch=in_batch)
-        return self._write(self._arrange(merged), "overwrite", parts, counted=F.col("_in_batch"))
+        both, in_batch = self._with_stored(batch, extent), F.bool_or("_incoming")
+        merged = merge.latest_per_key(both, self._layout, self.spec.order, _in_batch=in_batch)
+        return self._write(merged, "overwrite", extent.parts, counted=F.col("_in_batch"))
 
     def replace(self, rows: DataFrame, scope: Scope | None = None) -> Extent:
         """Make the rows the whole content of the table, or of the given parts only.
@@ -245,9 +245,17 @@ class DayTable:
         figures = written.get
         return self._extent(figures["rows"], figures["parts"])
 
-    def _with_stored(self, batch: DataFrame, parts: Scope) -> DataFrame:
-        stored = self.read(parts).withColumn("_incoming", F.lit(False))
-        return stored.unionByName(batch.select(*self.columns, F.lit(True).alias("_incoming")))
+    def _with_stored(self, batch: DataFrame, extent: Extent, only_keys: bool = False) -> DataFrame:
+        """A batch and the stored rows of its parts, labelled and in ranges of folders and keys."""
+        spec, stored = self.spec, self._label(self.read(extent.parts))
+        count = extent.rows + stored.count() if spec.sorted_by_key else 0
+        stored = stored.select(*self._layout) if only_keys else stored
+        incoming = batch.select(*self.columns, F.lit(True).alias("_incoming"))
+        incoming = self._label(merge.thin_crowded(incoming, spec.keys, spec.order, extent.rows))
+        both = stored.withColumn("_incoming", F.lit(False)).unionByName(
+            incoming, allowMissingColumns=True
+        )
+        return spread.by_range(both, self._layout, count)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give a small part to one task, and split a large part over many."""

@@ -156,3 +156,8 @@ def test_only_a_timeline_too_long_for_a_task_is_sliced(
     slices = set(rows_of(pieces[0], "location_name", "valid_at", "_slice"))
     assert {row[:2] for row in slices} == {(PLACES[0], MIDNIGHT + 30 * HOUR)}
     assert len(slices) > 5
+
+
+def test_an_audited_warehouse_is_loaded_by_bounded_tasks(checked, warehouse, small_tasks):
+    checked("audit_stored_warehouse", warehouse_dir=warehouse.root)
+    assert largest_file(warehouse) <= 2 * SMALL_TASK
