@@ -138,7 +138,7 @@ class DayTable:
         """Start the table with these rows, unless it has been written before."""
         self.recover()
         if not self._folders():
-            self.replace(rows)
+            self._write(self._arrange(rows, rows.count()), "overwrite", None)
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> Extent:
         """Add the rows as they are. Without a ``shuffle``, each task writes a file per part."""
@@ -257,14 +257,17 @@ class DayTable:
         )
         return spread.by_range(both, self._layout, count)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Give a small part to one task, and split a large part over many."""
+    def _arrange(self, rows: DataFrame, count: int = 0) -> DataFrame:
+        """Give a small part to one task, and split a large part over many.
+
+        Without a ``count`` of the rows, Spark sizes the tasks by their bytes.
+        """
         if not self.spec.sorted_by_key:
             return self._label(rows).hint("rebalance", *self._levels)
-        order = [*self._levels, *self.spec.keys]
         # The task that a row comes from tells copies apart, so that even one key can be split.
         tagged = self._label(rows).withColumn("_task", F.spark_partition_id())
-        return tagged.repartitionByRange(*order, "_task").sortWithinPartitions(*order)
+        ranges = spread.by_range(tagged, [*self._layout, "_task"], count)
+        return ranges.sortWithinPartitions(*self._layout)
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Add the columns that name each row's folder."""

@@ -161,3 +161,14 @@ def test_only_a_timeline_too_long_for_a_task_is_sliced(
 def test_an_audited_warehouse_is_loaded_by_bounded_tasks(checked, warehouse, small_tasks):
     checked("audit_stored_warehouse", warehouse_dir=warehouse.root)
     assert largest_file(warehouse) <= 2 * SMALL_TASK
+
+
+def test_an_upsert_sorts_nothing_before_its_shuffle(checked, last_writes):
+    checked("upsert_hourly_forecasts")
+    assert_shuffled_once_and_first(last_writes["raw_weather_hourly"], "FileScan")
+
+
+def test_a_table_is_seeded_by_bounded_tasks(spark, tables, checked, warehouse, small_tasks):
+    warehouse.hourly.seed(spark.read.parquet(f"{tables}/raw_weather_hourly.parquet"))
+    assert largest_file(warehouse) <= 2 * SMALL_TASK
+    checked("upsert_hourly_forecasts", warehouse_dir=warehouse.root)
