@@ -172,3 +172,8 @@ def test_a_table_is_seeded_by_bounded_tasks(spark, tables, checked, warehouse, s
     warehouse.hourly.seed(spark.read.parquet(f"{tables}/raw_weather_hourly.parquet"))
     assert largest_file(warehouse) <= 2 * SMALL_TASK
     checked("upsert_hourly_forecasts", warehouse_dir=warehouse.root)
+
+
+def test_a_mart_refresh_sorts_no_batch_before_its_shuffle(checked, last_writes):
+    checked("incremental_mart_refresh")
+    assert_shuffled_once_and_first(last_writes["raw_weather_hourly"], "FileScan")
