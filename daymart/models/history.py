@@ -20,7 +20,7 @@ from daymart.functions.rules import daily_verdicts, out_of_range, verdict_column
 from daymart.models import quality
 from daymart.models.daily import roll_up, stage
 from daymart.models.places import with_timezone
-from daymart.operators import checks, timelines
+from daymart.operators import checks, spread, timelines
 from daymart.operators.copies import drop_copies
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
@@ -71,18 +71,18 @@ def forecast_errors(versions: DataFrame, locations: DataFrame) -> DataFrame:
     """
     sound = {name: F.when(ok.holds(name), F.col(name)) for name, ok in MEASURE_RANGES.items()}
     plausible = versions.where(TEMPERATURE_RANGE.holds("temperature_c")).withColumns(sound)
-    finals = latest_per_key(plausible, HOUR_KEY, VERSION_ORDER).select(
-        *HOUR_KEY, F.struct("source_run_id", *MEASURES).alias("final")
-    )
+    count = versions.count()
+    dated = plausible.withColumn("valid_date", date_of("valid_at"))
+    ordinary, crowded = spread.split_crowded(dated, DAY_KEY, count)
+    pairs = _with_final_by_sorting(ordinary, locations, count)
+    if crowded is not None:
+        pairs = pairs.unionByName(_with_final_by_joining(crowded, locations))
     lead = units_between(to_local("ingested_at"), "valid_at", HOUR)
-    return (
-        lookup(distinct_versions(plausible), with_timezone(finals, locations), HOUR_KEY, "inner")
-        .where((F.col("source_run_id") != F.col("final.source_run_id")) & (lead >= 0))
-        .select(
-            "location_name",
-            lead.alias("lead_hours"),
-            *[(F.col(f"final.{name}") - F.col(name)).alias(name) for name in MEASURES],
-        )
+    is_forecast = (F.col("source_run_id") != F.col("final.source_run_id")) & (lead >= 0)
+    return pairs.where(is_forecast).select(
+        "location_name",
+        lead.alias("lead_hours"),
+        *[(F.col(f"final.{name}") - F.col(name)).alias(name) for name in MEASURES],
     )
 
 
@@ -202,6 +202,34 @@ def gate_history(
     return gates.select(*shown, "gate_open", "failed_checks")
 
 
+def _with_final_by_sorting(versions: DataFrame, locations: DataFrame, count: int) -> DataFrame:
+    """Each distinct version with its hour's ``final`` one and its time zone, in one shuffle.
+
+    The zones are sent to where each location's day lies, so that the versions do not move again.
+    """
+    version = [*VERSION_ORDER, *MEASURES]
+    newest_first = Window.partitionBy(*DAY_KEY, "valid_at").orderBy(*map(F.desc, version))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    final = F.first(F.struct("source_run_id", *MEASURES)).over(so_far)
+    is_copy = F.lag(F.struct(*version)).over(newest_first).eqNullSafe(F.struct(*version))
+    zones = with_timezone(versions.select(*DAY_KEY).distinct(), locations)
+    return (
+        spread.by_hash(versions, DAY_KEY, count)
+        .withColumns({"final": final, "is_copy": is_copy})
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+        .join(spread.by_hash(zones, DAY_KEY, count), list(DAY_KEY))
+    )
+
+
+def _with_final_by_joining(versions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Like ``_with_final_by_sorting``, for days with more versions than one task should sort."""
+    finals = latest_per_key(versions, HOUR_KEY, VERSION_ORDER).select(
+        *HOUR_KEY, F.struct("source_run_id", *MEASURES).alias("final")
+    )
+    return lookup(distinct_versions(versions), with_timezone(finals, locations), HOUR_KEY, "inner")
+
+
 def _current_spells(versions: DataFrame, last_check: datetime, mornings: int) -> DataFrame:
     """Sum up the hours of each location and day by the mornings on which they were current.
 

@@ -177,3 +177,15 @@ def test_a_table_is_seeded_by_bounded_tasks(spark, tables, checked, warehouse, s
 def test_a_mart_refresh_sorts_no_batch_before_its_shuffle(checked, last_writes):
     checked("incremental_mart_refresh")
     assert_shuffled_once_and_first(last_writes["raw_weather_hourly"], "FileScan")
+
+
+def test_versions_meet_their_final_one_and_their_zone_in_one_shuffle(
+    checked, plan, nothing_is_small
+):
+    text = plan(checked("forecast_drift_by_lead"))
+    [path] = paths_up(text, r"FileScan parquet \[[^]]*source_run_id")
+    assert path[: path.index("HashAggregate")].count("Exchange") == 1
+
+
+def test_drift_counts_the_pairs_of_a_day_too_large_for_a_task(checked, plan, small_tasks):
+    assert "Union" in plan(checked("forecast_drift_by_lead"))
