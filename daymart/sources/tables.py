@@ -157,10 +157,15 @@ class DayTable:
         The result names all parts of the batch, so that a rerun still knows what to bring up to
         date.
         """
-        parts = self.inspect(batch).parts
-        if not parts:
+        extent = self.inspect(batch)
+        if not (parts := extent.parts):
             return Extent()
-        unseen = self._arrange(self.mark_new(batch, parts).where("is_new"))
+        if self.spec.group_by:
+            # A key may be stored under another group, which an order by folders would not show.
+            unseen = self._arrange(self.mark_new(batch, parts).where("is_new"))
+        else:
+            both = self._with_stored(batch, extent, only_keys=True)
+            unseen = merge.earliest_per_key(both, self._layout, ["_incoming"]).where("_incoming")
         return Extent(self._write(unseen, "append", parts).rows, parts)
 
     def upsert(self, batch: DataFrame) -> Extent:

@@ -20,6 +20,7 @@ SEEN_ROWS = TableSpec(
     day="ingest_date",
     day_of="ingested_at",
     bucket_by=["location_name"],
+    sorted_by_key=True,
 )
 QUALITY_MONITOR = TableSpec(
     "quality_monitor",

@@ -189,3 +189,8 @@ def test_versions_meet_their_final_one_and_their_zone_in_one_shuffle(
 
 def test_drift_counts_the_pairs_of_a_day_too_large_for_a_task(checked, plan, small_tasks):
     assert "Union" in plan(checked("forecast_drift_by_lead"))
+
+
+def test_the_monitor_finds_unseen_rows_in_one_shuffle(checked, last_writes):
+    checked("stream_quality_monitor")
+    assert_shuffled_once_and_first(last_writes["seen_forecast_rows"], "Scan")
