@@ -194,3 +194,9 @@ def test_drift_counts_the_pairs_of_a_day_too_large_for_a_task(checked, plan, sma
 def test_the_monitor_finds_unseen_rows_in_one_shuffle(checked, last_writes):
     checked("stream_quality_monitor")
     assert_shuffled_once_and_first(last_writes["seen_forecast_rows"], "Scan")
+
+
+def test_a_bias_fit_shuffles_the_versions_once(checked, plan, nothing_is_small):
+    text = plan(checked("forecast_bias_correction"))
+    [path] = paths_up(text, r"FileScan parquet \[[^]]*source_run_id")
+    assert path[: path.index("HashAggregate")].count("Exchange") == 1
