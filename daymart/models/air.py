@@ -11,7 +11,7 @@ from daymart.functions.clock import HOUR, date_of, floor_to, instant, to_local,
 from daymart.functions.rules import any_of, bike_verdict, bike_verdict_with_air
 from daymart.models.daily import stage
 from daymart.models.places import with_timezone
-from daymart.operators import checks
+from daymart.operators import checks, spread
 from daymart.operators.checks import Check
 from daymart.operators.merge import latest_per_key
 from daymart.operators.timelines import greatest_within
@@ -65,8 +65,10 @@ def station_report(delivered: DataFrame, registry: DataFrame, as_of: datetime) -
 
 def hourly_air(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The figures of the current readings for each location, pollutant and UTC hour."""
-    hour = floor_to("measured_at", HOUR).alias("hour_start")
-    return readings.groupBy("location_name", "pollutant", hour).agg(
+    keys = ["location_name", "pollutant", "hour_start"]
+    hours = readings.withColumn("hour_start", floor_to("measured_at", HOUR))
+    together = spread.by_range(hours.select(*keys, "station_id", "aqi"), keys, readings.count())
+    return together.groupBy(*keys).agg(
         F.count("*").alias("readings"),
         F.count_distinct("station_id").alias("stations"),
         F.avg("aqi").alias("aqi_avg"),

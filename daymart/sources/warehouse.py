@@ -56,6 +56,7 @@ AIR_READINGS = TableSpec(
     day_of="measured_at",
     order=["ingested_at"],
     bucket_by=["station_id"],
+    sorted_by_key=True,
 )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymart.models.air import hourly_air, is_sound
-from daymart.operators.merge import latest_per_key
+from daymart.operators import spread
+from daymart.operators.merge import latest_per_key, thin_crowded
 from daymart.schemas import READING_KEY
 from daymart.session import checkpoint
 from daymart.sources.tables import TableSpec
@@ -46,8 +47,9 @@ def start_hourly_air(
 
     def apply_batch(batch: DataFrame) -> None:
         current.recover()
-        stored = current.read(current.inspect(batch).parts)
-        parts = by_place.merge_newest(checkpoint(_changes(stored, batch))).parts
+        extent = current.inspect(batch)
+        changes = _changes(current.read(extent.parts), batch, extent.rows)
+        parts = by_place.merge_newest(checkpoint(changes)).parts
         hours.replace(hourly_air(by_place.read(parts).where(is_sound())), parts)
         # Last, so that a repeated batch still finds the places that its readings are leaving.
         current.merge_newest(batch)
@@ -55,12 +57,14 @@ def start_hourly_air(
     return start(warehouse, "hourly_air", readings.where(is_sound()), apply_batch, every)
 
 
-def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
     """The newest version of each reading of a batch, for every place that a version names."""
     place = F.col("place")
-    versions = stored.withColumn("incoming", F.lit(False)).unionByName(
+    batch = thin_crowded(batch, READINGS_BY_PLACE.keys, ["ingested_at"], batch_rows)
+    both = stored.withColumn("incoming", F.lit(False)).unionByName(
         batch.withColumn("incoming", F.lit(True))
     )
+    versions = spread.by_range(both, READING_KEY, stored.count() + batch_rows)
     involved = {"touched": F.bool_or("incoming"), "places": F.collect_set("location_name")}
     here = {"location_name": place, "aqi": F.when(place == F.col("location_name"), F.col("aqi"))}
     return (

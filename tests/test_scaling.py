@@ -200,3 +200,14 @@ def test_a_bias_fit_shuffles_the_versions_once(checked, plan, nothing_is_small):
     text = plan(checked("forecast_bias_correction"))
     [path] = paths_up(text, r"FileScan parquet \[[^]]*source_run_id")
     assert path[: path.index("HashAggregate")].count("Exchange") == 1
+
+
+def test_each_merge_of_air_readings_takes_one_shuffle(checked, last_writes):
+    checked("stream_air_quality_hourly")
+    for table in ("air_quality", "air_quality_by_place"):
+        assert_shuffled_once_and_first(last_writes[table], "Scan")
+    assert last_writes["air_quality_hourly"].count("Exchange") == 2
+
+
+def test_a_reading_corrected_more_often_than_a_task_holds_counts_once(checked, small_tasks):
+    checked("stream_air_quality_hourly")
