@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daymart.functions.clock import HOUR, SECOND, floor_to, from_absolute, to_absolute, to_local
 from daymart.models.daily import stage
 from daymart.models.places import with_timezone
+from daymart.operators import spread
 from daymart.operators.joins import lookup
 from daymart.operators.merge import latest_per_key
 from daymart.schemas import HOUR_KEY, VERSION_ORDER
@@ -85,8 +86,10 @@ def live_timetable(timetable: DataFrame, updates: DataFrame) -> DataFrame:
     predictions = latest_predictions(updates).select(
         *STOP_KEY, F.struct("stop_sequence", "delay_seconds").alias("prediction")
     )
-    calls = timetable.where(is_call).distinct()
+    stops = timetable.where(is_call).unionByName(predictions, allowMissingColumns=True)
     so_far = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    details = ["stop_sequence", *[name for name in timetable.columns if name not in STOP_KEY]]
+    previous = F.lag(F.struct(*details)).over(Window.partitionBy("trip_id").orderBy(*details))
     delay = F.coalesce(prediction["delay_seconds"], F.lit(0))
     source = (
         F.when(prediction.isNull(), "none")
@@ -94,7 +97,9 @@ def live_timetable(timetable: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise("carried")
     )
     return (
-        calls.unionByName(predictions, allowMissingColumns=True)
+        spread.by_hash(stops, ["trip_id"], timetable.count() + updates.count())
+        .withColumn("is_copy", previous.eqNullSafe(F.struct(*details)))
+        .where(~F.col("is_copy"))
         .withColumn("prediction", F.max(prediction).over(so_far))
         .where(is_call)
         .select(

@@ -211,3 +211,8 @@ def test_each_merge_of_air_readings_takes_one_shuffle(checked, last_writes):
 
 def test_a_reading_corrected_more_often_than_a_task_holds_counts_once(checked, small_tasks):
     checked("stream_air_quality_hourly")
+
+
+def test_the_live_timetable_shuffles_its_calls_once(checked, plan):
+    text = plan(checked("live_timetable"))
+    assert_shuffled_once_and_first(text, r"FileScan parquet \[[^]]*scheduled_at")
