@@ -38,6 +38,9 @@ LEAD_BAND_HOURS = 6
 MIN_PAIRS_FOR_FIT = 30
 OUTLOOK_ORDER = ("last_ingested_at", "source_run_id")
 
+_SPAN_KEY = ("location_name", "span")
+_SHORTER_SPAN_HOURS = (4, 1)
+
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
     """Each version of an hour once, however often its run was delivered."""
@@ -72,8 +75,7 @@ def forecast_errors(versions: DataFrame, locations: DataFrame) -> DataFrame:
     sound = {name: F.when(ok.holds(name), F.col(name)) for name, ok in MEASURE_RANGES.items()}
     plausible = versions.where(TEMPERATURE_RANGE.holds("temperature_c")).withColumns(sound)
     count = versions.count()
-    dated = plausible.withColumn("valid_date", date_of("valid_at"))
-    ordinary, crowded = spread.split_crowded(dated, DAY_KEY, count)
+    ordinary, crowded = _in_spans(plausible, count)
     pairs = _with_final_by_sorting(ordinary, locations, count)
     if crowded is not None:
         pairs = pairs.unionByName(_with_final_by_joining(crowded, locations))
@@ -202,28 +204,44 @@ def gate_history(
     return gates.select(*shown, "gate_open", "failed_checks")
 
 
+def _in_spans(versions: DataFrame, count: int) -> tuple[DataFrame, DataFrame | None]:
+    """The versions with a ``span`` of time that fits in a task, and those of hours that do not.
+
+    A span is a location's day, cut shorter only where that is too large: the hours of one run
+    repeat its name and time, so they compress well as long as they travel together.
+    """
+    midnight, hour = F.unix_date(date_of("valid_at")).cast("long") * 24, F.hour("valid_at")
+    versions = versions.withColumn("span", midnight)
+    for width in _SHORTER_SPAN_HOURS:
+        if (crowded := spread.find_crowded(versions, _SPAN_KEY, count)) is None:
+            return versions, None
+        shorter = F.when(crowded, midnight + hour - hour % width).otherwise(F.col("span"))
+        versions = versions.withColumn("span", shorter)
+    return spread.split_crowded(versions, _SPAN_KEY, count)
+
+
 def _with_final_by_sorting(versions: DataFrame, locations: DataFrame, count: int) -> DataFrame:
     """Each distinct version with its hour's ``final`` one and its time zone, in one shuffle.
 
-    The zones are sent to where each location's day lies, so that the versions do not move again.
+    The zones are sent to where each span lies, so that the versions do not move again.
     """
     version = [*VERSION_ORDER, *MEASURES]
-    newest_first = Window.partitionBy(*DAY_KEY, "valid_at").orderBy(*map(F.desc, version))
+    newest_first = Window.partitionBy(*_SPAN_KEY, "valid_at").orderBy(*map(F.desc, version))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     final = F.first(F.struct("source_run_id", *MEASURES)).over(so_far)
     is_copy = F.lag(F.struct(*version)).over(newest_first).eqNullSafe(F.struct(*version))
-    zones = with_timezone(versions.select(*DAY_KEY).distinct(), locations)
+    zones = with_timezone(versions.select(*_SPAN_KEY).distinct(), locations)
     return (
-        spread.by_hash(versions, DAY_KEY, count)
+        spread.by_hash(versions, _SPAN_KEY, count)
         .withColumns({"final": final, "is_copy": is_copy})
         .where(~F.col("is_copy"))
         .drop("is_copy")
-        .join(spread.by_hash(zones, DAY_KEY, count), list(DAY_KEY))
+        .join(spread.by_hash(zones, _SPAN_KEY, count), list(_SPAN_KEY))
     )
 
 
 def _with_final_by_joining(versions: DataFrame, locations: DataFrame) -> DataFrame:
-    """Like ``_with_final_by_sorting``, for days with more versions than one task should sort."""
+    """Like ``_with_final_by_sorting``, for hours with more versions than one task should sort."""
     finals = latest_per_key(versions, HOUR_KEY, VERSION_ORDER).select(
         *HOUR_KEY, F.struct("source_run_id", *MEASURES).alias("final")
     )

@@ -44,6 +44,16 @@ def by_range(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartitionByRange(task_count(rows, count), *keys)
 
 
+def find_crowded(rows: DataFrame, keys: Sequence[str], count: int) -> Column | None:
+    """Whether a row's key is estimated to be too large for one task, or None if no key is."""
+    if count <= ROWS_PER_TASK:
+        return None
+    key, share = F.xxhash64(*keys), min(_DRAWN_PER_TASK / ROWS_PER_TASK, 1.0)
+    drawn = rows.select(*keys).sample(share, seed=0).groupBy(key.alias("key")).count()
+    crowded = [row.key for row in drawn.where(F.col("count") > share * ROWS_PER_TASK).collect()]
+    return key.isin(crowded) if crowded else None
+
+
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], count: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -51,11 +61,5 @@ def split_crowded(
 
     The sizes are estimates, but every key lies on exactly one side with all of its rows.
     """
-    if count <= ROWS_PER_TASK:
-        return rows, None
-    key, share = F.xxhash64(*keys), min(_DRAWN_PER_TASK / ROWS_PER_TASK, 1.0)
-    drawn = rows.select(*keys).sample(share, seed=0).groupBy(key.alias("key")).count()
-    crowded = [row.key for row in drawn.where(F.col("count") > share * ROWS_PER_TASK).collect()]
-    if not crowded:
-        return rows, None
-    return rows.where(~key.isin(crowded)), rows.where(key.isin(crowded))
+    crowded = find_crowded(rows, keys, count)
+    return (rows, None) if crowded is None else (rows.where(~crowded), rows.where(crowded))

@@ -202,6 +202,32 @@ def test_a_bias_fit_shuffles_the_versions_once(checked, plan, nothing_is_small):
     assert path[: path.index("HashAggregate")].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("runs", [15, 60])
+def test_a_bias_fit_shuffles_a_day_too_large_for_a_task_once(
+    spark, tmp_path, plan, small_tasks, nothing_is_small, runs
+):
+    draw = random.Random(runs)
+
+    def version(place: str, hours: int, run: int) -> tuple:
+        sent = {"ingested_at": NOW - run // 2 * HOUR, "run": f"{place} {run}"}
+        return hour(MIDNIGHT + hours * HOUR, draw.uniform(-9, 65), place=place, **sent)
+
+    # Made-up forecasts. Four hours of the busy place fit in a small task with 15 runs, one with 60.
+    versions = [version(PLACES[0], h, run) for run in range(runs) for h in range(25)]
+    versions += [version(PLACES[1], h, run) for run in range(3) for h in range(48)]
+    contents = {
+        "locations": [(place, 1.0, 2.0, "Asia/Kathmandu", "Z") for place in PLACES[:2]],
+        "forecast_versions": versions + versions[::7],
+    }
+    for name, rows in contents.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    fits = named_queries()["forecast_bias_correction"](spark, str(tmp_path))
+    [path] = paths_up(plan(fits), r"FileScan parquet \[[^]]*source_run_id")
+    assert path[: path.index("HashAggregate")].count("Exchange") == 1
+    assert path.index("Exchange") < path.index("Sort")
+    assert_matches_sql(fits, "forecast_bias_correction", tmp_path)
+
+
 def test_each_merge_of_air_readings_takes_one_shuffle(checked, last_writes):
     checked("stream_air_quality_hourly")
     for table in ("air_quality", "air_quality_by_place"):
